@@ -1,0 +1,134 @@
+"""Who will buy again, which orders will be late, and which reviews come from unhappy customers.
+
+Each model learns only from what was known before its cutoff and is scored on what came after, so the true
+outcome stands beside each probability as a held-out check.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.defaults import TRAINING_CUTOFF
+from tillworks.functions import money
+from tillworks.functions.text import has_text
+from tillworks.functions.times import days_between, instant
+from tillworks.learning.classifier import store_model, train, with_probability
+from tillworks.marts.customers import PERSON, purchases_of
+from tillworks.operators.latest import latest_rows
+from tillworks.sources.schemas import LOADED_AT
+from tillworks.sources.scratch import checkpointed
+from tillworks.sources.tables import read_table
+from tillworks.sources.warehouse import Warehouse
+from tillworks.staging.facts import order_facts
+from tillworks.staging.orders import is_delivered
+
+QUARTER = timedelta(days=90)
+BOUGHT = "order_purchase_timestamp"
+
+_DELIVERED = "order_delivered_customer_date"
+_ESTIMATED = "order_estimated_delivery_date"
+_WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
+
+
+def buying_histories(purchases: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each person's purchases before ``cutoff`` as features, and whether they ``bought_again`` within 90 days."""
+    before = F.col(BOUGHT) < instant(cutoff)
+    days_ago = F.when(before, days_between(BOUGHT, instant(cutoff)))
+    persons = purchases.groupBy(PERSON).agg(
+        F.min(days_ago).alias("recency_days"),
+        F.count(days_ago).alias("frequency_orders"),
+        F.count_if(days_ago <= QUARTER.days).alias("last_quarter_orders"),
+        F.count_if(days_ago <= 2 * QUARTER.days).alias("last_half_year_orders"),
+        F.max(days_ago).alias("tenure_days"),
+        F.sum(F.when(before, money.cents("order_value"))).alias("cents"),
+        F.count_if(~before & (F.col(BOUGHT) < instant(cutoff + QUARTER))).alias("later_orders"),
+    )
+    features = {
+        "x_recency": F.log1p(F.col("recency_days") / QUARTER.days),
+        "x_tenure": F.log1p(F.col("tenure_days") / QUARTER.days),
+        "x_frequency": F.log("frequency_orders"),
+        "x_repeater": F.col("frequency_orders") > 1,
+        "x_recent": F.log1p("last_half_year_orders"),
+        "x_basket": F.log(F.col("cents") / F.col("frequency_orders") / 10_000),
+    }
+    return persons.where(F.col("frequency_orders") > 0).withColumns({**features, "bought_again": F.col("later_orders") > 0})
+
+
+def delivery_cases(facts: DataFrame) -> DataFrame:
+    """Delivered orders with features known at purchase, and whether they were ``late``."""
+    promised_days = F.timestamp_diff("HOUR", F.col(BOUGHT), F.col(_ESTIMATED)) / 24
+    # Mistyped years make absurd promises; clamping keeps them from bending the fit.
+    plausible_days = F.greatest(F.lit(1), F.least(promised_days, F.lit(120)))
+    features = {
+        "x_promise": F.log2(plausible_days / 20),
+        "x_value": F.log1p(F.col("order_value") / 100),
+        "x_state": F.col("customer_state"),
+        "x_payment": F.lower(F.trim("primary_payment_type")),
+        "x_weekday": F.dayofweek(BOUGHT).cast("string"),
+        "x_month": F.month(BOUGHT).cast("string"),
+    }
+    known = facts.where(is_delivered()).dropna(subset=[BOUGHT, _DELIVERED, _ESTIMATED])
+    return known.withColumns(features).select(
+        "order_id", "customer_state", BOUGHT, _DELIVERED, (~F.col("delivered_on_time")).alias("late"), *features
+    )
+
+
+def review_texts(raw_reviews: DataFrame) -> DataFrame:
+    """The latest version of each scored review with a message, as lower-cased ``words``, and whether it is ``unhappy``."""
+    latest = latest_rows(raw_reviews.where(has_text("review_id")), "review_id")
+    text = F.lower(F.upper(F.concat_ws(" ", "review_comment_title", "review_comment_message")))
+    return latest.where(F.col("review_score").between(1, 5) & has_text("review_comment_message")).select(
+        "review_id",
+        LOADED_AT,
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        (F.col("review_score") <= 2).alias("unhappy"),
+    )
+
+
+def feature_columns(rows: DataFrame) -> list[str]:
+    """The columns that a model may learn from; their names start with ``x_``."""
+    return [name for name in rows.columns if name.startswith("x_")]
+
+
+def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person, time and value of each purchase in ``data_dir``, checkpointed."""
+    return checkpointed(purchases_of(order_facts(spark, data_dir)).select(PERSON, BOUGHT, "order_value"))
+
+
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Predict who buys again within 90 days of ``cutoff``, learning from the same question asked 90 days earlier."""
+    purchases = read_purchases(spark, data_dir)
+    examples = checkpointed(buying_histories(purchases.where(F.col(BOUGHT) < instant(cutoff)), cutoff - QUARTER))
+    encoder = VectorAssembler(inputCols=feature_columns(examples), outputCol="features")
+    model = train(examples, "bought_again", [encoder], penalty=1.0)
+    store_model(model, warehouse or Warehouse.scratch(spark), "repeat_purchase")
+    scored = with_probability(buying_histories(purchases, cutoff), model)
+    return scored.select(PERSON, "recency_days", "frequency_orders", "bought_again", "probability")
+
+
+def late_delivery_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Predict at purchase which orders from ``cutoff`` on will be late, learning from those delivered before it."""
+    cases = checkpointed(delivery_cases(order_facts(spark, data_dir)))
+    encoder = FeatureHasher(inputCols=feature_columns(cases), outputCol="features", numFeatures=1 << 12)
+    model = train(cases.where(F.greatest(BOUGHT, _DELIVERED) < instant(cutoff)), "late", [encoder], penalty=1.0)
+    store_model(model, warehouse or Warehouse.scratch(spark), "late_delivery")
+    scored = with_probability(cases.where(F.col(BOUGHT) >= instant(cutoff)), model)
+    return scored.select("order_id", "customer_state", "late", "probability")
+
+
+def review_text_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Spot unhappy customers from the words of reviews loaded from ``cutoff`` on, learning from the earlier ones."""
+    reviews = checkpointed(review_texts(read_table(spark, data_dir, "raw_reviews")))
+    is_earlier = F.col(LOADED_AT) < instant(cutoff)
+    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True)
+    model = train(reviews.where(is_earlier), "unhappy", [encoder], penalty=5.0)
+    store_model(model, warehouse or Warehouse.scratch(spark), "review_text")
+    return with_probability(reviews.where(~is_earlier), model).select("review_id", "unhappy", "probability")

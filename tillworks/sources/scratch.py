@@ -1,0 +1,46 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they survive the loss of executors."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_setting_up = threading.Lock()
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out: all its executors see the same temporary folder.
+    """
+    context = spark.sparkContext
+    with _setting_up:
+        if context.getCheckpointDir() is None:
+            shared = spark.conf.get(_SETTING, None)
+            if not shared and context.master.partition("[")[0] != "local":
+                raise ValueError(f"set {_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tillworks-"))
+        return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the checkpoint folder that nothing has used yet."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for several readers."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet.
+
+    Unlike a checkpoint, this tells Spark the true size of the rows and lets readers skip columns.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
