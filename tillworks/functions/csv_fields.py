@@ -5,6 +5,8 @@ with a reject budget has to see each bad record by itself, so records are checke
 built-in expressions only.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,54 +18,59 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?>"{QUOTED_TEXT}"|[^",\r\n]*+)'
 _RECORD = rf"^{FIELD}(?:,{FIELD})*+\z"
 _NEXT_FIELD = rf'\G"?+((?<="){QUOTED_TEXT}|[^",]*+)"?,'
-_INTEGER = r"^[+-]?\d++\z"
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER_FORMS = {
+    "int": r"^[+-]?\d++\z",
+    "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
+}
 
 
-def split_fields(record: Column) -> Column:
-    """The unquoted fields of a record, or null if its quoting breaks RFC 4180."""
-    plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    enclosed = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    unquoted = F.transform(enclosed, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(plain, F.split(record, ",")).when(record.rlike(_RECORD), unquoted)
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator, so that each is evaluated once per row.
+
+    Spark copies an ordinary column's expression into every later filter that mentions it. For parsing, that
+    repeats the work and yields generated methods too long for the JVM to compile.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, split from ``record_text``.
+    """Add the ``fields`` of ``record_text``, or null if its quoting breaks RFC 4180.
 
-    The one-element ``explode`` makes Spark split each record once; a plain column would be copied into every
-    later filter that mentions it.
+    Enclosing quotes are gone, but quotes inside a field stay doubled until :func:`unescaped` reads it.
     """
-    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("record_text")))))
+    record = F.col("record_text")
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    enclosed = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return computed_once(records, {"fields": F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), enclosed)})
 
 
-def field_at(position: Column | int) -> Column:
-    """The entry of ``fields`` at a position counted from 0; null if it is absent or empty."""
-    return F.nullif(F.get("fields", position), F.lit(""))
+def unescaped(field: Column) -> Column:
+    """The text of an entry of ``fields``."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def is_int(text: Column) -> Column:
-    """True for an optionally signed run of digits that fits 32 bits."""
-    return text.rlike(_INTEGER) & text.try_cast("int").isNotNull()
+def field_at(position: int | str) -> Column:
+    """The text at a position of ``fields``, counted from 0 and given as a number or in SQL; null if absent or empty."""
+    return unescaped(F.expr(f"nullif(get(fields, {position}), '')"))
 
 
-def is_double(text: Column) -> Column:
-    """True for a finite decimal number, with optional sign, point and exponent."""
-    return text.rlike(_DECIMAL) & (F.abs(text.try_cast("double")) < float("inf"))
+def typed_value(text: Column, data_type: str) -> Column:
+    """``text`` as a value of ``data_type``; null if it does not have an accepted form."""
+    if data_type in _NUMBER_FORMS:
+        return F.when(text.rlike(_NUMBER_FORMS[data_type]), text.try_cast(data_type))
+    return lenient_time(text) if data_type == "timestamp_ntz" else text
 
 
-def field_fault(text: Column, field: Field) -> Column:
-    """Why ``text`` cannot be stored in ``field``; null if it can. Null text always can."""
-    if field.type == "int":
-        return F.when(text.isNotNull() & ~is_int(text), "bad_number")
-    if field.type == "double":
-        return F.when(~is_double(text), "bad_number")
-    too_long = F.when(F.length(text) > field.width, "too_long")
-    if field.type == "timestamp_ntz":
-        return too_long.when((F.trim(text) != "") & lenient_time(text).isNull(), "bad_time")
-    return too_long
+def is_finite(number: Column) -> Column:
+    """Whether a number is neither null nor infinite."""
+    return F.coalesce(F.abs(number.cast("double")) < float("inf"), F.lit(False))
 
 
-def field_value(text: Column, field: Field) -> Column:
-    """``text`` in the type of ``field``."""
-    return lenient_time(text) if field.type == "timestamp_ntz" else text.try_cast(field.type)
+def field_faults(text: Column, value: Column, field: Field) -> dict[str, Column]:
+    """The reasons for which ``field`` refuses a non-null ``text`` with its :func:`typed_value`, gravest first."""
+    if field.type in _NUMBER_FORMS:
+        return {"bad_number": F.isnotnull(text) & ~is_finite(value)}
+    faults = {"too_long": F.length(text) > field.width}
+    if field.type == "timestamp_ntz":
+        faults["bad_time"] = F.isnull(value) & (F.trim(text) != "")
+    return faults

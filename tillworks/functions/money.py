@@ -7,10 +7,22 @@ always added up as integer cents, which makes every total independent of row ord
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OUTSIZE = "1e12"
+
 
 def amount_cents_sql(value: str) -> str:
-    """Round a raw double to cents, halves away from zero. NaN and magnitudes from 10^12 give null."""
-    return f"CASE WHEN abs({value}) < 1e12 THEN CAST(CAST({value} AS DECIMAL(15, 2)) * 100 AS BIGINT) END"
+    """Round a raw double, as it is written, to cents, halves away from zero. NaN and magnitudes from 10^12 give null.
+
+    Nearly all values are whole cents already; only the others take the slow way through a decimal.
+    """
+    return f"""CASE WHEN abs({value}) >= {_OUTSIZE} THEN NULL
+        WHEN rint({value} * 100) / 100 = {value} THEN bigint(rint({value} * 100))
+        ELSE bigint(CAST({value} AS DECIMAL(15, 2)) * 100) END"""
+
+
+def is_positive_amount_sql(value: str) -> str:
+    """Whether a raw double rounds to at least one cent, in a form that Spark can push into the scan."""
+    return f"{value} >= 0.005D AND {value} < {_OUTSIZE}"
 
 
 def amount_cents(name: str) -> Column:

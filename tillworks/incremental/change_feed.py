@@ -75,7 +75,8 @@ class MergedOrders:
         winners = checkpointed(greatest_rows(versions, ["order_id"], ["version_at", "change_id"]))
         # An exported row has no change id and beats a change of the very same time.
         age = F.struct("version_at", F.isnull("change_id").alias("exported"), "change_id")
-        contested = lookup_join(self._table.read(), winners.select("order_id", age.alias("offered")), ["order_id"], "inner")
+        offers = winners.select("order_id", age.alias("offered"))
+        contested = lookup_join(self._table.read(), offers, ["order_id"], "inner")
         stale = contested.where(age >= F.col("offered")).select("order_id")
         self._table.merge(batch_at(received_by), winners.join(stale, "order_id", "anti"))
 
@@ -89,7 +90,7 @@ class MergedOrders:
 
 def status_runs(changes: DataFrame) -> DataFrame:
     """One row for each unbroken run of equal statuses of an order, with the time it held."""
-    hot = hot_ids(changes.where(has_text("order_id")), "order_id")
+    hot = hot_ids(changes, "order_id")
     in_time = ["changed_at", "change_id"]
     steps = keyed_changes(changes).select("order_id", *in_time, change_status().alias("order_status")).distinct()
     steps = steps.withColumn("step", F.struct("order_status", "changed_at"))

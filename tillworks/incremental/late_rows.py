@@ -1,8 +1,10 @@
 """Taking newly loaded raw rows into the stored staged orders and the stored sales summary.
 
 Progress is a load date: a table refreshed through a date reflects exactly the raw rows loaded on or before it.
+Raw tables only grow, so an order that was once staged never loses all its rows.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +12,18 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import LAST_FULL_BUILD
 from tillworks.functions.times import instant
-from tillworks.marts.sales import STATE_MONTH, STATE_MONTH_SCHEMA, summarise_state_months
+from tillworks.marts.sales import STATE_MONTH, STATE_MONTH_SCHEMA, SUMMARY_INPUT, summarise_state_months
 from tillworks.operators.compare import compare_versions
 from tillworks.operators.skew import lookup_join
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.schemas import LOADED_AT
-from tillworks.sources.scratch import checkpointed
+from tillworks.sources.scratch import checkpointed, written
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import is_delivered, stage_orders
+from tillworks.staging.orders import is_delivered, stage_orders, stage_weighted
 
 STAGED_TABLE = "staging.stg_orders_stored"
+SALES_TABLE = "staging.delivered_sales"
 SUMMARY_TABLE = "marts.sales_by_state_month"
 
 
@@ -28,6 +31,10 @@ def _loaded_by(day: date) -> Column:
     return F.col(LOADED_AT) < instant(day + timedelta(days=1))
 
 
+def _ids(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.select(F.trim(id_column).alias(id_column))
+
+
 def _rows_of(raw_table: DataFrame, ids: DataFrame) -> DataFrame:
     """The raw rows whose trimmed id is in the one column of ``ids``."""
     (id_column,) = ids.columns
@@ -41,11 +48,19 @@ def last_load_date(raw: RawTables) -> date:
 
 
 class StoredStaging:
-    """Staged orders kept as a table. ``refreshed`` marks the orders that were restaged since the first build."""
-
-    def __init__(self, raw: RawTables, warehouse: Warehouse, table: str = STAGED_TABLE) -> None:
+    """The result of ``stage`` kept as a table. ``refreshed`` marks the orders restaged since the first build."""
+
+    def __init__(
+        self,
+        raw: RawTables,
+        warehouse: Warehouse,
+        table: str = STAGED_TABLE,
+        stage: Callable[[RawTables], DataFrame] = stage_orders,
+    ) -> None:
         self._raw = raw
-        schema = stage_orders(raw.where(F.lit(False))).withColumn("refreshed", F.lit(False)).schema
+        self._stage = stage
+        self._touched: dict[tuple[date, date], DataFrame] = {}
+        schema = self._staged(raw.where(F.lit(False)), refreshed=False).schema
         self._table = KeyedTable(warehouse, table, ["order_id"], schema, repeats=True)
 
     def read(self, through: date = date.max) -> DataFrame:
@@ -58,28 +73,37 @@ class StoredStaging:
             return
         known, last = self._raw.where(_loaded_by(through)), self._table.last_batch
         if last is None:
-            self._table.merge(through.toordinal(), stage_orders(known).withColumn("refreshed", F.lit(False)))
+            self._table.merge(through.toordinal(), self._staged(known, refreshed=False))
             return
         touched = self.touched_orders(date.fromordinal(last), through)
-        orders = checkpointed(_rows_of(known.orders, touched))
-        their_customers = orders.select(F.trim("customer_id").alias("customer_id")).distinct()
-        needed = RawTables(orders, _rows_of(known.customers, their_customers), _rows_of(known.payments, touched))
-        self._table.merge(through.toordinal(), stage_orders(needed).withColumn("refreshed", F.lit(True)))
+        orders = written(_rows_of(known.orders, touched))
+        customers = _rows_of(known.customers, _ids(orders, "customer_id").distinct())
+        needed = RawTables(orders, customers, _rows_of(known.payments, touched))
+        self._table.merge(through.toordinal(), self._staged(needed, refreshed=True))
 
     def touched_orders(self, since: date, through: date) -> DataFrame:
         """The ids of orders with a new row, a new payment or a re-sent customer in the loads after ``since``."""
-        new = self._raw.where(_loaded_by(through) & ~_loaded_by(since))
-        resent = checkpointed(new.customers.select(F.trim("customer_id").alias("customer_id")).distinct())
-        of_resent = lookup_join(self.read(since).select("order_id", "customer_id"), resent, ["customer_id"], "semi")
-        orders, payments, relocated = (rows.select(F.trim("order_id").alias("order_id")) for rows in (new.orders, new.payments, of_resent))
-        return checkpointed(orders.union(payments).union(relocated).distinct())
+        if (since, through) not in self._touched:
+            new = self._raw.where(_loaded_by(through) & ~_loaded_by(since))
+            resent = checkpointed(_ids(new.customers, "customer_id").distinct())
+            of_resent = lookup_join(self.read(since), resent, ["customer_id"], "semi").select("order_id")
+            touched = of_resent.union(_ids(new.orders, "order_id")).union(_ids(new.payments, "order_id"))
+            self._touched[since, through] = checkpointed(touched.distinct())
+        return self._touched[since, through]
+
+    def _staged(self, raw: RawTables, refreshed: bool) -> DataFrame:
+        return self._stage(raw).withColumn("refreshed", F.lit(refreshed))
+
+
+def _stage_sales(raw: RawTables) -> DataFrame:
+    return stage_weighted(raw).where(is_delivered()).select("customer_id", *SUMMARY_INPUT)
 
 
 class StoredSummary:
-    """The sales summary by state and month, kept as a table on top of :class:`StoredStaging`."""
+    """The sales summary by state and month, kept as a table on top of a stored copy of the rows it counts."""
 
     def __init__(self, raw: RawTables, warehouse: Warehouse) -> None:
-        self._staging = StoredStaging(raw, warehouse, f"{SUMMARY_TABLE}_orders")
+        self._sales = StoredStaging(raw, warehouse, SALES_TABLE, _stage_sales)
         self._table = KeyedTable(warehouse, SUMMARY_TABLE, STATE_MONTH, STATE_MONTH_SCHEMA)
 
     def read(self, through: date = date.max) -> DataFrame:
@@ -90,17 +114,17 @@ class StoredSummary:
         """Build the summary, or restate the groups that touched orders left or entered, however old their month."""
         if self._table.has_batch(through.toordinal()):
             return
-        self._staging.refresh(through)
-        after, last = self._staging.read(through), self._table.last_batch
+        self._sales.refresh(through)
+        after, last = self._sales.read(through), self._table.last_batch
         if last is None:
             self._table.merge(through.toordinal(), summarise_state_months(after))
             return
         since = date.fromordinal(last)
-        either = self._staging.read(since).unionByName(after).where(is_delivered())
-        moved = lookup_join(either, self._staging.touched_orders(since, through), ["order_id"], "semi")
+        either = self._sales.read(since).unionByName(after)
+        moved = lookup_join(either, self._sales.touched_orders(since, through), ["order_id"], "semi")
         groups = checkpointed(moved.select(*STATE_MONTH).distinct())
-        restated = summarise_state_months(lookup_join(after, groups, STATE_MONTH, "semi", null_safe=True))
-        self._table.merge(through.toordinal(), restated, touched=groups)
+        affected = checkpointed(lookup_join(after, groups, STATE_MONTH, "semi", null_safe=True).select(*SUMMARY_INPUT))
+        self._table.merge(through.toordinal(), summarise_state_months(affected), touched=groups)
 
 
 def incremental_stg_orders(

@@ -13,7 +13,7 @@ from tillworks.sources.keyed_table import KeyedTable, batch_at
 from tillworks.sources.schemas import LOADED_AT
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import stage_orders
+from tillworks.staging.orders import stage_weighted
 
 SEGMENTS_TABLE = "marts.customer_segments"
 CHANGES_TABLE = "marts.segment_changes"
@@ -28,7 +28,7 @@ def stored_segments(warehouse: Warehouse) -> KeyedTable:
 def advance_segments(raw: RawTables, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Write the changes that lead from the segments stored before ``as_of`` to the present ones, and merge them."""
     stored, batch = stored_segments(warehouse), batch_at(as_of)
-    present = segment_customers(stage_orders(raw), as_of)
+    present = segment_customers(stage_weighted(raw), as_of)
     compared = compare_versions(stored.read(batch - 1), present, CUSTOMER_KEY, {"segment": "customer_segment"})
     changes = warehouse.replace(CHANGES_TABLE, compared.where(F.col("change_kind") != "unchanged"))
     remaining = changes.where(F.col("change_kind") != "deleted").withColumnRenamed("new_segment", "customer_segment")
@@ -51,5 +51,5 @@ def segment_change_feed(
     raw, stored = RawTables.read(spark, data_dir), stored_segments(warehouse)
     if not stored.has_batch(batch_at(yesterday)):
         known_yesterday = raw.where(F.col(LOADED_AT) <= instant(yesterday))
-        stored.merge(batch_at(yesterday), segment_customers(stage_orders(known_yesterday), yesterday))
+        stored.merge(batch_at(yesterday), segment_customers(stage_weighted(known_yesterday), yesterday))
     return advance_segments(raw, warehouse, today)

@@ -36,7 +36,7 @@ def columns_by_name(records: DataFrame, dataset: Dataset) -> DataFrame:
     )
     split = with_fields(lookup_join(data_records(records), layouts, ["file_name"], "inner"))
     return split.where(F.size("fields") == F.col("width")).select(
-        "file_name", *(field_at(F.col("positions")[index]).alias(name) for index, name in enumerate(dataset.columns))
+        "file_name", *(field_at(f"positions[{index}]").alias(name) for index, name in enumerate(dataset.columns))
     )
 
 

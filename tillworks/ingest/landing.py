@@ -1,4 +1,7 @@
-"""Landing: validate each source file and copy the good ones, unchanged, into the lake."""
+"""Landing: validate each source file and copy the good ones, unchanged, into the lake.
+
+The records are read twice: once to be counted by shape, from which all checks follow, and once to be written.
+"""
 
 import logging
 from datetime import UTC, datetime
@@ -6,8 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.csv_fields import unescaped, with_fields
 from tillworks.functions.times import instant
-from tillworks.ingest.profiling import count_values, per_dataset, place_in_header, read_known_records, with_header
+from tillworks.ingest.profiling import PLACE, no_names, per_dataset, place_in_header, read_known_records
 from tillworks.operators.skew import lookup_join
 from tillworks.session import concurrently
 from tillworks.sources.lake import Lake
@@ -18,18 +22,30 @@ from tillworks.sources.warehouse import Warehouse
 
 LINEAGE_TABLE = "raw.landing_lineage"
 NULL_WARNING_PCT = 10
-LOGGED_FILES = 20
 
 log = logging.getLogger(__name__)
 
 
-def validate_files(records: DataFrame) -> DataFrame:
+def record_shapes(records: DataFrame) -> DataFrame:
+    """Count each file's ``data_records`` by which of their fields are ``filled``. Its ``header`` has a row too."""
+    is_header = F.col("record_no") == 0
+    shapes = with_fields(records).groupBy(
+        *FILE_KEY,
+        F.when(is_header, F.transform("fields", unescaped)).alias("header"),
+        F.transform("fields", lambda field: field != "").alias("filled"),
+    )
+    multiline = F.bool_or(F.col("record_text").contains("\n"))
+    return checkpointed(shapes.agg(F.count_if(~is_header).alias("data_records"), multiline.alias("multiline")))
+
+
+def validate_files(shapes: DataFrame) -> DataFrame:
     """One row per file of a declared dataset. ``error`` is null if it has data and all required columns."""
-    is_data = F.col("record_no") != 0
-    counts = records.groupBy(*FILE_KEY).agg(
-        F.count_if(is_data).alias("row_count"), F.bool_or(F.col("record_text").contains("\n")).alias("multiline")
+    files = shapes.groupBy(*FILE_KEY).agg(
+        F.sum("data_records").alias("row_count"),
+        F.bool_or("multiline").alias("multiline"),
+        F.coalesce(F.max("header"), no_names()).alias("header"),
+        per_dataset(lambda dataset: dataset.required).alias("required"),
     )
-    files = with_header(counts, records).withColumn("required", per_dataset(lambda dataset: dataset.required))
     missing = F.array_except("required", "header")
     return files.withColumns(
         {
@@ -40,12 +56,14 @@ def validate_files(records: DataFrame) -> DataFrame:
     )
 
 
-def null_rates(records: DataFrame, files: DataFrame) -> DataFrame:
+def null_rates(shapes: DataFrame, files: DataFrame) -> DataFrame:
     """How often each required column of the valid ``files`` is empty or lies in a malformed record."""
-    required = files.where(F.col("error").isNull()).withColumn("column_name", F.explode("required"))
+    fields = shapes.select(*FILE_KEY, "data_records", F.size("filled").alias("width"), F.posexplode("filled"))
+    filled = fields.where("col").withColumn("position", F.col("pos") + 1).groupBy(*PLACE).sum("data_records")
+    required = files.where(F.isnull("error")).withColumn("column_name", F.explode("required"))
     columns = required.select(*FILE_KEY, "column_name", "row_count", *place_in_header())
-    nulls = F.col("row_count") - F.col("filled")
-    return count_values(columns, records, {"filled": F.lit(True)}).select(
+    nulls = F.col("row_count") - F.coalesce("values", F.lit(0))
+    return columns.join(filled.toDF(*PLACE, "values"), PLACE, "left").select(
         *FILE_KEY,
         "column_name",
         "row_count",
@@ -63,49 +81,55 @@ def land(records: DataFrame, warehouse: Warehouse, source: str, job_name: str =
     the error is raised.
     """
     records = records.where(F.col("dataset").isin(DATASET_NAMES))
-    files = checkpointed(validate_files(records))
-    _write_valid_files(records, files, Lake(warehouse.spark, warehouse.root))
-    _record_lineage(records, files, warehouse, source, job_name)
-    status = F.when(F.col("error").isNull(), "success").otherwise("failed")
+    files = _inspect_files(records)
+    is_valid = F.isnull("error")
+    valid_records = lookup_join(records, files.where(~is_valid).select(*FILE_KEY), FILE_KEY, "anti")
+    lake, landed = Lake(warehouse.spark, warehouse.root), []
+
+    def write(delivery: Row) -> None:
+        lake.replace(delivery.dataset, valid_records.where(F.col("dataset") == delivery.dataset), delivery.multiline)
+        landed.append(delivery.dataset)
+
+    try:
+        concurrently(warehouse.spark, write, _announce_deliveries(files.where(is_valid)))
+    finally:
+        _record_lineage(files.where(is_valid & F.col("dataset").isin(landed)), warehouse, source, job_name)
+    status = F.when(is_valid, "success").otherwise("failed")
     return files.select(*FILE_KEY, "row_count", "column_count", "missing_columns", "error", status.alias("status"))
 
 
-def _write_valid_files(records: DataFrame, files: DataFrame, lake: Lake) -> None:
-    valid_records = lookup_join(records, files.where(F.col("error").isNotNull()).select(*FILE_KEY), FILE_KEY, "anti")
-    valid_files = files.where(F.col("error").isNull())
-    delivered = valid_files.groupBy("dataset").agg(F.bool_or("multiline").alias("multiline")).collect()
-    for name in sorted(set(DATASET_NAMES) - {delivery.dataset for delivery in delivered}):
+def _inspect_files(records: DataFrame) -> DataFrame:
+    """The validated files, each with the ``sparse_columns`` whose null rate earns a warning."""
+    shapes = record_shapes(records)
+    files = validate_files(shapes)
+    sparse = F.array_join(F.sort_array(F.collect_list("column_name")), ",").alias("sparse_columns")
+    warnings = null_rates(shapes, files).where("warning").groupBy(*FILE_KEY).agg(sparse)
+    return checkpointed(files.join(warnings, FILE_KEY, "left"))
+
+
+def _announce_deliveries(valid_files: DataFrame) -> list[Row]:
+    """One row for each of the five datasets that has a valid file. Gaps and sparse columns are logged."""
+    per_dataset_measures = [F.bool_or("multiline").alias("multiline"), F.collect_set("sparse_columns").alias("sparse")]
+    deliveries = valid_files.groupBy("dataset").agg(*per_dataset_measures).collect()
+    for name in sorted(set(DATASET_NAMES) - {delivery.dataset for delivery in deliveries}):
         log.warning("no valid file of dataset %s was delivered; it is skipped", name)
+    for name, _, sparse in deliveries:
+        for column in sorted({column for columns in sparse for column in columns.split(",")}):
+            log.warning("%s.%s is over %d%% null in the files that %s names", name, column, NULL_WARNING_PCT, LINEAGE_TABLE)
+    return deliveries
 
-    def write(delivery: Row) -> None:
-        lake.replace(delivery.dataset, valid_records.where(F.col("dataset") == delivery.dataset), delivery.multiline)
 
-    concurrently(records.sparkSession, write, delivered)
-
-
-def _record_lineage(records: DataFrame, files: DataFrame, warehouse: Warehouse, source: str, job_name: str) -> None:
-    """Append one lineage row per landed file, and warn about required columns with many nulls."""
-    sparse = F.sort_array(F.collect_list("column_name")).alias("sparse_columns")
-    warnings = null_rates(records, files).where("warning").groupBy(*FILE_KEY).agg(sparse)
-    lineage = checkpointed(
-        files.where(F.col("error").isNull())
-        .join(warnings, FILE_KEY, "left")
-        .select(
-            *FILE_KEY,
-            F.lit(source).alias("source"),
-            instant(datetime.now(UTC).replace(tzinfo=None)).alias("uploaded_at"),
-            "row_count",
-            "column_count",
-            F.lit(job_name).alias("job_name"),
-            F.concat_ws(",", "sparse_columns").alias("sparse_columns"),
-        )
+def _record_lineage(landed_files: DataFrame, warehouse: Warehouse, source: str, job_name: str) -> None:
+    lineage = landed_files.select(
+        *FILE_KEY,
+        F.lit(source).alias("source"),
+        instant(datetime.now(UTC).replace(tzinfo=None)).alias("uploaded_at"),
+        "row_count",
+        "column_count",
+        F.lit(job_name).alias("job_name"),
+        "sparse_columns",
     )
     warehouse.append(LINEAGE_TABLE, lineage)
-    for file in lineage.where(F.col("sparse_columns") != "").take(LOGGED_FILES):
-        log.warning(
-            "%s/%s: over %d%% null in %s (all such files are listed in %s)",
-            *(file.dataset, file.file_name, NULL_WARNING_PCT, file.sparse_columns, LINEAGE_TABLE),
-        )
 
 
 def land_datasets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -116,5 +140,5 @@ def land_datasets(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 def landing_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the null rate of every required column in each valid source file, warning above 10 percent."""
-    records = read_known_records(spark, data_dir)
-    return null_rates(records, validate_files(records))
+    shapes = record_shapes(read_known_records(spark, data_dir))
+    return null_rates(shapes, validate_files(shapes))

@@ -6,7 +6,6 @@ them: the first pass sets the bad records aside, and the second stores the good
 
 import logging
 from collections.abc import Iterable
-from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -14,54 +13,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
-from tillworks.functions.csv_fields import field_at, field_fault, field_value, with_fields
+from tillworks.functions.csv_fields import computed_once, field_at, field_faults, typed_value, with_fields
 from tillworks.functions.times import instant
-from tillworks.ingest.landing import LOGGED_FILES
 from tillworks.ingest.profiling import data_records, read_known_records
 from tillworks.operators.skew import lookup_join
 from tillworks.session import concurrently
-from tillworks.sources.schemas import DATASETS, FILE_KEY, LOADED_AT, ORDER_TIMES, ORDERS, REVIEWS, SOURCE_FILE, Dataset
+from tillworks.sources.schemas import DATASETS, FILE_KEY, LOADED_AT, ORDERS, REVIEWS, SOURCE_FILE, TYPED_ORDERS, Dataset
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
 
 REJECT_BUDGET = 100
 QUARANTINE_TABLE = "raw.rejected_records"
 
-TYPED_ORDERS = replace(
-    ORDERS,
-    table="typed_orders",
-    fields=tuple(replace(field, type="timestamp_ntz") if field.name in ORDER_TIMES else field for field in ORDERS.fields),
-)
+_LOGGED_FILES = 20
 
 log = logging.getLogger(__name__)
 
 
 def judge_records(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The data records of ``dataset`` with their typed columns and a ``fault``, which is null in good records."""
-
-    def fault(reason: Column, column_name: str | None) -> Column:
-        return F.struct(reason.alias("reason"), F.lit(column_name).cast("string").alias("column_name"))
-
-    malformed = F.col("fields").isNull() | (F.size("fields") != len(dataset.fields))
-    first_fault = F.when(malformed, fault(F.lit("malformed"), None))
-    values = []
-    for position, field in enumerate(dataset.fields):
-        text = field_at(position)
-        reason = field_fault(text, field)
-        first_fault = first_fault.when(reason.isNotNull(), fault(reason, field.name))
-        values.append(field_value(text, field).alias(field.name))
+    """The data records of ``dataset`` with their typed columns and their first ``fault``.
+
+    A fault reads ``malformed`` or ``<reason> in <column>``, and is null in good records.
+    """
+    fields = {f"text_of_{field.name}": field for field in dataset.fields}
     split = with_fields(data_records(records).where(F.col("dataset") == dataset.name))
-    return split.select(*records.columns, first_fault.alias("fault"), *values)
+    texts = computed_once(split, {text: field_at(position) for position, text in enumerate(fields)})
+    typed = computed_once(texts, {field.name: typed_value(F.col(text), field.type) for text, field in fields.items()})
+    fault = F.when(~F.array_size("fields").eqNullSafe(len(fields)), "malformed")
+    for text, field in fields.items():
+        for reason, applies in field_faults(F.col(text), F.col(field.name), field).items():
+            fault = fault.when(applies, f"{reason} in {field.name}")
+    return computed_once(typed, {"fault": fault}).select(*records.columns, "fault", *dataset.columns)
 
 
 def good_records(judged: DataFrame) -> DataFrame:
     """The judged records that can be loaded."""
-    return judged.where(F.col("fault").isNull())
+    return judged.where(F.isnull("fault"))
 
 
 def bad_records(judged: DataFrame) -> DataFrame:
     """The judged records that a load refuses, with the reason and the leftmost column at fault."""
-    return judged.where(F.col("fault").isNotNull()).select(*FILE_KEY, "record_no", "fault.*", "record_text")
+    reason, column_name = (F.get(F.split("fault", " in "), part) for part in (0, 1))
+    return judged.where(F.isnotnull("fault")).select(
+        *FILE_KEY, "record_no", reason.alias("reason"), column_name.alias("column_name"), "record_text"
+    )
 
 
 def rejects_table(dataset: Dataset) -> str:
@@ -76,11 +71,11 @@ def load_dataset(
 
     A file with more than ``budget`` bad records loads nothing and is reported in the log.
     """
-    judged = judge_records(records, dataset)
-    rejects = warehouse.replace(rejects_table(dataset), bad_records(judged))
+    judged, set_aside_in = judge_records(records, dataset), rejects_table(dataset)
+    rejects = warehouse.replace(set_aside_in, bad_records(judged))
     failed = checkpointed(rejects.groupBy("file_name").count().where(F.col("count") > budget))
-    for file_name, count in failed.take(LOGGED_FILES):
-        log.warning("%s/%s is not loaded: %d bad records, see %s", dataset.name, file_name, count, rejects_table(dataset))
+    for file_name, count in failed.take(_LOGGED_FILES):
+        log.warning("%s/%s is not loaded: %d bad records, see %s", dataset.name, file_name, count, set_aside_in)
     accepted = lookup_join(good_records(judged), failed, ["file_name"], "anti").select(
         *dataset.columns, instant(loaded_at).alias(LOADED_AT), F.col("file_name").alias(SOURCE_FILE)
     )

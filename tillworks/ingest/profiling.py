@@ -5,15 +5,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.csv_fields import field_fault, is_double, with_fields
+from tillworks.functions.csv_fields import field_faults, is_finite, typed_value, unescaped, with_fields
 from tillworks.functions.times import strict_time
-from tillworks.sources.schemas import DATASET_NAMES, DATASETS, FILE_KEY, Field
+from tillworks.sources.schemas import DATASET_NAMES, DATASETS, FILE_KEY, Dataset, Field
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 
 MIN_FILE_MB = 0.1
 BYTES_PER_MB = 1 << 20
 CATALOG_TABLE = "raw.column_catalog"
+# What ties a field to a header name: its file, the number of fields in its record, and its position from 1.
+PLACE = [*FILE_KEY, "width", "position"]
 
 _FITS_BIGINT = r"^[+-]?\d{1,18}\z"
 
@@ -31,13 +33,12 @@ def data_records(records: DataFrame) -> DataFrame:
 def headers(records: DataFrame) -> DataFrame:
     """The column names of each file that has a well-quoted header, as the array ``header``."""
     split = with_fields(records.where(F.col("record_no") == 0))
-    return split.where(F.col("fields").isNotNull()).select(*FILE_KEY, F.col("fields").alias("header"))
+    return split.where(F.isnotnull("fields")).select(*FILE_KEY, F.transform("fields", unescaped).alias("header"))
 
 
-def with_header(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``header`` to one row per file; a missing or wrongly quoted header has no names."""
-    joined = files.join(headers(records), FILE_KEY, "left")
-    return joined.withColumn("header", F.coalesce("header", F.array().cast("array<string>")))
+def no_names() -> Column:
+    """The header of a file whose first record is missing or wrongly quoted."""
+    return F.array().cast("array<string>")
 
 
 def header_columns(records: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def header_columns(records: DataFrame) -> DataFrame:
 
 
 def place_in_header() -> list[Column]:
-    """``width`` and ``position`` of ``column_name`` in ``header``: the keys that :func:`count_values` joins on."""
+    """The ``width`` of ``header`` and the first ``position`` of ``column_name`` in it."""
     return [F.size("header").alias("width"), _position_in("header").alias("position")]
 
 
@@ -55,10 +56,10 @@ def _position_in(names: str) -> Column:
     return F.nullif(F.array_position(names, F.col("column_name")), F.lit(0)).cast("int")
 
 
-def per_dataset(names_of: Callable[..., list[str]]) -> Column:
+def per_dataset(names_of: Callable[[Dataset], list[str]]) -> Column:
     """A list of column names that depends on the row's dataset."""
-    pairs = [F.lit(part) for dataset in DATASETS for part in (dataset.name, names_of(dataset))]
-    return F.create_map(*pairs)[F.col("dataset")]
+    pairs = [F.lit(part) for dataset in DATASETS for part in (dataset.name, ",".join(names_of(dataset)))]
+    return F.split(F.create_map(*pairs)[F.col("dataset")], ",")
 
 
 def count_values(columns: DataFrame, records: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
@@ -72,10 +73,11 @@ def count_values(columns: DataFrame, records: DataFrame, tests: Mapping[str, Col
     )
     counts = (
         fields.where(F.col("value") != "")
-        .groupBy(*FILE_KEY, "width", (F.col("index") + 1).alias("position"))
+        .withColumns({"value": unescaped(F.col("value")), "position": F.col("index") + 1})
+        .groupBy(*PLACE)
         .agg(*(F.count(F.when(test, 1)).alias(name) for name, test in tests.items()))
     )
-    return columns.join(counts, [*FILE_KEY, "width", "position"], "left").fillna(0, list(tests))
+    return columns.join(counts, PLACE, "left").fillna(0, list(tests))
 
 
 def measure_files(records: DataFrame, min_mb: float = MIN_FILE_MB) -> DataFrame:
@@ -87,9 +89,13 @@ def measure_files(records: DataFrame, min_mb: float = MIN_FILE_MB) -> DataFrame:
 
 def find_drift(records: DataFrame) -> DataFrame:
     """Compare each file's header and values with the declared columns of its dataset."""
-    files = with_header(records.select(*FILE_KEY).distinct(), records)
-    names = files.withColumn("declared", per_dataset(lambda dataset: dataset.columns)).withColumn(
-        "column_name", F.explode(F.array_union("declared", "header"))
+    names = (
+        records.select(*FILE_KEY)
+        .distinct()
+        .join(headers(records), FILE_KEY, "left")
+        .withColumn("header", F.coalesce("header", no_names()))
+        .withColumn("declared", per_dataset(lambda dataset: dataset.columns))
+        .withColumn("column_name", F.explode(F.array_union("declared", "header")))
     )
     columns = names.select(
         *FILE_KEY, "column_name", _position_in("declared").alias("declared_position"), *place_in_header()
@@ -123,12 +129,12 @@ def _shape(field: Field) -> str:
 
 def _misfit_tests() -> dict[str, Column]:
     """One test per declared type and width, applied only in the datasets that use it."""
-    shapes = {_shape(field): field for dataset in DATASETS for field in dataset.fields}
-    return {
-        shape: F.col("dataset").isin([dataset.name for dataset in DATASETS if shape in map(_shape, dataset.fields)])
-        & field_fault(F.col("value"), field).isNotNull()
-        for shape, field in shapes.items()
-    }
+    text, tests = F.col("value"), {}
+    for shape, field in {_shape(field): field for dataset in DATASETS for field in dataset.fields}.items():
+        users = [dataset.name for dataset in DATASETS if shape in map(_shape, dataset.fields)]
+        (misfits,) = field_faults(text, typed_value(text, field.type), field).values()
+        tests[shape] = F.col("dataset").isin(users) & misfits
+    return tests
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     tests = {
         "value_count": F.lit(True),
         "integer_values": F.col("value").rlike(_FITS_BIGINT),
-        "number_values": is_double(F.col("value")),
+        "number_values": is_finite(typed_value(F.col("value"), "double")),
         "time_values": strict_time("value").isNotNull(),
     }
     columns = (

@@ -15,7 +15,7 @@ from tillworks.marts.rfm import basic_values
 from tillworks.session import concurrently
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import read_staged
+from tillworks.staging.orders import read_weighted
 
 MODEL_TABLE = "marts.rfm_cluster_model"
 
@@ -83,7 +83,7 @@ def rfm_clusters(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF, clusters: int = 5
 ) -> DataFrame:
     """Learn customer groups as a complement to the rule-based segments, and store them for later customers."""
-    values = checkpointed(basic_values(read_staged(spark, data_dir), as_of))
+    values = checkpointed(basic_values(read_weighted(spark, data_dir), as_of))
     model = ClusterModel.fit(values, clusters)
     model.store(warehouse or Warehouse.scratch(spark))
     return model.assign(values)

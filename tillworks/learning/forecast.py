@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.defaults import FORECAST_START
 from tillworks.functions import money
 from tillworks.functions.times import days_between
-from tillworks.operators.skew import null_safe_join
+from tillworks.operators.skew import join_on
 from tillworks.sources.scratch import checkpointed
 from tillworks.staging.facts import order_facts
 from tillworks.staging.orders import is_delivered
@@ -59,7 +59,7 @@ def forecast_revenue(facts: DataFrame, start: date, weeks: int) -> DataFrame:
     ahead = history.groupBy("customer_state").agg(weight.alias("weight"))
     ahead = ahead.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     share = F.coalesce(F.try_divide(F.col("weight"), history.agg(weight).scalar()), F.lit(0.0))
-    return null_safe_join(ahead, weekly, ["customer_state", "week"]).select(
+    return join_on(ahead, weekly, ["customer_state", "week"], null_safe=True).select(
         "customer_state",
         F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
         F.coalesce("actual_revenue", F.lit(0.0)).alias("actual_revenue"),

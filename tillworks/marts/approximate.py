@@ -10,8 +10,9 @@ from tillworks.functions import money
 from tillworks.functions.times import day_number
 from tillworks.marts.rfm import RFM_MEASURES, RFM_SCORES, TOP_SCORE, basic_values, with_segments
 from tillworks.marts.sales import STATE_MONTH
+from tillworks.operators import weighted
 from tillworks.sources.scratch import checkpointed
-from tillworks.staging.orders import is_counted, is_delivered, read_staged
+from tillworks.staging.orders import is_counted, is_delivered, read_weighted
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent; quantile ranks are off by 0.05 percent at most.
 _HLL_LOG_REGISTERS = 14
@@ -26,8 +27,9 @@ def _distinct_sketch(name: str) -> Column:
 
 def estimate_state_months(staged: DataFrame) -> DataFrame:
     """Exact rows and revenue, and estimated orders, customers and median value, by state and month."""
+    # The quantile sketch takes no weights, so copies are written out on their way into it; none is shuffled.
     return (
-        staged.where(is_delivered())
+        weighted.unfold(staged.where(is_delivered()))
         .groupBy(*STATE_MONTH)
         .agg(
             F.count("*").alias("order_rows"),
@@ -44,7 +46,7 @@ def estimate_active_customers(staged: DataFrame) -> DataFrame:
     days = (
         staged.where(is_counted())
         .groupBy("customer_state", "order_date")
-        .agg(F.count("*").alias("order_rows"), _distinct_sketch("customer_unique_id").alias("sketch"))
+        .agg(weighted.count().alias("order_rows"), _distinct_sketch("customer_unique_id").alias("sketch"))
     )
     by_day = Window.partitionBy("customer_state").orderBy(day_number("order_date"))
     active = {
@@ -70,14 +72,14 @@ def score_by_quintile_limits(values: DataFrame) -> DataFrame:
 
 def approx_state_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct orders, distinct customers and the median order value per state and month."""
-    return estimate_state_months(read_staged(spark, data_dir))
+    return estimate_state_months(read_weighted(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the customers active in the trailing 30 and 90 days, per state and day."""
-    return estimate_active_customers(read_staged(spark, data_dir))
+    return estimate_active_customers(read_weighted(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Score customers against approximate quintile limits, without ranking them."""
-    return score_by_quintile_limits(basic_values(read_staged(spark, data_dir), as_of))
+    return score_by_quintile_limits(basic_values(read_weighted(spark, data_dir), as_of))

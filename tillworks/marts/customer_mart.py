@@ -6,26 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
-from tillworks.functions import money
 from tillworks.functions.times import instant, month_start
 from tillworks.marts.rfm import (
     CUSTOMER_KEY,
     RFM_MEASURES,
     RFM_SCORES,
-    customer_values,
     in_key_order,
+    measure_orders,
     segment_customers,
     with_scores,
     with_segments,
 )
-from tillworks.marts.sales import on_time_pct
 from tillworks.operators.ordered import SEQ, position, scan_slices
 from tillworks.operators.selection import quantiles
 from tillworks.operators.skew import lookup_join
+from tillworks.operators.weighted import COPIES
 from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import has_person, is_delivered, read_staged
+from tillworks.staging.orders import has_person, is_counted, is_delivered, read_weighted
 
 MART_TABLE = "marts.mart_sales_analytics"
 
@@ -51,7 +50,14 @@ MART_INPUT = [
     "primary_payment_type",
     "delivered_on_time",
     "delivery_days",
+    COPIES,
 ]
+# A state's figures for the month are the measures of a customer, taken over other rows.
+_STATE_FIGURES = {
+    "frequency_orders": "state_orders_this_month",
+    "monetary_total": "state_revenue_this_month",
+    "on_time_delivery_rate": "state_on_time_pct",
+}
 _MART_COLUMNS = [
     *CUSTOMER_KEY,
     *RFM_MEASURES,
@@ -65,9 +71,7 @@ _MART_COLUMNS = [
     "on_time_delivery_rate",
     "avg_delivery_days",
     "payment_types_used",
-    "state_orders_this_month",
-    "state_revenue_this_month",
-    "state_on_time_pct",
+    *_STATE_FIGURES.values(),
 ]
 
 
@@ -77,23 +81,23 @@ def segment_priority() -> Column:
 
 
 def build_mart(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """RFM values, scores and segments with this month's sales in each customer's state, in campaign order.
+    """RFM values, scores and segments, with this month's sales in each customer's state.
 
-    ``staged`` needs the columns ``MART_INPUT`` and is read twice, so it should be stored or checkpointed.
+    ``staged`` needs the columns ``MART_INPUT`` and is read once: an order of this month enters the aggregate a
+    second time, under its state alone.
     """
+    of_state = F.col("of_state")
     this_month = month_start("order_purchase_timestamp") == month_start(instant(as_of))
-    state_sales = (
-        staged.where(is_delivered() & this_month)
-        .groupBy("customer_state")
-        .agg(
-            F.count_distinct("order_id").alias("state_orders_this_month"),
-            money.total("order_value").alias("state_revenue_this_month"),
-            on_time_pct().alias("state_on_time_pct"),
-        )
+    entries = (
+        staged.where(is_delivered())
+        .withColumn("of_state", F.explode(F.lit([False, True])))
+        .where(F.when(of_state, this_month).otherwise(is_counted()))
+        .withColumns({name: F.when(~of_state, F.col(name)) for name in ("customer_unique_id", "customer_city")})
     )
-    customers = with_segments(with_scores(in_key_order(customer_values(staged, as_of))))
-    mart = lookup_join(customers, checkpointed(state_sales), ["customer_state"])
-    return in_campaign_order(mart.select(*_MART_COLUMNS))
+    groups = in_key_order(measure_orders(entries, [*CUSTOMER_KEY, "of_state"], as_of))
+    states = groups.where(of_state).select("customer_state", *_STATE_FIGURES).withColumnsRenamed(_STATE_FIGURES)
+    customers = with_segments(with_scores(groups.where(~of_state)))
+    return lookup_join(customers, checkpointed(states), ["customer_state"]).select(*_MART_COLUMNS)
 
 
 def in_campaign_order(customers: DataFrame) -> DataFrame:
@@ -104,8 +108,7 @@ def in_campaign_order(customers: DataFrame) -> DataFrame:
 def publish_mart(staged: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Rebuild the mart table without testing it, and return its rows in campaign order."""
     table = PublishedTable(warehouse, MART_TABLE)
-    edition = table.write_edition(build_mart(checkpointed(staged.select(*MART_INPUT)), as_of))
-    return in_campaign_order(table.publish(edition))
+    return in_campaign_order(table.publish(table.write_edition(build_mart(staged, as_of))))
 
 
 def number_campaign_list(segmented: DataFrame) -> DataFrame:
@@ -126,11 +129,11 @@ def summarise_segments(segmented: DataFrame) -> DataFrame:
     """Size, revenue and typical behaviour of each segment."""
     totals = segmented.groupBy("customer_segment").agg(
         F.count("*").alias("customers"),
-        F.sum(money.cents("monetary_total")).alias("cents"),
+        F.sum("monetary_cents").alias("cents"),
         F.avg("recency_days").alias("avg_recency_days"),
         F.avg("frequency_orders").alias("avg_frequency_orders"),
     )
-    medians = quantiles(segmented, ["customer_segment"], money.cents("monetary_total"), {"median": 0.5})
+    medians = quantiles(segmented, ["customer_segment"], F.col("monetary_cents"), {"median": 0.5})
     nine_segments = Window.partitionBy()
     return totals.join(medians, "customer_segment").select(
         "customer_segment",
@@ -168,19 +171,19 @@ def mart_sales_analytics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild and publish the customer mart. ``as_of`` sets both the recency and the current month."""
-    return publish_mart(read_staged(spark, data_dir), warehouse or Warehouse.scratch(spark), as_of)
+    return publish_mart(read_weighted(spark, data_dir), warehouse or Warehouse.scratch(spark), as_of)
 
 
 def campaign_priority_list(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Order and number all customers for marketing, champions and customers at risk first."""
-    return number_campaign_list(segment_customers(read_staged(spark, data_dir), as_of))
+    return number_campaign_list(segment_customers(read_weighted(spark, data_dir), as_of))
 
 
 def segment_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Give the marketing dashboard the size, revenue and typical behaviour of each segment."""
-    return summarise_segments(segment_customers(read_staged(spark, data_dir), as_of))
+    return summarise_segments(segment_customers(read_weighted(spark, data_dir), as_of))
 
 
 def top_customers_per_state(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, top: int = 10) -> DataFrame:
     """Pick the highest-spending customers of each segment in each state, for regional campaigns."""
-    return top_spenders(segment_customers(read_staged(spark, data_dir), as_of), top)
+    return top_spenders(segment_customers(read_weighted(spark, data_dir), as_of), top)

@@ -12,7 +12,7 @@ from tillworks.operators.skew import find_hot_keys, salted_join
 from tillworks.sources.scratch import checkpointed, written
 from tillworks.sources.tables import read_table
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import has_person, is_counted, read_staged
+from tillworks.staging.orders import has_person, is_counted, read_weighted, revenue_cents
 
 PERSON = "customer_unique_id"
 
@@ -24,16 +24,19 @@ def purchases_of(orders: DataFrame) -> DataFrame:
 
 def retention_by_cohort(staged: DataFrame) -> DataFrame:
     """Active persons and revenue by month of first purchase and months since. Windows see one row per month."""
-    months = purchases_of(staged).groupBy(PERSON, "order_month").agg(F.sum(money.cents("order_value")).alias("cents"))
+    months = purchases_of(staged).groupBy(PERSON, "order_month").agg(revenue_cents().alias("cents"))
     cells = (
         months.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(PERSON)))
         .groupBy("cohort_month", (month_number("order_month") - month_number("cohort_month")).alias("months_since"))
         .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
     )
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return cells.withColumns(
-        {"cohort_size": cohort_size, "retention": F.col("active_customers") / cohort_size, "revenue": F.col("cents") / 100}
-    ).drop("cents")
+    return cells.select(
+        *cells.drop("cents").columns,
+        cohort_size.alias("cohort_size"),
+        (F.col("active_customers") / cohort_size).alias("retention"),
+        (F.col("cents") / 100).alias("revenue"),
+    )
 
 
 def purchase_timelines(facts: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def purchase_timelines(facts: DataFrame) -> DataFrame:
 
 def rank_by_spend(staged: DataFrame) -> DataFrame:
     """All persons ranked by revenue, with the share of all revenue reached at each rank."""
-    persons = checkpointed(purchases_of(staged).groupBy(PERSON).agg(F.sum(money.cents("order_value")).alias("cents")))
+    persons = checkpointed(purchases_of(staged).groupBy(PERSON).agg(revenue_cents().alias("cents")))
     scans = {"spend_rank": position(), "reached": running_total(F.col("cents"))}
     return scan_large_groups(persons, [], [F.desc("cents"), PERSON], scans).select(
         PERSON,
@@ -97,7 +100,7 @@ def group_identities(raw_customers: DataFrame) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many customers of each first-purchase month buy again later, and what they spend."""
-    return retention_by_cohort(read_staged(spark, data_dir))
+    return retention_by_cohort(read_weighted(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,7 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all persons by spend, to find the few who bring most of the revenue."""
-    return rank_by_spend(read_staged(spark, data_dir))
+    return rank_by_spend(read_weighted(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

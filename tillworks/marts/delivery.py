@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import has_text
 from tillworks.functions.times import days_between
 from tillworks.marts.sales import STATE_MONTH
+from tillworks.operators import weighted
 from tillworks.operators.latest import latest_rows
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import RawTables, read_table
 from tillworks.staging.facts import read_located_orders
-from tillworks.staging.orders import is_delivered, orders_with_customers
+from tillworks.staging.orders import is_delivered, stage_weighted
 
 CALLED_OFF_STATUSES = ["CANCELED", "UNAVAILABLE"]
 
@@ -17,23 +18,24 @@ _DELIVERED = "order_delivered_customer_date"
 _ESTIMATED = "order_estimated_delivery_date"
 
 
-def summarise_deliveries(orders: DataFrame) -> DataFrame:
+def summarise_deliveries(staged: DataFrame) -> DataFrame:
     """Exact quantiles of delivery days and approval hours, and lateness, by state and month.
 
     Spark's ``percentile`` keeps one count per distinct value and combines them before the shuffle. For whole days
     and hours that state is bounded by the calendar, not by the number of orders.
     """
-    days = F.percentile("delivery_days", [0.5, 0.9, 0.99])
+    days = F.percentile("delivery_days", [0.5, 0.9, 0.99], F.col(weighted.COPIES))
     is_late = F.col(_DELIVERED) > F.col(_ESTIMATED)
     return (
-        orders.where(is_delivered() & F.col("delivery_days").isNotNull())
+        staged.where(is_delivered() & F.col("delivery_days").isNotNull())
+        .withColumn("days_late", F.when(is_late, days_between(_ESTIMATED, _DELIVERED)))
         .groupBy(*STATE_MONTH)
         .agg(
-            F.count("*").alias("order_rows"),
+            weighted.count().alias("order_rows"),
             *(days[index].alias(name) for index, name in enumerate(["p50_days", "p90_days", "p99_days"])),
-            F.median("approval_lag_hours").alias("p50_approval_hours"),
-            F.count_if(is_late).alias("late_rows"),
-            F.avg(F.when(is_late, days_between(_ESTIMATED, _DELIVERED))).alias("avg_days_late"),
+            F.percentile("approval_lag_hours", 0.5, F.col(weighted.COPIES)).alias("p50_approval_hours"),
+            weighted.count(is_late).alias("late_rows"),
+            weighted.mean("days_late").alias("avg_days_late"),
         )
     )
 
@@ -81,8 +83,7 @@ def scores_by_outcome(orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report typical and worst delivery times, approval lag and lateness per state and month."""
-    raw_orders, raw_customers = (read_table(spark, data_dir, name) for name in ("raw_orders", "raw_customers"))
-    return summarise_deliveries(orders_with_customers(raw_orders, raw_customers))
+    return summarise_deliveries(stage_weighted(RawTables.read_without_payments(spark, data_dir)))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import money
 from tillworks.functions.text import code, has_text, trimmed_or_null
-from tillworks.marts.sales import on_time_pct
 from tillworks.operators.latest import latest_rows
 from tillworks.operators.ordered import rank, scan_large_groups
 from tillworks.operators.skew import lookup_join, salted_join
@@ -63,7 +62,7 @@ def summarise_sellers(items: DataFrame, raw_sellers: DataFrame) -> DataFrame:
         F.sum("items").alias("items_sold"),
         F.count("*").alias("total_orders"),
         (F.sum("price") / 100).alias("revenue"),
-        on_time_pct().alias("on_time_pct"),
+        money.percent(F.count_if("delivered_on_time"), F.count("*")).alias("on_time_pct"),
     )
     ranked = scan_large_groups(months, ["order_month"], [F.desc("revenue")], {"revenue_rank": rank()})
     known = latest_rows(raw_sellers.where(has_text("seller_id")), "seller_id")

@@ -1,21 +1,24 @@
 """Recency, frequency and monetary (RFM) values, their scores, and the marketing segments they lead to.
 
-A customer is a person at one address, so someone who has moved has two rows.
+A customer is a person at one address, so someone who has moved has two rows. Wherever a function of the marts
+takes ``staged``, it expects the weighted form from :func:`~tillworks.staging.orders.stage_weighted`.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
 from tillworks.functions import money
 from tillworks.functions.times import days_between, instant
+from tillworks.operators import weighted
 from tillworks.operators.ordered import in_order
 from tillworks.operators.selection import with_ntiles
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import has_person, is_counted, read_staged
+from tillworks.staging.orders import has_person, is_counted, read_weighted, revenue_cents
 
 CUSTOMER_KEY = ["customer_unique_id", "customer_state", "customer_city"]
 RFM_MEASURES = ["recency_days", "frequency_orders", "monetary_total"]
@@ -44,30 +47,26 @@ def basic_values(staged: DataFrame, as_of: datetime) -> DataFrame:
         .agg(
             days_between(F.max("order_purchase_timestamp"), instant(as_of)).alias("recency_days"),
             F.count_distinct("order_id").alias("frequency_orders"),
-            money.total("order_value").alias("monetary_total"),
+            (revenue_cents() / 100).alias("monetary_total"),
         )
     )
 
 
-def customer_values(staged: DataFrame, as_of: datetime) -> DataFrame:
-    """Recency, frequency, spend and delivery experience of each customer with a counted order."""
+def measure_orders(orders: DataFrame, group: Sequence[str], as_of: datetime) -> DataFrame:
+    """Recency, frequency, spend and delivery experience of each ``group`` of weighted staged orders."""
     # An order has one primary payment type, so order counts add up over types. Grouping by type first yields
     # both distinct counts without Spark tripling the rows, as it does for two of them in one aggregate.
-    per_type = (
-        staged.where(is_counted())
-        .groupBy(*CUSTOMER_KEY, "primary_payment_type")
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count("*").alias("rows"),
-            F.sum(money.cents("order_value")).alias("cents"),
-            F.min("order_purchase_timestamp").alias("first"),
-            F.max("order_purchase_timestamp").alias("last"),
-            F.count_if("delivered_on_time").alias("on_time"),
-            F.sum("delivery_days").alias("days"),
-            F.count("delivery_days").alias("timed"),
-        )
+    per_type = orders.groupBy(*group, "primary_payment_type").agg(
+        F.count_distinct("order_id").alias("orders"),
+        weighted.count().alias("rows"),
+        revenue_cents().alias("cents"),
+        F.min("order_purchase_timestamp").alias("first"),
+        F.max("order_purchase_timestamp").alias("last"),
+        weighted.count(F.col("delivered_on_time")).alias("on_time"),
+        weighted.total(F.col("delivery_days")).alias("days"),
+        weighted.count(F.isnotnull("delivery_days")).alias("timed"),
     )
-    return per_type.groupBy(*CUSTOMER_KEY).agg(
+    return per_type.groupBy(*group).agg(
         days_between(F.max("last"), instant(as_of)).alias("recency_days"),
         F.sum("orders").alias("frequency_orders"),
         (F.sum("cents") / 100).alias("monetary_total"),
@@ -91,19 +90,32 @@ def with_scores(ordered: DataFrame, series: str | None = None) -> DataFrame:
 
     With ``series``, each of the row sets numbered in that column is scored by itself.
     """
-    measures = [F.col("recency_days"), F.col("frequency_orders"), money.cents("monetary_total")]
-    bucketed = with_ntiles(ordered, dict(zip(RFM_SCORES, measures)), TOP_SCORE, series)
+    measures = dict(zip(RFM_SCORES, ["recency_days", "frequency_orders", "monetary_cents"]))
+    in_cents = ordered.withColumn("monetary_cents", money.cents("monetary_total"))
+    bucketed = with_ntiles(in_cents, measures, TOP_SCORE, series)
     return bucketed.withColumn("recency_score", TOP_SCORE + 1 - F.col("recency_score"))
 
 
-def with_segments(scored: DataFrame) -> DataFrame:
-    """Add the total score and the segment."""
+def segment_of(scores: Sequence[int]) -> str:
+    """The segment of a recency, a frequency and a monetary score."""
+    return next(
+        segment
+        for segment, ranges in SEGMENT_RULES.items()
+        if all(low <= score <= high for score, (low, high) in zip(scores, ranges))
+    )
+
 
-    def fits(ranges: Sequence[tuple[int, int]]) -> Column:
-        return F.expr(" AND ".join(f"{low} <= {name} AND {name} <= {high}" for name, (low, high) in zip(RFM_SCORES, ranges)))
+def with_segments(scored: DataFrame) -> DataFrame:
+    """Add the total score and the segment.
 
-    segment = F.coalesce(*(F.when(fits(ranges), name) for name, ranges in SEGMENT_RULES.items()))
-    return scored.withColumns({"rfm_total_score": F.expr(" + ".join(RFM_SCORES)), "customer_segment": segment})
+    The segment is looked up in a constant list of all 125 combinations. A chain of rules would mention each score
+    many times, and Spark would copy the score's whole expression into every mention.
+    """
+    segments = ",".join(map(segment_of, product(range(1, TOP_SCORE + 1), repeat=len(RFM_SCORES))))
+    recency, frequency, monetary = map(F.col, RFM_SCORES)
+    combination = ((recency - 1) * TOP_SCORE + frequency - 1) * TOP_SCORE + monetary
+    segment = F.element_at(F.split(F.lit(segments), ","), combination)
+    return scored.withColumns({"rfm_total_score": recency + frequency + monetary, "customer_segment": segment})
 
 
 def segment_customers(staged: DataFrame, as_of: datetime) -> DataFrame:
@@ -131,17 +143,17 @@ def segment_persons(facts: DataFrame, as_of: datetime) -> DataFrame:
 
 def rfm_values(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Compute recency, frequency, spend and delivery experience per customer from delivered, paid orders."""
-    return customer_values(read_staged(spark, data_dir), as_of)
+    return measure_orders(read_weighted(spark, data_dir).where(is_counted()), CUSTOMER_KEY, as_of)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Score all customers 1 to 5 on recency, frequency and spend, the same way on every run."""
-    return segment_customers(read_staged(spark, data_dir), as_of).select(*CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES)
+    return segment_customers(read_weighted(spark, data_dir), as_of).select(*CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Place every customer in one of nine marketing segments."""
-    segmented = segment_customers(read_staged(spark, data_dir), as_of)
+    segmented = segment_customers(read_weighted(spark, data_dir), as_of)
     return segmented.select(*CUSTOMER_KEY, *RFM_SCORES, "rfm_total_score", "customer_segment")
 
 

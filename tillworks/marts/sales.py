@@ -1,15 +1,16 @@
 """Sales summaries by place and time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import money
 from tillworks.functions.times import day_number, month_number, month_start
+from tillworks.operators import weighted
 from tillworks.operators.selection import GROUP_ROWS, quantiles
-from tillworks.operators.skew import lookup_join, null_safe_join
+from tillworks.operators.skew import join_on, lookup_join
 from tillworks.sources.scratch import checkpointed
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import is_delivered, read_staged
+from tillworks.staging.orders import is_delivered, read_weighted, revenue_cents
 
 STATE_MONTH = ["customer_state", "order_month"]
 STATE_MONTH_SCHEMA = (
@@ -19,42 +20,43 @@ STATE_MONTH_SCHEMA = (
     "avg_delivery_days double, credit_card_orders bigint, boleto_orders bigint"
 )
 
-_TIER_COUNTS = {"high_value_orders": "HIGH_VALUE", "medium_value_orders": "MEDIUM_VALUE", "low_value_orders": "LOW_VALUE"}
+SUMMARY_INPUT = [
+    *STATE_MONTH,
+    "order_year",
+    "order_id",
+    "customer_unique_id",
+    "order_value",
+    "order_value_tier",
+    "primary_payment_type",
+    "delivered_on_time",
+    "delivery_days",
+    weighted.COPIES,
+]
+
+_PLACE_LEVELS = {"all": [], "state": ["customer_state"], "city": ["customer_state", "customer_city"]}
+_TIER_COUNTS = {f"{tier.lower()}_orders": tier for tier in ("HIGH_VALUE", "MEDIUM_VALUE", "LOW_VALUE")}
 _PAYMENT_COUNTS = {"credit_card_orders": "credit_card", "boleto_orders": "boleto"}
 
 
-def on_time_pct() -> Column:
-    """Aggregate: the percentage of rows delivered on time, to one decimal."""
-    return money.percent(F.count_if("delivered_on_time"), F.count("*"))
-
-
-def summarise_state_months(staged: DataFrame) -> DataFrame:
-    """Volume, revenue, value tiers, delivery performance and payment types of delivered orders."""
-    sales = checkpointed(
-        staged.where(is_delivered()).select(
-            *STATE_MONTH,
-            "order_year",
-            "order_id",
-            "customer_unique_id",
-            "order_value",
-            "order_value_tier",
-            "primary_payment_type",
-            "delivered_on_time",
-            "delivery_days",
-        )
-    )
+def summarise_state_months(sales: DataFrame) -> DataFrame:
+    """Volume, revenue, value tiers, delivery performance and payment types by state and month.
+
+    ``sales`` holds the columns ``SUMMARY_INPUT`` of delivered orders. It is read three times, so it should be
+    stored or checkpointed.
+    """
     totals = sales.groupBy(*STATE_MONTH, "order_year").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        money.total("order_value").alias("total_revenue"),
-        *(F.count_if(F.col("order_value_tier") == tier).alias(name) for name, tier in _TIER_COUNTS.items()),
-        on_time_pct().alias("on_time_delivery_pct"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
-        *(F.count_if(F.col("primary_payment_type") == kind).alias(name) for name, kind in _PAYMENT_COUNTS.items()),
+        (revenue_cents() / 100).alias("total_revenue"),
+        *(weighted.count(F.col("order_value_tier") == tier).alias(name) for name, tier in _TIER_COUNTS.items()),
+        money.percent(weighted.count(F.col("delivered_on_time")), weighted.count()).alias("on_time_delivery_pct"),
+        weighted.mean("delivery_days").alias("avg_delivery_days"),
+        *(weighted.count(F.col("primary_payment_type") == kind).alias(name) for name, kind in _PAYMENT_COUNTS.items()),
     )
     # A second distinct count in the aggregate above would triple its wide rows; by itself it shuffles only ids.
     customers = sales.groupBy(*STATE_MONTH).agg(F.count_distinct("customer_unique_id").alias("unique_customers"))
-    medians = quantiles(sales, STATE_MONTH, money.cents("order_value"), {"median": 0.5})
-    return null_safe_join(null_safe_join(totals, customers, STATE_MONTH), medians, STATE_MONTH).select(
+    medians = quantiles(sales, STATE_MONTH, money.cents("order_value"), {"median": 0.5}, weighted.COPIES)
+    counted = join_on(totals, customers, STATE_MONTH, null_safe=True)
+    return join_on(counted, medians, STATE_MONTH, null_safe=True).select(
         *STATE_MONTH,
         "order_year",
         "total_orders",
@@ -70,38 +72,57 @@ def summarise_state_months(staged: DataFrame) -> DataFrame:
 
 
 def roll_up_sales(staged: DataFrame) -> DataFrame:
-    """Delivered sales at all nine combinations of (all, state, city) and (all, year, month)."""
-    places = [[], ["customer_state"], ["customer_state", "customer_city"]]
-    periods = [[], ["order_year"], ["order_month"]]
-
-    def level(*names_by_column: tuple[str, str]) -> Column:
-        return F.coalesce(*(F.when(F.grouping(column) == 0, name) for column, name in names_by_column), F.lit("all"))
-
-    sets = [place + period for place in places for period in periods]
-    groups = staged.where(is_delivered()).groupingSets(sets, *places[-1], "order_year", "order_month")
-    return groups.agg(
-        level(("customer_city", "city"), ("customer_state", "state")).alias("place_level"),
-        level(("order_month", "month"), ("order_year", "year")).alias("time_level"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_unique_id").alias("unique_customers"),
-        money.total("order_value").alias("total_revenue"),
-    ).select(
-        "place_level",
-        "time_level",
-        *places[-1],
-        F.coalesce("order_month", "order_year").alias("period_start"),
-        "total_orders",
-        "unique_customers",
-        "total_revenue",
+    """Delivered sales at all nine combinations of (all, state, city) and (all, year, month).
+
+    Distinct counts do not add up, but first sightings do: an id counts in the one cell where a group sees it first.
+    So only the small table of cells is spread over the nine levels, where grouping sets would copy each order
+    27 times.
+    """
+    places = """stack(
+        3, 'all', NULL, NULL, new_in_all, 'state', customer_state, NULL, new_in_state,
+        'city', customer_state, customer_city, new_in_city
+    ) AS (place_level, customer_state, customer_city, novelty)"""
+    periods = """stack(
+        3, 'all', NULL, 3, 'year', order_year, 2, 'month', order_month, 1
+    ) AS (time_level, period_start, novelty_needed)"""
+    cells = _first_sightings(staged.where(is_delivered()))
+    levels = cells.selectExpr("* EXCEPT (customer_state, customer_city)", places).selectExpr("*", periods)
+    return levels.groupBy("place_level", "time_level", *_PLACE_LEVELS["city"], "period_start").agg(
+        F.expr("sum(if(is_order AND novelty >= novelty_needed, ids, 0))").alias("total_orders"),
+        F.expr("sum(if(NOT is_order AND novelty >= novelty_needed, ids, 0))").alias("unique_customers"),
+        F.expr("sum(if(is_order, cents, 0)) / 100").alias("total_revenue"),
     )
 
 
+def _first_sightings(sales: DataFrame) -> DataFrame:
+    """Count order ids and person ids per city and month, by how new they are there at each level of place.
+
+    An id's novelty is 3 where a place sees it first, 2 if first in that year, 1 if first in that month, else 0.
+    The windows see at most one row per city and month, however many orders a person has.
+    """
+    cell = ["order_year", "order_month", *_PLACE_LEVELS["city"]]
+    ids = sales.selectExpr("*", "stack(2, true, order_id, false, customer_unique_id) AS (is_order, id)")
+    sightings = ids.groupBy("is_order", "id", *cell).agg(revenue_cents().alias("cents"))
+    for level, place in _PLACE_LEVELS.items():
+        in_time = Window.partitionBy("id", "is_order", *place).orderBy(*cell)
+        novelty = (
+            F.when(F.isnull("id"), 0)
+            .when(F.row_number().over(in_time) == 1, 3)
+            .when(F.equal_null(F.lag("order_month").over(in_time), "order_month"), 0)
+            .when(F.equal_null(F.lag("order_year").over(in_time), "order_year"), 1)
+            .otherwise(2)
+        )
+        sightings = sightings.withColumn(f"new_in_{level}", novelty)
+    alike = sightings.drop("id", "cents").columns
+    return sightings.groupBy(*alike).agg(F.count("*").alias("ids"), F.sum("cents").alias("cents"))
+
+
 def revenue_trend(staged: DataFrame) -> DataFrame:
     """Daily revenue per state with trailing and month-to-date totals. The windows see one row per day."""
     days = (
         staged.where(is_delivered() & F.col("order_date").isNotNull())
         .groupBy("customer_state", "order_date")
-        .agg(F.count_distinct("order_id").alias("total_orders"), F.sum(money.cents("order_value")).alias("cents"))
+        .agg(F.count_distinct("order_id").alias("total_orders"), revenue_cents().alias("cents"))
     )
     by_day = Window.partitionBy("customer_state").orderBy(day_number("order_date"))
     in_month = Window.partitionBy("customer_state", month_start("order_date")).orderBy("order_date")
@@ -120,7 +141,7 @@ def revenue_growth(staged: DataFrame) -> DataFrame:
     months = (
         staged.where(is_delivered() & F.col("order_month").isNotNull())
         .groupBy(*STATE_MONTH)
-        .agg(F.sum(money.cents("order_value")).alias("cents"))
+        .agg(revenue_cents().alias("cents"))
     )
     by_month = Window.partitionBy("customer_state").orderBy(month_number("order_month"))
     all_states = Window.partitionBy("order_month")
@@ -140,17 +161,17 @@ def revenue_growth(staged: DataFrame) -> DataFrame:
 def summarise_payments(staged: DataFrame) -> DataFrame:
     """Orders, revenue and installments by month, value tier and primary payment type."""
     month_and_tier = ["order_month", "order_value_tier"]
-    cents = F.sum(money.cents("order_value"))
+    cents = revenue_cents()
     return (
         staged.where(is_delivered() & (F.col("order_value") > 0))
         .groupBy(*month_and_tier, "primary_payment_type")
         .agg(
-            F.count("*").alias("order_rows"),
+            weighted.count().alias("order_rows"),
             (cents / 100).alias("revenue"),
             (cents / F.sum(cents).over(Window.partitionBy(*month_and_tier))).alias("revenue_share"),
-            F.avg("max_installments").alias("avg_installments"),
-            F.count_if(F.col("max_installments") > 1).alias("installment_rows"),
-            F.count_if(F.col("payment_methods_used") > 1).alias("mixed_method_rows"),
+            weighted.mean("max_installments").alias("avg_installments"),
+            weighted.count(F.col("max_installments") > 1).alias("installment_rows"),
+            weighted.count(F.col("payment_methods_used") > 1).alias("mixed_method_rows"),
         )
     )
 
@@ -177,27 +198,28 @@ def find_unusual_values(facts: DataFrame, spread: float) -> DataFrame:
 
 def sales_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise delivered sales by state and month."""
-    return summarise_state_months(read_staged(spark, data_dir))
+    sales = read_weighted(spark, data_dir).where(is_delivered()).select(*SUMMARY_INPUT)
+    return summarise_state_months(checkpointed(sales))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give delivered sales at every level of place and time, with true distinct counts in each subtotal."""
-    return roll_up_sales(read_staged(spark, data_dir))
+    return roll_up_sales(read_weighted(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow daily revenue per state, with totals over 7 days, 28 days and the month so far."""
-    return revenue_trend(read_staged(spark, data_dir))
+    return revenue_trend(read_weighted(spark, data_dir))
 
 
 def state_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each state's monthly revenue with the month before, the year before and all states."""
-    return revenue_growth(read_staged(spark, data_dir))
+    return revenue_growth(read_weighted(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how customers pay, by month and order value tier."""
-    return summarise_payments(read_staged(spark, data_dir))
+    return summarise_payments(read_weighted(spark, data_dir))
 
 
 def unusual_order_values(spark: SparkSession, data_dir: str, *, spread: float = 3.0) -> DataFrame:

@@ -12,7 +12,7 @@ from tillworks.functions.times import days_between, instant
 from tillworks.marts.rfm import CUSTOMER_KEY, in_key_order, with_scores, with_segments
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import is_counted, read_staged
+from tillworks.staging.orders import is_counted, read_weighted, revenue_cents
 
 HISTORY_TABLE = "marts.segment_history"
 
@@ -37,7 +37,7 @@ def _standings(staged: DataFrame, cuts: Sequence[date]) -> DataFrame:
     orders = (
         staged.where(is_counted() & (F.col("order_purchase_timestamp") < instant(cuts[-1])))
         .groupBy(*CUSTOMER_KEY, "order_id", cuts_passed.alias("since"))
-        .agg(F.sum(money.cents("order_value")).alias("cents"), F.max("order_purchase_timestamp").alias("last"))
+        .agg(revenue_cents().alias("cents"), F.max("order_purchase_timestamp").alias("last"))
     )
     # Rows of one order may differ in purchase time. All of them add their value, but the order counts once.
     is_new = F.col("since") == F.min("since").over(Window.partitionBy("order_id", *CUSTOMER_KEY))
@@ -59,7 +59,7 @@ def _standings(staged: DataFrame, cuts: Sequence[date]) -> DataFrame:
 
 def count_migrations(staged: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """How many customers went from each segment to each other one, and what they spent in between."""
-    standing = F.struct("customer_segment", money.cents("monetary_total").alias("cents"))
+    standing = F.struct("customer_segment", F.col("monetary_cents").alias("cents"))
     customers = (
         segments_at(staged, [earlier, later])
         .groupBy(*CUSTOMER_KEY)
@@ -91,7 +91,7 @@ def segment_migration(
     spark: SparkSession, data_dir: str, *, earlier: datetime = QUARTER_BEFORE, later: datetime = AS_OF
 ) -> DataFrame:
     """Count how customers moved between segments from one time to another."""
-    return count_migrations(read_staged(spark, data_dir), earlier, later)
+    return count_migrations(read_weighted(spark, data_dir), earlier, later)
 
 
 def segment_monthly_history(
@@ -99,6 +99,6 @@ def segment_monthly_history(
 ) -> DataFrame:
     """Store segment snapshots for ``dates``, leaving those of other dates as they are."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    history = checkpointed(segment_history(read_staged(spark, data_dir), dates))
+    history = checkpointed(segment_history(read_weighted(spark, data_dir), dates))
     stored = warehouse.replace_partitions(HISTORY_TABLE, history, "snapshot_date", dates)
     return stored.where(F.col("snapshot_date").isin(*dates)).select(*history.columns)

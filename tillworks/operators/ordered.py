@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import HotKeys, null_safe_join
+from tillworks.operators.skew import HotKeys, join_on
 from tillworks.sources.scratch import checkpointed
 
 SEQ = "_seq"
@@ -101,11 +101,8 @@ def scan_slices(
     summaries = sliced.groupBy(*piece).agg(*(scan.slice_summary.alias(name) for name, scan in scans.items()))
     across = Window.partitionBy(*group).orderBy(_SLICE)
     carried = F.struct(*(scan.from_other_slices(name, across).alias(name) for name, scan in scans.items()))
-    joined = null_safe_join(
-        _scan_in_one_task(sliced, piece, order, scans),
-        F.broadcast(summaries.select(*piece, carried.alias("_carried"))),
-        piece,
-    )
+    carried_in = F.broadcast(summaries.select(*piece, carried.alias("_carried")))
+    joined = join_on(_scan_in_one_task(sliced, piece, order, scans), carried_in, piece, null_safe=True)
     results = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
     return joined.withColumns(results).drop("_carried", _SLICE, SEQ)
 
@@ -124,7 +121,7 @@ def scan_groups(
     """Add ``scans`` over any number of groups: ``hot`` ones slice by slice, all others by a plain window."""
     if not hot:
         return _scan_in_one_task(rows, group, order, scans)
-    is_hot = F.expr(hot.holds_sql(group))
+    is_hot = hot.holds(group)
     small = _scan_in_one_task(rows.where(~is_hot), group, order, scans)
     return small.unionByName(scan_large_groups(rows.where(is_hot), group, order, scans))
 

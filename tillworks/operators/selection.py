@@ -1,129 +1,116 @@
 """Exact quantiles and equal-sized buckets, found by counting instead of sorting.
 
 To find the row at a given rank, rows are counted per coarse cell of the sort order. Running totals show which
-cell holds the rank, and only that cell is counted again, more finely. Counts are combined before each shuffle,
+cell holds the rank, and only that cell is looked at again, more finely. Counts are combined before each shuffle,
 so no task ever receives a whole group, however many rows tie.
+
+In the frames passed around here, a row stands for ``_rows`` rows, ``_target`` numbers the wanted ranks of a
+group, and ``_rank`` is a wanted rank, counted from 1 within the cell found so far.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.ordered import SEQ, slice_number
-from tillworks.operators.skew import null_safe_join
+from tillworks.operators.skew import join_on
 
 GROUP_ROWS = "group_rows"
 
-
-def _band(value: Column) -> Column:
-    """A coarse cell that keeps the order of whole numbers.
-
-    Values up to ``v`` fall into ``sqrt(v)`` bands of at most ``2 * sqrt(v) + 1`` distinct values each.
-    """
-    return (F.signum(value) * F.sqrt(F.abs(value))).cast("bigint")
+# Coarse cells that keep the order of whole numbers: values up to v fall into sqrt(v) bands, each of which has at
+# most 2 * sqrt(v) + 1 distinct values.
+_BAND = "bigint(signum(_value) * sqrt(abs(_value)))"
 
 
-def _cells_at_ranks(
-    rows: DataFrame,
-    group: Sequence[str],
-    levels: Sequence[Sequence[str]],
-    ranks: Callable[[Column], list[Column]],
-    bounded_groups: bool,
+def quantiles(
+    rows: DataFrame, group: Sequence[str], value: Column, wanted: Mapping[str, float], weight: str | None = None
 ) -> DataFrame:
-    """Per group and wanted rank (numbered in ``_target``), the ``levels`` columns of the row at that rank.
-
-    ``levels`` lists the sort columns from coarse to fine, and a row stands for ``_weight`` rows. ``ranks`` turns
-    the size of a group into the wanted ranks, counted from 1.
-    """
-    cell_rows = F.sum("_weight").alias("_rows")
-    cells = rows.groupBy(*group, *levels[0]).agg(cell_rows)
-    cells = cells.withColumn(GROUP_ROWS, F.sum("_rows").over(Window.partitionBy(*group)))
-    cells = cells.select("*", F.posexplode(F.array(*ranks(F.col(GROUP_ROWS)))).alias("_target", "_rank"))
-    found = _cell_holding_rank(cells, group, levels[0])
-    known = [*group, *levels[0]]
-    for level in levels[1:]:
-        inside = null_safe_join(rows, F.broadcast(found) if bounded_groups else found, known, "inner")
-        found = _cell_holding_rank(inside.groupBy(*found.columns, *level).agg(cell_rows), group, level)
-        known += level
-    return found
-
-
-def _cell_holding_rank(cells: DataFrame, group: Sequence[str], level: Sequence[str]) -> DataFrame:
-    """Keep the cell that holds each target, and restate the target's rank relative to that cell."""
-    before = F.sum("_rows").over(Window.partitionBy(*group, "_target").orderBy(*level)) - F.col("_rows")
-    relative = cells.withColumn("_rank", F.col("_rank") - before)
-    return relative.where(F.col("_rank").between(1, F.col("_rows"))).drop("_rows")
-
-
-def quantiles(rows: DataFrame, group: Sequence[str], value: Column, wanted: Mapping[str, float]) -> DataFrame:
     """Exact quantiles of a whole-number ``value``: one row per group, with its size in ``group_rows``.
 
-    ``wanted`` maps result columns to fractions. Like ``percentile``, this skips nulls and interpolates linearly,
-    but it never gathers the distinct values of a group in one task.
+    ``wanted`` maps result columns to fractions, and a row counts as often as its ``weight`` column says. Like
+    ``percentile``, this skips nulls and interpolates linearly, but it never gathers a group's values in one task.
     """
-    values = rows.select(*group, value.alias("_value")).where(F.col("_value").isNotNull())
-    counts = values.groupBy(*group, "_value").agg(F.count("*").alias("_weight"))
-
-    def neighbours(size: Column) -> list[Column]:
-        return [side((size - 1) * fraction) + 1 for fraction in wanted.values() for side in (F.floor, F.ceil)]
 
     def interpolated(index: int, fraction: float) -> Column:
-        low, high = (F.max(F.when(F.col("_target") == 2 * index + side, F.col("_value"))) for side in (0, 1))
-        return low + (high - low) * ((F.col(GROUP_ROWS) - 1) * fraction % 1)
-
-    banded = counts.withColumn("_band", _band(F.col("_value")))
-    found = _cells_at_ranks(banded, group, [["_band"], ["_value"]], neighbours, bounded_groups=False)
-    return found.groupBy(*group, GROUP_ROWS).agg(
-        *(interpolated(index, fraction).alias(name) for index, (name, fraction) in enumerate(wanted.items()))
+        low, high = (f"max(if(_target = {2 * index + side}, _value, NULL))" for side in (0, 1))
+        return F.expr(f"{low} + ({high} - {low}) * ({_position(fraction)} % 1)")
+
+    values = rows.withColumn("_value", value).where(F.isnotnull("_value"))
+    counts = values.groupBy(*group, "_value").agg(F.sum(weight or F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_band", F.expr(_BAND))
+    ranks = [f"{side}({_position(fraction)}) + 1" for fraction in wanted.values() for side in ("floor", "ceil")]
+    in_band = join_on(counts, _bands_at_ranks(counts, group, ranks), [*group, "_band"], "inner", null_safe=True)
+    return (
+        _cell_holding_rank(in_band, group, ["_value"])
+        .groupBy(*group, GROUP_ROWS)
+        .agg(*(interpolated(index, fraction).alias(name) for index, (name, fraction) in enumerate(wanted.items())))
     )
 
 
-def with_ntiles(
-    ordered: DataFrame, measures: Mapping[str, Column], buckets: int, series: str | None = None
-) -> DataFrame:
-    """Add ``ntile(buckets)`` for each of several non-null whole-number ``measures``, ties going by ``_seq``.
+def _position(fraction: float) -> str:
+    """Where a quantile lies among the sorted values of its group, counted from 0."""
+    return f"({GROUP_ROWS} - 1) * {float(fraction)!r}D"
 
-    ``ordered`` comes from :func:`~tillworks.operators.ordered.in_order`, so one sort by the tie-break serves all
-    measures. Only the last row of each bucket is looked up; comparing with these limits needs no shuffle.
-    ``series`` names a column that numbers a few row sets from 0, each of which is cut separately.
+
+def with_ntiles(ordered: DataFrame, measures: Mapping[str, str], buckets: int, series: str | None = None) -> DataFrame:
+    """Add ``ntile(buckets)`` for each of several non-null whole-number columns, ties going by ``_seq``.
+
+    ``measures`` maps result columns to the columns that are cut. ``ordered`` comes from
+    :func:`~tillworks.operators.ordered.in_order`, so one sort by the tie-break serves all measures. Only the last
+    row of each bucket is looked up; comparing with these limits needs no shuffle. ``series`` names a column that
+    numbers a few row sets from 0, each of which is cut separately.
     """
     if buckets < 2:
-        raise ValueError("at least two buckets are needed")
-    series_number = F.col(series) if series else F.lit(0)
-    limits = _bucket_limits(ordered, list(measures.values()), buckets, series_number)
+        raise ValueError(f"at least two buckets are needed, got {buckets}")
+    series_number = series or "0"
+    limits = _bucket_limits(ordered, list(measures.values()), buckets, F.expr(series_number))
     series_count = 1 + max((number for number, _, _ in limits), default=0)
 
-    def is_past(measure: Column, measure_number: int, limit_number: int) -> Column:
-        per_series = [limits.get((number, measure_number, limit_number), (0, 0)) for number in range(series_count)]
-        value, seq = (_long_array(part)[series_number] for part in zip(*per_series))
-        return ((measure > value) | ((measure == value) & (F.col(SEQ) > seq))).cast("int")
+    def is_past(measure: str, measure_number: int, bucket: int) -> str:
+        per_series = [limits.get((number, measure_number, bucket), (0, 0)) for number in range(series_count)]
+        value, seq = (f"array({', '.join(f'{limit}L' for limit in part)})[{series_number}]" for part in zip(*per_series))
+        return f"int({measure} > {value} OR ({measure} = {value} AND {SEQ} > {seq}))"
 
-    return ordered.withColumns(
-        {
-            name: sum((is_past(measure, number, limit) for limit in range(buckets - 1)), F.lit(1))
-            for number, (name, measure) in enumerate(measures.items())
-        }
-    )
+    def bucket_of(measure: str, measure_number: int) -> Column:
+        return F.expr(" + ".join(["1", *(is_past(measure, measure_number, bucket) for bucket in range(buckets - 1))]))
+
+    return ordered.withColumns({name: bucket_of(measures[name], number) for number, name in enumerate(measures)})
 
 
 def _bucket_limits(
-    ordered: DataFrame, measures: Sequence[Column], buckets: int, series_number: Column
+    ordered: DataFrame, measures: Sequence[str], buckets: int, series_number: Column
 ) -> dict[tuple[int, int, int], tuple[int, int]]:
-    """Map (series, measure, bucket) to the value and ``_seq`` of the bucket's last row."""
-
-    def last_ranks(size: Column) -> list[Column]:
-        base, larger = F.call_function("div", size, F.lit(buckets)), size % buckets
-        return [base * bucket + F.least(larger, F.lit(bucket)) for bucket in range(1, buckets)]
+    """Map (series, measure, bucket) to the value and ``_seq`` of the bucket's last row.
 
+    The search narrows from a band to one value within one slice, and from there to the row. Whatever is broadcast
+    or collected has one row per series, measure and bucket.
+    """
+    group = ["_series", "_measure"]
     values = ordered.select(
         series_number.alias("_series"), SEQ, F.posexplode(F.array(*measures)).alias("_measure", "_value")
-    ).withColumns({"_band": _band(F.col("_value")), "_slice": slice_number(), "_weight": F.lit(1)})
-    levels = [["_band"], ["_value", "_slice"], [SEQ]]
-    found = _cells_at_ranks(values, ["_series", "_measure"], levels, last_ranks, bounded_groups=True)
-    limits = found.select("_series", "_measure", "_target", "_value", SEQ).collect()
-    return {tuple(limit[:3]): tuple(limit[3:]) for limit in limits}
+    ).withColumns({"_band": F.expr(_BAND), "_slice": slice_number(), "_rows": F.lit(1)})
 
+    def rows_in(found: DataFrame, cell: Sequence[str]) -> DataFrame:
+        return values.join(F.broadcast(found.select(*group, *cell, "_target", "_rank")), [*group, *cell])
 
-def _long_array(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+    last_ranks = [f"{GROUP_ROWS} div {buckets} * {n} + least({GROUP_ROWS} % {buckets}, {n})" for n in range(1, buckets)]
+    in_band = rows_in(_bands_at_ranks(values, group, last_ranks), ["_band"])
+    tie = ["_value", "_slice"]
+    ties = in_band.groupBy(*group, "_target", "_rank", *tie).agg(F.count("*").alias("_rows"))
+    last_rows = _cell_holding_rank(rows_in(_cell_holding_rank(ties, group, tie), tie), group, [SEQ])
+    return {tuple(row[:3]): tuple(row[3:]) for row in last_rows.select(*group, "_target", "_value", SEQ).collect()}
+
+
+def _bands_at_ranks(rows: DataFrame, group: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """The band that holds each of ``ranks``, which are SQL expressions in the size of the group."""
+    bands = rows.groupBy(*group, "_band").agg(F.sum("_rows").alias("_rows"))
+    bands = bands.withColumn(GROUP_ROWS, F.sum("_rows").over(Window.partitionBy(*group)))
+    targets = bands.selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (_target, _rank)")
+    return _cell_holding_rank(targets, group, ["_band"])
+
+
+def _cell_holding_rank(cells: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the cell that holds each target, and restate the target's rank relative to that cell."""
+    before = F.sum("_rows").over(Window.partitionBy(*group, "_target").orderBy(*order)) - F.col("_rows")
+    return cells.withColumn("_rank", F.col("_rank") - before).where("_rank BETWEEN 1 AND _rows").drop("_rows")

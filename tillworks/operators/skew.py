@@ -1,89 +1,111 @@
 """Joins that stay parallel when a few keys, such as the guest checkout, hold much of a table."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS, run_sql
+from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 1000
+_WAYS_PER_PARTITION = 4
+_SALT = "_salt"
+_PIECE = "_piece"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are to be spread over ``ways`` tasks.
+    """The heaviest keys of a table: for the hash of each, the number of ways in which to split its rows.
 
     The list only steers where rows are processed. A wrong or outdated one costs time and never changes a result.
     """
 
-    hashes: tuple[int, ...] = ()
-    ways: int = 1
+    ways: Mapping[int, int] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.ways)
 
-    def holds_sql(self, key: Sequence[str]) -> str:
-        """A condition, never null, that is true in the rows of the hot keys."""
-        return f"xxhash64({', '.join(key)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+    def __or__(self, other: "HotKeys") -> "HotKeys":
+        return HotKeys({**self.ways, **other.ways})
 
+    def holds(self, key: Sequence[str]) -> Column:
+        """Whether the row's ``key`` is hot; never null."""
+        return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{hashed}L' for hashed in self.ways)})")
 
-NO_HOT_KEYS = HotKeys()
+    def ways_of(self, key: Sequence[str]) -> Column:
+        """The number of ways in which the row's ``key`` is split; 1 unless it is hot."""
+        entries = ", ".join(f"{hashed}L, {ways}" for hashed, ways in self.ways.items())
+        return F.when(self.holds(key), F.expr(f"map({entries})")[F.xxhash64(*key)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, *key: Column | str) -> HotKeys:
     """Find the heaviest keys of ``rows`` from a sample of the key columns. Small inputs are not read at all.
 
     ``rows`` should be cheap to scan: a stored table rather than a join. Any key that is too light to be listed
-    holds under a thousandth of the rows, or fewer than ``spark.tillworks.hotKeyRows``.
+    holds under a thousandth of the rows, or fewer than ``spark.tillworks.hotKeyRows``. The hot keys share four
+    ways per shuffle partition among them, by weight.
     """
     spark = rows.sparkSession
     if _estimated_bytes(rows) < HOT_KEY_MIN_BYTES.of(spark):
-        return NO_HOT_KEYS
+        return HotKeys()
     hot_rows = HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    heaviest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"), "hash")
-    hashes = tuple(row["hash"] for row in heaviest.take(_MOST_HOT_KEYS))
-    return HotKeys(hashes, ways=4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    heavy = counts.where(F.col("count") >= hot_rows * fraction)
+    heaviest = dict(heavy.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS))
+    all_ways, all_rows = _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(heaviest.values())
+    return HotKeys({hashed: math.ceil(all_ways * count / all_rows) for hashed, count in heaviest.items()})
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def join_sql(
-    left: str, right: str, key: Sequence[str], hot: HotKeys, how: str = "left", null_safe: bool = False
-) -> str:
-    """SQL that joins two relations on ``key``, with the ``hot`` keys of the left one salted.
+def join_on(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """A plain join that keeps the columns of ``left`` in place. With ``null_safe``, null matches null.
 
-    Left rows of a hot key take their salt from the task that read them. That spreads even identical rows, and
-    gives the same salt again when a lost task is repeated. Right rows of a hot key are copied to every salt;
-    all other rows join as usual. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``, here and in the other joins of this module.
     """
-    on, left_columns = list(key), "l.*"
-    if hot:
-        is_hot = hot.holds_sql(key)
-        left = f"(SELECT *, if({is_hot}, spark_partition_id() % {hot.ways}, 0) AS _salt FROM {left})"
-        right = f"(SELECT *, explode(if({is_hot}, sequence(0, {hot.ways - 1}), array(0))) AS _salt FROM {right})"
-        on, left_columns = [*key, "_salt"], "l.* EXCEPT (_salt)"
-    right_columns = "" if how in ("semi", "anti") else f", r.* EXCEPT ({', '.join(on)})"
-    condition = " AND ".join(f"l.{name} {'<=>' if null_safe else '='} r.{name}" for name in on)
-    return f"(SELECT {left_columns}{right_columns} FROM {left} AS l {how} JOIN {right} AS r ON {condition})"
+    renamed = {name: f"_right_{name}" for name in key}
+    equal = " AND ".join(f"{name} {'<=>' if null_safe else '='} {other}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys, how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """The DataFrame form of :func:`join_sql`."""
-    return run_sql(join_sql("{left}", "{right}", key, hot, how, null_safe), left=left, right=right)
+    """Join on ``key``, splitting the left rows of the ``hot`` keys and copying their right rows to every split."""
+    if not hot:
+        return join_on(left, right, key, how, null_safe)
+    return join_on(*_salted(left, right, key, hot), [*key, _SALT], how, null_safe).drop(_SALT)
+
+
+def _salted(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    # Salting by the reading task spreads even identical rows, and a repeated task gives the same salt again.
+    ways = hot.ways_of(key) if hot else F.lit(1)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    return left.withColumn(_SALT, F.spark_partition_id() % ways), right.withColumn(_SALT, every_salt)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``key`` with null matching null, for a left side without hot keys or a broadcast right side."""
-    return salted_join(left, right, key, NO_HOT_KEYS, how, null_safe=True)
+def two_sided_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
+    """A left join in which a key may also hold many different rows of the right side.
+
+    Those rows are split into pieces by their values, and each left row is copied to the pieces that exist. The
+    broadcast list of pieces has at most one row per way of ``hot_right``.
+    """
+    if not hot_right:
+        return salted_join(left, right, key, hot_left)
+    right = right.withColumn(_PIECE, F.pmod(F.xxhash64(*right.columns), hot_right.ways_of(key)))
+    pieces = right.where(hot_right.holds(key)).select(*key, _PIECE).distinct()
+    left = join_on(left, F.broadcast(pieces), key).fillna(0, [_PIECE])
+    return join_on(*_salted(left, right, key, hot_left), [*key, _PIECE, _SALT]).drop(_PIECE, _SALT)
 
 
 def lookup_join(
@@ -95,5 +117,5 @@ def lookup_join(
     it to be small; otherwise the join is shuffled, with the hot keys of ``rows`` salted.
     """
     if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
-        return salted_join(rows, F.broadcast(lookup), key, NO_HOT_KEYS, how, null_safe)
+        return join_on(rows, F.broadcast(lookup), key, how, null_safe)
     return salted_join(rows, lookup, key, find_hot_keys(rows, *key), how, null_safe)

@@ -13,6 +13,7 @@ from tillworks.ingest.landing import land
 from tillworks.ingest.loading import load_all
 from tillworks.ingest.profiling import BYTES_PER_MB, MIN_FILE_MB, header_columns, read_known_records
 from tillworks.marts.customer_mart import MART_TABLE, build_mart, publish_mart
+from tillworks.operators import weighted
 from tillworks.plans.gate import judge_candidate, staged_once
 from tillworks.plans.run_log import Entry, RunLog
 from tillworks.quality.audits import audit_tables
@@ -22,7 +23,7 @@ from tillworks.sources.schemas import DATASETS, ORDERS
 from tillworks.sources.tables import RawTables, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import Tiers
-from tillworks.staging.orders import STAGING_SOURCES, publish_staging_view
+from tillworks.staging.orders import STAGING_SOURCES, publish_staging_view, stage_weighted
 
 LANDED_COLUMNS_TABLE = "raw.landed_columns"
 
@@ -89,8 +90,9 @@ class DailyRun:
         return Outcome(sum(rows.values()), passed=rows[ORDERS.table] > 0)
 
     def staging(self) -> Outcome:
-        """Publish the staging view."""
-        return Outcome(self._staged.count())
+        """Publish the staging view, and stage the orders for the next two steps."""
+        publish_staging_view(self._warehouse, self._tiers)
+        return Outcome(self._staged.agg(weighted.count()).first()[0])
 
     def mart(self) -> Outcome:
         """Write a candidate mart, which readers do not see yet."""
@@ -99,8 +101,8 @@ class DailyRun:
 
     def tests(self) -> Outcome:
         """Run all data tests; a single failure stops the run."""
-        raw = RawTables(*map(self._warehouse.raw, STAGING_SOURCES))
-        verdict = judge_candidate(raw, self._staged, self._mart.read_edition(self._candidate), self._warehouse)
+        candidate = self._mart.read_edition(self._candidate)
+        verdict = judge_candidate(_loaded_tables(self._warehouse), self._staged, candidate, self._warehouse)
         return Outcome(verdict.failed_tests, passed=not verdict.failed_tests)
 
     def publish(self) -> Outcome:
@@ -109,18 +111,23 @@ class DailyRun:
 
     @cached_property
     def _staged(self) -> DataFrame:
-        return staged_once(publish_staging_view(self._warehouse, self._tiers))
+        return staged_once(stage_weighted(_loaded_tables(self._warehouse), self._tiers))
 
     @property
     def _candidate(self) -> str:
         return self._log.entry(self._steps.index(self.mart) + 1).output
 
 
+def _loaded_tables(warehouse: Warehouse) -> RawTables:
+    return RawTables(*map(warehouse.raw, STAGING_SOURCES))
+
+
 def build_from_exports(records: DataFrame, warehouse: Warehouse, source: str, as_of: datetime) -> DataFrame:
     """Land, load, stage and score in one go, and publish the mart without any check."""
     land(records, warehouse, source, "exports_to_mart")
     load_all(Lake(warehouse.spark, warehouse.root).records(), warehouse, as_of)
-    return publish_mart(publish_staging_view(warehouse), warehouse, as_of)
+    publish_staging_view(warehouse)
+    return publish_mart(stage_weighted(_loaded_tables(warehouse)), warehouse, as_of)
 
 
 def daily_sales_run(
@@ -136,5 +143,5 @@ def exports_to_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Go from source files to the customer mart in one call; no size check or data test stops it."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return build_from_exports(read_known_records(spark, data_dir), warehouse, table_path(data_dir, "csv_records"), as_of)
+    records, source = read_known_records(spark, data_dir), table_path(data_dir, "csv_records")
+    return build_from_exports(records, warehouse or Warehouse.scratch(spark), source, as_of)

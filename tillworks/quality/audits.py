@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from tillworks.functions import money
 from tillworks.functions.text import has_text, trimmed_or_null
 from tillworks.functions.times import month_start, strict_time
+from tillworks.operators.weighted import COPIES
 from tillworks.sources.schemas import CUSTOMERS, DATASETS, LOADED_AT, ORDER_TIMES, ORDERS, PRODUCTS, REVIEWS, Dataset
 from tillworks.sources.tables import RawTables, read_table
-from tillworks.staging.orders import is_counted, stage_orders
+from tillworks.staging.orders import is_counted, stage_weighted
 
-# Child table, key column and the parent table in which that key should exist.
+# Each parent table with its key column and the child tables that refer to it.
 LINKS = (
-    ("raw_orders", "customer_id", "raw_customers"),
-    ("raw_payments", "order_id", "raw_orders"),
-    ("raw_reviews", "order_id", "raw_orders"),
-    ("raw_order_items", "order_id", "raw_orders"),
-    ("raw_order_items", "product_id", "raw_products"),
-    ("raw_order_items", "seller_id", "raw_sellers"),
+    ("raw_customers", "customer_id", ["raw_orders"]),
+    ("raw_orders", "order_id", ["raw_payments", "raw_reviews", "raw_order_items"]),
+    ("raw_products", "product_id", ["raw_order_items"]),
+    ("raw_sellers", "seller_id", ["raw_order_items"]),
 )
 
 _FOLLOWS = {
@@ -44,22 +43,31 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).orderBy("table_name")
 
 
-def count_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row: how many rows of ``child`` have no key, and how many have one that ``parent`` lacks.
+def count_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """One row per named child table: how many of its rows have no key, and how many one that ``parent`` lacks.
 
-    Both sides meet in one aggregate rather than a join, so a frequent key is a single count before the shuffle.
+    All tables meet in one aggregate rather than in joins, so a frequent key is a single count before the shuffle.
     """
-    sides = [
-        rows.select(trimmed_or_null(key).alias("key"), F.lit(is_child).alias("is_child"))
-        for rows, is_child in ((child, True), (parent, False))
-    ]
-    keys = sides[0].union(sides[1]).groupBy("key").agg(F.count_if("is_child").alias("rows"), F.every("is_child").alias("alone"))
-    is_orphan = F.col("key").isNotNull() & F.col("alone")
-    return keys.agg(
-        _sum_or_zero("rows").alias("child_rows"),
-        _sum_or_zero(F.when(F.col("key").isNull(), F.col("rows"))).alias("keyless_rows"),
-        _sum_or_zero(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_values"),
+
+    def report(child: str) -> Column:
+        is_orphan = F.expr(f"key IS NOT NULL AND parent = 0 AND {child} > 0")
+        return F.struct(
+            F.lit(child).alias("child_table"),
+            _sum_or_zero(child).alias("child_rows"),
+            _sum_or_zero(F.when(F.isnull("key"), F.col(child))).alias("keyless_rows"),
+            _sum_or_zero(F.when(is_orphan, F.col(child))).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_values"),
+        )
+
+    tables = {"parent": parent, **children}
+    sides = [rows.select(trimmed_or_null(key), F.lit(side)) for side, rows in enumerate(tables.values())]
+    return (
+        reduce(DataFrame.union, sides)
+        .toDF("key", "side")
+        .groupBy("key")
+        .agg(*(F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(tables)))
+        .agg(F.array(*map(report, children)).alias("reports"))
+        .select(F.inline("reports"))
     )
 
 
@@ -110,20 +118,22 @@ def reconcile_revenue(raw: RawTables) -> DataFrame:
     Every figure is measured by itself rather than derived from the others, so the row balances only if staging
     neither loses nor invents money.
     """
-    amount, value = money.amount_cents("payment_value"), money.cents("order_value")
+    amount, value = money.amount_cents("payment_value"), money.cents("order_value") * F.col(COPIES)
     is_kept = F.col("order_id").isNotNull() & (F.col("raw") > 0)
     paid = raw.payments.select(F.trim("order_id").alias("order_id"), amount.alias("raw")).withColumns(
         {"kept": F.when(is_kept, F.col("raw")), "not_kept": F.when(~is_kept, F.col("raw"))}
     )
-    staged = stage_orders(raw).select(
+    staged = stage_weighted(raw).select(
         "order_id",
+        "order_value",
         value.alias("staged"),
         F.when(is_counted(), value).alias("counted"),
         F.when(is_counted(), None).otherwise(value).alias("not_counted"),
     )
     entries = paid.unionByName(staged, allowMissingColumns=True)
     orders = entries.groupBy("order_id").agg(
-        *(F.sum(name).alias(name) for name in entries.columns[1:]), F.max("staged").alias("staged_once")
+        *(F.sum(name).alias(name) for name in entries.drop("order_id", "order_value").columns),
+        F.max(money.cents("order_value")).alias("staged_once"),
     )
     figures = {
         "raw_total": "raw",
@@ -144,12 +154,12 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows whose link to another raw table leads nowhere."""
-    reports = [
-        count_orphans(read_table(spark, data_dir, child), read_table(spark, data_dir, parent), key).select(
-            F.lit(child).alias("child_table"), F.lit(key).alias("key_column"), F.lit(parent).alias("parent_table"), "*"
-        )
-        for child, key, parent in LINKS
-    ]
+    reports = []
+    for parent, key, children in LINKS:
+        child_tables = {child: read_table(spark, data_dir, child) for child in children}
+        counts = count_orphans(read_table(spark, data_dir, parent), child_tables, key)
+        link = ["child_table", F.lit(key).alias("key_column"), F.lit(parent).alias("parent_table")]
+        reports.append(counts.select(*link, *counts.columns[1:]))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators import weighted
 from tillworks.operators.skew import lookup_join
 from tillworks.sources.scratch import checkpointed
 
@@ -48,15 +49,22 @@ def not_negative(column: str) -> DataTest:
 def run_tests(rows: DataFrame, table_name: str, tests: Sequence[DataTest]) -> DataFrame:
     """One row per test, with the number of failing rows and of distinct values among them.
 
-    Only suspect values leave the scan, and they are counted before they are shuffled.
+    ``rows`` may be weighted. Only suspect values leave the scan, and they are counted before they are shuffled.
     """
+    if weighted.COPIES not in rows.columns:
+        rows = weighted.single(rows)
     findings = [
         F.when(test.suspect(F.col(test.column)), F.struct(F.col(test.column).cast("string").alias("value")))
         for test in tests
     ]
-    suspects = rows.select(F.posexplode(F.array(*findings)).alias("test", "finding")).where(F.isnotnull("finding"))
+    suspects = (
+        rows.select(weighted.COPIES, F.posexplode(F.array(*findings)).alias("test", "finding"))
+        .where(F.isnotnull("finding"))
+        .groupBy("test", "finding.value")
+        .agg(weighted.count().alias("count"))
+    )
     may_occur_once = F.col("test").isin([number for number, test in enumerate(tests) if test.rule == _UNIQUE])
-    failures = suspects.groupBy("test", "finding.value").count().where((F.col("count") > 1) | ~may_occur_once)
+    failures = suspects.where((F.col("count") > 1) | ~may_occur_once)
     every_test = rows.sparkSession.range(0, len(tests), numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
     totals = (
         failures.select("test", "count")

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
-from tillworks.marts.customer_mart import MART_INPUT, build_mart
+from tillworks.marts.customer_mart import build_mart
 from tillworks.marts.rfm import RFM_MEASURES, RFM_SCORES, SEGMENT_RULES
 from tillworks.quality.rules import accepted_values, not_negative, not_null, run_tests, unique, with_failed_rules
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import VALUE_TIERS
-from tillworks.staging.orders import read_staged
+from tillworks.staging.orders import read_weighted, stage_orders
 
 CLEAN_TABLE = "staging.stg_orders_clean"
 QUARANTINE_TABLE = "staging.stg_orders_quarantine"
@@ -56,19 +56,18 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the not-null, uniqueness, accepted-value and order-value tests on the staged orders."""
-    return run_suites({"stg_orders": read_staged(spark, data_dir)})
+    return run_suites({"stg_orders": read_weighted(spark, data_dir)})
 
 
 def mart_tests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Run the not-null, uniqueness and accepted-value tests on the customer mart."""
-    staged = checkpointed(read_staged(spark, data_dir).select(*MART_INPUT))
-    return run_suites({"mart_sales_analytics": build_mart(staged, as_of)})
+    return run_suites({"mart_sales_analytics": build_mart(read_weighted(spark, data_dir), as_of)})
 
 
 def quarantine_staged_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split staged orders into a clean table and a quarantine, and return the quarantined rows with their faults."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    marked = with_failed_rules(checkpointed(read_staged(spark, data_dir)), SUITES["stg_orders"])
+    marked = with_failed_rules(checkpointed(stage_orders(RawTables.read(spark, data_dir))), SUITES["stg_orders"])
     passes = F.col("failed_rules") == ""
     warehouse.replace(CLEAN_TABLE, marked.where(passes).drop("failed_rules"))
     return warehouse.replace(QUARANTINE_TABLE, marked.where(~passes)).select(

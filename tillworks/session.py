@@ -1,12 +1,11 @@
-"""Spark session set-up, the library's tuning settings, and two helpers that work on a session."""
+"""Spark session set-up and the library's tuning settings."""
 
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,11 +25,15 @@ HOT_KEY_ROWS = Setting("spark.tillworks.hotKeyRows", 25_000)
 HOT_KEY_MIN_BYTES = Setting("spark.tillworks.hotKeyMinBytes", 8 << 20)
 BROADCAST_ROWS = Setting("spark.tillworks.broadcastRows", 100_000)
 
+# These only affect speed; every job gives the same rows in a session without them.
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -41,24 +44,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_sql(query: str, **frames: DataFrame) -> DataFrame:
-    """Run ``query`` with each ``{name}`` in it standing for the frame of that name.
-
-    Unlike ``spark.sql(query, **frames)``, this accepts frames of a stream's own session and leaves cached
-    frames cached.
-    """
-    spark = next(iter(frames.values())).sparkSession
-    views = {name: f"{name}_{uuid.uuid4().hex}" for name in frames}
-    database = spark.conf.get("spark.sql.globalTempDatabase")
-    try:
-        for name, frame in frames.items():
-            frame.select("*").createGlobalTempView(views[name])
-        return spark.sql(query.format(**{name: f"{database}.{view}" for name, view in views.items()}))
-    finally:
-        for view in views.values():
-            spark.catalog.dropGlobalTempView(view)
-
-
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of ``action`` for all ``items`` side by side, so that no executor sits idle.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.skew import NO_HOT_KEYS, find_hot_keys, salted_join
+from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillworks.sources.files import Folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -96,7 +96,7 @@ class KeyedTable:
         return self._join(rows, changes.select(*self._key).distinct(), "anti")
 
     def _join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        hot = find_hot_keys(rows, *self._key) if self._repeats else NO_HOT_KEYS
+        hot = find_hot_keys(rows, *self._key) if self._repeats else HotKeys()
         return salted_join(rows, per_key, self._key, hot, how, null_safe=True)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:

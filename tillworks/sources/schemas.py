@@ -1,6 +1,6 @@
 """The declared shape of every input: the five exported datasets and the other raw tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 LOADED_AT = "_loaded_at"
 SOURCE_FILE = "_source_file"
@@ -125,6 +125,11 @@ REVIEWS = Dataset(
 DATASETS = (ORDERS, CUSTOMERS, PRODUCTS, PAYMENTS, REVIEWS)
 DATASET_NAMES = [dataset.name for dataset in DATASETS]
 ORDER_TIMES = ORDERS.columns[3:]
+TYPED_ORDERS = replace(
+    ORDERS,
+    table="typed_orders",
+    fields=(*ORDERS.fields[:3], *(replace(field, type="timestamp_ntz") for field in ORDERS.fields[3:])),
+)
 
 RECORD_SCHEMA = "dataset string, file_name string, record_no bigint, record_text string"
 

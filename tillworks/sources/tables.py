@@ -35,6 +35,12 @@ class RawTables(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls(*(read_table(spark, data_dir, f"raw_{name}") for name in cls._fields))
 
+    @classmethod
+    def read_without_payments(cls, spark: SparkSession, data_dir: str) -> Self:
+        """Orders and customers beside an empty table of payments, for reports that show no money."""
+        no_payments = spark.read.schema(TABLE_SCHEMAS["raw_payments"]).parquet().limit(0)
+        return cls(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers"), no_payments)
+
     def where(self, condition: Column) -> Self:
         """The rows of each table that meet ``condition``, typically one on the load time."""
         return type(self)(*(table.where(condition) for table in self))

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import SOURCE_FILE, Dataset
@@ -82,8 +81,7 @@ class Warehouse:
         name = self.create_raw_table(dataset, traced=SOURCE_FILE in rows.columns)
         if dataset.distribute_by:
             # One writer per bucket keeps files few; unlike a repartition, a rebalance splits an overfull bucket.
-            bucket = F.pmod(F.hash(dataset.distribute_by), F.lit(self.buckets))
-            rows = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+            rows = rows.hint("rebalance", self.buckets, dataset.distribute_by)
         rows.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(self.create_raw_table(dataset))
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.latest import latest_rows
 from tillworks.operators.ordered import following, previous, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
-from tillworks.session import run_sql
-from tillworks.sources.schemas import PAYMENTS
+from tillworks.sources.schemas import LOADED_AT, PAYMENTS
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.staging import model
 from tillworks.staging.model import Tiers
@@ -16,11 +15,11 @@ from tillworks.staging.orders import hot_ids, payments_per_order, usable_orders
 
 def latest_orders(raw_orders: DataFrame) -> DataFrame:
     """The latest row of each order, cleaned. An order whose latest row is unusable is absent."""
-    return run_sql(model.usable_orders("{rows}"), rows=latest_rows(raw_orders, "order_id"))
+    return model.apply(model.usable_orders, latest_rows(raw_orders, "order_id"))
 
 
 def _with_latest_customer(orders: DataFrame, raw_customers: DataFrame, hot: HotKeys) -> DataFrame:
-    customers = run_sql(model.usable_customers("{rows}"), rows=latest_rows(raw_customers, "customer_id"))
+    customers = model.apply(model.usable_customers, latest_rows(raw_customers, "customer_id")).drop(LOADED_AT)
     return salted_join(orders, customers, ["customer_id"], hot)
 
 
@@ -35,7 +34,7 @@ def build_order_facts(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
     # Both sides are already partitioned by order, so payments join first, without a shuffle.
     paid = latest_orders(raw.orders).join(payments, "order_id", "left")
     joined = _with_latest_customer(paid, raw.customers, hot_ids(raw.orders, "customer_id"))
-    return run_sql(model.staged_columns("{rows}", tiers), rows=joined)
+    return joined.selectExpr(*model.staged_columns(tiers))
 
 
 def addresses_at_purchase(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
@@ -44,11 +43,11 @@ def addresses_at_purchase(raw_orders: DataFrame, raw_customers: DataFrame) -> Da
     This as-of join forms no pairs: orders and versions are laid on one timeline per customer, and each order
     looks at the nearest version on either side.
     """
-    loads = run_sql(model.usable_customers("{rows}"), rows=latest_rows(raw_customers, "customer_id", per_load=True))
+    loads = model.apply(model.usable_customers, latest_rows(raw_customers, "customer_id", per_load=True))
     version = F.struct(
-        F.col("customer_loaded_at").alias("version_loaded_at"), "customer_unique_id", "customer_city", "customer_state"
+        F.col(LOADED_AT).alias("version_loaded_at"), "customer_unique_id", "customer_city", "customer_state"
     )
-    versions = loads.select("customer_id", F.col("customer_loaded_at").alias("at"), version.alias("version"))
+    versions = loads.select("customer_id", F.col(LOADED_AT).alias("at"), version.alias("version"))
     orders = usable_orders(raw_orders).select(
         "customer_id",
         F.col("order_purchase_timestamp").alias("at"),

@@ -1,20 +1,27 @@
-"""The staging model as Spark SQL.
+"""The cleaning rules of the staging layer, as Spark SQL.
 
-The model is SQL text because it is published as a view, and a catalog stores views as text. Each function takes
-relations (table names or subqueries) and returns a subquery; :mod:`tillworks.staging.orders` runs the very same
-text on DataFrames. Trimming a table's key is a step of its own, so that input which is already grouped by the
-trimmed key keeps its partitioning.
+They are SQL text because the staged orders are published as a view, and a catalog stores views as text. Each
+function takes relations (table names or subqueries) and returns a subquery; :func:`apply` runs the very same text
+on a DataFrame. Trimming a table's key is a step of its own, so that input which is already grouped by the trimmed
+key keeps its partitioning.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from tillworks.functions.money import amount_cents_sql
+from pyspark.sql import DataFrame
+
+from tillworks.functions.money import amount_cents_sql, is_positive_amount_sql
 from tillworks.functions.times import strict_time_sql
-from tillworks.operators.skew import HotKeys, join_sql
 from tillworks.sources.schemas import LOADED_AT, ORDER_TIMES
 
 VALUE_TIERS = ("HIGH_VALUE", "MEDIUM_VALUE", "LOW_VALUE", "ZERO_VALUE")
 
+_ORDER_FIELDS = {
+    "customer_id": "trim(customer_id)",
+    "order_status": "upper(trim(order_status))",
+    **{name: strict_time_sql(name) for name in ORDER_TIMES},
+}
 _ORDER_MEASURES = {
     "order_date": "CAST(CAST(order_purchase_timestamp AS DATE) AS TIMESTAMP_NTZ)",
     "order_month": "CAST(trunc(order_purchase_timestamp, 'month') AS TIMESTAMP_NTZ)",
@@ -26,7 +33,13 @@ _ORDER_MEASURES = {
         " + hour(order_approved_at) - hour(order_purchase_timestamp)"
     ),
 }
-_ORDER_COLUMNS = ["order_id", "customer_id", "order_status", *ORDER_TIMES, *_ORDER_MEASURES]
+_CUSTOMER_FIELDS = {
+    "customer_unique_id": "trim(customer_unique_id)",
+    "customer_city": "trim(customer_city)",
+    "customer_state": "upper(trim(customer_state))",
+    "customer_zip_code": "trim(customer_zip_code)",
+}
+_ORDER_COLUMNS = ["order_id", *_ORDER_FIELDS, *_ORDER_MEASURES]
 
 
 @dataclass(frozen=True)
@@ -47,21 +60,17 @@ class Tiers:
         return f"CASE {cases} ELSE '{VALUE_TIERS[-1]}' END"
 
 
-def trimmed_key(source: str, key: str) -> str:
-    """``source`` with its key column trimmed."""
-    return f"(SELECT trim({key}) AS {key}, * EXCEPT ({key}) FROM {source})"
+def apply(step: Callable[[str], str], rows: DataFrame) -> DataFrame:
+    """Run a step of the model on a DataFrame."""
+    # Spark uncaches the frames that it is handed by name, so it gets a projection of the caller's.
+    return rows.sparkSession.sql(step("{rows}"), rows=rows.select("*"))
 
 
 def typed_orders(orders: str) -> str:
     """Every row with its status standardised, its times parsed and the measures derived from them."""
-    typed = {
-        "customer_id": "trim(customer_id)",
-        "order_status": "upper(trim(order_status))",
-        **{name: strict_time_sql(name) for name in ORDER_TIMES},
-    }
     return f"""(
         SELECT *, {_select_list(_ORDER_MEASURES)}
-        FROM (SELECT * EXCEPT ({", ".join(typed)}), {_select_list(typed)} FROM {orders})
+        FROM (SELECT * EXCEPT ({", ".join(_ORDER_FIELDS)}), {_select_list(_ORDER_FIELDS)} FROM {orders})
     )"""
 
 
@@ -75,27 +84,19 @@ def usable_orders(keyed_orders: str) -> str:
 
 
 def usable_customers(keyed_customers: str) -> str:
-    """The customers that have an id, with their addresses standardised and the time they were loaded."""
-    address = {
-        "customer_unique_id": "trim(customer_unique_id)",
-        "customer_city": "trim(customer_city)",
-        "customer_state": "upper(trim(customer_state))",
-        "customer_zip_code": "trim(customer_zip_code)",
-    }
+    """The customers that have an id, with their addresses standardised."""
     return f"""(
-        SELECT customer_id, {_select_list(address)}, {LOADED_AT} AS customer_loaded_at
+        SELECT customer_id, {_select_list(_CUSTOMER_FIELDS)}, {LOADED_AT}
         FROM {keyed_customers} WHERE customer_id IS NOT NULL
     )"""
 
 
 def kept_payments(raw_payments: str) -> str:
-    """The payments that count as revenue: those with an order id and a positive amount in ``cents``."""
+    """The payments that count as revenue: those with an order id and a positive amount, given in ``cents``."""
     return f"""(
-        SELECT * FROM (
-            SELECT trim(order_id) AS order_id, order_id AS spelling, payment_type, payment_installments,
-                   {amount_cents_sql("payment_value")} AS cents, {LOADED_AT}
-            FROM {raw_payments} WHERE order_id IS NOT NULL AND payment_value > 0
-        ) WHERE cents > 0
+        SELECT trim(order_id) AS order_id, order_id AS spelling, payment_type, payment_installments,
+               {amount_cents_sql("payment_value")} AS cents, {LOADED_AT}
+        FROM {raw_payments} WHERE order_id IS NOT NULL AND {is_positive_amount_sql("payment_value")}
     )"""
 
 
@@ -103,54 +104,56 @@ def payments_per_order(raw_payments: str) -> str:
     """One row per paid order.
 
     Each spelling of an order's id puts forward the type of its largest payment, and the greatest of these types
-    is the primary one. Padded spellings are rare, so they are settled on the side and only their picks enter
-    the main aggregate. That leaves one combining pass over the payments, with no window or self-join.
+    is the primary one. Padded spellings are rare, so they are settled on the side; Spark drops that join when the
+    primary type is not read. This leaves one combining pass over the payments, with no window over an order.
     """
     kept = kept_payments(raw_payments)
     return f"""(
-        SELECT order_id,
-               sum(cents) / 100 AS total_payment_value,
-               max(payment_installments) AS max_installments,
-               count(DISTINCT payment_type) AS payment_methods_used,
-               greatest(max(if(unpadded, struct(cents, payment_type), NULL)).payment_type, max(padded_pick))
-                   AS primary_payment_type
+        SELECT order_id, total_payment_value, max_installments, payment_methods_used,
+               greatest(plain_pick, padded_pick) AS primary_payment_type
         FROM (
-            SELECT order_id, cents, payment_installments, payment_type,
-                   spelling = order_id AS unpadded, NULL AS padded_pick
-            FROM {kept}
-            UNION ALL
-            SELECT order_id, NULL, NULL, NULL, false, max(struct(cents, payment_type)).payment_type
-            FROM {kept} WHERE spelling <> order_id GROUP BY order_id, spelling
+            SELECT order_id, sum(cents) / 100 AS total_payment_value, max(payment_installments) AS max_installments,
+                   count(DISTINCT payment_type) AS payment_methods_used,
+                   max(if(spelling = order_id, struct(cents, payment_type), NULL)).payment_type AS plain_pick
+            FROM {kept} GROUP BY order_id
         )
-        GROUP BY order_id
+        LEFT JOIN (
+            SELECT order_id, max(largest.payment_type) AS padded_pick
+            FROM (
+                SELECT order_id, max(struct(cents, payment_type)) AS largest
+                FROM {kept} WHERE spelling <> order_id GROUP BY order_id, spelling
+            )
+            GROUP BY order_id
+        ) USING (order_id)
     )"""
 
 
-def staged_columns(joined: str, tiers: Tiers) -> str:
+def staged_columns(tiers: Tiers) -> list[str]:
     """The published columns of orders that were joined with their customers and payments."""
-    order_columns = [name for name in _ORDER_COLUMNS if name != "order_delivered_carrier_date"]
-    return f"""(
-        SELECT {", ".join(order_columns)}, customer_unique_id, customer_city, customer_state, customer_zip_code,
-               coalesce(total_payment_value, 0) AS order_value,
-               max_installments, payment_methods_used, primary_payment_type,
-               {tiers.of_sql("total_payment_value")} AS order_value_tier, raw_loaded_at
-        FROM {joined}
-    )"""
-
-
-def orders_with_customers(raw_orders: str, raw_customers: str, hot_customers: HotKeys) -> str:
-    """Each usable order once for every row of its customer, or once without a customer."""
-    orders = usable_orders(trimmed_key(raw_orders, "order_id"))
-    customers = usable_customers(trimmed_key(raw_customers, "customer_id"))
-    return join_sql(orders, customers, ["customer_id"], hot_customers)
+    return [
+        *(name for name in _ORDER_COLUMNS if name != "order_delivered_carrier_date"),
+        *_CUSTOMER_FIELDS,
+        "coalesce(total_payment_value, 0) AS order_value",
+        "max_installments",
+        "payment_methods_used",
+        "primary_payment_type",
+        f"{tiers.of_sql('total_payment_value')} AS order_value_tier",
+        "raw_loaded_at",
+    ]
+
+
+def staged_orders(raw_orders: str, raw_customers: str, raw_payments: str, tiers: Tiers) -> str:
+    """The whole model as one query. Customers join last, where adaptive execution can split the guest checkout."""
+    return f"""
+        SELECT {", ".join(staged_columns(tiers))}
+        FROM {usable_orders(_with_trimmed_key(raw_orders, "order_id"))}
+        LEFT JOIN {payments_per_order(raw_payments)} USING (order_id)
+        LEFT JOIN {usable_customers(_with_trimmed_key(raw_customers, "customer_id"))} USING (customer_id)
+    """
 
 
-def staged_orders(
-    raw_orders: str, raw_customers: str, raw_payments: str, tiers: Tiers, hot_customers: HotKeys, hot_orders: HotKeys
-) -> str:
-    """The whole model. Payments join last, so that later work per order finds the rows partitioned by order."""
-    located = orders_with_customers(raw_orders, raw_customers, hot_customers)
-    return staged_columns(join_sql(located, payments_per_order(raw_payments), ["order_id"], hot_orders), tiers)
+def _with_trimmed_key(source: str, key: str) -> str:
+    return f"(SELECT trim({key}) AS {key}, * EXCEPT ({key}) FROM {source})"
 
 
 def _select_list(columns: dict[str, str]) -> str:

@@ -1,18 +1,22 @@
 """Staged orders: every raw order row with its customer, payment totals and value tier.
 
 Nothing is deduplicated here, so a repeated order or a re-sent customer multiplies rows and the data tests can
-report it. :mod:`tillworks.staging.facts` has the variant with exactly one row per order.
+report it. Reports read the *weighted* form, in which one row may stand for many (see
+:mod:`tillworks.operators.weighted`). :mod:`tillworks.staging.facts` has the variant with one row per order.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import money
-from tillworks.operators.skew import HotKeys, find_hot_keys
-from tillworks.session import run_sql
-from tillworks.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS
+from tillworks.functions.text import has_text
+from tillworks.operators import weighted
+from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join, two_sided_join
+from tillworks.session import concurrently
+from tillworks.sources.schemas import CUSTOMERS, LOADED_AT, ORDERS, PAYMENTS
 from tillworks.sources.tables import RawTables, read_table, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging import model
@@ -28,7 +32,7 @@ def is_delivered() -> Column:
 
 def is_counted() -> Column:
     """Whether an order counts as a purchase of its customer: delivered, paid for and dated."""
-    return is_delivered() & (F.col("order_value") > 0) & F.col("order_purchase_timestamp").isNotNull()
+    return is_delivered() & (F.col("order_value") > 0) & F.isnotnull("order_purchase_timestamp")
 
 
 def has_person() -> Column:
@@ -36,65 +40,102 @@ def has_person() -> Column:
     return F.col("customer_unique_id") != ""
 
 
+def revenue_cents() -> Column:
+    """Aggregate: the exact value of weighted staged orders, in cents."""
+    return weighted.total(money.cents("order_value"))
+
+
 def hot_ids(raw: DataFrame, id_column: str) -> HotKeys:
-    """The trimmed ids that hold many rows of a raw table."""
-    return find_hot_keys(raw, F.trim(id_column))
+    """The trimmed ids that hold many rows of a raw table. Blank ids are left out, since they never join."""
+    return find_hot_keys(raw.where(has_text(id_column)), F.trim(id_column))
 
 
 def typed_orders(rows: DataFrame) -> DataFrame:
     """Clean the order columns of any frame that has them. All rows and all other columns stay."""
-    return run_sql(model.typed_orders(model.trimmed_key("{rows}", "order_id")), rows=rows)
+    return model.apply(model.typed_orders, rows.withColumn("order_id", F.trim("order_id")))
 
 
 def usable_orders(raw_orders: DataFrame) -> DataFrame:
     """The cleaned orders that name an order, a customer and a purchase time."""
-    return run_sql(model.usable_orders(model.trimmed_key("{rows}", "order_id")), rows=raw_orders)
+    return model.apply(model.usable_orders, raw_orders.withColumn("order_id", F.trim("order_id")))
 
 
 def usable_customers(raw_customers: DataFrame) -> DataFrame:
     """The cleaned customers that have an id; blank and repeated ids stay."""
-    customers = run_sql(model.usable_customers(model.trimmed_key("{rows}", "customer_id")), rows=raw_customers)
-    return customers.drop("customer_loaded_at")
+    keyed = raw_customers.withColumn("customer_id", F.trim("customer_id"))
+    return model.apply(model.usable_customers, keyed).drop(LOADED_AT)
 
 
 def kept_payments(raw_payments: DataFrame) -> DataFrame:
     """The payments that count as revenue, with a trimmed ``order_id`` and the amount in ``cents``."""
-    return run_sql(model.kept_payments("{rows}"), rows=raw_payments)
+    return model.apply(model.kept_payments, raw_payments)
 
 
 def payments_per_order(raw_payments: DataFrame) -> DataFrame:
     """Total, installments, number of methods and primary payment type of every paid order."""
-    return run_sql(model.payments_per_order("{rows}"), rows=raw_payments)
+    return model.apply(model.payments_per_order, raw_payments)
+
+
+class StagingSkew(NamedTuple):
+    """The hot ids on each side of the staging joins. Payments need none: they are rolled up first."""
+
+    repeated_orders: HotKeys
+    busy_customers: HotKeys
+    repeated_customers: HotKeys
+
+    @classmethod
+    def of(cls, raw: RawTables) -> Self:
+        id_columns = [(raw.orders, "order_id"), (raw.orders, "customer_id"), (raw.customers, "customer_id")]
+        return cls(*concurrently(raw.orders.sparkSession, lambda id_column: hot_ids(*id_column), id_columns))
+
+
+def join_sources(orders: DataFrame, raw_customers: DataFrame, per_order: DataFrame, skew: StagingSkew) -> DataFrame:
+    """Join cleaned orders with their customers and their row of ``per_order``, giving weighted rows."""
+
+    def with_customers(rows: DataFrame) -> DataFrame:
+        named = usable_customers(raw_customers.where(has_text("customer_id")))
+        customers = weighted.fold(named, ["customer_id"], skew.busy_customers | skew.repeated_customers)
+        return two_sided_join(rows, customers, ["customer_id"], skew.busy_customers, skew.repeated_customers)
+
+    def with_payments(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, per_order, ["order_id"], skew.repeated_orders)
+
+    # Joining payments last leaves the rows partitioned by order, which saves most reports a shuffle. But a much
+    # repeated customer would turn each of its orders into a hot key, so then customers join last.
+    first, last = (with_payments, with_customers) if skew.repeated_customers else (with_customers, with_payments)
+    return last(first(orders)).fillna(1, [weighted.COPIES])
+
+
+def _stage(raw: RawTables, tiers: Tiers, skew: StagingSkew) -> DataFrame:
+    joined = join_sources(usable_orders(raw.orders), raw.customers, payments_per_order(raw.payments), skew)
+    return joined.selectExpr(*model.staged_columns(tiers), weighted.COPIES)
 
 
-def orders_with_customers(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """The staged rows without their payment columns, for reports that need no money."""
-    query = model.orders_with_customers("{orders}", "{customers}", hot_ids(raw_orders, "customer_id"))
-    return run_sql(query, orders=raw_orders, customers=raw_customers)
+def stage_weighted(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
+    """The staged orders in weighted form, for reports."""
+    return _stage(raw, tiers, StagingSkew.of(raw))
 
 
 def stage_orders(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
-    """Run the staging model on three raw frames."""
-    hot = hot_ids(raw.orders, "customer_id"), hot_ids(raw.orders, "order_id")
-    return run_sql(model.staged_orders("{orders}", "{customers}", "{payments}", tiers, *hot), **raw._asdict())
+    """The staged orders row by row. Copies are written out only after the joins."""
+    skew = StagingSkew.of(raw)
+    return weighted.unfold(_stage(raw, tiers, skew), spread=bool(skew.repeated_customers))
 
 
 def publish_staging_view(
     warehouse: Warehouse, tiers: Tiers = Tiers(), tables: Sequence[str] | None = None
 ) -> DataFrame:
-    """Publish the staging model as a view that always reflects the current raw rows.
+    """Publish the staged orders for SQL users, as a view that always reflects the current raw rows.
 
     ``tables`` are the SQL names of the raw orders, customers and payments; by default the warehouse's own.
     """
     tables = tables or [warehouse.create_raw_table(dataset) for dataset in STAGING_SOURCES]
-    raw_orders = warehouse.spark.table(tables[0])
-    hot = hot_ids(raw_orders, "customer_id"), hot_ids(raw_orders, "order_id")
-    return warehouse.publish_view(STAGING_VIEW, model.staged_orders(*tables, tiers, *hot))
+    return warehouse.publish_view(STAGING_VIEW, model.staged_orders(*tables, tiers))
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged orders of the raw tables in ``data_dir``, with the standard tiers."""
-    return stage_orders(RawTables.read(spark, data_dir))
+def read_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted staged orders of the raw tables in ``data_dir``, with the standard tiers."""
+    return stage_weighted(RawTables.read(spark, data_dir))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,25 +161,26 @@ def stg_orders(
     high: float = Tiers.high,
     medium: float = Tiers.medium,
 ) -> DataFrame:
-    """Publish the staging view over the raw tables, which are read where they lie."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    """Publish the staging view over the raw tables, which are read where they lie, and return its rows."""
+    warehouse, tiers = warehouse or Warehouse.scratch(spark), Tiers(high, medium)
     tables = [
         warehouse.point(f"raw.external_{dataset.name}", table_path(data_dir, dataset.table), dataset.schema)
         for dataset in STAGING_SOURCES
     ]
-    return publish_staging_view(warehouse, Tiers(high, medium), tables)
+    publish_staging_view(warehouse, tiers, tables)
+    return stage_orders(RawTables.read(spark, data_dir), tiers)
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged orders that count towards RFM values, to trace a customer's figures to their source."""
-    return read_staged(spark, data_dir).where(is_counted())
+    return stage_orders(RawTables.read(spark, data_dir)).where(is_counted())
 
 
 def order_value_tiers(spark: SparkSession, data_dir: str, *, high: float = 300, medium: float = 50) -> DataFrame:
     """Show how orders and revenue would move between value tiers under other thresholds."""
     trial_tier = F.expr(Tiers(high, medium).of_sql("order_value"))
     return (
-        read_staged(spark, data_dir)
+        read_weighted(spark, data_dir)
         .groupBy(F.col("order_value_tier").alias("current_tier"), trial_tier.alias("trial_tier"))
-        .agg(F.count("*").alias("order_rows"), money.total("order_value").alias("revenue"))
+        .agg(weighted.count().alias("order_rows"), (revenue_cents() / 100).alias("revenue"))
     )

@@ -9,37 +9,43 @@ from tillworks.defaults import AS_OF
 from tillworks.functions import money
 from tillworks.functions.times import days_between, instant
 from tillworks.marts.rfm import CUSTOMER_KEY
-from tillworks.operators.skew import salted_join
+from tillworks.operators.skew import HotKeys
 from tillworks.sources.scratch import written
 from tillworks.sources.tables import RawTables, stream_table
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import hot_ids, is_counted, payments_per_order, usable_customers, usable_orders
-from tillworks.streaming.runner import keep_current
+from tillworks.staging.orders import (
+    StagingSkew,
+    is_counted,
+    is_delivered,
+    join_sources,
+    payments_per_order,
+    usable_orders,
+)
+from tillworks.streaming.runner import first_sightings, keep_current
 
 VALUES_TABLE = "marts.live_rfm_values"
 
 
-def counted_rows(raw_orders: DataFrame, static: RawTables) -> DataFrame:
+def counted_rows(raw_orders: DataFrame, static: RawTables, skew: StagingSkew) -> DataFrame:
     """Stage a stream of raw orders against static customers and payments, keeping the rows that count.
 
-    Payments are rolled up once for all batches; the orders stored so far tell which keys are hot.
+    Payments are rolled up once for all batches.
     """
-    values = written(payments_per_order(static.payments).select("order_id", F.col("total_payment_value").alias("order_value")))
-    customers = usable_customers(static.customers)
-    located = salted_join(usable_orders(raw_orders), customers, ["customer_id"], hot_ids(static.orders, "customer_id"))
-    paid = salted_join(located, values, ["order_id"], hot_ids(static.orders, "order_id"), "inner")
-    return paid.where(is_counted()).select(*CUSTOMER_KEY, "order_id", "order_value", "order_purchase_timestamp")
+    values = payments_per_order(static.payments).selectExpr("order_id", "total_payment_value AS order_value")
+    delivered = usable_orders(raw_orders).where(is_delivered())
+    joined = join_sources(delivered, static.customers, written(values), skew)
+    return joined.where(is_counted()).select(*CUSTOMER_KEY, "order_id", "order_value", "order_purchase_timestamp")
 
 
-def running_values(counted: DataFrame) -> DataFrame:
+def running_values(counted: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Orders, spend, and first and last purchase per customer.
 
     An order adds its value only the first time it is seen, but every row of it may move the purchase times.
     """
-    first_sightings = counted.dropDuplicates([*CUSTOMER_KEY, "order_id"])
+    first_time = first_sightings(counted.drop("order_purchase_timestamp"), [*CUSTOMER_KEY, "order_id"], hot_orders)
     every_time = counted.select(*CUSTOMER_KEY, "order_purchase_timestamp")
     return (
-        first_sightings.unionByName(every_time, allowMissingColumns=True)
+        first_time.unionByName(every_time, allowMissingColumns=True)
         .groupBy(*CUSTOMER_KEY)
         .agg(
             F.count("order_id").alias("frequency_orders"),
@@ -54,7 +60,10 @@ def stream_rfm_values(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Keep each customer's frequency and spend current as orders stream in. Recency is added on reading."""
-    values = running_values(counted_rows(stream_table(spark, data_dir, "raw_orders"), RawTables.read(spark, data_dir)))
+    static = RawTables.read(spark, data_dir)
+    skew = StagingSkew.of(static)
+    counted = counted_rows(stream_table(spark, data_dir, "raw_orders"), static, skew)
+    values = running_values(counted, skew.repeated_orders)
     stored = keep_current(values, warehouse or Warehouse.scratch(spark), VALUES_TABLE, CUSTOMER_KEY)
     recency = days_between("last_order_date", instant(as_of)).alias("recency_days")
     return stored.select(*CUSTOMER_KEY, recency, *stored.drop(*CUSTOMER_KEY).columns)

@@ -9,12 +9,13 @@ from tillworks.functions.text import has_text, trimmed_or_null
 from tillworks.functions.times import hour_start, instant, strict_time
 from tillworks.incremental.change_feed import change_status, is_delete
 from tillworks.marts.delivery import CALLED_OFF_STATUSES
+from tillworks.operators.skew import HotKeys, find_hot_keys
 from tillworks.sources.files import Folder
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.tables import stream_table
+from tillworks.sources.tables import read_table, stream_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import typed_orders
-from tillworks.streaming.runner import follow_updates, keep_current
+from tillworks.streaming.runner import first_sightings, follow_updates, keep_current
 
 STATE_TABLE = "staging.live_orders"
 COUNTS_TABLE = "marts.hourly_status_counts"
@@ -41,12 +42,12 @@ def current_states(changes: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(changes: DataFrame) -> DataFrame:
+def hourly_counts(changes: DataFrame, hot_changes: HotKeys) -> DataFrame:
     """Distinct changes per hour and status, and how many of them were received over an hour late."""
     is_late = F.col("received_at") > F.col("changed_at") + F.expr("INTERVAL 1 HOUR")
+    statuses = changes.select("change_id", "changed_at", "received_at", change_status().alias("order_status"))
     return (
-        changes.select("change_id", "changed_at", "received_at", change_status().alias("order_status"))
-        .dropDuplicates(["change_id"])
+        first_sightings(statuses, ["change_id"], hot_changes)
         .groupBy(hour_start("changed_at").alias("window_start"), "order_status")
         .agg(
             F.count("*").alias("changes"),
@@ -111,13 +112,14 @@ def stream_order_state(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def stream_status_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count order changes per hour and status as they arrive; late changes correct the hours already stored."""
-    counts = hourly_counts(stream_table(spark, data_dir, "order_changes"))
+    hot_changes = find_hot_keys(read_table(spark, data_dir, "order_changes"), "change_id")
+    counts = hourly_counts(stream_table(spark, data_dir, "order_changes"), hot_changes)
     return keep_current(counts, warehouse or Warehouse.scratch(spark), COUNTS_TABLE, ["window_start", "order_status"])
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep an alert for each order that passed its estimated delivery time while still open."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    alerts = OverdueAlerts(warehouse)
-    follow_updates(order_deadlines(stream_table(spark, data_dir, "order_changes")), warehouse, ALERTS_TABLE, alerts.apply)
+    deadlines, alerts = order_deadlines(stream_table(spark, data_dir, "order_changes")), OverdueAlerts(warehouse)
+    follow_updates(deadlines, warehouse, ALERTS_TABLE, alerts.apply)
     return alerts.read()

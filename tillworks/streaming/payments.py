@@ -124,8 +124,11 @@ def stream_payment_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.scratch(spark)
     judged = judge_records(stream_table(spark, data_dir, "csv_records"), PAYMENTS)
     loaded = good_records(judged).select("file_name", "record_no", *PAYMENTS.columns)
-    for table, rows in ((QUARANTINE_TABLE, bad_records(judged)), (LOADED_TABLE, loaded)):
-        catch_up(rows.writeStream.format("parquet").option("path", warehouse.path(table)), warehouse, table)
+    writers = {
+        table: rows.writeStream.format("parquet").option("path", warehouse.path(table))
+        for table, rows in ((QUARANTINE_TABLE, bad_records(judged)), (LOADED_TABLE, loaded))
+    }
+    catch_up(warehouse, writers)
     return spark.read.schema(loaded.schema).parquet(warehouse.path(LOADED_TABLE))
 
 
@@ -141,6 +144,7 @@ def stream_order_payment_match(spark: SparkSession, data_dir: str, warehouse: Wa
     """Match new orders with the payments that arrive within three days, to reveal orders that stay unpaid."""
     warehouse = warehouse or Warehouse.scratch(spark)
     matcher = PaymentMatcher(warehouse)
-    events = order_and_payment_events(*(stream_table(spark, data_dir, name) for name in ("order_changes", "raw_payments")))
-    catch_up(events.writeStream.foreachBatch(matcher.apply), warehouse, MATCHES_TABLE)
+    changes, payments = (stream_table(spark, data_dir, name) for name in ("order_changes", "raw_payments"))
+    events = order_and_payment_events(changes, payments)
+    catch_up(warehouse, {MATCHES_TABLE: events.writeStream.foreachBatch(matcher.apply)})
     return matcher.read()

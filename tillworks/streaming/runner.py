@@ -1,11 +1,13 @@
 """Running a stream until it has caught up, and keeping a table in step with a streaming aggregate."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillworks.operators.skew import HotKeys
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse
 
@@ -32,18 +34,35 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, table: str) -> None:
-    """Process all input that has arrived. The checkpoint lies in the warehouse, beside the ``table`` it feeds."""
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/streams/{table}").trigger(availableNow=True)
-    with _state_defaults(warehouse.spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> None:
+    """Let the writer of each named table process all input that has arrived. Checkpoints lie in the warehouse."""
+    with ExitStack() as running:
+        queries = []
+        for table, writer in writers.items():
+            writer = writer.option("checkpointLocation", f"{warehouse.root}/streams/{table}").trigger(availableNow=True)
+            with _state_defaults(warehouse.spark):
+                queries.append(writer.start())
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+
+
+def first_sightings(stream: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The first row that a stream ever brings for each ``key``, whose repeats are taken to be exact copies.
+
+    Spark sends all copies of a key to one task. So if any keys are ``hot``, each task drops its own copies first.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return (stream.mapInArrow(without_copies, stream.schema) if hot else stream).dropDuplicates(list(key))
 
 
-def follow_updates(aggregate: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, int], None]) -> None:
+def follow_updates(
+    aggregate: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, int], None]
+) -> None:
     """Call ``apply`` with the changed rows of a streaming aggregate and the number of each batch."""
 
     def on_batch(updates: DataFrame, batch: int) -> None:
@@ -54,7 +73,7 @@ def follow_updates(aggregate: DataFrame, warehouse: Warehouse, table: str, apply
         finally:
             updates.unpersist()
 
-    catch_up(aggregate.writeStream.outputMode("update").foreachBatch(on_batch), warehouse, table)
+    catch_up(warehouse, {table: aggregate.writeStream.outputMode("update").foreachBatch(on_batch)})
 
 
 def keep_current(
