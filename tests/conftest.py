@@ -4,11 +4,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS, build_session
+from tests.dirty_tables import dirty_tables
+from tests.support import AS_IF_LARGE, add_rows, session_settings, share_of
+from tillworks.session import build_session
 from tillworks.sources.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -17,11 +17,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
+        # No result may depend on the time zone, so the tests run in one with daylight saving.
+        "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # Tests run many short jobs, on which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     yield session
@@ -38,6 +40,20 @@ def large_sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The dirty tables, each spread over three files."""
+    folder, tables = tmp_path_factory.mktemp("dirty"), dirty_tables()
+    for number in range(3):
+        add_rows(folder, **share_of(tables, number, 3))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return add_rows(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
@@ -45,16 +61,5 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Send small tables down the paths meant for huge ones: hot keys, many partitions and no broadcasts."""
-    settings = {
-        HOT_KEY_ROWS.key: "6",
-        HOT_KEY_MIN_BYTES.key: "0",
-        BROADCAST_ROWS.key: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, AS_IF_LARGE):
+        yield

@@ -1,5 +1,6 @@
 """A small marketplace in which nearly every row has something wrong with it. All of it is made up for the tests."""
 
+import math
 import random
 from datetime import datetime, timedelta
 from typing import Any
@@ -16,7 +17,7 @@ _UNREADABLE_TIMES = [
     *(" 2024-01-05 10:00:00", "2024-01-05 10:00:00\n", "2024-01-05 10:00:0Z"),
 ]
 _EDGE_TIMES = ["1970-01-01 00:00:00", "2099-12-31 23:59:59", "2024-03-10 02:30:00", "2024-01-01 00:00:00"]
-_ODD_AMOUNTS = [None, 0.0, -5.0, 0.004, 0.005, 1.005, 2.675, 99.995, 100.0, 500.0, 1e12, 9e9, float("nan"), float("inf")]
+_ODD_AMOUNTS = [None, 0.0, -5.0, 0.004, 0.005, 1.005, 2.675, 99.995, 100.0, 500.0, 1e12, 9e9, math.nan, math.inf]
 _CITIES = ["porto", "Porto", " porto ", "são", "são", 'vila "nova", sul', "～", "\U0001f600", "", None]
 _MESSAGES = [None, "", "  ", "good", 'say "no", twice\nand again', "tab\tand \\ slash\r\n", "\U0001f600 ", '"', ",\n,"]
 

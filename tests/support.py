@@ -1,7 +1,9 @@
 """Building small input tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -12,12 +14,23 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plain_sql import plain_sql
-from tillworks.sources.schemas import TABLE_SCHEMAS
+from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS
+from tillworks.sources.schemas import TABLE_SCHEMAS, Dataset
+from tillworks.sources.tables import RawTables
 
 Record = dict[str, Any]
 
 LOADED = datetime(2024, 6, 1, 6)
 
+# Sends small tables down the paths meant for huge ones: hot keys, many partitions and no broadcasts.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS.key: "6",
+    HOT_KEY_MIN_BYTES.key: "0",
+    BROADCAST_ROWS.key: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -27,6 +40,24 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session does not have otherwise, for the length of a block."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def side_by_side(action: Callable[[Any], Any], cases: Iterable) -> dict[Any, Future]:
+    """Run ``action`` for all cases, several at a time, since one small job leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(action, case) for case in cases}
+
+
 def order(order_id: str | None, customer_id: str | None = "c1", **changed: Any) -> Record:
     """A raw order that was delivered on time."""
     return {
@@ -81,6 +112,20 @@ def csv_file(dataset: str, file_name: str, *texts: str) -> list[Record]:
     ]
 
 
+def csv_lines(dataset: Dataset, records: Iterable[Record]) -> list[str]:
+    """A header and one line per record, for values that need no quoting."""
+    return [",".join(dataset.columns), *(",".join(str(row[name]) for name in dataset.columns) for row in records)]
+
+
+def tidy_shop(orders: int) -> dict[str, list[Record]]:
+    """Raw tables that pass every data test, with two orders for each customer."""
+    return {
+        "raw_orders": [order(f"o{number}", f"c{number // 2}") for number in range(orders)],
+        "raw_customers": [customer(f"c{number}", f"p{number}") for number in range(orders // 2)],
+        "raw_payments": [payment(f"o{number}", 10.0 + number) for number in range(orders)],
+    }
+
+
 def arrow_table(name: str, records: Iterable[Record]) -> pa.Table:
     columns = (column.split() for column in TABLE_SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(list(records), pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns]))
@@ -91,6 +136,15 @@ def frame(spark: SparkSession, name: str, records: Iterable[Record]) -> DataFram
     return spark.createDataFrame(arrow_table(name, records), TABLE_SCHEMAS[name])
 
 
+def raw_tables(spark: SparkSession, **tables: Iterable[Record]) -> RawTables:
+    """The three inputs of staging; those not named are empty."""
+    return RawTables(*(frame(spark, f"raw_{name}", tables.get(f"raw_{name}", ())) for name in RawTables._fields))
+
+
+def local_path(url: str) -> Path:
+    return Path(url.removeprefix("file:"))
+
+
 def add_rows(folder: Path, **tables: Iterable[Record]) -> str:
     """Add one Parquet file to each named input table in ``folder``. Tables not yet there are created empty."""
     for name in TABLE_SCHEMAS:

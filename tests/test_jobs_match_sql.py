@@ -2,30 +2,23 @@
 
 import pytest
 
-from tests.dirty_tables import dirty_tables
-from tests.support import add_rows, assert_matches_sql, share_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings, side_by_side
 from tillworks.jobs import JOBS
 from tillworks.plain_sql import STATEMENTS
 
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+SETTINGS = {"sample": {}, "dirty": AS_IF_LARGE, "empty": {}}
 
 
-@pytest.fixture(scope="module")
-def dirty_dir(tmp_path_factory):
-    folder, tables = tmp_path_factory.mktemp("dirty"), dirty_tables()
-    for number in range(3):
-        add_rows(folder, **share_of(tables, number, 3))
-    return str(folder)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The outcomes of all selected jobs on one set of tables."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+    with session_settings(spark, SETTINGS[request.param]):
+        return side_by_side(lambda name: assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name), names)
 
 
-def test_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, name)
-
-
-def test_on_dirty_tables_with_hot_keys(spark, dirty_dir, as_if_large, name):
-    assert_matches_sql(JOBS[name](spark, dirty_dir), dirty_dir, name)
-
-
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = add_rows(tmp_path)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+def test_job_gives_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()

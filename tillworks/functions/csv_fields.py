@@ -41,7 +41,8 @@ def with_fields(records: DataFrame) -> DataFrame:
     record = F.col("record_text")
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     enclosed = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return computed_once(records, {"fields": F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), enclosed)})
+    fields = F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), enclosed)
+    return computed_once(records, {"fields": fields})
 
 
 def unescaped(field: Column) -> Column:

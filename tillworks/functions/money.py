@@ -40,6 +40,11 @@ def total(name: str) -> Column:
     return F.sum(cents(name)) / 100
 
 
+def sum_or_zero(value: Column | str) -> Column:
+    """Aggregate: the sum of cents or counts; 0 rather than null if nothing contributes."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` of two counts, rounded half up to one decimal; null if ``whole`` is 0."""
     return F.call_function("div", part * 2000 + whole, F.nullif(whole * 2, F.lit(0))) / 10

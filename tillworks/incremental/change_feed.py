@@ -58,17 +58,16 @@ class MergedOrders:
         """Merge what was received since the last stored batch, in ``batches`` equal spans of time."""
         if batches < 1:
             raise ValueError(f"batches must be positive, got {batches}")
-        pending = self._pending(changes)
-        first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
+        first, last = _pending(changes, self._table).agg(F.min("received_at"), F.max("received_at")).first()
         if last is None:
             return
-        self.keyless.merge(batch_at(last), pending.where(~has_text("order_id")).distinct())
+        self.keyless.merge(batch_at(last), _pending(changes, self.keyless).where(~has_text("order_id")).distinct())
         for batches_left in reversed(range(batches)):
             self.merge_through(changes, last - (last - first) * batches_left / batches)
 
     def merge_through(self, changes: DataFrame, received_by: datetime) -> None:
         """Merge the pending changes received by that time as one batch. Repeating a batch changes nothing."""
-        batch = keyed_changes(self._pending(changes).where(F.col("received_at") <= instant(received_by)))
+        batch = keyed_changes(_pending(changes, self._table).where(F.col("received_at") <= instant(received_by)))
         versions = batch.select(
             *ORDERS.columns, F.col("changed_at").alias("version_at"), "change_id", is_delete().alias("deleted")
         )
@@ -84,8 +83,10 @@ class MergedOrders:
         """The orders that exist now."""
         return self._table.read().where(~F.col("deleted")).drop("deleted")
 
-    def _pending(self, changes: DataFrame) -> DataFrame:
-        return changes.where(F.col("received_at") >= instant(moment_after(self._table.last_batch or 0)))
+
+def _pending(changes: DataFrame, table: KeyedTable) -> DataFrame:
+    """The changes received after the last batch of ``table``."""
+    return changes.where(F.col("received_at") >= instant(moment_after(table.last_batch or 0)))
 
 
 def status_runs(changes: DataFrame) -> DataFrame:
@@ -116,7 +117,11 @@ def status_runs(changes: DataFrame) -> DataFrame:
 def orders_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, batches: int = 3
 ) -> DataFrame:
-    """Merge the change feed into the stored orders table, in place of a daily reload."""
+    """Merge the change feed into the stored orders table, in place of a daily reload.
+
+    The table starts from the raw orders. Each order then follows its newest change, whenever that arrives; a rerun
+    takes in only what was received since. Gives one row per order that has not been deleted.
+    """
     orders = MergedOrders(warehouse or Warehouse.scratch(spark))
     orders.start_from(read_table(spark, data_dir, "raw_orders"))
     orders.catch_up(read_table(spark, data_dir, "order_changes"), batches)
@@ -124,6 +129,9 @@ def orders_upsert(
 
 
 def order_status_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the history of each order's statuses, with the time each one held."""
+    """Store the history of each order's statuses, with the time each one held.
+
+    Gives one numbered row per unbroken run of equal statuses in the change feed; the last one has no ``valid_to``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return warehouse.replace(HISTORY_TABLE, status_runs(read_table(spark, data_dir, "order_changes")))

@@ -130,7 +130,10 @@ class StoredSummary:
 def incremental_stg_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, execution_date: date = LAST_FULL_BUILD
 ) -> DataFrame:
-    """Store staged orders as of ``execution_date``, then refresh only the orders that later loads touch."""
+    """Store staged orders as of ``execution_date``, then refresh only the orders that later loads touch.
+
+    Gives the stored table, which equals a full rebuild. ``refreshed`` marks the rows that were staged again.
+    """
     raw = RawTables.read(spark, data_dir)
     staging = StoredStaging(raw, warehouse or Warehouse.scratch(spark))
     staging.refresh(execution_date)
@@ -141,7 +144,10 @@ def incremental_stg_orders(
 def incremental_state_month(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, execution_date: date = LAST_FULL_BUILD
 ) -> DataFrame:
-    """Store the sales summary as of ``execution_date``, restate it for later loads, and show what changed."""
+    """Store the sales summary as of ``execution_date``, restate it for later loads, and show what changed.
+
+    Gives the old and new orders and revenue of every state and month, as inserted, deleted, updated or unchanged.
+    """
     raw = RawTables.read(spark, data_dir)
     summary = StoredSummary(raw, warehouse or Warehouse.scratch(spark))
     summary.refresh(execution_date)

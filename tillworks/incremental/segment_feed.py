@@ -44,7 +44,11 @@ def segment_change_feed(
     yesterday: datetime = DAY_BEFORE,
     today: datetime = AS_OF,
 ) -> DataFrame:
-    """List the customers whose segment changed since ``yesterday``, whose segments are built first if not stored."""
+    """List the customers whose segment changed since ``yesterday``, whose segments are built first if not stored.
+
+    Buckets shift as others buy, so a customer can change segment without a new order. The changes are also merged
+    into the stored segments.
+    """
     if yesterday >= today:
         raise ValueError(f"yesterday ({yesterday}) must lie before today ({today})")
     warehouse = warehouse or Warehouse.scratch(spark)

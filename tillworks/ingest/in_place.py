@@ -65,7 +65,11 @@ def archive_orders(raw_orders: DataFrame, warehouse: Warehouse, cutoff: datetime
 
 
 def query_files_in_place(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Land the orders files and count their orders by month and status, without loading them."""
+    """Land the orders files and count their orders by month and status, without loading them.
+
+    Each file's own header says where its columns are, so added or reordered columns do no harm. Gives one row per
+    purchase month and status, with its records, distinct orders, punctual records and contributing files.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     records = read_table(spark, data_dir, "csv_records").where(F.col("dataset") == ORDERS.name)
     land(records, warehouse, table_path(data_dir, "csv_records"), "query_files_in_place")
@@ -84,7 +88,11 @@ def query_files_in_place(spark: SparkSession, data_dir: str, warehouse: Warehous
 def archive_order_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = ARCHIVE_CUTOFF
 ) -> DataFrame:
-    """Archive the orders bought before ``cutoff`` and summarise archive and current table as one."""
+    """Archive the orders bought before ``cutoff`` and summarise archive and current table as one.
+
+    Old orders go to one folder per purchase month, and all others, undated ones too, to the current table. Gives
+    rows, distinct order ids and the last load for each location, month and status.
+    """
     history = archive_orders(read_table(spark, data_dir, "raw_orders"), warehouse or Warehouse.scratch(spark), cutoff)
     return history.groupBy(
         "location",

@@ -115,7 +115,7 @@ def _announce_deliveries(valid_files: DataFrame) -> list[Row]:
         log.warning("no valid file of dataset %s was delivered; it is skipped", name)
     for name, _, sparse in deliveries:
         for column in sorted({column for columns in sparse for column in columns.split(",")}):
-            log.warning("%s.%s is over %d%% null in the files that %s names", name, column, NULL_WARNING_PCT, LINEAGE_TABLE)
+            log.warning("%s.%s is over %d%% null in some files, see %s", name, column, NULL_WARNING_PCT, LINEAGE_TABLE)
     return deliveries
 
 
@@ -133,12 +133,19 @@ def _record_lineage(landed_files: DataFrame, warehouse: Warehouse, source: str,
 
 
 def land_datasets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Validate the source files and land the good ones, with lineage and a status summary."""
+    """Validate the source files and land the good ones, with lineage and a status summary.
+
+    Gives one row per file of the five datasets. A file fails, and is left out of the lake, if it has no data record
+    or its header lacks a required column.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return land(read_known_records(spark, data_dir), warehouse, table_path(data_dir, "csv_records"))
 
 
 def landing_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the null rate of every required column in each valid source file, warning above 10 percent."""
+    """Measure the null rate of every required column in each valid source file, warning above 10 percent.
+
+    Gives one row per file and required column. A field counts as null if it is empty or its record is malformed.
+    """
     shapes = record_shapes(read_known_records(spark, data_dir))
     return null_rates(shapes, validate_files(shapes))

@@ -85,7 +85,11 @@ def load_dataset(
 
 def load_all(records: DataFrame, warehouse: Warehouse, loaded_at: datetime, budget: int = REJECT_BUDGET) -> None:
     """Reload all five raw tables side by side."""
-    concurrently(warehouse.spark, lambda dataset: load_dataset(records, dataset, warehouse, loaded_at, budget), DATASETS)
+
+    def load(dataset: Dataset) -> None:
+        load_dataset(records, dataset, warehouse, loaded_at, budget)
+
+    concurrently(warehouse.spark, load, DATASETS)
 
 
 def control_totals(records: DataFrame, warehouse: Warehouse, budget: int = REJECT_BUDGET) -> DataFrame:
@@ -118,7 +122,11 @@ def _row_measures(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Quarantine every record that a load refuses, with the reason, so that it can be repaired and sent again."""
+    """Quarantine every record that a load refuses, with the reason, so that it can be repaired and sent again.
+
+    Gives one row per bad record. It is ``malformed`` if its quoting or field count is wrong; otherwise its leftmost
+    bad field is named, as ``too_long`` or as a ``bad_number``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     records = read_known_records(spark, data_dir)
     rejects = [bad_records(judge_records(records, dataset)) for dataset in DATASETS]
@@ -133,7 +141,11 @@ def load_orders_full_refresh(
     loaded_at: datetime = AS_OF,
     budget: int = REJECT_BUDGET,
 ) -> DataFrame:
-    """Replace the raw orders table with the contents of the orders files."""
+    """Replace the raw orders table with the contents of the orders files.
+
+    Gives the stored rows: untrimmed text with load time and source file. Bad records are set aside, and a file with
+    more than ``budget`` of them is not loaded at all.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return load_dataset(read_known_records(spark, data_dir), ORDERS, warehouse, loaded_at, budget)
 
@@ -146,7 +158,10 @@ def load_orders_typed(
     loaded_at: datetime = AS_OF,
     budget: int = REJECT_BUDGET,
 ) -> DataFrame:
-    """Load orders into a table with real timestamps; a record with an unreadable time counts as bad."""
+    """Load orders into a table with real timestamps; a record with an unreadable time counts as bad.
+
+    Plain dates, ISO times with an optional fraction, and month-first times are understood. Gives the stored rows.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return load_dataset(read_known_records(spark, data_dir), TYPED_ORDERS, warehouse, loaded_at, budget).drop(LOADED_AT)
 
@@ -159,7 +174,10 @@ def load_reviews_multiline(
     loaded_at: datetime = AS_OF,
     budget: int = REJECT_BUDGET,
 ) -> DataFrame:
-    """Replace the raw reviews table, keeping every line break, quote and backslash of the free text."""
+    """Replace the raw reviews table, keeping every line break, quote and backslash of the free text.
+
+    Gives one stored row per good record, however many lines it spans, from the files within ``budget``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return load_dataset(read_known_records(spark, data_dir), REVIEWS, warehouse, loaded_at, budget).drop(LOADED_AT)
 
@@ -172,7 +190,11 @@ def load_all_datasets(
     loaded_at: datetime = AS_OF,
     budget: int = REJECT_BUDGET,
 ) -> DataFrame:
-    """Reload all five raw tables and return the status and control totals of each file."""
+    """Reload all five raw tables and return the status and control totals of each file.
+
+    The totals (rows, null fields, text length and the sum of all numbers) are taken from the stored rows, so the
+    sender can verify that nothing was lost or altered.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     records = read_known_records(spark, data_dir)
     load_all(records, warehouse, loaded_at, budget)

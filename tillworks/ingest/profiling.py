@@ -162,16 +162,26 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
 
 def landing_file_sizes(spark: SparkSession, data_dir: str, *, min_mb: float = MIN_FILE_MB) -> DataFrame:
-    """Check every source file against a minimum size, to catch empty or cut-off uploads."""
+    """Check every source file against a minimum size, to catch empty or cut-off uploads.
+
+    Gives one row per file of any dataset, with its size and the status ``valid`` or ``too_small``.
+    """
     return measure_files(read_table(spark, data_dir, "csv_records"), min_mb)
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find added, missing and moved columns in each source file, and values that no longer fit their type."""
+    """Find added, missing and moved columns in each source file, and values that no longer fit their type.
+
+    Loads map fields by position, so drift would otherwise put values into the wrong columns unnoticed. Gives one row
+    per file and column name that its header or the declared schema has.
+    """
     return find_drift(read_known_records(spark, data_dir))
 
 
 def catalog_column_types(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Crawl all source files, declared or not, and store their columns with inferred types."""
+    """Crawl all source files, declared or not, and store their columns with inferred types.
+
+    Gives one row per dataset and column name, with how many of its values read as integers, numbers and times.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return warehouse.replace(CATALOG_TABLE, infer_column_types(read_table(spark, data_dir, "csv_records")))

@@ -29,11 +29,15 @@ def describe_table(rows: DataFrame, table_name: str) -> DataFrame:
         )
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    described = rows.agg(F.array(*columns).alias("columns"))
+    return described.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Create the layers and raw tables, fill those that are empty from ``data_dir``, and describe their columns."""
+    """Create the layers and raw tables, fill those that are empty from ``data_dir``, and describe their columns.
+
+    Safe to repeat: existing tables keep their rows. Gives one row per stored column, with its type and null count.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     set_up(warehouse)
 

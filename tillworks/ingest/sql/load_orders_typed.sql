@@ -5,10 +5,12 @@ WITH texts AS (
 timed AS (
     SELECT *,
            list_transform(texts, lambda text: CASE
-               WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?|\d\d/\d\d/\d{4} \d\d:\d\d:\d\d')
-                AND NOT regexp_matches(text, '^0000|/0000')
+               WHEN regexp_full_match(
+                   text, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d(\.\d{1,6})?)?|\d\d/\d\d/\d{4} \d\d:\d\d:\d\d'
+               ) AND NOT regexp_matches(text, '^0000|/0000')
                THEN try_strptime(
-                   replace(text, 'T', ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f', '%m/%d/%Y %H:%M:%S']
+                   replace(text, 'T', ' '),
+                   ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f', '%m/%d/%Y %H:%M:%S']
                ) END) AS t,
            list_count(t) = list_count(texts) AS readable
     FROM texts

@@ -1,5 +1,6 @@
 SELECT dataset, file_name, record_no,
-       CASE WHEN malformed THEN 'malformed' WHEN kind IN ('int', 'double') THEN 'bad_number' ELSE 'too_long' END AS reason,
+       CASE WHEN malformed THEN 'malformed' WHEN kind IN ('int', 'double') THEN 'bad_number'
+            ELSE 'too_long' END AS reason,
        if(malformed, NULL, leftmost) AS column_name, record_text
 FROM (
     SELECT *, len(fields) IS DISTINCT FROM columns AS malformed

@@ -1,5 +1,6 @@
 SELECT ifnull(d.dataset, h.dataset) AS dataset, ifnull(d.file_name, h.file_name) AS file_name,
-       ifnull(d.column_name, h.column_name) AS column_name, d.position AS declared_position, h.position AS header_position,
+       ifnull(d.column_name, h.column_name) AS column_name,
+       d.position AS declared_position, h.position AS header_position,
        CASE WHEN d.position = h.position THEN 'same' WHEN d.position <> h.position THEN 'moved'
             WHEN d.position IS NULL THEN 'added' ELSE 'missing' END AS status,
        CASE WHEN status IN ('same', 'moved') THEN count(*) FILTER (

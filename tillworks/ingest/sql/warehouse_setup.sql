@@ -1,13 +1,18 @@
 WITH counts(dataset, row_count, filled) AS (
-    SELECT 'orders', (SELECT count(*) FROM raw_orders), [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM raw_orders)
+    SELECT 'orders', (SELECT count(*) FROM raw_orders), [*COLUMNS(*)]
+    FROM (SELECT count(COLUMNS(*)) FROM raw_orders)
     UNION ALL
-    SELECT 'customers', (SELECT count(*) FROM raw_customers), [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM raw_customers)
+    SELECT 'customers', (SELECT count(*) FROM raw_customers), [*COLUMNS(*)]
+    FROM (SELECT count(COLUMNS(*)) FROM raw_customers)
     UNION ALL
-    SELECT 'products', (SELECT count(*) FROM raw_products), [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM raw_products)
+    SELECT 'products', (SELECT count(*) FROM raw_products), [*COLUMNS(*)]
+    FROM (SELECT count(COLUMNS(*)) FROM raw_products)
     UNION ALL
-    SELECT 'payments', (SELECT count(*) FROM raw_payments), [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM raw_payments)
+    SELECT 'payments', (SELECT count(*) FROM raw_payments), [*COLUMNS(*)]
+    FROM (SELECT count(COLUMNS(*)) FROM raw_payments)
     UNION ALL
-    SELECT 'reviews', (SELECT count(*) FROM raw_reviews), [*COLUMNS(*)] FROM (SELECT count(COLUMNS(*)) FROM raw_reviews)
+    SELECT 'reviews', (SELECT count(*) FROM raw_reviews), [*COLUMNS(*)]
+    FROM (SELECT count(COLUMNS(*)) FROM raw_reviews)
 )
 SELECT 'raw_' || dataset AS table_name, column_name, ordinal::INT AS ordinal, data_type, row_count,
        row_count - filled[ordinal] AS null_count

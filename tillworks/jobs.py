@@ -9,7 +9,7 @@ from tillworks.ingest import in_place, landing, loading, profiling, setup
 from tillworks.learning import clusters, forecast, lifetime_value, predictions
 from tillworks.marts import approximate, customer_mart, customers, delivery, items, rfm, sales, snapshots
 from tillworks.plans import daily, gate
-from tillworks.quality import audits, distribution, suites
+from tillworks.quality import audits, distribution, reconciliation, suites
 from tillworks.staging import facts, orders
 from tillworks.streaming import live_rfm, order_feed, payments
 
@@ -47,6 +47,7 @@ _ALL = (
     customers.revenue_concentration,
     customers.customer_identity_groups,
     delivery.delivery_performance,
+    delivery.order_funnel,
     delivery.open_order_backlog,
     delivery.review_scores_by_delivery,
     items.sales_by_category_month,
@@ -65,15 +66,18 @@ _ALL = (
     snapshots.segment_migration,
     snapshots.segment_monthly_history,
     audits.raw_table_audit,
+    audits.daily_load_volumes,
     audits.orphan_keys,
     audits.repeated_keys,
     audits.order_time_checks,
-    audits.revenue_reconciliation,
+    reconciliation.revenue_reconciliation,
+    reconciliation.order_payment_gaps,
     distribution.distribution_skew,
     distribution.approx_hot_keys,
     suites.source_tests,
     suites.staging_tests,
     suites.mart_tests,
+    suites.grain_tests,
     suites.quarantine_staged_orders,
     daily.daily_sales_run,
     daily.exports_to_mart,

@@ -80,9 +80,17 @@ class ClusterModel:
 
 
 def rfm_clusters(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF, clusters: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    clusters: int = 5,
 ) -> DataFrame:
-    """Learn customer groups as a complement to the rule-based segments, and store them for later customers."""
+    """Learn customer groups as a complement to the rule-based segments, and store them for later customers.
+
+    Runs k-means on standardised recency, log frequency and log spend. Gives each customer with their ``cluster_id``.
+    """
     values = checkpointed(basic_values(read_weighted(spark, data_dir), as_of))
     model = ClusterModel.fit(values, clusters)
     model.store(warehouse or Warehouse.scratch(spark))

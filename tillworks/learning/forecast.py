@@ -28,7 +28,8 @@ def weekly_revenue(facts: DataFrame, start: date) -> DataFrame:
     In ``usual_revenue``, which the forecast learns from, an outsize order counts only as a large one.
     """
     week = F.floor(days_between(F.lit(start), "order_date") / 7).cast("int").alias("week")
-    orders = checkpointed(facts.where(is_delivered() & F.isnotnull("order_date")).select("customer_state", week, "order_value"))
+    dated = facts.where(is_delivered() & F.isnotnull("order_date"))
+    orders = checkpointed(dated.select("customer_state", week, "order_value"))
     size = F.log1p("order_value")
     large = orders.where(F.col("week") < 0).agg(F.expm1(F.avg(size) + _OUTSIZE_DEVIATIONS * F.stddev_pop(size)))
     return orders.groupBy("customer_state", "week").agg(
@@ -50,7 +51,7 @@ def _market_trend(history: DataFrame) -> Column:
 
 
 def forecast_revenue(facts: DataFrame, start: date, weeks: int) -> DataFrame:
-    """Forecast ``weeks`` weeks from the Monday ``start`` for each state with earlier orders, beside the actual revenue."""
+    """Forecast ``weeks`` weeks from the Monday ``start`` for each state with earlier orders, beside what was sold."""
     if start.weekday() != 0 or weeks < 1:
         raise ValueError(f"a forecast starts on a Monday and covers at least one week, got {start} and {weeks}")
     weekly = checkpointed(weekly_revenue(facts, start))
@@ -70,5 +71,8 @@ def forecast_revenue(facts: DataFrame, start: date, weeks: int) -> DataFrame:
 def state_revenue_forecast(
     spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, weeks: int = 8
 ) -> DataFrame:
-    """Forecast each state's weekly delivered revenue from the orders bought before ``start``."""
+    """Forecast each state's weekly delivered revenue from the orders bought before ``start``.
+
+    Gives one row per state and week, with the actual revenue beside the forecast.
+    """
     return forecast_revenue(order_facts(spark, data_dir), start, weeks)

@@ -30,7 +30,12 @@ def with_expected_orders(present: DataFrame, past: DataFrame) -> DataFrame:
     # Weighting by one over the order count keeps a shared account, such as the guest checkout, from setting the fit.
     examples = assembler.transform(past).withColumn("weight", 1 / F.col("frequency_orders"))
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="later_orders", weightCol="weight", predictionCol="expected_orders_90d", regParam=1e-3, tol=1e-3
+        family="poisson",
+        labelCol="later_orders",
+        weightCol="weight",
+        predictionCol="expected_orders_90d",
+        regParam=1e-3,
+        tol=1e-3,
     )
     return regression.fit(examples).transform(assembler.transform(present))
 
@@ -66,5 +71,8 @@ def estimate_lifetime_value(purchases: DataFrame, as_of: datetime, yearly_discou
 def customer_lifetime_value(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, yearly_discount: float = 0.1
 ) -> DataFrame:
-    """Estimate each person's spend in the next 90 days and, discounted, over the rest of their time as a customer."""
+    """Estimate each person's spend in the next 90 days and, discounted, over the rest of their time as a customer.
+
+    Gives one row per person, with the expected orders and order value that the estimates are made of.
+    """
     return estimate_lifetime_value(read_purchases(spark, data_dir), as_of, yearly_discount)

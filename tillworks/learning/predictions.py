@@ -53,7 +53,8 @@ def buying_histories(purchases: DataFrame, cutoff: datetime) -> DataFrame:
         "x_recent": F.log1p("last_half_year_orders"),
         "x_basket": F.log(F.col("cents") / F.col("frequency_orders") / 10_000),
     }
-    return persons.where(F.col("frequency_orders") > 0).withColumns({**features, "bought_again": F.col("later_orders") > 0})
+    buyers = persons.where(F.col("frequency_orders") > 0)
+    return buyers.withColumns({**features, "bought_again": F.col("later_orders") > 0})
 
 
 def delivery_cases(facts: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def delivery_cases(facts: DataFrame) -> DataFrame:
 
 
 def review_texts(raw_reviews: DataFrame) -> DataFrame:
-    """The latest version of each scored review with a message, as lower-cased ``words``, and whether it is ``unhappy``."""
+    """The latest version of each scored review with a message: its lower-cased ``words``, and if it is ``unhappy``."""
     latest = latest_rows(raw_reviews.where(has_text("review_id")), "review_id")
     text = F.lower(F.upper(F.concat_ws(" ", "review_comment_title", "review_comment_message")))
     return latest.where(F.col("review_score").between(1, 5) & has_text("review_comment_message")).select(
@@ -100,7 +101,11 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Predict who buys again within 90 days of ``cutoff``, learning from the same question asked 90 days earlier."""
+    """Predict who buys again within 90 days of ``cutoff``, learning from the same question asked 90 days earlier.
+
+    Gives each person who bought before ``cutoff``, with the probability and what really happened. The model is
+    stored.
+    """
     purchases = read_purchases(spark, data_dir)
     examples = checkpointed(buying_histories(purchases.where(F.col(BOUGHT) < instant(cutoff)), cutoff - QUARTER))
     encoder = VectorAssembler(inputCols=feature_columns(examples), outputCol="features")
@@ -113,7 +118,11 @@ def repeat_purchase_model(
 def late_delivery_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Predict at purchase which orders from ``cutoff`` on will be late, learning from those delivered before it."""
+    """Predict at purchase which orders from ``cutoff`` on will be late, learning from those delivered before it.
+
+    Uses only the promised time, the purchase date, the state and the payments. Gives each delivered order with the
+    probability and what really happened. The model is stored.
+    """
     cases = checkpointed(delivery_cases(order_facts(spark, data_dir)))
     encoder = FeatureHasher(inputCols=feature_columns(cases), outputCol="features", numFeatures=1 << 12)
     model = train(cases.where(F.greatest(BOUGHT, _DELIVERED) < instant(cutoff)), "late", [encoder], penalty=1.0)
@@ -125,7 +134,11 @@ def late_delivery_model(
 def review_text_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Spot unhappy customers from the words of reviews loaded from ``cutoff`` on, learning from the earlier ones."""
+    """Spot unhappy customers from the words of reviews loaded from ``cutoff`` on, learning from the earlier ones.
+
+    A customer is unhappy if they gave a score of 1 or 2. Gives each later review that has a message, with the
+    probability and what its score says. The model is stored.
+    """
     reviews = checkpointed(review_texts(read_table(spark, data_dir, "raw_reviews")))
     is_earlier = F.col(LOADED_AT) < instant(cutoff)
     encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16, binary=True)

@@ -71,15 +71,25 @@ def score_by_quintile_limits(values: DataFrame) -> DataFrame:
 
 
 def approx_state_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct orders, distinct customers and the median order value per state and month."""
+    """Estimate distinct orders, distinct customers and the median order value per state and month.
+
+    Covers delivered orders. Rows and revenue are exact, distinct counts are typically within one percent, and the
+    median's rank is within 0.05 percent.
+    """
     return estimate_state_months(read_weighted(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the customers active in the trailing 30 and 90 days, per state and day."""
+    """Estimate the customers active in the trailing 30 and 90 days, per state and day.
+
+    Gives one row for each state and day with a purchase. Estimates are typically within one percent.
+    """
     return estimate_active_customers(read_weighted(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Score customers against approximate quintile limits, without ranking them."""
+    """Score customers against approximate quintile limits, without ranking them.
+
+    Equal values always get equal scores, so unlike the exact buckets these may be uneven or empty.
+    """
     return score_by_quintile_limits(basic_values(read_weighted(spark, data_dir), as_of))

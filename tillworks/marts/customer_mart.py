@@ -170,20 +170,34 @@ def top_spenders(segmented: DataFrame, top: int) -> DataFrame:
 def mart_sales_analytics(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Rebuild and publish the customer mart. ``as_of`` sets both the recency and the current month."""
+    """Rebuild and publish the customer mart. ``as_of`` sets both the recency and the current month.
+
+    Gives one row per person and address, in campaign order: RFM values, scores and segment, delivery experience, and
+    this month's orders, revenue and punctuality in the customer's state.
+    """
     return publish_mart(read_weighted(spark, data_dir), warehouse or Warehouse.scratch(spark), as_of)
 
 
 def campaign_priority_list(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Order and number all customers for marketing, champions and customers at risk first."""
+    """Order and number all customers for marketing, champions and customers at risk first.
+
+    Customers with the same segment and total score share a ``priority_rank``; ``list_position`` is unique.
+    """
     return number_campaign_list(segment_customers(read_weighted(spark, data_dir), as_of))
 
 
 def segment_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Give the marketing dashboard the size, revenue and typical behaviour of each segment."""
+    """Give the marketing dashboard the size, revenue and typical behaviour of each segment.
+
+    Gives one row per segment, with its shares of customers and revenue, mean recency and frequency, and exact median
+    spend.
+    """
     return summarise_segments(segment_customers(read_weighted(spark, data_dir), as_of))
 
 
 def top_customers_per_state(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, top: int = 10) -> DataFrame:
-    """Pick the highest-spending customers of each segment in each state, for regional campaigns."""
+    """Pick the highest-spending customers of each segment in each state, for regional campaigns.
+
+    Gives up to ``top`` ranked rows per state and segment. Customers who cannot be traced to a person are left out.
+    """
     return top_spenders(segment_customers(read_weighted(spark, data_dir), as_of), top)

@@ -99,20 +99,33 @@ def group_identities(raw_customers: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track how many customers of each first-purchase month buy again later, and what they spend."""
+    """Track how many customers of each first-purchase month buy again later, and what they spend.
+
+    Gives one row per cohort and number of months since, with the share of the cohort that bought in that month.
+    """
     return retention_by_cohort(read_weighted(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each person's purchases, with the gap since the last one and the spend so far."""
+    """Lay out each person's purchases, with the gap since the last one and the spend so far.
+
+    Gives one row per delivered and paid order of a known person, numbered in the order of purchase.
+    """
     return purchase_timelines(order_facts(spark, data_dir))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all persons by spend, to find the few who bring most of the revenue."""
+    """Rank all persons by spend, to find the few who bring most of the revenue.
+
+    Gives one row per person, with the share of all revenue that they and those ranked above them account for.
+    """
     return rank_by_spend(read_weighted(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find person ids that are really one customer, because shared customer ids link them."""
+    """Find person ids that are really one customer, because shared customer ids link them.
+
+    Links are followed over chains of any length. Gives one row per person, with their group's least id and its
+    numbers of persons and accounts.
+    """
     return group_identities(read_table(spark, data_dir, "raw_customers"))

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import percent
 from tillworks.functions.text import has_text
 from tillworks.functions.times import days_between
 from tillworks.marts.sales import STATE_MONTH
 from tillworks.operators import weighted
 from tillworks.operators.latest import latest_rows
 from tillworks.sources.tables import RawTables, read_table
-from tillworks.staging.facts import read_located_orders
+from tillworks.staging.facts import latest_orders, read_located_orders
 from tillworks.staging.orders import is_delivered, stage_weighted
 
 CALLED_OFF_STATUSES = ["CANCELED", "UNAVAILABLE"]
 
+_APPROVED = "order_approved_at"
+_SHIPPED = "order_delivered_carrier_date"
 _DELIVERED = "order_delivered_customer_date"
 _ESTIMATED = "order_estimated_delivery_date"
 
@@ -40,6 +43,21 @@ def summarise_deliveries(staged: DataFrame) -> DataFrame:
     )
 
 
+def monthly_funnel(orders: DataFrame) -> DataFrame:
+    """How many orders of each purchase month reached each stage, and how long the stages took."""
+    return orders.groupBy("order_month").agg(
+        F.count("*").alias("total_orders"),
+        F.count(_APPROVED).alias("approved_orders"),
+        F.count(_SHIPPED).alias("shipped_orders"),
+        F.count(_DELIVERED).alias("arrived_orders"),
+        F.count_if(F.col("order_status").isin(CALLED_OFF_STATUSES)).alias("called_off_orders"),
+        percent(F.count(_DELIVERED), F.count("*")).alias("arrived_pct"),
+        F.avg("approval_lag_hours").alias("avg_approval_hours"),
+        F.avg(days_between(_APPROVED, _SHIPPED)).alias("avg_handling_days"),
+        F.avg(days_between(_SHIPPED, _DELIVERED)).alias("avg_transit_days"),
+    )
+
+
 def daily_backlog(orders: DataFrame) -> DataFrame:
     """Orders opened, closed and still open by state and day, as a running total over two events per order."""
     opens, delivered = F.col("order_purchase_timestamp").cast("date"), F.col(_DELIVERED).cast("date")
@@ -82,15 +100,35 @@ def scores_by_outcome(orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report typical and worst delivery times, approval lag and lateness per state and month."""
+    """Report typical and worst delivery times, approval lag and lateness per state and month.
+
+    Gives the exact median, 90th and 99th percentile of the delivery days, and how many orders were how late.
+    """
     return summarise_deliveries(stage_weighted(RawTables.read_without_payments(spark, data_dir)))
 
 
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where orders stall between purchase and delivery.
+
+    Gives one row per purchase month, from the latest version of each order: how many were approved, handed to the
+    carrier, delivered or called off, and the mean time of each stage.
+    """
+    return monthly_funnel(latest_orders(read_table(spark, data_dir, "raw_orders")))
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the number of orders bought but not yet delivered, per state and day."""
+    """Follow the number of orders bought but not yet delivered, per state and day.
+
+    Gives a row for each day on which an order of the state opened or closed. Called-off orders do not count, and an
+    order without a delivery time stays open.
+    """
     return daily_backlog(read_located_orders(spark, data_dir))
 
 
 def review_scores_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late delivery affects review scores in each state."""
+    """Show how late delivery affects review scores in each state.
+
+    Gives one row per state and outcome (``on_time``, ``late`` or ``unknown``) of the delivered orders, using each
+    order's last review with a score from 1 to 5.
+    """
     return scores_by_outcome(read_located_orders(spark, data_dir), read_table(spark, data_dir, "raw_reviews"))

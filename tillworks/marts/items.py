@@ -12,10 +12,9 @@ from tillworks.functions.text import code, has_text, trimmed_or_null
 from tillworks.operators.latest import latest_rows
 from tillworks.operators.ordered import rank, scan_large_groups
 from tillworks.operators.skew import lookup_join, salted_join
-from tillworks.sources.schemas import LOADED_AT
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import read_table
-from tillworks.staging.facts import latest_orders, read_located_orders
+from tillworks.staging.facts import distinct_items, latest_orders, read_located_orders
 from tillworks.staging.orders import hot_ids, is_delivered
 
 _MIN_BASKETS = 2
@@ -23,9 +22,8 @@ _MIN_BASKETS = 2
 
 def sold_items(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct items of delivered orders, with trimmed ids. ``orders`` has one row per order."""
-    ids = {name: trimmed_or_null(name) for name in ("order_id", "product_id", "seller_id")}
-    items = raw_items.where(has_text("order_id")).drop(LOADED_AT).distinct().withColumns(ids)
-    return salted_join(items, orders.where(is_delivered()), ["order_id"], hot_ids(raw_items, "order_id"), "inner")
+    large_orders = hot_ids(raw_items, "order_id")
+    return salted_join(distinct_items(raw_items), orders.where(is_delivered()), ["order_id"], large_orders, "inner")
 
 
 def with_categories(items: DataFrame, raw_products: DataFrame) -> DataFrame:
@@ -36,13 +34,15 @@ def with_categories(items: DataFrame, raw_products: DataFrame) -> DataFrame:
 
 
 def _total_cents(raw_amount: str) -> Column:
-    return F.coalesce(F.sum(money.amount_cents(raw_amount)), F.lit(0))
+    return money.sum_or_zero(money.amount_cents(raw_amount))
 
 
 def summarise_categories(items: DataFrame) -> DataFrame:
     """Items, orders, customers, revenue and freight by category and month."""
     orders = items.groupBy("category", "order_month", "customer_unique_id", "order_id").agg(
-        F.count("*").alias("items"), _total_cents("price").alias("price"), _total_cents("freight_value").alias("freight")
+        F.count("*").alias("items"),
+        _total_cents("price").alias("price"),
+        _total_cents("freight_value").alias("freight"),
     )
     return orders.groupBy("category", "order_month").agg(
         F.sum("items").alias("items_sold"),
@@ -55,10 +55,11 @@ def summarise_categories(items: DataFrame) -> DataFrame:
 
 def summarise_sellers(items: DataFrame, raw_sellers: DataFrame) -> DataFrame:
     """Sales and punctuality by seller and month, ranked by revenue within each month."""
-    orders = items.groupBy("seller_id", "order_month", "order_id", "delivered_on_time").agg(
+    seller_month = ["seller_id", "order_month"]
+    orders = items.groupBy(*seller_month, "order_id", "delivered_on_time").agg(
         F.count("*").alias("items"), _total_cents("price").alias("price")
     )
-    months = orders.groupBy("seller_id", "order_month").agg(
+    months = orders.groupBy(*seller_month).agg(
         F.sum("items").alias("items_sold"),
         F.count("*").alias("total_orders"),
         (F.sum("price") / 100).alias("revenue"),
@@ -67,9 +68,8 @@ def summarise_sellers(items: DataFrame, raw_sellers: DataFrame) -> DataFrame:
     ranked = scan_large_groups(months, ["order_month"], [F.desc("revenue")], {"revenue_rank": rank()})
     known = latest_rows(raw_sellers.where(has_text("seller_id")), "seller_id")
     states = checkpointed(known.select("seller_id", code("seller_state").alias("seller_state")))
-    return lookup_join(ranked, states, ["seller_id"]).select(
-        "seller_id", "order_month", "seller_state", "items_sold", "total_orders", "revenue", "on_time_pct", "revenue_rank"
-    )
+    measures = ranked.drop(*seller_month).columns
+    return lookup_join(ranked, states, ["seller_id"]).select(*seller_month, "seller_state", *measures)
 
 
 def mine_category_sets(items: DataFrame, min_share: float) -> DataFrame:
@@ -77,7 +77,9 @@ def mine_category_sets(items: DataFrame, min_share: float) -> DataFrame:
     if not 0 <= min_share <= 1:
         raise ValueError(f"min_share must lie between 0 and 1, got {min_share}")
     categorised = items.where(F.col("category").isNotNull())
-    baskets = checkpointed(categorised.groupBy("order_id").agg(F.collect_set("category").alias("items")).select("items"))
+    # However many items an order has, its basket is no larger than the list of categories.
+    per_order = categorised.groupBy("order_id").agg(F.collect_set("category").alias("items"))
+    baskets = checkpointed(per_order.select("items"))
     basket_count = max(baskets.count(), _MIN_BASKETS)
     needed = max(_MIN_BASKETS, math.ceil(Fraction(str(min_share)) * basket_count))
     # FP-growth turns its share back into a count by a ceiling; aiming half a basket low is safe from float error.
@@ -96,17 +98,27 @@ def _read_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise delivered sales by product category and month."""
+    """Summarise delivered sales by product category and month.
+
+    Counts items, orders and customers, and sums price and freight. Repeated item rows count once, and items of
+    unknown products form the null category.
+    """
     items = sold_items(read_table(spark, data_dir, "raw_order_items"), read_located_orders(spark, data_dir))
     return summarise_categories(with_categories(items, read_table(spark, data_dir, "raw_products")))
 
 
 def sales_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise and rank delivered sales and punctuality by seller and month."""
+    """Summarise and rank delivered sales and punctuality by seller and month.
+
+    An order with items of two sellers counts for both. Sellers with equal revenue in a month share their rank.
+    """
     return summarise_sellers(_read_sold_items(spark, data_dir), read_table(spark, data_dir, "raw_sellers"))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
-    """Find sets of product categories that are often bought in one order, for cross-selling."""
+    """Find sets of product categories that are often bought in one order, for cross-selling.
+
+    Gives every set, of any size, that at least two delivered orders and ``min_share`` of all baskets contain.
+    """
     items = with_categories(_read_sold_items(spark, data_dir), read_table(spark, data_dir, "raw_products"))
     return mine_category_sets(items, min_share)

@@ -111,10 +111,10 @@ def with_segments(scored: DataFrame) -> DataFrame:
     The segment is looked up in a constant list of all 125 combinations. A chain of rules would mention each score
     many times, and Spark would copy the score's whole expression into every mention.
     """
-    segments = ",".join(map(segment_of, product(range(1, TOP_SCORE + 1), repeat=len(RFM_SCORES))))
+    segments = [f"'{segment_of(scores)}'" for scores in product(range(1, TOP_SCORE + 1), repeat=len(RFM_SCORES))]
     recency, frequency, monetary = map(F.col, RFM_SCORES)
     combination = ((recency - 1) * TOP_SCORE + frequency - 1) * TOP_SCORE + monetary
-    segment = F.element_at(F.split(F.lit(segments), ","), combination)
+    segment = F.element_at(F.expr(f"array({', '.join(segments)})"), combination.cast("int"))
     return scored.withColumns({"rfm_total_score": recency + frequency + monetary, "customer_segment": segment})
 
 
@@ -142,21 +142,34 @@ def segment_persons(facts: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def rfm_values(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Compute recency, frequency, spend and delivery experience per customer from delivered, paid orders."""
+    """Compute recency, frequency, spend and delivery experience per customer from delivered, paid orders.
+
+    Gives one row per person, state and city. Recency is the number of calendar days from the last order to ``as_of``.
+    """
     return measure_orders(read_weighted(spark, data_dir).where(is_counted()), CUSTOMER_KEY, as_of)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Score all customers 1 to 5 on recency, frequency and spend, the same way on every run."""
+    """Score all customers 1 to 5 on recency, frequency and spend, the same way on every run.
+
+    Each score cuts the customers into five equal parts, 5 being the best. Customers with equal values are ordered by
+    id and address, so they may end up on both sides of a cut.
+    """
     return segment_customers(read_weighted(spark, data_dir), as_of).select(*CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Place every customer in one of nine marketing segments."""
+    """Place every customer in one of nine marketing segments.
+
+    The three scores decide, by the first of ``SEGMENT_RULES`` that fits.
+    """
     segmented = segment_customers(read_weighted(spark, data_dir), as_of)
     return segmented.select(*CUSTOMER_KEY, *RFM_SCORES, "rfm_total_score", "customer_segment")
 
 
 def rfm_per_person(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Score and segment each person once, across all their addresses."""
+    """Score and segment each person once, across all their addresses.
+
+    Works from the order facts, so re-sent rows change nothing. The address shown is that of the latest order.
+    """
     return segment_persons(order_facts(spark, data_dir), as_of)

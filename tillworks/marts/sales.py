@@ -197,31 +197,52 @@ def find_unusual_values(facts: DataFrame, spread: float) -> DataFrame:
 
 
 def sales_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise delivered sales by state and month."""
+    """Summarise delivered sales by state and month.
+
+    Gives distinct orders and customers, total, mean and exact median value, rows per value tier and main payment
+    type, and punctuality. Orders without a state or month form groups of their own.
+    """
     sales = read_weighted(spark, data_dir).where(is_delivered()).select(*SUMMARY_INPUT)
     return summarise_state_months(checkpointed(sales))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give delivered sales at every level of place and time, with true distinct counts in each subtotal."""
+    """Give delivered sales at every level of place and time, with true distinct counts in each subtotal.
+
+    ``place_level`` (all, state, city) and ``time_level`` (all, year, month) tell subtotals from nulls in the data.
+    """
     return roll_up_sales(read_weighted(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow daily revenue per state, with totals over 7 days, 28 days and the month so far."""
+    """Follow daily revenue per state, with totals over 7 days, 28 days and the month so far.
+
+    Gives one row per state and day with a delivered order. The spans are calendar days, with or without sales.
+    """
     return revenue_trend(read_weighted(spark, data_dir))
 
 
 def state_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each state's monthly revenue with the month before, the year before and all states."""
+    """Compare each state's monthly revenue with the month before, the year before and all states.
+
+    Gives one row per state and month with delivered orders. A ratio is null if there is nothing to compare with.
+    """
     return revenue_growth(read_weighted(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how customers pay, by month and order value tier."""
+    """Show how customers pay, by month and order value tier.
+
+    Gives one row per primary payment type within these, with its share of their revenue and how often its orders were
+    paid in installments or by several methods.
+    """
     return summarise_payments(read_weighted(spark, data_dir))
 
 
 def unusual_order_values(spark: SparkSession, data_dir: str, *, spread: float = 3.0) -> DataFrame:
-    """Flag orders far above the usual value for their state and payment type, for the fraud team."""
+    """Flag orders far above the usual value for their state and payment type, for the fraud team.
+
+    An order is listed if its value lies more than ``spread`` interquartile ranges above the third quartile of its
+    peers. The quartiles are exact.
+    """
     return find_unusual_values(order_facts(spark, data_dir), spread)

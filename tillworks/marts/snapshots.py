@@ -90,14 +90,22 @@ def segment_history(staged: DataFrame, dates: Sequence[date]) -> DataFrame:
 def segment_migration(
     spark: SparkSession, data_dir: str, *, earlier: datetime = QUARTER_BEFORE, later: datetime = AS_OF
 ) -> DataFrame:
-    """Count how customers moved between segments from one time to another."""
+    """Count how customers moved between segments from one time to another.
+
+    Customers are scored afresh at both times, from the orders bought until then; those who had not bought yet come
+    from ``NEW``. Gives one row per move, with what its customers spent in between.
+    """
     return count_migrations(read_weighted(spark, data_dir), earlier, later)
 
 
 def segment_monthly_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, dates: Sequence[date] = SNAPSHOT_DATES
 ) -> DataFrame:
-    """Store segment snapshots for ``dates``, leaving those of other dates as they are."""
+    """Store segment snapshots for ``dates``, leaving those of other dates as they are.
+
+    The daily mart keeps no history, so each snapshot is scored afresh from the orders bought before its day. Gives
+    the customers, revenue and mean recency of each date and segment.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     history = checkpointed(segment_history(read_weighted(spark, data_dir), dates))
     stored = warehouse.replace_partitions(HISTORY_TABLE, history, "snapshot_date", dates)

@@ -7,7 +7,8 @@ LEFT JOIN (
     SELECT trim(seller_id, ' ') AS id, upper(trim(seller_state, ' ')) AS state
     FROM raw_sellers
     QUALIFY row_number() OVER (
-        PARTITION BY id ORDER BY _loaded_at DESC, seller_id DESC, seller_zip_code DESC, seller_city DESC, seller_state DESC
+        PARTITION BY id
+        ORDER BY _loaded_at DESC, seller_id DESC, seller_zip_code DESC, seller_city DESC, seller_state DESC
     ) = 1
 ) ON id = seller_id
 GROUP BY 1, 2, 3

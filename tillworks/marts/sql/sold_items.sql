@@ -1,13 +1,12 @@
 -- The distinct items of delivered orders, with their category and their amounts in cents.
-SELECT o.*, nullif(trim(i.seller_id, ' '), '') AS seller_id, p.category,
-       list_transform([i.price, i.freight_value], lambda value: if(
-           abs(value) < 1e12, (round(try_cast(value::VARCHAR AS DECIMAL(38, 22)), 2) * 100)::BIGINT, 0
-       )) AS price_and_freight
-FROM (SELECT DISTINCT * EXCLUDE (_loaded_at) FROM raw_order_items) i
+SELECT o.*, nullif(trim(i.seller_id, ' '), '') AS seller_id, p.category, price_and_freight
+FROM distinct_items i
 JOIN order_facts o ON o.order_id = trim(i.order_id, ' ') AND o.order_status = 'DELIVERED'
 LEFT JOIN (
     SELECT trim(product_id, ' ') AS id, nullif(lower(trim(product_category_name, ' ')), '') AS category
     FROM raw_products
     WHERE id <> ''
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC, product_id DESC, product_category_name DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY _loaded_at DESC, product_id DESC, product_category_name DESC
+    ) = 1
 ) p ON p.id = trim(i.product_id, ' ')

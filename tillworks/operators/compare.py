@@ -22,4 +22,5 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str], measure
         .otherwise("updated")
     )
     values = [F.col(side)[name].alias(f"{side}_{label}") for side in ("old", "new") for label, name in measures.items()]
-    return packed(old, "old").join(packed(new, "new"), "key", "full").select("key.*", *values, kind.alias("change_kind"))
+    both = packed(old, "old").join(packed(new, "new"), "key", "full")
+    return both.select("key.*", *values, kind.alias("change_kind"))

@@ -67,9 +67,12 @@ def with_ntiles(ordered: DataFrame, measures: Mapping[str, str], buckets: int, s
     limits = _bucket_limits(ordered, list(measures.values()), buckets, F.expr(series_number))
     series_count = 1 + max((number for number, _, _ in limits), default=0)
 
+    def of_series(numbers: Sequence[int]) -> str:
+        return f"array({', '.join(f'{number}L' for number in numbers)})[{series_number}]"
+
     def is_past(measure: str, measure_number: int, bucket: int) -> str:
         per_series = [limits.get((number, measure_number, bucket), (0, 0)) for number in range(series_count)]
-        value, seq = (f"array({', '.join(f'{limit}L' for limit in part)})[{series_number}]" for part in zip(*per_series))
+        value, seq = map(of_series, zip(*per_series))
         return f"int({measure} > {value} OR ({measure} = {value} AND {SEQ} > {seq}))"
 
     def bucket_of(measure: str, measure_number: int) -> Column:

@@ -56,7 +56,8 @@ def find_hot_keys(rows: DataFrame, *key: Column | str) -> HotKeys:
     counts = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
     heavy = counts.where(F.col("count") >= hot_rows * fraction)
     heaviest = dict(heavy.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS))
-    all_ways, all_rows = _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), sum(heaviest.values())
+    all_ways = _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    all_rows = sum(heaviest.values())
     return HotKeys({hashed: math.ceil(all_ways * count / all_rows) for hashed, count in heaviest.items()})
 
 
@@ -86,10 +87,16 @@ def salted_join(
 
 
 def _salted(left: DataFrame, right: DataFrame, key: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    # Salting by the reading task spreads even identical rows, and a repeated task gives the same salt again.
+    """Give each left row one of its key's salts, and each right row all of them.
+
+    The salt comes from the first column outside the key, usually an id, and from the reading task, which spreads
+    even identical rows. Unlike a random salt, it comes out the same when a lost task is repeated.
+    """
     ways = hot.ways_of(key) if hot else F.lit(1)
+    others = [name for name in left.columns if name not in key]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *others[:1]), ways).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    return left.withColumn(_SALT, F.spark_partition_id() % ways), right.withColumn(_SALT, every_salt)
+    return left.withColumn(_SALT, salt), right.withColumn(_SALT, every_salt)
 
 
 def two_sided_join(

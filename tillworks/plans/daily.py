@@ -79,12 +79,12 @@ class DailyRun:
 
     def catalog(self) -> Outcome:
         """Record the columns that the headers name."""
-        found = header_columns(self._lake.records()).groupBy("dataset", "column_name").agg(F.count("*").alias("files"))
+        found = header_columns(self._records).groupBy("dataset", "column_name").agg(F.count("*").alias("files"))
         return Outcome(self._warehouse.replace(LANDED_COLUMNS_TABLE, found).count())
 
     def load(self) -> Outcome:
         """Reload the raw tables; a day without any order is a failure."""
-        load_all(self._lake.records(), self._warehouse, self._as_of)
+        load_all(self._records, self._warehouse, self._as_of)
         audit = audit_tables({dataset.table: self._warehouse.raw(dataset) for dataset in DATASETS})
         rows = {table.table_name: table.row_count for table in audit.collect()}
         return Outcome(sum(rows.values()), passed=rows[ORDERS.table] > 0)
@@ -109,6 +109,10 @@ class DailyRun:
         """Let the candidate replace the published mart."""
         return Outcome(self._mart.publish(self._candidate).count())
 
+    @cached_property
+    def _records(self) -> DataFrame:
+        return self._lake.records()
+
     @cached_property
     def _staged(self) -> DataFrame:
         return staged_once(stage_weighted(_loaded_tables(self._warehouse), self._tiers))
@@ -133,7 +137,10 @@ def build_from_exports(records: DataFrame, warehouse: Warehouse, source: str, as
 def daily_sales_run(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, execution_date: date = AS_OF.date()
 ) -> DataFrame:
-    """Land the source files, run the daily job on them as of 06:00 on ``execution_date``, and return its log."""
+    """Land the source files, run the daily job on them as of 06:00 on ``execution_date``, and return its log.
+
+    The log has one row for each step of :class:`DailyRun`, with its status and what it measured.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     land(read_known_records(spark, data_dir), warehouse, table_path(data_dir, "csv_records"), "daily_sales_run")
     return DailyRun(Lake(spark, warehouse.root), warehouse, execution_date).run()
@@ -142,6 +149,9 @@ def daily_sales_run(
 def exports_to_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Go from source files to the customer mart in one call; no size check or data test stops it."""
+    """Go from source files to the customer mart in one call; no size check or data test stops it.
+
+    The files are landed, loaded and staged in the warehouse. Gives the rows of the published mart.
+    """
     records, source = read_known_records(spark, data_dir), table_path(data_dir, "csv_records")
     return build_from_exports(records, warehouse or Warehouse.scratch(spark), source, as_of)

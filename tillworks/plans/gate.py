@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
 from tillworks.marts.customer_mart import MART_INPUT, MART_TABLE, build_mart
-from tillworks.quality.suites import SUITES, run_suites
+from tillworks.quality.rules import run_tests
+from tillworks.quality.suites import SUITES
 from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import RawTables
@@ -38,13 +39,13 @@ class Verdict(NamedTuple):
 
 def staged_once(staged: DataFrame) -> DataFrame:
     """Checkpoint the staged columns that the mart and the tests read, so that both see the same rows."""
-    needed = {*MART_INPUT, *(test.column for test in SUITES["stg_orders"])}
+    needed = {*MART_INPUT, *(column for test in SUITES["stg_orders"] for column in test.columns)}
     return checkpointed(staged.select(*(name for name in staged.columns if name in needed)))
 
 
 def judge_candidate(raw: RawTables, staged: DataFrame, candidate: DataFrame, warehouse: Warehouse) -> Verdict:
     """Run every declared test on sources, staging and the candidate mart, and store the report."""
-    results = run_suites({**raw.by_table_name(), "stg_orders": staged, "mart_sales_analytics": candidate})
+    results = run_tests({**raw.by_table_name(), "stg_orders": staged, "mart_sales_analytics": candidate}, SUITES)
     results = checkpointed(results.withColumn("passed", F.col("failing_rows") == 0))
     failures = results.where(~F.col("passed")).collect()
     for test in failures:

@@ -1,18 +1,16 @@
-"""Audits of the raw layer: freshness, broken links, repeated keys, lost times and lost money."""
+"""Audits of the raw layer: freshness, load volumes, broken links, repeated keys and lost times."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions import money
+from tillworks.functions.money import sum_or_zero
 from tillworks.functions.text import has_text, trimmed_or_null
-from tillworks.functions.times import month_start, strict_time
-from tillworks.operators.weighted import COPIES
+from tillworks.functions.times import days_between, month_start, strict_time
 from tillworks.sources.schemas import CUSTOMERS, DATASETS, LOADED_AT, ORDER_TIMES, ORDERS, PRODUCTS, REVIEWS, Dataset
-from tillworks.sources.tables import RawTables, read_table
-from tillworks.staging.orders import is_counted, stage_weighted
+from tillworks.sources.tables import read_table
 
 # Each parent table with its key column and the child tables that refer to it.
 LINKS = (
@@ -22,6 +20,7 @@ LINKS = (
     ("raw_sellers", "seller_id", ["raw_order_items"]),
 )
 
+_COMPARED_LOADS = 7
 _FOLLOWS = {
     "order_approved_at": "order_purchase_timestamp",
     "order_delivered_carrier_date": "order_approved_at",
@@ -30,10 +29,6 @@ _FOLLOWS = {
 }
 
 
-def _sum_or_zero(value: Column | str) -> Column:
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and last load time of each table, in name order."""
     counts = [
@@ -43,6 +38,29 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).orderBy("table_name")
 
 
+def compare_load_volumes(tables: Mapping[str, DataFrame], factor: float) -> DataFrame:
+    """The rows of each table and load date, against the mean of the seven loads before. Windows see a row per day."""
+    if factor < 1:
+        raise ValueError(f"factor must be at least 1, got {factor}")
+    dates = [
+        rows.select(F.lit(name).alias("table_name"), F.col(LOADED_AT).cast("date").alias("load_date"))
+        for name, rows in tables.items()
+    ]
+    loads = reduce(DataFrame.unionByName, dates).groupBy("table_name", "load_date").agg(F.count("*").alias("row_count"))
+    in_time = Window.partitionBy("table_name").orderBy("load_date")
+    volume = (
+        F.when(F.isnull("usual_rows"), "first")
+        .when(F.col("row_count") * factor < F.col("usual_rows"), "low")
+        .when(F.col("row_count") > F.col("usual_rows") * factor, "high")
+        .otherwise("usual")
+    )
+    return loads.select(
+        "*",
+        days_between(F.lag("load_date").over(in_time), "load_date").alias("days_since_previous"),
+        F.avg("row_count").over(in_time.rowsBetween(-_COMPARED_LOADS, -1)).alias("usual_rows"),
+    ).withColumn("volume", volume)
+
+
 def count_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
     """One row per named child table: how many of its rows have no key, and how many one that ``parent`` lacks.
 
@@ -53,9 +71,9 @@ def count_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str
         is_orphan = F.expr(f"key IS NOT NULL AND parent = 0 AND {child} > 0")
         return F.struct(
             F.lit(child).alias("child_table"),
-            _sum_or_zero(child).alias("child_rows"),
-            _sum_or_zero(F.when(F.isnull("key"), F.col(child))).alias("keyless_rows"),
-            _sum_or_zero(F.when(is_orphan, F.col(child))).alias("orphan_rows"),
+            sum_or_zero(child).alias("child_rows"),
+            sum_or_zero(F.when(F.isnull("key"), F.col(child))).alias("keyless_rows"),
+            sum_or_zero(F.when(is_orphan, F.col(child))).alias("orphan_rows"),
             F.count_if(is_orphan).alias("orphan_values"),
         )
 
@@ -112,48 +130,32 @@ def check_order_times(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_revenue(raw: RawTables) -> DataFrame:
-    """One row that leads from the sum of all raw payments to the mart's total, cent by cent.
+def _read_raw_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {dataset.table: read_table(spark, data_dir, dataset.table) for dataset in DATASETS}
+
+
+def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the row count and latest load time of each raw table.
 
-    Every figure is measured by itself rather than derived from the others, so the row balances only if staging
-    neither loses nor invents money.
+    Gives one row per table, empty ones too, in name order.
     """
-    amount, value = money.amount_cents("payment_value"), money.cents("order_value") * F.col(COPIES)
-    is_kept = F.col("order_id").isNotNull() & (F.col("raw") > 0)
-    paid = raw.payments.select(F.trim("order_id").alias("order_id"), amount.alias("raw")).withColumns(
-        {"kept": F.when(is_kept, F.col("raw")), "not_kept": F.when(~is_kept, F.col("raw"))}
-    )
-    staged = stage_weighted(raw).select(
-        "order_id",
-        "order_value",
-        value.alias("staged"),
-        F.when(is_counted(), value).alias("counted"),
-        F.when(is_counted(), None).otherwise(value).alias("not_counted"),
-    )
-    entries = paid.unionByName(staged, allowMissingColumns=True)
-    orders = entries.groupBy("order_id").agg(
-        *(F.sum(name).alias(name) for name in entries.drop("order_id", "order_value").columns),
-        F.max(money.cents("order_value")).alias("staged_once"),
-    )
-    figures = {
-        "raw_total": "raw",
-        "not_kept": "not_kept",
-        "without_order": F.when(F.col("staged").isNull(), F.col("kept")),
-        "repeat_surplus": F.col("staged") - F.col("staged_once"),
-        "staged_total": "staged",
-        "not_counted": "not_counted",
-        "mart_total": "counted",
-    }
-    return orders.agg(*((_sum_or_zero(cents) / 100).alias(name) for name, cents in figures.items()))
+    return audit_tables(_read_raw_layer(spark, data_dir))
 
 
-def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the row count and latest load time of each raw table."""
-    return audit_tables({dataset.table: read_table(spark, data_dir, dataset.table) for dataset in DATASETS})
+def daily_load_volumes(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
+    """Spot loads that were missed, cut short or sent twice.
+
+    Gives one row per raw table and load date, with the days since the load before. Its ``volume`` is ``low`` or
+    ``high`` if it differs from the mean of the last seven loads by more than ``factor``.
+    """
+    return compare_load_volumes(_read_raw_layer(spark, data_dir), factor)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows whose link to another raw table leads nowhere."""
+    """Count the rows whose link to another raw table leads nowhere.
+
+    Gives one row for each link in ``LINKS``. Rows with a blank key are counted apart from those with an unknown one.
+    """
     reports = []
     for parent, key, children in LINKS:
         child_tables = {child: read_table(spark, data_dir, child) for child in children}
@@ -164,17 +166,18 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ids that should be unique but repeat, telling plain copies from conflicting versions."""
+    """List the ids that should be unique but repeat, telling plain copies from conflicting versions.
+
+    Covers orders, customers, products and reviews. ``versions`` is 1 if all rows of an id hold the same data.
+    """
     datasets = (ORDERS, CUSTOMERS, PRODUCTS, REVIEWS)
     reports = [find_repeated_keys(read_table(spark, data_dir, dataset.table), dataset) for dataset in datasets]
     return reduce(DataFrame.unionByName, reports)
 
 
 def order_time_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many order times are missing, silently lost in parsing, or out of sequence."""
-    return check_order_times(read_table(spark, data_dir, "raw_orders"))
+    """Show how many order times are missing, silently lost in parsing, or out of sequence.
 
-
-def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every cent between raw payments, staged orders and the mart."""
-    return reconcile_revenue(RawTables.read(spark, data_dir))
+    Gives one row per month of loading and time column, so that a change in the export's format can be dated.
+    """
+    return check_order_times(read_table(spark, data_dir, "raw_orders"))

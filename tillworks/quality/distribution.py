@@ -29,7 +29,8 @@ def measure_skew(keys: Mapping[str, DataFrame], slices: int) -> DataFrame:
         raise ValueError(f"slices must be positive, got {slices}")
     slice_of_key = F.coalesce(F.crc32(F.col("key").cast("binary")) % slices, F.lit(0))
     placed = [
-        rows.toDF("key").select(F.lit(name).alias("table_name"), slice_of_key.alias("slice")) for name, rows in keys.items()
+        rows.toDF("key").select(F.lit(name).alias("table_name"), slice_of_key.alias("slice"))
+        for name, rows in keys.items()
     ]
     fullest, emptiest = F.max("count"), F.min("count")
     return (
@@ -69,14 +70,21 @@ def estimate_heavy_values(rows: DataFrame, table_name: str, columns: Sequence[st
 
 
 def distribution_skew(spark: SparkSession, data_dir: str, *, slices: int = 16) -> DataFrame:
-    """Show how evenly each raw table's distribution key spreads its rows over ``slices``."""
+    """Show how evenly each raw table's distribution key spreads its rows over ``slices``.
+
+    Keys are placed by their CRC-32. Gives one row per table with its fullest and emptiest slice, most skewed first.
+    """
     keys = {table: read_table(spark, data_dir, table).select(key) for table, key in DISTRIBUTION_KEYS.items()}
     return measure_skew(keys, slices)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the key values that hold a large share of a raw table."""
+    """Find the key values that hold a large share of a raw table.
+
+    Every value that holds one percent of its table is reported, with an estimate of its rows.
+    """
     reports = [
-        estimate_heavy_values(read_table(spark, data_dir, table), table, columns) for table, columns in WATCHED_KEYS.items()
+        estimate_heavy_values(read_table(spark, data_dir, table), table, columns)
+        for table, columns in WATCHED_KEYS.items()
     ]
     return reduce(DataFrame.unionByName, reports)

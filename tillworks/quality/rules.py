@@ -1,7 +1,9 @@
-"""Declarative data tests, and running any number of them in one pass over a table."""
+"""Declarative data tests, and running any number of them in one pass over each table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,62 +12,67 @@ from tillworks.operators import weighted
 from tillworks.operators.skew import lookup_join
 from tillworks.sources.scratch import checkpointed
 
-_UNIQUE = "unique"
-
 
 @dataclass(frozen=True)
 class DataTest:
-    """A rule on one column. Values that are ``suspect`` fail it; under the rule ``unique``, only if they repeat."""
+    """A rule on the values of ``columns``. Values that are ``suspect`` fail it, or ``only_if_repeated``."""
 
-    column: str
+    columns: tuple[str, ...]
     rule: str
     suspect: Callable[[Column], Column]
+    only_if_repeated: bool = False
+
+    @property
+    def column_name(self) -> str:
+        return "+".join(self.columns)
 
     @property
     def label(self) -> str:
-        return f"{self.column}:{self.rule}"
+        return f"{self.column_name}:{self.rule}"
+
+    def value(self) -> Column:
+        """What the test judges. Several columns make up one value, which is never null."""
+        return F.to_json(F.struct(*self.columns)) if len(self.columns) > 1 else F.col(self.columns[0])
 
 
 def not_null(*columns: str) -> list[DataTest]:
-    """No row may hold null in these columns. Empty text and NaN are values."""
-    return [DataTest(column, "not_null", F.isnull) for column in columns]
+    """One test for each column: no row may hold null in it. Empty text and NaN are values."""
+    return [DataTest((column,), "not_null", F.isnull) for column in columns]
 
 
-def unique(column: str) -> DataTest:
-    """No value other than null may occur twice."""
-    return DataTest(column, _UNIQUE, F.isnotnull)
+def unique(*columns: str) -> DataTest:
+    """No value other than null may occur twice. Over several columns no combination may, with or without nulls."""
+    return DataTest(columns, "unique", F.isnotnull, only_if_repeated=True)
 
 
 def accepted_values(column: str, values: Sequence[str]) -> DataTest:
     """Every value other than null must be one of ``values``."""
-    return DataTest(column, "accepted_values", lambda value: ~value.isin(*values))
+    return DataTest((column,), "accepted_values", lambda value: ~value.isin(*values))
 
 
 def not_negative(column: str) -> DataTest:
     """No value may be under zero."""
-    return DataTest(column, "not_negative", lambda value: value < 0)
+    return DataTest((column,), "not_negative", lambda value: value < 0)
 
 
-def run_tests(rows: DataFrame, table_name: str, tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test, with the number of failing rows and of distinct values among them.
+def run_tests(tables: Mapping[str, DataFrame], suites: Mapping[str, Sequence[DataTest]]) -> DataFrame:
+    """One row per test that ``suites`` declares for the named ``tables``, with its failing rows and distinct values.
 
-    ``rows`` may be weighted. Only suspect values leave the scan, and they are counted before they are shuffled.
+    Tables may be weighted. Each is scanned once; only suspect values leave the scan, and they are counted before
+    they are shuffled. A failure never keeps another test from running.
     """
-    if weighted.COPIES not in rows.columns:
-        rows = weighted.single(rows)
+    declared = [(name, test) for name in tables for test in suites[name]]
     findings = [
-        F.when(test.suspect(F.col(test.column)), F.struct(F.col(test.column).cast("string").alias("value")))
-        for test in tests
+        _suspect_values(rows, {number: test for number, (table, test) in enumerate(declared) if table == name})
+        for name, rows in tables.items()
     ]
-    suspects = (
-        rows.select(weighted.COPIES, F.posexplode(F.array(*findings)).alias("test", "finding"))
-        .where(F.isnotnull("finding"))
-        .groupBy("test", "finding.value")
-        .agg(weighted.count().alias("count"))
-    )
-    may_occur_once = F.col("test").isin([number for number, test in enumerate(tests) if test.rule == _UNIQUE])
-    failures = suspects.where((F.col("count") > 1) | ~may_occur_once)
-    every_test = rows.sparkSession.range(0, len(tests), numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    suspects = reduce(DataFrame.union, findings).groupBy("test", "value").agg(weighted.count().alias("count"))
+
+    def of_test(attributes: list) -> Column:
+        return F.lit(attributes)[F.col("test")]
+
+    failures = suspects.where((F.col("count") > 1) | ~of_test([test.only_if_repeated for _, test in declared]))
+    every_test = suspects.sparkSession.range(0, len(declared), numPartitions=1).selectExpr("int(id)", "0")
     totals = (
         failures.select("test", "count")
         .union(every_test)
@@ -73,26 +80,43 @@ def run_tests(rows: DataFrame, table_name: str, tests: Sequence[DataTest]) -> Da
         .agg(F.sum("count").alias("failing_rows"), F.count_if(F.col("count") > 0).alias("failing_values"))
     )
     return totals.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit([test.column for test in tests])[F.col("test")].alias("column_name"),
-        F.lit([test.rule for test in tests])[F.col("test")].alias("rule"),
+        of_test([table for table, _ in declared]).alias("table_name"),
+        of_test([test.column_name for _, test in declared]).alias("column_name"),
+        of_test([test.rule for _, test in declared]).alias("rule"),
         "failing_rows",
         "failing_values",
     )
 
 
+def _suspect_values(rows: DataFrame, tests: Mapping[int, DataTest]) -> DataFrame:
+    """One weighted row for each suspect ``value``, with the number of its ``test``."""
+    if weighted.COPIES not in rows.columns:
+        rows = weighted.single(rows)
+    conditions, findings = [], []
+    for number, test in tests.items():
+        value = test.value()
+        conditions.append(test.suspect(value))
+        finding = F.struct(F.lit(number).alias("test"), value.cast("string").alias("value"))
+        findings.append(F.when(conditions[-1], finding))
+    if not any(test.only_if_repeated for test in tests.values()):
+        # Suspects are rare then, and Parquet statistics let the scan skip the row groups that have none.
+        rows = rows.where(reduce(or_, conditions))
+    return rows.select(weighted.COPIES, F.inline(F.array(*findings))).where(F.isnotnull("test"))
+
+
 def with_failed_rules(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """Add ``failed_rules``: the sorted labels of the tests that each row fails, joined by commas.
 
     ``rows`` is read once more for each uniqueness test, so it should be stored or checkpointed.
     """
     marked, labels = rows, []
-    for test in sorted(tests, key=lambda test: test.label):
-        fails = test.suspect(F.col(test.column))
-        if test.rule == _UNIQUE:
-            copies = f"_copies_of_{test.column}"
-            counts = rows.where(fails).groupBy(test.column).agg(F.count("*").alias(copies))
-            marked = lookup_join(marked, checkpointed(counts.where(F.col(copies) > 1)), [test.column])
+    for number, test in enumerate(sorted(tests, key=lambda test: test.label)):
+        fails = test.suspect(test.value())
+        if test.only_if_repeated:
+            copies = f"_copies_{number}"
+            counts = rows.where(fails).groupBy(test.value().alias("_value")).agg(F.count("*").alias(copies))
+            repeated = checkpointed(counts.where(F.col(copies) > 1))
+            marked = lookup_join(marked.withColumn("_value", test.value()), repeated, ["_value"])
             fails = F.isnotnull(copies)
         labels.append(F.when(fails, test.label))
     return marked.select(*rows.columns, F.concat_ws(",", *labels).alias("failed_rules"))

@@ -11,7 +11,8 @@ FROM (
     UNION ALL
     SELECT 'customer_unique_id', 'unique', count(*), count(DISTINCT person)
     FROM (
-        SELECT customer_unique_id AS person FROM mart_sales_analytics QUALIFY count(person) OVER (PARTITION BY person) > 1
+        SELECT customer_unique_id AS person FROM mart_sales_analytics
+        QUALIFY count(person) OVER (PARTITION BY person) > 1
     )
     UNION ALL
     SELECT 'customer_segment', 'accepted_values', count(*), count(DISTINCT customer_segment)

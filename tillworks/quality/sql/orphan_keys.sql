@@ -17,7 +17,8 @@ SELECT child_table, key_column, c.parent_table, count(key) AS child_rows, count(
        count(DISTINCT key) FILTER (key <> '' AND parent_key IS NULL) AS orphan_values
 FROM children c
 LEFT JOIN (
-    SELECT child_table, key_column, ifnull(trim(one_id, ' '), '') AS key FROM (SELECT *, unnest(id) AS one_id FROM children)
+    SELECT child_table, key_column, ifnull(trim(one_id, ' '), '') AS key
+    FROM (SELECT *, unnest(id) AS one_id FROM children)
 ) USING (child_table, key_column)
 LEFT JOIN parents p ON p.parent_table = c.parent_table AND parent_key = key
 GROUP BY ALL

@@ -1,10 +1,4 @@
 SELECT table_name, count(loaded) AS row_count, max(loaded) AS last_load
 FROM (SELECT unnest(['raw_orders', 'raw_customers', 'raw_products', 'raw_payments', 'raw_reviews']) AS table_name)
-LEFT JOIN (
-    SELECT 'raw_orders', _loaded_at FROM raw_orders
-    UNION ALL SELECT 'raw_customers', _loaded_at FROM raw_customers
-    UNION ALL SELECT 'raw_products', _loaded_at FROM raw_products
-    UNION ALL SELECT 'raw_payments', _loaded_at FROM raw_payments
-    UNION ALL SELECT 'raw_reviews', _loaded_at FROM raw_reviews
-) loads(table_name, loaded) USING (table_name)
+LEFT JOIN load_times USING (table_name)
 GROUP BY table_name

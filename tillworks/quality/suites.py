@@ -1,18 +1,16 @@
 """The data tests declared for the sources, the staged orders and the mart."""
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
 from tillworks.marts.customer_mart import build_mart
-from tillworks.marts.rfm import RFM_MEASURES, RFM_SCORES, SEGMENT_RULES
+from tillworks.marts.rfm import CUSTOMER_KEY, RFM_MEASURES, RFM_SCORES, SEGMENT_RULES
 from tillworks.quality.rules import accepted_values, not_negative, not_null, run_tests, unique, with_failed_rules
 from tillworks.sources.scratch import checkpointed
-from tillworks.sources.tables import RawTables
+from tillworks.sources.tables import RawTables, read_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import VALUE_TIERS
 from tillworks.staging.orders import read_weighted, stage_orders
@@ -43,29 +41,55 @@ SUITES = {
     ],
 }
 
-
-def run_suites(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run all tests declared for the named tables. A failure never keeps another test from running."""
-    return reduce(DataFrame.unionByName, (run_tests(rows, name, SUITES[name]) for name, rows in tables.items()))
+# The columns that together are meant to identify a row. These tests inform; they are no part of the gate.
+GRAINS = {
+    "raw_payments": [unique("order_id", "payment_sequential")],
+    "raw_order_items": [unique("order_id", "item_no")],
+    "raw_reviews": [unique("review_id", "order_id")],
+    "mart_sales_analytics": [unique(*CUSTOMER_KEY)],
+}
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the not-null tests on the raw orders, customers and payments."""
-    return run_suites(RawTables.read(spark, data_dir).by_table_name())
+    """Run the not-null tests on the raw orders, customers and payments.
+
+    Gives one row per test, with its failing rows and the distinct values among them.
+    """
+    return run_tests(RawTables.read(spark, data_dir).by_table_name(), SUITES)
 
 
 def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the not-null, uniqueness, accepted-value and order-value tests on the staged orders."""
-    return run_suites({"stg_orders": read_weighted(spark, data_dir)})
+    """Run the not-null, uniqueness, accepted-value and order-value tests on the staged orders.
+
+    Gives one row per test, with its failing rows and the distinct values among them.
+    """
+    return run_tests({"stg_orders": read_weighted(spark, data_dir)}, SUITES)
 
 
 def mart_tests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Run the not-null, uniqueness and accepted-value tests on the customer mart."""
-    return run_suites({"mart_sales_analytics": build_mart(read_weighted(spark, data_dir), as_of)})
+    """Run the not-null, uniqueness and accepted-value tests on the customer mart.
+
+    Gives one row per test. A person with two addresses has two mart rows, and so fails the uniqueness test.
+    """
+    return run_tests({"mart_sales_analytics": build_mart(read_weighted(spark, data_dir), as_of)}, SUITES)
+
+
+def grain_tests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Test the tables whose rows take several columns to identify.
+
+    Gives one row per table in ``GRAINS``, with the rows that share their combination with another. For the mart this
+    tells persons who merely moved from rows that are truly doubled.
+    """
+    raw = {name: read_table(spark, data_dir, name) for name in GRAINS if name.startswith("raw_")}
+    return run_tests({**raw, "mart_sales_analytics": build_mart(read_weighted(spark, data_dir), as_of)}, GRAINS)
 
 
 def quarantine_staged_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Split staged orders into a clean table and a quarantine, and return the quarantined rows with their faults."""
+    """Split staged orders into a clean table and a quarantine, and return the quarantined rows with their faults.
+
+    The clean table passes all staging tests, so dashboards can use it while the gate is closed. ``failed_rules``
+    names every test that a quarantined row fails.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     marked = with_failed_rules(checkpointed(stage_orders(RawTables.read(spark, data_dir))), SUITES["stg_orders"])
     passes = F.col("failed_rules") == ""

@@ -1,16 +1,19 @@
 """Reading CSV exports from a folder into one row per record.
 
-Files are read line by line, in splits, so a file of any size is spread over the cluster even when its quoted
-fields hold line breaks. Lines are put together again only where they form a well-quoted record. A quote that is
-never closed properly spoils its own line and no other.
+Spark's multi-line CSV reader gives each file to a single task. Here files are read line by line, in splits, so a
+file of any size is spread over the cluster even when its quoted fields hold line breaks.
+
+A line with an odd number of quotes *toggles* between the inside and the outside of a quoted field, so a record
+that spans lines runs from one toggling line to the next. Such lines are joined only if together they form a
+well-quoted record. A quote that is never closed properly thus spoils its own line and no other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import FIELD, QUOTED_TEXT
 from tillworks.operators.ordered import following, position, previous, running_total, scan_groups
-from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
+from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import FILE_KEY
 from tillworks.sources.scratch import checkpointed, written
@@ -23,35 +26,39 @@ _CLOSES_QUOTE = rf'^{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
     """The records of the UTF-8 files ``<source>/<dataset>/<file_name>``, numbered from 0 for the header.
 
-    Lines may end in LF or CRLF, and files may be compressed.
+    Lines may end in LF or CRLF, and files may be compressed. A file without a single byte gets an empty header,
+    so that it is reported rather than overlooked.
     """
-    lines = _read_lines(spark, source)
-    large_files = find_hot_keys(lines, *FILE_KEY)
-    records = checkpointed(_join_lines(_number_lines(lines, large_files), large_files))
-    numbered = scan_groups(records, FILE_KEY, ["line_no"], {"position": position()}, large_files)
-    return numbered.select(
-        *FILE_KEY,
-        (F.col("position") - 1).alias("record_no"),
-        F.regexp_replace("text", r"\r\z", "").alias("record_text"),
-    )
-
-
-def _read_lines(spark: SparkSession, source: str) -> DataFrame:
     folder = Folder(spark, source)
     datasets = [f"{folder.path}/{name}" for name in folder.subfolders() if not name.startswith((".", "_"))]
-    steps = F.split("_metadata.file_path", "/")
-    dataset, file_name = (F.url_decode(F.replace(F.element_at(steps, at), F.lit("+"), F.lit("%2B"))) for at in (-2, -1))
-    return spark.read.text(datasets, lineSep="\n").select(
-        dataset.alias("dataset"),
-        file_name.alias("file_name"),
+    if not datasets:
+        raise FileNotFoundError(f"{source} holds no dataset folder")
+    texts = spark.read.text(datasets, lineSep="\n")
+    lines = texts.select(
+        *_file_key("_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("text"),
     )
+    large_files = find_hot_keys(lines, *FILE_KEY)
+    joined = _join_lines(_number_lines(lines, large_files), large_files)
+    numbered = scan_groups(joined, FILE_KEY, ["line_no"], {"position": position()}, large_files)
+    record_text = F.regexp_replace("text", r"\r\z", "").alias("record_text")
+    records = written(numbered.select(*FILE_KEY, (F.col("position") - 1).alias("record_no"), record_text))
+
+    listed = spark.createDataFrame([(path,) for path in texts.inputFiles()], "path string").select(*_file_key("path"))
+    blank_files = listed.join(records.where(F.col("record_no") == 0), FILE_KEY, "anti")
+    return records.union(written(blank_files.selectExpr("*", "0L AS record_no", "'' AS record_text")))
+
+
+def _file_key(url: str) -> list[Column]:
+    """The dataset and the file name: the last two steps of a file's URL."""
+    steps = F.split(F.url_decode(F.replace(F.col(url), F.lit("+"), F.lit("%2B"))), "/")
+    return [F.element_at(steps, at).alias(name) for at, name in zip((-2, -1), FILE_KEY)]
 
 
 def _number_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:
-    """Number the lines, and count those so far that toggle a quote or cannot lie inside a quoted field."""
+    """Number the lines, and count those so far that toggle or cannot lie inside a quoted field."""
     toggles = F.regexp_count("text", F.lit('"')) % 2 == 1
     marked = lines.withColumns({"toggles": toggles, "outside": ~F.col("text").rlike(_STAYS_IN_QUOTE)})
     counts = {
@@ -63,26 +70,30 @@ def _number_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:
 
 
 def _multiline_spans(lines: DataFrame, large_files: HotKeys) -> DataFrame:
-    """The ``toggle_no`` of the first line and the ``last_line`` of each record that spans lines."""
-    ending = F.struct("line_no", "outside_no", F.col("text").rlike(_CLOSES_QUOTE).alias("closes"))
-    toggles = lines.where("toggles").select(
-        *FILE_KEY, "toggle_no", "outside_no", F.col("text").rlike(_LEAVES_QUOTE_OPEN).alias("opens"), ending.alias("end")
-    )
-    pairs = scan_groups(toggles, FILE_KEY, ["toggle_no"], {"next": following("end")}, large_files)
+    """The ``first_line`` and ``last_line`` of each record that spans lines, under the ``toggle_no`` of both."""
+    opens = F.col("text").rlike(_LEAVES_QUOTE_OPEN).alias("opens")
+    ending = F.struct("line_no", "outside_no", F.col("text").rlike(_CLOSES_QUOTE).alias("closes")).alias("ending")
+    toggles = lines.where("toggles").select(*FILE_KEY, "line_no", "toggle_no", "outside_no", opens, ending)
+    pairs = scan_groups(toggles, FILE_KEY, ["toggle_no"], {"next": following("ending")}, large_files)
     only_quoted_text_between = F.col("next.outside_no") == F.col("outside_no") + 1
     fits = F.coalesce(F.col("opens") & F.col("next.closes") & only_quoted_text_between, F.lit(False))
     pairs = checkpointed(pairs.withColumns({"fits": fits, "misfit_no": F.when(~fits, F.col("toggle_no"))}))
     # A line that ends a record cannot also start one, so in a run of fitting pairs every other one is taken.
     runs = scan_groups(pairs, FILE_KEY, ["toggle_no"], {"last_misfit": previous("misfit_no")}, large_files)
     taken = F.col("fits") & ((F.col("toggle_no") - F.coalesce("last_misfit", F.lit(0))) % 2 == 1)
-    return written(runs.where(taken).select(*FILE_KEY, "toggle_no", F.col("next.line_no").alias("last_line")))
+    spans = runs.where(taken).select(
+        *FILE_KEY,
+        F.explode(F.array("toggle_no", F.col("toggle_no") + 1)).alias("toggle_no"),
+        F.col("line_no").alias("first_line"),
+        F.col("next.line_no").alias("last_line"),
+    )
+    return written(spans)
 
 
 def _join_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:
     """One row per record, with the number of its first line."""
-    key = [*FILE_KEY, "toggle_no"]
-    placed = salted_join(lines, _multiline_spans(lines, large_files), key, find_hot_keys(lines, *key))
+    placed = lookup_join(lines, _multiline_spans(lines, large_files), [*FILE_KEY, "toggle_no"])
     in_span = F.coalesce(F.col("line_no") <= F.col("last_line"), F.lit(False))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    joined = placed.where(in_span).groupBy(*key).agg(F.min("line_no").alias("line_no"), text.alias("text"))
-    return placed.where(~in_span).select(*FILE_KEY, "line_no", "text").unionByName(joined.drop("toggle_no"))
+    joined = placed.where(in_span).groupBy(*FILE_KEY, F.col("first_line").alias("line_no")).agg(text.alias("text"))
+    return placed.where(~in_span).select(*joined.columns).union(joined)

@@ -85,7 +85,8 @@ class KeyedTable:
         full = self._spark.read.schema(self._schema).parquet(*paths[:1])
         if len(paths) < 2:
             return full
-        changes = self._spark.read.schema(f"{self._schema.toDDL()}, _removed boolean, _batch bigint").parquet(*paths[1:])
+        change_schema = f"{self._schema.toDDL()}, _removed boolean, _batch bigint"
+        changes = self._spark.read.schema(change_schema).parquet(*paths[1:])
         standing = changes.where(~F.col("_removed"))
         if len(paths) > 2:
             newest = changes.groupBy(*self._key).agg(F.max("_batch").alias("_newest"))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import SOURCE_FILE, Dataset
@@ -87,11 +88,9 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table and return the stored rows."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.saveAsTable(
-            self.sql_name(table), "parquet", "overwrite", list(partition_by) or None, path=self.path(table)
-        )
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+        writer = writer.options(path=self.path(table), partitionOverwriteMode="static")
+        writer.saveAsTable(self.sql_name(table), format="parquet", mode="overwrite")
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -126,9 +125,12 @@ class Warehouse:
         """Make ``table`` show the Parquet files at ``path``, in one step and without copying; return its SQL name."""
         name = self.sql_name(table)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
-        else:
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {_text(path)}")
+            if self.spark.table(name).schema.simpleString() == StructType.fromDDL(schema).simpleString():
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
+                return name
+            # Other columns need a new declaration. The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {_text(path)}")
         return name
 
     def publish_view(self, view: str, query: str) -> DataFrame:

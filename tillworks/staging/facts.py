@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import has_text, trimmed_or_null
 from tillworks.operators.latest import latest_rows
 from tillworks.operators.ordered import following, previous, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
@@ -18,6 +19,17 @@ def latest_orders(raw_orders: DataFrame) -> DataFrame:
     return model.apply(model.usable_orders, latest_rows(raw_orders, "order_id"))
 
 
+def distinct_payments(raw_payments: DataFrame) -> DataFrame:
+    """The raw payments without those that only repeat another, whenever they were loaded."""
+    return raw_payments.dropDuplicates(PAYMENTS.columns)
+
+
+def distinct_items(raw_items: DataFrame) -> DataFrame:
+    """The items that name an order, without repeats and with trimmed ids."""
+    ids = {name: trimmed_or_null(name) for name in ("order_id", "product_id", "seller_id")}
+    return raw_items.where(has_text("order_id")).drop(LOADED_AT).distinct().withColumns(ids)
+
+
 def _with_latest_customer(orders: DataFrame, raw_customers: DataFrame, hot: HotKeys) -> DataFrame:
     customers = model.apply(model.usable_customers, latest_rows(raw_customers, "customer_id")).drop(LOADED_AT)
     return salted_join(orders, customers, ["customer_id"], hot)
@@ -30,7 +42,7 @@ def located_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame
 
 def build_order_facts(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
     """Stage the latest version of every order and customer, counting each distinct payment once."""
-    payments = payments_per_order(raw.payments.dropDuplicates(PAYMENTS.columns))
+    payments = payments_per_order(distinct_payments(raw.payments))
     # Both sides are already partitioned by order, so payments join first, without a shuffle.
     paid = latest_orders(raw.orders).join(payments, "order_id", "left")
     joined = _with_latest_customer(paid, raw.customers, hot_ids(raw.orders, "customer_id"))
@@ -54,6 +66,7 @@ def addresses_at_purchase(raw_orders: DataFrame, raw_customers: DataFrame) -> Da
         "order_id",
         F.spark_partition_id().alias("read_by"),
     )
+    customer_ids = raw_orders.select("customer_id").union(raw_customers.select("customer_id"))
     # Nulls sort first: an undated order precedes all versions, and a version precedes the orders of its instant.
     # ``read_by`` lets a long run of identical order rows be cut into slices.
     timeline = scan_groups(
@@ -61,7 +74,7 @@ def addresses_at_purchase(raw_orders: DataFrame, raw_customers: DataFrame) -> Da
         ["customer_id"],
         ["at", "order_id", "read_by"],
         {"before": previous("version"), "after": following("version")},
-        find_hot_keys(raw_orders.select("customer_id").union(raw_customers.select("customer_id")), F.trim("customer_id")),
+        find_hot_keys(customer_ids, F.trim("customer_id")),
     )
     match_type = (
         F.when(F.col("before").isNotNull(), "at_purchase")
@@ -84,12 +97,20 @@ def read_located_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build staged orders with exactly one row per order."""
+    """Build staged orders with exactly one row per order.
+
+    Unlike the staging view, this takes only the last loaded version of each order and customer and counts a repeated
+    payment once, so sending a row again changes nothing.
+    """
     return build_order_facts(RawTables.read(spark, data_dir))
 
 
 def order_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order the address known when it was bought, so that a move does not relocate past sales."""
+    """Give each order the address known when it was bought, so that a move does not relocate past sales.
+
+    Gives one row per cleaned order. ``match_type`` tells whether the address was known ``at_purchase``, is only the
+    ``first_known`` one, or there is ``none``.
+    """
     return addresses_at_purchase(
         read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers")
     )

@@ -139,17 +139,28 @@ def read_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and type raw orders, adding date dimensions, the on-time flag, delivery days and approval lag."""
+    """Clean and type raw orders, adding date dimensions, the on-time flag, delivery days and approval lag.
+
+    Rows that lack an order id, a customer id or a purchase time are dropped; repeats stay. A time that is not a valid
+    ``yyyy-MM-dd HH:mm:ss`` becomes null.
+    """
     return usable_orders(read_table(spark, data_dir, "raw_orders"))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise customer ids and addresses."""
+    """Standardise customer ids and addresses.
+
+    All columns are trimmed and the state is upper-cased. Only rows with a null id are dropped.
+    """
     return usable_customers(read_table(spark, data_dir, "raw_customers"))
 
 
 def order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll payments up to one row per order."""
+    """Roll payments up to one row per order.
+
+    Only payments of at least one cent count. Gives their exact total, the most installments, the number of payment
+    types, and the type of the largest payment as the primary one.
+    """
     return payments_per_order(read_table(spark, data_dir, "raw_payments"))
 
 
@@ -161,7 +172,11 @@ def stg_orders(
     high: float = Tiers.high,
     medium: float = Tiers.medium,
 ) -> DataFrame:
-    """Publish the staging view over the raw tables, which are read where they lie, and return its rows."""
+    """Publish the staging view over the raw tables, which are read where they lie, and return its rows.
+
+    A row is a cleaned order with its customer, payment totals and value tier, which is high from ``high`` and medium
+    from ``medium``. Repeated orders and customers multiply rows, so that the data tests can report them.
+    """
     warehouse, tiers = warehouse or Warehouse.scratch(spark), Tiers(high, medium)
     tables = [
         warehouse.point(f"raw.external_{dataset.name}", table_path(data_dir, dataset.table), dataset.schema)
@@ -172,12 +187,18 @@ def stg_orders(
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged orders that count towards RFM values, to trace a customer's figures to their source."""
+    """List the staged orders that count towards RFM values, to trace a customer's figures to their source.
+
+    These are the delivered rows that have a purchase time and a value above zero, repeats included.
+    """
     return stage_orders(RawTables.read(spark, data_dir)).where(is_counted())
 
 
 def order_value_tiers(spark: SparkSession, data_dir: str, *, high: float = 300, medium: float = 50) -> DataFrame:
-    """Show how orders and revenue would move between value tiers under other thresholds."""
+    """Show how orders and revenue would move between value tiers under other thresholds.
+
+    Gives the staged rows and revenue for each pair of present tier and tier under ``high`` and ``medium``.
+    """
     trial_tier = F.expr(Tiers(high, medium).of_sql("order_value"))
     return (
         read_weighted(spark, data_dir)

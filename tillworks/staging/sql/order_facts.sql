@@ -1 +1,2 @@
-SELECT * FROM stg_orders(raw_orders := latest_orders, raw_customers := latest_customers, raw_payments := distinct_payments)
+SELECT *
+FROM stg_orders(raw_orders := latest_orders, raw_customers := latest_customers, raw_payments := distinct_payments)

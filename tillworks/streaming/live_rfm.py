@@ -59,7 +59,10 @@ def running_values(counted: DataFrame, hot_orders: HotKeys) -> DataFrame:
 def stream_rfm_values(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Keep each customer's frequency and spend current as orders stream in. Recency is added on reading."""
+    """Keep each customer's frequency and spend current as orders stream in. Recency is added on reading.
+
+    Gives one row per person and address. An order counts once, however often or late it comes.
+    """
     static = RawTables.read(spark, data_dir)
     skew = StagingSkew.of(static)
     counted = counted_rows(stream_table(spark, data_dir, "raw_orders"), static, skew)

@@ -83,8 +83,11 @@ class OverdueAlerts:
     def apply(self, updates: DataFrame, batch: int) -> None:
         before, now = self._clock_after(batch - 1), self._advance_clock(updates, batch)
         still_open = F.col("closed_at").isNull()
-        at_risk = updates.dropna(subset=["order_id", "deadline"]).where(still_open | (F.col("closed_at") > F.col("deadline")))
-        at_risk = at_risk.select("order_id", "deadline", "closed_at", still_open.alias("still_open"))
+        at_risk = (
+            updates.dropna(subset=["order_id", "deadline"])
+            .where(still_open | (F.col("closed_at") > F.col("deadline")))
+            .select("order_id", "deadline", "closed_at", still_open.alias("still_open"))
+        )
         self._watched.merge(batch, at_risk, touched=updates)
         was_due = F.col("deadline") < instant(before)
         just_due = self._watched.read(batch).where(~was_due & (F.col("deadline") < instant(now)))
@@ -104,21 +107,30 @@ class OverdueAlerts:
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep a live table of the current status of every order."""
+    """Keep a live table of the current status of every order.
+
+    Gives one row per order that is not deleted, as its newest change left it, in whatever order changes arrive.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     states = current_states(stream_table(spark, data_dir, "order_changes"))
     return keep_current(states, warehouse, STATE_TABLE, ["order_id"], unless=F.col("deleted")).drop("deleted")
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Count order changes per hour and status as they arrive; late changes correct the hours already stored."""
+    """Count order changes per hour and status as they arrive; late changes correct the hours already stored.
+
+    Each change counts once. It is late if it was received more than an hour after it happened.
+    """
     hot_changes = find_hot_keys(read_table(spark, data_dir, "order_changes"), "change_id")
     counts = hourly_counts(stream_table(spark, data_dir, "order_changes"), hot_changes)
     return keep_current(counts, warehouse or Warehouse.scratch(spark), COUNTS_TABLE, ["window_start", "order_status"])
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep an alert for each order that passed its estimated delivery time while still open."""
+    """Keep an alert for each order that passed its estimated delivery time while still open.
+
+    Time is told by the newest change of the feed. A late change that shows a timely close withdraws the alert.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     deadlines, alerts = order_deadlines(stream_table(spark, data_dir, "order_changes")), OverdueAlerts(warehouse)
     follow_updates(deadlines, warehouse, ALERTS_TABLE, alerts.apply)

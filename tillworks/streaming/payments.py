@@ -44,7 +44,8 @@ def order_and_payment_events(changes: DataFrame, raw_payments: DataFrame) -> Dat
     """New orders, which have a ``change_id``, and kept payments, which have ``cents``, each with its time ``at``."""
     created = keyed_changes(changes.where(F.col("change_type") == "I"))
     paid = kept_payments(raw_payments).select("order_id", F.col(LOADED_AT).alias("at"), "cents")
-    return created.select("order_id", F.col("changed_at").alias("at"), "change_id").unionByName(paid, True)
+    orders = created.select("order_id", F.col("changed_at").alias("at"), "change_id")
+    return orders.unionByName(paid, allowMissingColumns=True)
 
 
 def match_payments(events: DataFrame, hot_orders: HotKeys) -> DataFrame:
@@ -61,13 +62,15 @@ def match_payments(events: DataFrame, hot_orders: HotKeys) -> DataFrame:
         .groupBy("order_id", "at", F.lit(pays).alias("kind"))
         .agg(F.sum("payments").alias("payments"), F.sum("cents").alias("cents"), F.col("at").alias("paid_at"))
     )
-    timeline = created.selectExpr("order_id", "change_id", ends).unionByName(paid, True).fillna(0, ["payments", "cents"])
+    spans = created.selectExpr("order_id", "change_id", ends)
+    timeline = spans.unionByName(paid, allowMissingColumns=True).fillna(0, ["payments", "cents"])
     scans = {
         "payments_so_far": running_total(F.col("payments")),
         "cents_so_far": running_total(F.col("cents")),
         "next_paid_at": following("paid_at"),
     }
-    marks = scan_groups(timeline, ["order_id"], ["at", "kind", "change_id"], scans, hot_orders).where(F.col("kind") != pays)
+    scanned = scan_groups(timeline, ["order_id"], ["at", "kind", "change_id"], scans, hot_orders)
+    marks = scanned.where(F.col("kind") != pays)
     sign = F.when(F.col("kind") == opens, -1).otherwise(1)
     payments = F.sum(sign * F.col("payments_so_far"))
     return marks.groupBy("change_id", "order_id").agg(
@@ -84,7 +87,9 @@ class PaymentMatcher:
     Spark's outer join of two streams needs watermarks, which would drop late rows and hold back unpaid orders.
     """
 
-    _LOG_SCHEMA = "order_id string, at timestamp_ntz, change_id bigint, day int, payments bigint, cents bigint, batch bigint"
+    _LOG_SCHEMA = (
+        "order_id string, at timestamp_ntz, change_id bigint, day int, payments bigint, cents bigint, batch bigint"
+    )
     _SCHEMA = (
         "change_id bigint, order_id string, created_at timestamp_ntz, payments bigint, paid_value double, "
         "first_paid_at timestamp_ntz"
@@ -133,7 +138,10 @@ def stream_payment_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 def stream_state_revenue(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Keep monthly revenue per state current as payments stream in."""
+    """Keep monthly revenue per state current as payments stream in.
+
+    A payment counts for the state and purchase month of its order; both are null if the order is unknown.
+    """
     orders = written(read_located_orders(spark, data_dir).select("order_id", *STATE_MONTH))
     hot_orders = hot_ids(read_table(spark, data_dir, "raw_payments"), "order_id")
     totals = revenue_by_state_month(kept_payments(stream_table(spark, data_dir, "raw_payments")), orders, hot_orders)
@@ -141,7 +149,10 @@ def stream_state_revenue(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Match new orders with the payments that arrive within three days, to reveal orders that stay unpaid."""
+    """Match new orders with the payments that arrive within three days, to reveal orders that stay unpaid.
+
+    Gives one row per insert in the change feed, with the number, total and first time of its payments, if any.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     matcher = PaymentMatcher(warehouse)
     changes, payments = (stream_table(spark, data_dir, name) for name in ("order_changes", "raw_payments"))

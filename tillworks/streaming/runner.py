@@ -1,5 +1,6 @@
 """Running a stream until it has caught up, and keeping a table in step with a streaming aggregate."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
@@ -19,6 +20,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -40,7 +42,7 @@ def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> N
         queries = []
         for table, writer in writers.items():
             writer = writer.option("checkpointLocation", f"{warehouse.root}/streams/{table}").trigger(availableNow=True)
-            with _state_defaults(warehouse.spark):
+            with _starting, _state_defaults(warehouse.spark):
                 queries.append(writer.start())
             running.callback(queries[-1].stop)
         for query in queries:
