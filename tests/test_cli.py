@@ -24,11 +24,12 @@ def target(warehouse):
 
 
 def test_landing_and_the_daily_run_publish_the_mart(spark, exports, warehouse, target, tmp_path):
+    mart, audit = str(tmp_path / "mart"), str(tmp_path / "audit")
     assert main(["land", "--source", str(exports), *target]) == 0
     assert main(["daily", "--date", "2024-05-31", *target]) == 0
-    assert set(rows_of(warehouse.read(MART_TABLE), "recency_days", "state_orders_this_month")) == {(30, 1000)}
+    assert main(["read", MART_TABLE, "--output", mart, *target]) == 0
+    assert set(rows_of(spark.read.parquet(mart), "recency_days", "state_orders_this_month")) == {(30, 1000)}
 
-    audit = str(tmp_path / "audit")
     assert main(["run", "raw_table_audit", "--data", f"{warehouse.root}/raw", "--output", audit]) == 0
     assert dict(rows_of(spark.read.parquet(audit), "table_name", "row_count"))["raw_customers"] == 500
 

@@ -13,7 +13,7 @@ from tillworks.sources.csv_files import read_export_folder
 
 def write(folder, name, content):
     path = folder / name
-    path.parent.mkdir(exist_ok=True)
+    path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
@@ -42,7 +42,7 @@ def test_a_file_read_in_many_splits_gives_its_records_back(spark, tmp_path, as_i
 
 
 def test_a_mistyped_source_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="no dataset folder"):
+    with pytest.raises(FileNotFoundError, match="no folder of exports"):
         read_export_folder(spark, str(tmp_path / "exprots"))
 
 
@@ -50,8 +50,12 @@ def test_files_from_other_systems(spark, tmp_path):
     write(tmp_path, "orders/windows.csv", '\ufeffa,b\r\n1,"x\r\ny"\r\n2,z')
     write(tmp_path, "orders/packed.csv.gz", gzip.compress(b"a,b\n1,2\n"))
     write(tmp_path, "orders/unclosed.csv", 'a,b\n1,"open\n2,fine\n3,"quoted"\n4,"two\nlines"\n')
-    write(tmp_path, "_drafts/ignored.csv", "a\n")
+    for name in ("_drafts/ignored.csv", "orders/2024/nested.csv", "Shop_Order_Payments_1.csv", "backorders.csv"):
+        write(tmp_path, name, "a\n")
     assert texts_by_file(spark, tmp_path) == {
+        "orders/2024/nested.csv": ["a"],
+        "payments/Shop_Order_Payments_1.csv": ["a"],
+        "/backorders.csv": ["a"],
         "orders/windows.csv": ["a,b", '1,"x\r\ny"', "2,z"],
         "orders/packed.csv.gz": ["a,b", "1,2"],
         "orders/unclosed.csv": ["a,b", '1,"open', "2,fine", '3,"quoted"', '4,"two\nlines"'],

@@ -9,6 +9,7 @@ from tests.support import local_path, rows_of
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.scratch import checkpoint_folder, written
+from tillworks.sources.stored import read_stored
 from tillworks.sources.warehouse import Warehouse
 
 SCHEMA = "name string, value int"
@@ -57,10 +58,18 @@ def test_a_catalog_that_never_saw_the_warehouse_finds_its_tables(spark, warehous
     table = PublishedTable(warehouse, "marts.numbers")
     table.publish(table.write_edition(spark.range(1)))
     table.write_edition(spark.range(9))
+    PublishedTable(warehouse, "marts.draft").write_edition(spark.range(9))
+    merged = KeyedTable(warehouse, "marts.values", ["name"], SCHEMA)
+    for batch in range(2):
+        merged.merge(batch, spark.createDataFrame([("a", batch)], SCHEMA))
+
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again", buckets=warehouse.buckets + 1)
     assert reopened.buckets == warehouse.buckets
-    assert reopened.read("marts.plain").count() == 4
-    assert rows_of(PublishedTable(reopened, "marts.numbers").read()) == [(0,)]
+    assert read_stored(reopened, "marts.plain").count() == 4
+    assert rows_of(read_stored(reopened, "marts.numbers")) == [(0,)]
+    assert rows_of(read_stored(reopened, "marts.values")) == [("a", 1)]
+    with pytest.raises(LookupError, match="no edition"):
+        read_stored(reopened, "marts.draft")
 
 
 def test_two_folders_cannot_share_a_warehouse_name(spark, warehouse, tmp_path):

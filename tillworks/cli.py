@@ -17,12 +17,13 @@ from tillworks.plans.gate import GateClosed
 from tillworks.session import build_session
 from tillworks.sources.csv_files import read_export_folder
 from tillworks.sources.lake import Lake
+from tillworks.sources.stored import read_stored
 from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import Tiers
 
 _SHOWN_ROWS = 40
-_SOURCE_HELP = "folder of CSV exports, laid out as <dataset>/<file>"
+_SOURCE_HELP = "folder of CSV exports, each in a subfolder named after its dataset or with the dataset in its name"
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     float: {"type": float},
@@ -85,6 +86,11 @@ def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(path).groupBy("dataset").agg(F.count("*").alias("records"))
 
 
+def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show or export the current rows of a warehouse table."""
+    return read_stored(_open_warehouse(spark, options), options.table)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a single job on a folder of Parquet tables."""
     job = JOBS[options.job]
@@ -124,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     records.add_argument("--source", required=True, help=_SOURCE_HELP)
     records.add_argument("--data", required=True, help="folder that gets csv_records.parquet")
 
+    reading = _add_command(commands, "read", _read)
+    reading.add_argument("table", help="layer and name, such as marts.mart_sales_analytics")
+    _add_warehouse(reading, required=True)
+
     jobs = commands.add_parser("run", help=_run.__doc__).add_subparsers(required=True, dest="job", metavar="job")
     for name, job in JOBS.items():
         _add_job(jobs, name, job)

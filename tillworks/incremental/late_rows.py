@@ -15,6 +15,7 @@ from tillworks.functions.times import instant
 from tillworks.marts.sales import STATE_MONTH, STATE_MONTH_SCHEMA, SUMMARY_INPUT, summarise_state_months
 from tillworks.operators.compare import compare_versions
 from tillworks.operators.skew import lookup_join
+from tillworks.session import concurrently
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.schemas import LOADED_AT
 from tillworks.sources.scratch import checkpointed, written
@@ -36,9 +37,10 @@ def _ids(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def _rows_of(raw_table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The raw rows whose trimmed id is in the one column of ``ids``."""
+    """The raw rows whose trimmed id is in the one column of ``ids``, written out so that the table is read once."""
     (id_column,) = ids.columns
-    return lookup_join(raw_table.withColumn("_id", F.trim(id_column)), ids.toDF("_id"), ["_id"], "semi").drop("_id")
+    keyed = raw_table.withColumn("_id", F.trim(id_column))
+    return written(lookup_join(keyed, ids.toDF("_id"), ["_id"], "semi").drop("_id"))
 
 
 def last_load_date(raw: RawTables) -> date:
@@ -76,10 +78,10 @@ class StoredStaging:
             self._table.merge(through.toordinal(), self._staged(known, refreshed=False))
             return
         touched = self.touched_orders(date.fromordinal(last), through)
-        orders = written(_rows_of(known.orders, touched))
-        customers = _rows_of(known.customers, _ids(orders, "customer_id").distinct())
-        needed = RawTables(orders, customers, _rows_of(known.payments, touched))
-        self._table.merge(through.toordinal(), self._staged(needed, refreshed=True))
+        by_order = [known.orders, known.payments]
+        orders, payments = concurrently(touched.sparkSession, lambda table: _rows_of(table, touched), by_order)
+        customers = _rows_of(known.customers, checkpointed(_ids(orders, "customer_id").distinct()))
+        self._table.merge(through.toordinal(), self._staged(RawTables(orders, customers, payments), refreshed=True))
 
     def touched_orders(self, since: date, through: date) -> DataFrame:
         """The ids of orders with a new row, a new payment or a re-sent customer in the loads after ``since``."""

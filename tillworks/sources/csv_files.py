@@ -15,27 +15,29 @@ from tillworks.functions.csv_fields import FIELD, QUOTED_TEXT
 from tillworks.operators.ordered import following, position, previous, running_total, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tillworks.sources.files import Folder
-from tillworks.sources.schemas import FILE_KEY
+from tillworks.sources.schemas import DATASET_NAMES, FILE_KEY
 from tillworks.sources.scratch import checkpointed, written
 
+_DATASET_IN_NAME = rf"(?<![a-z])({'|'.join(DATASET_NAMES)})(?![a-z])"
 _LEAVES_QUOTE_OPEN = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 _STAYS_IN_QUOTE = rf'^{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
 _CLOSES_QUOTE = rf'^{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 
 
 def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
-    """The records of the UTF-8 files ``<source>/<dataset>/<file_name>``, numbered from 0 for the header.
+    """The records of the UTF-8 files under ``source``, numbered from 0 for the header.
 
-    Lines may end in LF or CRLF, and files may be compressed. A file without a single byte gets an empty header,
-    so that it is reported rather than overlooked.
+    A file belongs to the dataset that its subfolder is named after, as in ``orders/june.csv``. One that lies in
+    ``source`` itself must have the dataset as a word of its name, as in ``shop_orders_june.csv``. Lines may end in
+    LF or CRLF, and files may be compressed. A file without a single byte gets an empty header, so that it is
+    reported rather than overlooked.
     """
     folder = Folder(spark, source)
-    datasets = [f"{folder.path}/{name}" for name in folder.subfolders() if not name.startswith((".", "_"))]
-    if not datasets:
-        raise FileNotFoundError(f"{source} holds no dataset folder")
-    texts = spark.read.text(datasets, lineSep="\n")
+    if not folder.has(""):
+        raise FileNotFoundError(f"there is no folder of exports at {source}")
+    texts = spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
     lines = texts.select(
-        *_file_key("_metadata.file_path"),
+        *_file_key("_metadata.file_path", folder),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("text"),
@@ -46,15 +48,19 @@ def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
     record_text = F.regexp_replace("text", r"\r\z", "").alias("record_text")
     records = written(numbered.select(*FILE_KEY, (F.col("position") - 1).alias("record_no"), record_text))
 
-    listed = spark.createDataFrame([(path,) for path in texts.inputFiles()], "path string").select(*_file_key("path"))
-    blank_files = listed.join(records.where(F.col("record_no") == 0), FILE_KEY, "anti")
+    listed = spark.createDataFrame([(url,) for url in texts.inputFiles()], "url string")
+    blank_files = listed.select(*_file_key("url", folder)).join(records.where("record_no = 0"), FILE_KEY, "anti")
     return records.union(written(blank_files.selectExpr("*", "0L AS record_no", "'' AS record_text")))
 
 
-def _file_key(url: str) -> list[Column]:
-    """The dataset and the file name: the last two steps of a file's URL."""
-    steps = F.split(F.url_decode(F.replace(F.col(url), F.lit("+"), F.lit("%2B"))), "/")
-    return [F.element_at(steps, at).alias(name) for at, name in zip((-2, -1), FILE_KEY)]
+def _file_key(url: str, source: Folder) -> list[Column]:
+    """The dataset and the name of the file at ``url``."""
+    depth = sum(1 for step in source.path.split("/") if step)
+    encoded = F.regexp_replace(url, f"^(?:[^/]+/+){{{depth}}}", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    steps = F.split(path, "/", 2)
+    dataset = F.when(F.size(steps) == 2, steps[0]).otherwise(F.regexp_extract(F.lower(path), _DATASET_IN_NAME, 1))
+    return [dataset.alias("dataset"), F.element_at(steps, -1).alias("file_name")]
 
 
 def _number_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:

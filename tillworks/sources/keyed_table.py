@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillworks.sources.files import Folder
 from tillworks.sources.warehouse import Warehouse
 
+_DECLARATION = "_table.json"
 _FULL = "full"
 _CHANGES = "changes"
 _TICK = timedelta(microseconds=1)
@@ -51,6 +53,12 @@ class KeyedTable:
         self._repeats = repeats
         self._compact_after = compact_after
 
+    @classmethod
+    def find(cls, warehouse: Warehouse, table: str) -> Self | None:
+        """Open a table as its first merge declared it; ``None`` if there is no such merged table."""
+        folder = Folder(warehouse.spark, warehouse.path(table))
+        return cls(warehouse, table, **folder.read_json(_DECLARATION)) if folder.has(_DECLARATION) else None
+
     @property
     def last_batch(self) -> int | None:
         """The number of the last stored batch; ``None`` for a table that was never written."""
@@ -73,6 +81,7 @@ class KeyedTable:
             removals = touched.select(*self._key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if not live:
+            self._declare()
             self._write(rows, batch, _FULL)
         elif len(live) > self._compact_after:
             self._write(self._without(self.read(), changes).unionByName(rows), batch, _FULL)
@@ -93,6 +102,11 @@ class KeyedTable:
             standing = self._join(standing, newest, "inner").where(F.col("_batch") == F.col("_newest"))
         return self._without(full, changes).unionByName(standing.select(*full.columns))
 
+    def _declare(self) -> None:
+        if not self._folder.has(_DECLARATION):
+            declaration = {"key": self._key, "schema": self._schema.toDDL(), "repeats": self._repeats}
+            self._folder.write_json(_DECLARATION, declaration)
+
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return self._join(rows, changes.select(*self._key).distinct(), "anti")
 

@@ -20,12 +20,13 @@ class PublishedTable:
         self._table = table
         self._folder = Folder(warehouse.spark, warehouse.path(table))
 
-    def _editions(self) -> list[str]:
+    def editions(self) -> list[str]:
+        """The names of all editions, published or not, oldest first."""
         return [name for name in self._folder.subfolders() if name.isdigit()]
 
     def write_edition(self, rows: DataFrame) -> str:
         """Store ``rows`` as a new edition that readers do not see yet, and return its name."""
-        edition = f"{int(max(self._editions(), default=0)) + 1:08d}"
+        edition = f"{int(max(self.editions(), default=0)) + 1:08d}"
         rows.write.parquet(f"{self._folder.path}/{edition}")
         return edition
 
@@ -39,7 +40,7 @@ class PublishedTable:
 
     def read(self) -> DataFrame | None:
         """The newest published edition, or ``None`` if there is none yet."""
-        published = (name for name in reversed(self._editions()) if self._folder.has(f"{name}/{_PUBLISHED}"))
+        published = (name for name in reversed(self.editions()) if self._folder.has(f"{name}/{_PUBLISHED}"))
         edition = next(published, None)
         if edition is None:
             return None
