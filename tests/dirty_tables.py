@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from typing import Any
 
 from tests.support import Record, csv_file
-from tillworks.sources.schemas import DATASETS, ORDER_TIMES, Dataset
+from tillworks.schemas import DATASETS, ORDER_TIMES, Dataset
 
 GUEST = "guest"
 

@@ -14,8 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plain_sql import plain_sql
+from tillworks.schemas import TABLE_SCHEMAS, Dataset
 from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS
-from tillworks.sources.schemas import TABLE_SCHEMAS, Dataset
 from tillworks.sources.tables import RawTables
 
 Record = dict[str, Any]

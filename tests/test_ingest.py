@@ -4,14 +4,25 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import LOADED, add_rows, csv_file, csv_lines, frame, local_path, order, payment, rows_of
+from tests.support import (
+    LOADED,
+    add_rows,
+    csv_file,
+    csv_lines,
+    frame,
+    local_path,
+    order,
+    payment,
+    rows_of,
+    session_settings,
+)
 from tillworks.ingest.in_place import ARCHIVE_TABLE, archive_orders
 from tillworks.ingest.landing import LINEAGE_TABLE, land
 from tillworks.ingest.loading import load_dataset, rejects_table
 from tillworks.ingest.profiling import CATALOG_TABLE, catalog_column_types
 from tillworks.ingest.setup import warehouse_setup
+from tillworks.schemas import ORDERS, PAYMENTS, REVIEWS
 from tillworks.sources.lake import Lake
-from tillworks.sources.schemas import ORDERS, PAYMENTS, REVIEWS
 from tillworks.sources.tables import read_table
 
 PAYMENTS_HEADER, REVIEWS_HEADER = ",".join(PAYMENTS.columns), ",".join(REVIEWS.columns)
@@ -123,6 +134,15 @@ def test_a_second_setup_keeps_rows_and_layout(spark, dirty_dir, empty_dir, wareh
     assert (details["Bucket Columns"], details["Sort Columns"]) == ("[`customer_id`]", "[`order_purchase_timestamp`]")
 
 
+def test_an_overfull_bucket_is_written_by_several_tasks(spark, warehouse):
+    orders = [order(f"o{number}", "guest" if number % 2 else f"c{number}") for number in range(8000)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        warehouse.reload(ORDERS, frame(spark, "raw_orders", orders).repartition(8, "order_id"))
+    per_file = [row["count"] for row in warehouse.raw(ORDERS).groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_file) == 8000
+    assert max(per_file) < 2000
+
+
 def test_archive_and_current_table_hold_every_row_once(spark, dirty_dir, warehouse):
     orders = read_table(spark, dirty_dir, "raw_orders")
     for cutoff, last_month in ((datetime(2024, 4, 1), "2024-03-01"), (datetime(2024, 1, 1), "2023-12-01")):

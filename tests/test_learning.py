@@ -11,20 +11,14 @@ from tests.support import LOADED, add_rows, query, rows_of, side_by_side
 from tillworks.defaults import FORECAST_START, TRAINING_CUTOFF
 from tillworks.functions.times import instant
 from tillworks.jobs import JOBS
-from tillworks.learning.classifier import load_model, with_probability
+from tillworks.learning.classifier import feature_columns, load_model, with_probability
 from tillworks.learning.clusters import ClusterModel
 from tillworks.learning.forecast import forecast_revenue
 from tillworks.learning.lifetime_value import estimate_lifetime_value
-from tillworks.learning.predictions import (
-    BOUGHT,
-    QUARTER,
-    buying_histories,
-    feature_columns,
-    read_purchases,
-    review_text_model,
-    review_texts,
-)
+from tillworks.learning.repeat_purchase import QUARTER, buying_histories, read_purchases
+from tillworks.learning.review_text import review_text_model, review_texts
 from tillworks.plain_sql import plain_sql
+from tillworks.schemas import BOUGHT_AT
 from tillworks.sources.tables import read_table
 
 # Each job with the column that it learns and the greatest value allowed there.
@@ -126,7 +120,7 @@ def test_the_forecast_extends_a_trend_and_ignores_the_future(spark):
 
 def test_expected_spend_holds_in_the_following_quarter(spark, large_sample_dir):
     purchases = read_purchases(spark, large_sample_dir)
-    following = purchases.where(F.col(BOUGHT).between(instant(TRAINING_CUTOFF), instant(TRAINING_CUTOFF + QUARTER)))
+    following = purchases.where(F.col(BOUGHT_AT).between(instant(TRAINING_CUTOFF), instant(TRAINING_CUTOFF + QUARTER)))
     spent = following.groupBy("customer_unique_id").agg(F.sum("order_value").alias("spent"))
     estimates = estimate_lifetime_value(purchases, TRAINING_CUTOFF, yearly_discount=0.1)
     persons = estimates.join(spent, "customer_unique_id", "left").fillna(0).toPandas()
@@ -140,7 +134,7 @@ def test_expected_spend_holds_in_the_following_quarter(spark, large_sample_dir):
 def test_buying_features_do_not_depend_on_later_purchases(spark, dirty_dir):
     purchases = read_purchases(spark, dirty_dir)
     histories = buying_histories(purchases, TRAINING_CUTOFF)
-    blind = buying_histories(purchases.where(F.col(BOUGHT) < instant(TRAINING_CUTOFF)), TRAINING_CUTOFF)
+    blind = buying_histories(purchases.where(F.col(BOUGHT_AT) < instant(TRAINING_CUTOFF)), TRAINING_CUTOFF)
     known = ["customer_unique_id", *feature_columns(histories)]
     assert not histories.where("bought_again").isEmpty()
     assert rows_of(histories, *known) == rows_of(blind, *known)

@@ -13,8 +13,8 @@ from tillworks.operators.compare import compare_versions
 from tillworks.operators.components import least_connected_node
 from tillworks.operators.selection import quantiles, with_ntiles
 from tillworks.operators.skew import HotKeys, find_hot_keys, join_on, lookup_join, salted_join, two_sided_join
+from tillworks.scratch import checkpointed
 from tillworks.session import BROADCAST_ROWS
-from tillworks.sources.scratch import checkpointed
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -10,9 +10,9 @@ from tillworks.marts.customer_mart import MART_TABLE
 from tillworks.plans import daily
 from tillworks.plans.daily import DailyRun
 from tillworks.plans.gate import REPORT_TABLE, GateClosed, build_behind_gate
+from tillworks.schemas import ORDERS
 from tillworks.sources.lake import Lake
 from tillworks.sources.published_table import PublishedTable
-from tillworks.sources.schemas import ORDERS
 from tillworks.staging.orders import STAGING_SOURCES
 
 DAY = date(2024, 6, 28)

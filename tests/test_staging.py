@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import assert_matches_sql, customer, frame, order, payment, raw_tables, rows_of
-from tillworks.sources.schemas import ORDERS, PAYMENTS
+from tillworks.schemas import ORDERS, PAYMENTS
 from tillworks.staging.facts import addresses_at_purchase, build_order_facts
 from tillworks.staging.model import Tiers
 from tillworks.staging.orders import (

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import local_path, rows_of
+from tillworks.scratch import checkpoint_folder, written
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.published_table import PublishedTable
-from tillworks.sources.scratch import checkpoint_folder, written
 from tillworks.sources.stored import read_stored
 from tillworks.sources.warehouse import Warehouse
 

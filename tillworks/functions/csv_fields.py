@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import lenient_time
-from tillworks.sources.schemas import Field
+from tillworks.schemas import Field
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'

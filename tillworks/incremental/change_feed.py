@@ -10,9 +10,9 @@ from tillworks.functions.times import instant
 from tillworks.operators.latest import greatest_rows, latest_rows
 from tillworks.operators.ordered import following, running_total, scan_groups
 from tillworks.operators.skew import lookup_join
+from tillworks.schemas import LOADED_AT, ORDERS, TABLE_SCHEMAS
+from tillworks.scratch import checkpointed
 from tillworks.sources.keyed_table import KeyedTable, batch_at, moment_after
-from tillworks.sources.schemas import LOADED_AT, ORDERS, TABLE_SCHEMAS
-from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import hot_ids

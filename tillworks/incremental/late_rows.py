@@ -15,10 +15,10 @@ from tillworks.functions.times import instant
 from tillworks.marts.sales import STATE_MONTH, STATE_MONTH_SCHEMA, SUMMARY_INPUT, summarise_state_months
 from tillworks.operators.compare import compare_versions
 from tillworks.operators.skew import lookup_join
+from tillworks.schemas import LOADED_AT
+from tillworks.scratch import checkpointed, written
 from tillworks.session import concurrently
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.schemas import LOADED_AT
-from tillworks.sources.scratch import checkpointed, written
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import is_delivered, stage_orders, stage_weighted

@@ -9,8 +9,8 @@ from tillworks.defaults import AS_OF, DAY_BEFORE
 from tillworks.functions.times import instant
 from tillworks.marts.rfm import CUSTOMER_KEY, segment_customers
 from tillworks.operators.compare import compare_versions
+from tillworks.schemas import LOADED_AT
 from tillworks.sources.keyed_table import KeyedTable, batch_at
-from tillworks.sources.schemas import LOADED_AT
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import stage_weighted

@@ -10,11 +10,11 @@ from tillworks.functions.csv_fields import field_at, with_fields
 from tillworks.functions.text import code, trimmed_or_null
 from tillworks.functions.times import instant, month_start, strict_time
 from tillworks.ingest.landing import land
-from tillworks.ingest.profiling import data_records, headers
+from tillworks.ingest.records import data_records, headers
 from tillworks.operators.skew import lookup_join
+from tillworks.schemas import LOADED_AT, ORDERS, Dataset
+from tillworks.scratch import checkpointed
 from tillworks.sources.lake import Lake
-from tillworks.sources.schemas import LOADED_AT, ORDERS, Dataset
-from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import read_table, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import typed_orders

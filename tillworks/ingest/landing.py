@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import unescaped, with_fields
 from tillworks.functions.times import instant
-from tillworks.ingest.profiling import PLACE, no_names, per_dataset, place_in_header, read_known_records
+from tillworks.ingest.records import PLACE, no_names, per_dataset, place_in_header, read_known_records
 from tillworks.operators.skew import lookup_join
+from tillworks.schemas import DATASET_NAMES, FILE_KEY
+from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
 from tillworks.sources.lake import Lake
-from tillworks.sources.schemas import DATASET_NAMES, FILE_KEY
-from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
 

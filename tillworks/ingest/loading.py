@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tillworks.defaults import AS_OF
 from tillworks.functions.csv_fields import computed_once, field_at, field_faults, typed_value, with_fields
 from tillworks.functions.times import instant
-from tillworks.ingest.profiling import data_records, read_known_records
+from tillworks.ingest.records import data_records, read_known_records
 from tillworks.operators.skew import lookup_join
+from tillworks.schemas import DATASETS, FILE_KEY, LOADED_AT, ORDERS, REVIEWS, SOURCE_FILE, TYPED_ORDERS, Dataset
+from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
-from tillworks.sources.schemas import DATASETS, FILE_KEY, LOADED_AT, ORDERS, REVIEWS, SOURCE_FILE, TYPED_ORDERS, Dataset
-from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
 
 REJECT_BUDGET = 100

@@ -1,67 +1,34 @@
 """What CSV files hold, before anything is loaded: sizes, columns, types and drift from the declared schemas."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import field_faults, is_finite, typed_value, unescaped, with_fields
 from tillworks.functions.times import strict_time
-from tillworks.sources.schemas import DATASET_NAMES, DATASETS, FILE_KEY, Dataset, Field
+from tillworks.ingest.records import (
+    PLACE,
+    data_records,
+    header_columns,
+    headers,
+    no_names,
+    per_dataset,
+    place_in_header,
+    position_in,
+    read_known_records,
+)
+from tillworks.schemas import DATASETS, FILE_KEY, Field
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 
 MIN_FILE_MB = 0.1
 BYTES_PER_MB = 1 << 20
 CATALOG_TABLE = "raw.column_catalog"
-# What ties a field to a header name: its file, the number of fields in its record, and its position from 1.
-PLACE = [*FILE_KEY, "width", "position"]
 
 _FITS_BIGINT = r"^[+-]?\d{1,18}\z"
 
 
-def read_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``csv_records`` of the five declared datasets."""
-    return read_table(spark, data_dir, "csv_records").where(F.col("dataset").isin(DATASET_NAMES))
-
-
-def data_records(records: DataFrame) -> DataFrame:
-    """All records but the headers."""
-    return records.where(F.col("record_no") != 0)
-
-
-def headers(records: DataFrame) -> DataFrame:
-    """The column names of each file that has a well-quoted header, as the array ``header``."""
-    split = with_fields(records.where(F.col("record_no") == 0))
-    return split.where(F.isnotnull("fields")).select(*FILE_KEY, F.transform("fields", unescaped).alias("header"))
-
-
-def no_names() -> Column:
-    """The header of a file whose first record is missing or wrongly quoted."""
-    return F.array().cast("array<string>")
-
-
-def header_columns(records: DataFrame) -> DataFrame:
-    """One row per file and header name, with its first ``position`` from 1 and the header's ``width``."""
-    names = headers(records).withColumn("column_name", F.explode(F.array_distinct("header")))
-    return names.select(*FILE_KEY, "column_name", *place_in_header())
-
-
-def place_in_header() -> list[Column]:
-    """The ``width`` of ``header`` and the first ``position`` of ``column_name`` in it."""
-    return [F.size("header").alias("width"), _position_in("header").alias("position")]
-
-
-def _position_in(names: str) -> Column:
-    return F.nullif(F.array_position(names, F.col("column_name")), F.lit(0)).cast("int")
-
-
-def per_dataset(names_of: Callable[[Dataset], list[str]]) -> Column:
-    """A list of column names that depends on the row's dataset."""
-    pairs = [F.lit(part) for dataset in DATASETS for part in (dataset.name, ",".join(names_of(dataset)))]
-    return F.split(F.create_map(*pairs)[F.col("dataset")], ",")
-
-
 def count_values(columns: DataFrame, records: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     """Add to ``columns`` how many of their non-empty fields pass each test on the column ``value``.
 
@@ -98,7 +65,7 @@ def find_drift(records: DataFrame) -> DataFrame:
         .withColumn("column_name", F.explode(F.array_union("declared", "header")))
     )
     columns = names.select(
-        *FILE_KEY, "column_name", _position_in("declared").alias("declared_position"), *place_in_header()
+        *FILE_KEY, "column_name", position_in("declared").alias("declared_position"), *place_in_header()
     )
     status = (
         F.when(F.col("declared_position").isNull(), "added")

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.schemas import DATASETS, Dataset
 from tillworks.session import concurrently
-from tillworks.sources.schemas import DATASETS, Dataset
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 

@@ -6,8 +6,8 @@ also take a ``warehouse``, and use a scratch one if none is given. All other par
 
 from tillworks.incremental import change_feed, late_rows, segment_feed
 from tillworks.ingest import in_place, landing, loading, profiling, setup
-from tillworks.learning import clusters, forecast, lifetime_value, predictions
-from tillworks.marts import approximate, customer_mart, customers, delivery, items, rfm, sales, snapshots
+from tillworks.learning import clusters, forecast, late_delivery, lifetime_value, repeat_purchase, review_text
+from tillworks.marts import approximate, campaigns, customer_mart, customers, delivery, items, rfm, sales, snapshots
 from tillworks.plans import daily, gate
 from tillworks.quality import audits, distribution, reconciliation, suites
 from tillworks.staging import facts, orders
@@ -39,9 +39,9 @@ _ALL = (
     approximate.approx_active_customers,
     approximate.approx_rfm_scores,
     customer_mart.mart_sales_analytics,
-    customer_mart.campaign_priority_list,
-    customer_mart.segment_summary,
-    customer_mart.top_customers_per_state,
+    campaigns.campaign_priority_list,
+    campaigns.segment_summary,
+    campaigns.top_customers_per_state,
     customers.cohort_retention,
     customers.repeat_purchase_gaps,
     customers.revenue_concentration,
@@ -97,9 +97,9 @@ _ALL = (
     clusters.rfm_clusters,
     forecast.state_revenue_forecast,
     lifetime_value.customer_lifetime_value,
-    predictions.repeat_purchase_model,
-    predictions.late_delivery_model,
-    predictions.review_text_model,
+    repeat_purchase.repeat_purchase_model,
+    late_delivery.late_delivery_model,
+    review_text.review_text_model,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

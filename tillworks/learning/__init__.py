@@ -1 +1,5 @@
-"""Models learned from the marts: clusters, predictions, forecasts and lifetime value."""
+"""Models learned from the marts: clusters, predictions, forecasts and lifetime value.
+
+A prediction learns only from what was known before its cutoff and is made for what came after, so the true outcome
+stands beside it as a held-out check.
+"""

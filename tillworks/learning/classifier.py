@@ -1,8 +1,6 @@
 """Training, storing and applying the logistic regressions behind the yes-or-no predictions."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -12,22 +10,25 @@ from pyspark.sql import functions as F
 from tillworks.sources.warehouse import Warehouse
 
 
-def train(examples: DataFrame, label: str, encoders: Sequence[Transformer], penalty: float) -> PipelineModel:
-    """Learn the chance of the boolean ``label`` from the ``features`` that ``encoders`` make of ``examples``.
+def feature_columns(rows: DataFrame) -> list[str]:
+    """The columns that a model may learn from; their names start with ``x_``."""
+    return [name for name in rows.columns if name.startswith("x_")]
+
+
+def train(examples: DataFrame, label: str, encoder: Transformer, penalty: float) -> PipelineModel:
+    """Learn the chance of the boolean ``label`` from the ``features`` that ``encoder`` makes of ``examples``.
 
     ``penalty`` is the weight of the L2 term measured in examples, so it fades as the data grows. Without any
     example the model gives even odds.
     """
     count = examples.count()
-    labelled = Pipeline(stages=list(encoders)).fit(examples).transform(examples).select(
-        "features", F.col(label).cast("double").alias("label")
-    )
+    labelled = encoder.transform(examples).select("features", F.col(label).cast("double").alias("label"))
     if count == 0:
         labelled = _even_odds(labelled)
     regression = LogisticRegression(
         family="binomial", regParam=penalty / max(count, 1), standardization=False, tol=1e-4, probabilityCol="chances"
     )
-    return PipelineModel([*encoders, regression.fit(labelled)])
+    return PipelineModel([encoder, regression.fit(labelled)])
 
 
 def _even_odds(labelled: DataFrame) -> DataFrame:

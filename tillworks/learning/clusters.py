@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
 from tillworks.marts.rfm import basic_values
+from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
-from tillworks.sources.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import read_weighted
 

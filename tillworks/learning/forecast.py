@@ -13,7 +13,7 @@ from tillworks.defaults import FORECAST_START
 from tillworks.functions import money
 from tillworks.functions.times import days_between
 from tillworks.operators.skew import join_on
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 from tillworks.staging.facts import order_facts
 from tillworks.staging.orders import is_delivered
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
 from tillworks.functions.times import instant
-from tillworks.learning.predictions import BOUGHT, QUARTER, buying_histories, feature_columns, read_purchases
+from tillworks.learning.classifier import feature_columns
+from tillworks.learning.repeat_purchase import QUARTER, buying_histories, read_purchases
 from tillworks.marts.customers import PERSON
-from tillworks.sources.scratch import checkpointed
+from tillworks.schemas import BOUGHT_AT
+from tillworks.scratch import checkpointed
 
 _PRIOR_ORDERS = 3
 _MOST_RETAINED = 0.95
@@ -51,7 +53,7 @@ def estimate_lifetime_value(purchases: DataFrame, as_of: datetime, yearly_discou
     """One row per person with a purchase before ``as_of``. Later purchases have no influence."""
     if yearly_discount < 0:
         raise ValueError(f"yearly_discount must not be negative, got {yearly_discount}")
-    known = purchases.where(F.col(BOUGHT) < instant(as_of))
+    known = purchases.where(F.col(BOUGHT_AT) < instant(as_of))
     past, present = (checkpointed(buying_histories(known, cutoff)) for cutoff in (as_of - QUARTER, as_of))
     spent, orders = F.col("cents") / 100, F.col("frequency_orders")
     market_value = present.agg(F.sum(spent) / F.sum(orders)).scalar()

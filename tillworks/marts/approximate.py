@@ -11,7 +11,7 @@ from tillworks.functions.times import day_number
 from tillworks.marts.rfm import RFM_MEASURES, RFM_SCORES, TOP_SCORE, basic_values, with_segments
 from tillworks.marts.sales import STATE_MONTH
 from tillworks.operators import weighted
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 from tillworks.staging.orders import is_counted, is_delivered, read_weighted
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent; quantile ranks are off by 0.05 percent at most.

@@ -9,7 +9,8 @@ from tillworks.functions.times import days_between, month_number
 from tillworks.operators.components import least_connected_node
 from tillworks.operators.ordered import following, position, previous, running_total, scan_groups, scan_large_groups
 from tillworks.operators.skew import find_hot_keys, salted_join
-from tillworks.sources.scratch import checkpointed, written
+from tillworks.schemas import BOUGHT_AT
+from tillworks.scratch import checkpointed, written
 from tillworks.sources.tables import read_table
 from tillworks.staging.facts import order_facts
 from tillworks.staging.orders import has_person, is_counted, read_weighted, revenue_cents
@@ -41,20 +42,19 @@ def retention_by_cohort(staged: DataFrame) -> DataFrame:
 
 def purchase_timelines(facts: DataFrame) -> DataFrame:
     """Each purchase with its number, the gap since the person's previous one and their spend so far."""
-    bought = "order_purchase_timestamp"
-    purchases = written(purchases_of(facts).select("order_id", PERSON, bought, "order_value"))
+    purchases = written(purchases_of(facts).select("order_id", PERSON, BOUGHT_AT, "order_value"))
     scans = {
         "order_no": position(),
         "spent": running_total(money.cents("order_value")),
-        "before": previous(bought),
-        "after": following(bought),
+        "before": previous(BOUGHT_AT),
+        "after": following(BOUGHT_AT),
     }
-    return scan_groups(purchases, [PERSON], [bought, "order_id"], scans, find_hot_keys(purchases, PERSON)).select(
+    return scan_groups(purchases, [PERSON], [BOUGHT_AT, "order_id"], scans, find_hot_keys(purchases, PERSON)).select(
         "order_id",
         PERSON,
-        bought,
+        BOUGHT_AT,
         "order_no",
-        days_between("before", bought).alias("days_since_previous"),
+        days_between("before", BOUGHT_AT).alias("days_since_previous"),
         (F.col("spent") / 100).alias("spend_to_date"),
         F.col("after").isNull().alias("is_latest"),
     )

@@ -9,17 +9,13 @@ from tillworks.functions.times import days_between
 from tillworks.marts.sales import STATE_MONTH
 from tillworks.operators import weighted
 from tillworks.operators.latest import latest_rows
+from tillworks.schemas import APPROVED_AT, BOUGHT_AT, DELIVERED_AT, DUE_AT, SHIPPED_AT
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.staging.facts import latest_orders, read_located_orders
 from tillworks.staging.orders import is_delivered, stage_weighted
 
 CALLED_OFF_STATUSES = ["CANCELED", "UNAVAILABLE"]
 
-_APPROVED = "order_approved_at"
-_SHIPPED = "order_delivered_carrier_date"
-_DELIVERED = "order_delivered_customer_date"
-_ESTIMATED = "order_estimated_delivery_date"
-
 
 def summarise_deliveries(staged: DataFrame) -> DataFrame:
     """Exact quantiles of delivery days and approval hours, and lateness, by state and month.
@@ -28,10 +24,10 @@ def summarise_deliveries(staged: DataFrame) -> DataFrame:
     and hours that state is bounded by the calendar, not by the number of orders.
     """
     days = F.percentile("delivery_days", [0.5, 0.9, 0.99], F.col(weighted.COPIES))
-    is_late = F.col(_DELIVERED) > F.col(_ESTIMATED)
+    is_late = F.col(DELIVERED_AT) > F.col(DUE_AT)
     return (
         staged.where(is_delivered() & F.col("delivery_days").isNotNull())
-        .withColumn("days_late", F.when(is_late, days_between(_ESTIMATED, _DELIVERED)))
+        .withColumn("days_late", F.when(is_late, days_between(DUE_AT, DELIVERED_AT)))
         .groupBy(*STATE_MONTH)
         .agg(
             weighted.count().alias("order_rows"),
@@ -47,20 +43,20 @@ def monthly_funnel(orders: DataFrame) -> DataFrame:
     """How many orders of each purchase month reached each stage, and how long the stages took."""
     return orders.groupBy("order_month").agg(
         F.count("*").alias("total_orders"),
-        F.count(_APPROVED).alias("approved_orders"),
-        F.count(_SHIPPED).alias("shipped_orders"),
-        F.count(_DELIVERED).alias("arrived_orders"),
+        F.count(APPROVED_AT).alias("approved_orders"),
+        F.count(SHIPPED_AT).alias("shipped_orders"),
+        F.count(DELIVERED_AT).alias("arrived_orders"),
         F.count_if(F.col("order_status").isin(CALLED_OFF_STATUSES)).alias("called_off_orders"),
-        percent(F.count(_DELIVERED), F.count("*")).alias("arrived_pct"),
+        percent(F.count(DELIVERED_AT), F.count("*")).alias("arrived_pct"),
         F.avg("approval_lag_hours").alias("avg_approval_hours"),
-        F.avg(days_between(_APPROVED, _SHIPPED)).alias("avg_handling_days"),
-        F.avg(days_between(_SHIPPED, _DELIVERED)).alias("avg_transit_days"),
+        F.avg(days_between(APPROVED_AT, SHIPPED_AT)).alias("avg_handling_days"),
+        F.avg(days_between(SHIPPED_AT, DELIVERED_AT)).alias("avg_transit_days"),
     )
 
 
 def daily_backlog(orders: DataFrame) -> DataFrame:
     """Orders opened, closed and still open by state and day, as a running total over two events per order."""
-    opens, delivered = F.col("order_purchase_timestamp").cast("date"), F.col(_DELIVERED).cast("date")
+    opens, delivered = F.col(BOUGHT_AT).cast("date"), F.col(DELIVERED_AT).cast("date")
     closes = F.when(delivered.isNotNull(), F.greatest(opens, delivered))
     stands = F.col("order_status").isNull() | ~F.col("order_status").isin(CALLED_OFF_STATUSES)
     events = orders.where(opens.isNotNull() & stands).select(
@@ -81,7 +77,7 @@ def scores_by_outcome(orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
         "order_id", "review_score", has_text("review_comment_message").alias("commented")
     )
     outcome = (
-        F.when(F.col(_DELIVERED).isNull() | F.col(_ESTIMATED).isNull(), "unknown")
+        F.when(F.col(DELIVERED_AT).isNull() | F.col(DUE_AT).isNull(), "unknown")
         .when(F.col("delivered_on_time"), "on_time")
         .otherwise("late")
     )

@@ -12,7 +12,7 @@ from tillworks.functions.text import code, has_text, trimmed_or_null
 from tillworks.operators.latest import latest_rows
 from tillworks.operators.ordered import rank, scan_large_groups
 from tillworks.operators.skew import lookup_join, salted_join
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 from tillworks.sources.tables import read_table
 from tillworks.staging.facts import distinct_items, latest_orders, read_located_orders
 from tillworks.staging.orders import hot_ids, is_delivered

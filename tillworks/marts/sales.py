@@ -8,7 +8,7 @@ from tillworks.functions.times import day_number, month_number, month_start
 from tillworks.operators import weighted
 from tillworks.operators.selection import GROUP_ROWS, quantiles
 from tillworks.operators.skew import join_on, lookup_join
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 from tillworks.staging.facts import order_facts
 from tillworks.staging.orders import is_delivered, read_weighted, revenue_cents
 

@@ -10,7 +10,7 @@ from tillworks.defaults import AS_OF, QUARTER_BEFORE, SNAPSHOT_DATES
 from tillworks.functions import money
 from tillworks.functions.times import days_between, instant
 from tillworks.marts.rfm import CUSTOMER_KEY, in_key_order, with_scores, with_segments
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import is_counted, read_weighted, revenue_cents
 

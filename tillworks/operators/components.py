@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import find_hot_keys, salted_join
-from tillworks.sources.scratch import written
+from tillworks.scratch import written
 
 
 def least_connected_node(edges: DataFrame) -> DataFrame:

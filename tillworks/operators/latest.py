@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.schemas import LOADED_AT, SOURCE_FILE
+from tillworks.schemas import LOADED_AT, SOURCE_FILE
 
 
 def greatest_rows(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:

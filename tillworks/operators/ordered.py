@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import HotKeys, join_on
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 
 SEQ = "_seq"
 _SLICE = "_slice"

@@ -46,7 +46,7 @@ def find_hot_keys(rows: DataFrame, *key: Column | str) -> HotKeys:
 
     ``rows`` should be cheap to scan: a stored table rather than a join. Any key that is too light to be listed
     holds under a thousandth of the rows, or fewer than ``spark.tillworks.hotKeyRows``. The hot keys share four
-    ways per shuffle partition among them, by weight.
+    ways per shuffle partition among them, by weight, and none gets more ways than it has sampled rows.
     """
     spark = rows.sparkSession
     if _estimated_bytes(rows) < HOT_KEY_MIN_BYTES.of(spark):
@@ -58,7 +58,7 @@ def find_hot_keys(rows: DataFrame, *key: Column | str) -> HotKeys:
     heaviest = dict(heavy.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS))
     all_ways = _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     all_rows = sum(heaviest.values())
-    return HotKeys({hashed: math.ceil(all_ways * count / all_rows) for hashed, count in heaviest.items()})
+    return HotKeys({hashed: min(count, math.ceil(all_ways * count / all_rows)) for hashed, count in heaviest.items()})
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tillworks.defaults import AS_OF, LOAD_TIME
 from tillworks.ingest.landing import land
 from tillworks.ingest.loading import load_all
-from tillworks.ingest.profiling import BYTES_PER_MB, MIN_FILE_MB, header_columns, read_known_records
+from tillworks.ingest.profiling import BYTES_PER_MB, MIN_FILE_MB
+from tillworks.ingest.records import header_columns, read_known_records
 from tillworks.marts.customer_mart import MART_TABLE, build_mart, publish_mart
 from tillworks.operators import weighted
 from tillworks.plans.gate import judge_candidate, staged_once
 from tillworks.plans.run_log import Entry, RunLog
 from tillworks.quality.audits import audit_tables
+from tillworks.schemas import DATASETS, ORDERS
 from tillworks.sources.lake import Lake
 from tillworks.sources.published_table import PublishedTable
-from tillworks.sources.schemas import DATASETS, ORDERS
 from tillworks.sources.tables import RawTables, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import Tiers

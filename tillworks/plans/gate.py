@@ -11,8 +11,8 @@ from tillworks.defaults import AS_OF
 from tillworks.marts.customer_mart import MART_INPUT, MART_TABLE, build_mart
 from tillworks.quality.rules import run_tests
 from tillworks.quality.suites import SUITES
+from tillworks.scratch import checkpointed
 from tillworks.sources.published_table import PublishedTable
-from tillworks.sources.scratch import checkpointed
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import stage_weighted

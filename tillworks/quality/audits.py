@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import sum_or_zero
 from tillworks.functions.text import has_text, trimmed_or_null
 from tillworks.functions.times import days_between, month_start, strict_time
-from tillworks.sources.schemas import CUSTOMERS, DATASETS, LOADED_AT, ORDER_TIMES, ORDERS, PRODUCTS, REVIEWS, Dataset
+from tillworks.schemas import CUSTOMERS, DATASETS, LOADED_AT, ORDER_TIMES, ORDERS, PRODUCTS, REVIEWS, Dataset
 from tillworks.sources.tables import read_table
 
 # Each parent table with its key column and the child tables that refer to it.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import money
-from tillworks.sources.schemas import DATASETS
+from tillworks.schemas import DATASETS
 from tillworks.sources.tables import read_table
 
 DISTRIBUTION_KEYS = {dataset.table: dataset.distribute_by for dataset in DATASETS if dataset.distribute_by}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators import weighted
 from tillworks.operators.skew import lookup_join
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 
 
 @dataclass(frozen=True)

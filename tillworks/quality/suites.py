@@ -9,7 +9,7 @@ from tillworks.defaults import AS_OF
 from tillworks.marts.customer_mart import build_mart
 from tillworks.marts.rfm import CUSTOMER_KEY, RFM_MEASURES, RFM_SCORES, SEGMENT_RULES
 from tillworks.quality.rules import accepted_values, not_negative, not_null, run_tests, unique, with_failed_rules
-from tillworks.sources.scratch import checkpointed
+from tillworks.scratch import checkpointed
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import VALUE_TIERS

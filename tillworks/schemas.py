@@ -125,6 +125,7 @@ REVIEWS = Dataset(
 DATASETS = (ORDERS, CUSTOMERS, PRODUCTS, PAYMENTS, REVIEWS)
 DATASET_NAMES = [dataset.name for dataset in DATASETS]
 ORDER_TIMES = ORDERS.columns[3:]
+BOUGHT_AT, APPROVED_AT, SHIPPED_AT, DELIVERED_AT, DUE_AT = ORDER_TIMES
 TYPED_ORDERS = replace(
     ORDERS,
     table="typed_orders",

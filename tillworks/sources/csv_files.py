@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tillworks.functions.csv_fields import FIELD, QUOTED_TEXT
 from tillworks.operators.ordered import following, position, previous, running_total, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join
+from tillworks.schemas import DATASET_NAMES, FILE_KEY
+from tillworks.scratch import checkpointed, written
 from tillworks.sources.files import Folder
-from tillworks.sources.schemas import DATASET_NAMES, FILE_KEY
-from tillworks.sources.scratch import checkpointed, written
 
 _DATASET_IN_NAME = rf"(?<![a-z])({'|'.join(DATASET_NAMES)})(?![a-z])"
 _LEAVES_QUOTE_OPEN = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.schemas import DATASET_NAMES, RECORD_SCHEMA
 from tillworks.sources.files import Folder
-from tillworks.sources.schemas import DATASET_NAMES, RECORD_SCHEMA
 
 _PART = ["file", "part"]
 _PART_SCHEMA = "file string, part bigint"

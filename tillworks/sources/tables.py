@@ -4,7 +4,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillworks.sources.schemas import TABLE_SCHEMAS
+from tillworks.schemas import TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,9 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.schemas import SOURCE_FILE, Dataset
+from tillworks.scratch import scratch_path
 from tillworks.sources.files import Folder
-from tillworks.sources.schemas import SOURCE_FILE, Dataset
-from tillworks.sources.scratch import scratch_path
 
 LAYERS = ("raw", "staging", "marts")
 _LAYOUT_FILE = "_layout.json"

@@ -7,7 +7,7 @@ from tillworks.functions.text import has_text, trimmed_or_null
 from tillworks.operators.latest import latest_rows
 from tillworks.operators.ordered import following, previous, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
-from tillworks.sources.schemas import LOADED_AT, PAYMENTS
+from tillworks.schemas import LOADED_AT, PAYMENTS
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.staging import model
 from tillworks.staging.model import Tiers

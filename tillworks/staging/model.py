@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.money import amount_cents_sql, is_positive_amount_sql
 from tillworks.functions.times import strict_time_sql
-from tillworks.sources.schemas import LOADED_AT, ORDER_TIMES
+from tillworks.schemas import LOADED_AT, ORDER_TIMES
 
 VALUE_TIERS = ("HIGH_VALUE", "MEDIUM_VALUE", "LOW_VALUE", "ZERO_VALUE")
 

@@ -15,8 +15,8 @@ from tillworks.functions import money
 from tillworks.functions.text import has_text
 from tillworks.operators import weighted
 from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join, two_sided_join
+from tillworks.schemas import CUSTOMERS, LOADED_AT, ORDERS, PAYMENTS
 from tillworks.session import concurrently
-from tillworks.sources.schemas import CUSTOMERS, LOADED_AT, ORDERS, PAYMENTS
 from tillworks.sources.tables import RawTables, read_table, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging import model

@@ -10,7 +10,7 @@ from tillworks.functions import money
 from tillworks.functions.times import days_between, instant
 from tillworks.marts.rfm import CUSTOMER_KEY
 from tillworks.operators.skew import HotKeys
-from tillworks.sources.scratch import written
+from tillworks.scratch import written
 from tillworks.sources.tables import RawTables, stream_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import (

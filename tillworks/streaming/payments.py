@@ -9,9 +9,9 @@ from tillworks.ingest.loading import bad_records, good_records, judge_records
 from tillworks.marts.sales import STATE_MONTH
 from tillworks.operators.ordered import following, running_total, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
+from tillworks.schemas import LOADED_AT, PAYMENTS
+from tillworks.scratch import checkpointed, written
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.schemas import LOADED_AT, PAYMENTS
-from tillworks.sources.scratch import checkpointed, written
 from tillworks.sources.tables import read_table, stream_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.facts import read_located_orders
