@@ -54,6 +54,16 @@ def test_failed_data_tests_set_the_exit_status(spark, dirty_dir, empty_dir):
     assert main(["run", "source_tests", "--data", empty_dir]) == 0
 
 
+def test_reading_an_old_failure_is_no_failure(spark, warehouse, target):
+    warehouse.replace("marts.report", spark.range(1).selectExpr("5 AS failing_rows"))
+    assert main(["read", "marts.report", *target]) == 0
+
+
+def test_a_missing_source_is_reported_plainly(tmp_path, target, caplog):
+    assert main(["land", "--source", str(tmp_path / "absent"), *target]) == 1
+    assert "there is no folder of exports" in caplog.text
+
+
 def test_every_job_explains_itself(capsys):
     for name, job in JOBS.items():
         with pytest.raises(SystemExit, match="0"):

@@ -47,7 +47,7 @@ def test_the_lake_keeps_files_byte_for_byte(spark, tmp_path):
     stored = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("landed/reviews/file=*/part=*/part-*")))
     assert stored == "".join(f"{text}\n" for text in texts).encode()
     assert lake.size_bytes("reviews") == len(stored)
-    assert rows_of(lake.records()) == rows_of(sent)
+    assert rows_of(lake.records()) == rows_of(sent.selectExpr("*", "record_no div 2"))
 
 
 def test_only_valid_files_land_and_get_lineage(spark, warehouse, caplog):

@@ -1,7 +1,6 @@
 """Each scale-out operator must give exactly what the plain, single-task form gives."""
 
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -35,6 +34,11 @@ def owners(spark):
     return checkpointed(spark.createDataFrame(rows, "shop string, owner string"))
 
 
+def largest_task_share(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize("size", [0, 1, 4, 7, 398])
 def test_buckets_equal_ntile(sales, size):
     rows, ties = sales.where(F.col("id") < size), [F.asc_nulls_last("shop"), "id"]
@@ -94,9 +98,7 @@ def test_a_key_may_be_hot_on_both_sides(sales, owners):
 @pytest.mark.parametrize(("splits", "other"), [(1, "id"), (40, "0")], ids=["in one split", "as exact copies"])
 def test_a_hot_key_is_spread_over_tasks(spark, owners, splits, other):
     rows = spark.range(0, 4000, numPartitions=splits).selectExpr("if(id > 0, 'hot', 's1') AS shop", f"{other} AS other")
-    joined = salted_join(rows, owners, ["shop"], find_hot_keys(rows, "shop"))
-    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
-    assert max(per_task.values()) < 0.4 * per_task.total()
+    assert largest_task_share(salted_join(rows, owners, ["shop"], find_hot_keys(rows, "shop"))) < 0.4
 
 
 def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, sales, owners, capsys):
@@ -114,6 +116,12 @@ def test_folding_and_unfolding_is_a_round_trip(spark):
     assert weighted.fold(rows, ["shop"], HotKeys()).count() == 10_000
 
 
+@pytest.mark.parametrize(("rows", "copies"), [(1, 400_000), (4000, 1)], ids=["one heavy row", "many alike"])
+def test_unfolded_rows_are_spread_over_tasks(spark, rows, copies):
+    folded = spark.range(0, rows, numPartitions=40).selectExpr("id >= 0 AS alike", f"{copies}L AS copies")
+    assert largest_task_share(weighted.unfold(folded, spread=True)) < 0.4
+
+
 def test_components_equal_those_of_repeated_merging(spark):
     generator = random.Random(3)
     chain = generator.sample(range(60), 60)

@@ -9,7 +9,7 @@ from tests.support import local_path, rows_of
 from tillworks.scratch import checkpoint_folder, written
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.published_table import PublishedTable
-from tillworks.sources.stored import read_stored
+from tillworks.sources.stored import NotPublished, read_stored
 from tillworks.sources.warehouse import Warehouse
 
 SCHEMA = "name string, value int"
@@ -68,7 +68,7 @@ def test_a_catalog_that_never_saw_the_warehouse_finds_its_tables(spark, warehous
     assert read_stored(reopened, "marts.plain").count() == 4
     assert rows_of(read_stored(reopened, "marts.numbers")) == [(0,)]
     assert rows_of(read_stored(reopened, "marts.values")) == [("a", 1)]
-    with pytest.raises(LookupError, match="no edition"):
+    with pytest.raises(NotPublished, match="marts.draft"):
         read_stored(reopened, "marts.draft")
 
 

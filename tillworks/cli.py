@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.ingest.landing import land
 from tillworks.jobs import JOBS
 from tillworks.plans.daily import DailyRun, build_from_exports
 from tillworks.plans.gate import GateClosed
+from tillworks.scratch import checkpointed
 from tillworks.session import build_session
 from tillworks.sources.csv_files import read_export_folder
 from tillworks.sources.lake import Lake
-from tillworks.sources.stored import read_stored
+from tillworks.sources.stored import NotPublished, read_stored
 from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import Tiers
@@ -43,19 +44,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
         result = options.action(build_session(options.master), options)
-    except GateClosed as closed:
-        log.error("%s", closed)
+    except (FileNotFoundError, GateClosed, NotPublished) as error:
+        log.error("%s", error)
         return 1
+    is_failure = None if options.action is _read else _failure_in(result)
+    if is_failure is not None:
+        result = checkpointed(result)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(_SHOWN_ROWS, truncate=False)
-    return int(_reports_failure(result))
+    return 0 if is_failure is None or result.where(is_failure).isEmpty() else 1
 
 
-def _reports_failure(result: DataFrame) -> bool:
-    signs = {"status": F.col("status").isin("failed", "too_small"), "failing_rows": F.col("failing_rows") > 0}
-    return any(column in result.columns and not result.where(sign).isEmpty() for column, sign in signs.items())
+def _failure_in(result: DataFrame) -> Column | None:
+    """What marks a failure in a report on files, steps or data tests; ``None`` for any other result."""
+    if "failing_rows" in result.columns:
+        return F.col("failing_rows") > 0
+    return F.col("status").isin("failed", "too_small") if "status" in result.columns else None
 
 
 def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:

@@ -41,6 +41,7 @@ class MergedOrders:
 
     A change applies only if it is newer than the stored version, and a deleted order stays as a hidden marker.
     The result thus depends neither on batching nor on arrival order, and a late change cannot revive an order.
+    Progress is measured in ``received_at``, so the feed must be complete up to the last such time that it shows.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:

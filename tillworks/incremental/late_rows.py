@@ -1,7 +1,7 @@
 """Taking newly loaded raw rows into the stored staged orders and the stored sales summary.
 
-Progress is a load date: a table refreshed through a date reflects exactly the raw rows loaded on or before it.
-Raw tables only grow, so an order that was once staged never loses all its rows.
+Progress is a load date: a table refreshed through a date reflects exactly the raw rows loaded on or before it, so
+that date's loads must have finished. These jobs are for raw tables that only grow; after a full reload, rebuild.
 """
 
 from collections.abc import Callable

@@ -33,7 +33,8 @@ def unfold(rows: DataFrame, spread: bool = False) -> DataFrame:
     """Write out every copy, in chunks of bounded size. ``spread`` deals the chunks out over all tasks first."""
     chunks = rows.withColumn("_remaining", F.expr(f"explode(sequence({COPIES}, 1, -{_CHUNK}))"))
     if spread:
-        chunks = chunks.repartition(*chunks.columns)
+        # The number of the present task keeps rows that are alike in everything from meeting in the next one.
+        chunks = chunks.repartition(F.spark_partition_id(), *chunks.columns)
     copies = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_remaining, {_CHUNK})))"))
     return copies.drop(COPIES, "_remaining", "_copy")
 

@@ -80,7 +80,8 @@ class DailyRun:
 
     def catalog(self) -> Outcome:
         """Record the columns that the headers name."""
-        found = header_columns(self._records).groupBy("dataset", "column_name").agg(F.count("*").alias("files"))
+        columns = header_columns(self._records.where(F.col("part") == 0))
+        found = columns.groupBy("dataset", "column_name").agg(F.count("*").alias("files"))
         return Outcome(self._warehouse.replace(LANDED_COLUMNS_TABLE, found).count())
 
     def load(self) -> Outcome:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.schemas import DATASET_NAMES, RECORD_SCHEMA
+from tillworks.session import concurrently
 from tillworks.sources.files import Folder
+from tillworks.sources.tables import no_rows
 
 _PART = ["file", "part"]
 _PART_SCHEMA = "file string, part bigint"
@@ -53,9 +55,12 @@ class Lake:
         folder.write_json(_LANDED, {"part_records": self._part_records})
 
     def records(self) -> DataFrame:
-        """The records of all landed files, numbered from 0 for the header."""
-        landed = [self._dataset_records(name) for name in DATASET_NAMES if self.has(name)]
-        return reduce(DataFrame.unionByName, landed, self._spark.read.schema(RECORD_SCHEMA).parquet())
+        """The records of all landed files, numbered from 0 for the header.
+
+        Each also names the ``part`` that it lies in; a filter on that column leaves the other parts unread.
+        """
+        landed = concurrently(self._spark, self._dataset_records, filter(self.has, DATASET_NAMES))
+        return reduce(DataFrame.unionByName, landed, no_rows(self._spark, f"{RECORD_SCHEMA}, part bigint"))
 
     def size_bytes(self, dataset: str) -> int:
         """The total size of the dataset's files, taken from the file system without reading them."""
@@ -81,6 +86,7 @@ class Lake:
             F.url_decode("file").alias("file_name"),
             (F.col("part") * folder.read_json(_LANDED)["part_records"] + F.col("index")).alias("record_no"),
             "record_text",
+            "part",
         )
 
 

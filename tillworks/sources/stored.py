@@ -7,6 +7,10 @@ from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.warehouse import Warehouse
 
 
+class NotPublished(LookupError):
+    """A table has been built, but none of its editions has reached readers."""
+
+
 def read_stored(warehouse: Warehouse, table: str) -> DataFrame:
     """The current rows of a plain, merged or published table, also in a session that did not write it."""
     if merged := KeyedTable.find(warehouse, table):
@@ -16,5 +20,5 @@ def read_stored(warehouse: Warehouse, table: str) -> DataFrame:
         return warehouse.read(table)
     published = editions.read()
     if published is None:
-        raise LookupError(f"no edition of {table} has been published yet")
+        raise NotPublished(f"no edition of {table} has been published yet")
     return published

@@ -16,6 +16,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that Spark knows to be empty, so that it drops out of joins and unions."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, taking at most one input split per core in each batch."""
     batch_bytes = spark.sparkContext.defaultParallelism * (128 << 20)
@@ -38,7 +43,7 @@ class RawTables(NamedTuple):
     @classmethod
     def read_without_payments(cls, spark: SparkSession, data_dir: str) -> Self:
         """Orders and customers beside an empty table of payments, for reports that show no money."""
-        no_payments = spark.read.schema(TABLE_SCHEMAS["raw_payments"]).parquet().limit(0)
+        no_payments = no_rows(spark, TABLE_SCHEMAS["raw_payments"])
         return cls(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers"), no_payments)
 
     def where(self, condition: Column) -> Self:

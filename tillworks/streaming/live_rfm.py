@@ -40,9 +40,10 @@ def counted_rows(raw_orders: DataFrame, static: RawTables, skew: StagingSkew) ->
 def running_values(counted: DataFrame, hot_orders: HotKeys) -> DataFrame:
     """Orders, spend, and first and last purchase per customer.
 
-    An order adds its value only the first time it is seen, but every row of it may move the purchase times.
+    An order adds its value only the first time it is seen, but every row of it may move the purchase times. Both
+    branches keep the same order columns, so Spark shuffles the orders once for the two of them.
     """
-    first_time = first_sightings(counted.drop("order_purchase_timestamp"), [*CUSTOMER_KEY, "order_id"], hot_orders)
+    first_time = first_sightings(counted, [*CUSTOMER_KEY, "order_id"], hot_orders)
     every_time = counted.select(*CUSTOMER_KEY, "order_purchase_timestamp")
     return (
         first_time.unionByName(every_time, allowMissingColumns=True)

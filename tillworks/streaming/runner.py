@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,16 +51,18 @@ def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> N
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
-    """The first row that a stream ever brings for each ``key``, whose repeats are taken to be exact copies.
+    """The first row that a stream ever brings for each ``key``.
 
-    Spark sends all copies of a key to one task. So if any keys are ``hot``, each task drops its own copies first.
+    Spark sends all rows of a key to one task. So if any keys are ``hot``, each task drops its own repeats first.
     """
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            numbered = rows.append_column("_row", [np.arange(rows.num_rows)])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield from rows.take(firsts["_row_min"]).to_batches()
 
-    return (stream.mapInArrow(without_copies, stream.schema) if hot else stream).dropDuplicates(list(key))
+    return (stream.mapInArrow(without_repeats, stream.schema) if hot else stream).dropDuplicates(list(key))
 
 
 def follow_updates(
