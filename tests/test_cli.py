@@ -34,6 +34,16 @@ def test_landing_and_the_daily_run_publish_the_mart(spark, exports, warehouse, t
     assert dict(rows_of(spark.read.parquet(audit), "table_name", "row_count"))["raw_customers"] == 500
 
 
+def test_building_again_replaces_the_mart_and_doubles_nothing(exports, warehouse, target, tmp_path):
+    figures, data_dir = ["recency_days", "frequency_orders", "state_revenue_this_month"], str(tmp_path / "tables")
+    assert main(["build", "--source", str(exports), "--as-of", "2024-05-30T06:00", *target]) == 0
+    assert rows_of(warehouse.read(MART_TABLE), *figures) == [(29, 2, 509_500)] * 500
+
+    assert main(["records", "--source", str(exports), "--data", data_dir]) == 0
+    assert main(["run", "exports_to_mart", "--data", data_dir, "--as-of", "2024-05-31T06:00", *target]) == 0
+    assert rows_of(warehouse.read(MART_TABLE), *figures) == [(30, 2, 509_500)] * 500
+
+
 def test_a_refused_file_sets_the_exit_status(exports, target, capsys):
     (exports / "orders" / "cut_off.csv").write_text("order_id,cust\n1,2\n")
     (exports / "orders" / "nothing.csv").write_text("")

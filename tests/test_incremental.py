@@ -11,7 +11,7 @@ from tillworks.incremental.segment_feed import segment_change_feed, stored_segme
 from tillworks.marts.rfm import rfm_segments
 from tillworks.sources.tables import RawTables, read_table
 
-REFRESH_DATES = [date(2024, 6, 21), date(2024, 6, 26), date(2024, 6, 28)]
+REFRESH_DATES = [date(2024, 6, 21), date(2024, 6, 26), date.max]
 
 
 def stored_files(warehouse):

@@ -39,11 +39,12 @@ def records(spark, *files):
     return frame(spark, "csv_records", [record for file in files for record in file])
 
 
-def test_the_lake_keeps_files_byte_for_byte(spark, tmp_path):
+@pytest.mark.parametrize("name", ["007", "", "_odd name/100%+é=.csv", "é" * 300], ids=["plain", "empty", "odd", "long"])
+def test_the_lake_keeps_files_byte_for_byte(spark, tmp_path, name):
     texts = [REVIEWS_HEADER, *AWKWARD_REVIEWS * 3]
-    sent = records(spark, csv_file("reviews", "_odd name/100%+é=.csv", *texts))
+    sent = records(spark, csv_file("reviews", name, *texts))
     lake = Lake(spark, str(tmp_path), part_records=2)
-    lake.replace("reviews", sent, multiline=True)
+    lake.replace("reviews", sent)
     stored = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("landed/reviews/file=*/part=*/part-*")))
     assert stored == "".join(f"{text}\n" for text in texts).encode()
     assert lake.size_bytes("reviews") == len(stored)

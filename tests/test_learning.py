@@ -7,18 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOADED, add_rows, query, rows_of, side_by_side
+from tests.support import LOADED, add_rows, customer, order, query, rows_of, side_by_side
 from tillworks.defaults import FORECAST_START, TRAINING_CUTOFF
 from tillworks.functions.times import instant
 from tillworks.jobs import JOBS
 from tillworks.learning.classifier import feature_columns, load_model, with_probability
 from tillworks.learning.clusters import ClusterModel
 from tillworks.learning.forecast import forecast_revenue
+from tillworks.learning.late_delivery import late_delivery_model
 from tillworks.learning.lifetime_value import estimate_lifetime_value
 from tillworks.learning.repeat_purchase import QUARTER, buying_histories, read_purchases
 from tillworks.learning.review_text import review_text_model, review_texts
 from tillworks.plain_sql import plain_sql
-from tillworks.schemas import BOUGHT_AT
+from tillworks.schemas import BOUGHT_AT, DELIVERED_AT, DUE_AT
 from tillworks.sources.tables import read_table
 
 # Each job with the column that it learns and the greatest value allowed there.
@@ -140,6 +141,28 @@ def test_buying_features_do_not_depend_on_later_purchases(spark, dirty_dir):
     assert rows_of(histories, *known) == rows_of(blind, *known)
 
 
+def test_lateness_is_learned_only_from_orders_delivered_before_the_cutoff(spark, tmp_path):
+    def orders(name, state, bought, due, delivered, count=40):
+        days = {BOUGHT_AT: bought, DUE_AT: due, DELIVERED_AT: delivered}
+        times = {column: f"2024-{day} 00:00:00" for column, day in days.items()}
+        return [order(f"{name}{number}", state, **times) for number in range(count)]
+
+    data_dir = add_rows(
+        tmp_path,
+        raw_customers=[customer(state, customer_state=state) for state in ("FAR", "NEAR")],
+        raw_orders=[
+            *orders("slow", "FAR", "01-01", "01-21", "01-30"),
+            *orders("quick", "NEAR", "01-01", "01-21", "01-05"),
+            *orders("not yet known", "NEAR", "01-01", "01-21", "03-02", count=4000),
+            *orders("far", "FAR", "04-01", "04-21", "04-05", count=1),
+            *orders("near", "NEAR", "04-01", "04-21", "04-05", count=1),
+            *orders("near but late", "NEAR", "04-01", "04-21", "04-30", count=1),
+        ],
+    )
+    chances = dict(rows_of(late_delivery_model(spark, data_dir), "order_id", "probability"))
+    assert chances["near0"] == chances["near but late0"] < 0.5 < chances["far0"]
+
+
 def test_review_scores_come_from_earlier_words_alone(spark, tmp_path, warehouse):
     # Made-up reviews. The later ones contradict their words, which must not reach the model.
     earlier = [(f"old{number}", *review) for number, review in enumerate([(1, "awful"), (5, "lovely")] * 30)]

@@ -19,7 +19,7 @@ DAY = date(2024, 6, 28)
 
 
 def deliver(spark, lake, dataset, lines):
-    lake.replace(dataset.name, frame(spark, "csv_records", csv_file(dataset.name, "a.csv", *lines)), multiline=False)
+    lake.replace(dataset.name, frame(spark, "csv_records", csv_file(dataset.name, "a.csv", *lines)), plain=True)
 
 
 def statuses(log):

@@ -5,7 +5,7 @@ that date's loads must have finished. These jobs are for raw tables that only gr
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ SUMMARY_TABLE = "marts.sales_by_state_month"
 
 
 def _loaded_by(day: date) -> Column:
-    return F.col(LOADED_AT) < instant(day + timedelta(days=1))
+    return F.col(LOADED_AT) <= instant(datetime.combine(day, time.max))
 
 
 def _ids(rows: DataFrame, id_column: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillworks.operators.skew import lookup_join
 from tillworks.schemas import DATASET_NAMES, FILE_KEY
 from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
-from tillworks.sources.lake import Lake
+from tillworks.sources.lake import Lake, has_plain_name
 from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
 
@@ -87,7 +87,7 @@ def land(records: DataFrame, warehouse: Warehouse, source: str, job_name: str =
     lake, landed = Lake(warehouse.spark, warehouse.root), []
 
     def write(delivery: Row) -> None:
-        lake.replace(delivery.dataset, valid_records.where(F.col("dataset") == delivery.dataset), delivery.multiline)
+        lake.replace(delivery.dataset, valid_records.where(F.col("dataset") == delivery.dataset), delivery.plain)
         landed.append(delivery.dataset)
 
     try:
@@ -109,8 +109,8 @@ def _inspect_files(records: DataFrame) -> DataFrame:
 
 def _announce_deliveries(valid_files: DataFrame) -> list[Row]:
     """One row for each of the five datasets that has a valid file. Gaps and sparse columns are logged."""
-    per_dataset_measures = [F.bool_or("multiline").alias("multiline"), F.collect_set("sparse_columns").alias("sparse")]
-    deliveries = valid_files.groupBy("dataset").agg(*per_dataset_measures).collect()
+    plain = F.bool_and(has_plain_name() & ~F.col("multiline")).alias("plain")
+    deliveries = valid_files.groupBy("dataset").agg(plain, F.collect_set("sparse_columns").alias("sparse")).collect()
     for name in sorted(set(DATASET_NAMES) - {delivery.dataset for delivery in deliveries}):
         log.warning("no valid file of dataset %s was delivered; it is skipped", name)
     for name, _, sparse in deliveries:

@@ -11,7 +11,7 @@ from tillworks.operators import weighted
 from tillworks.operators.latest import latest_rows
 from tillworks.schemas import APPROVED_AT, BOUGHT_AT, DELIVERED_AT, DUE_AT, SHIPPED_AT
 from tillworks.sources.tables import RawTables, read_table
-from tillworks.staging.facts import latest_orders, read_located_orders
+from tillworks.staging.facts import read_latest_orders, read_located_orders
 from tillworks.staging.orders import is_delivered, stage_weighted
 
 CALLED_OFF_STATUSES = ["CANCELED", "UNAVAILABLE"]
@@ -109,7 +109,7 @@ def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives one row per purchase month, from the latest version of each order: how many were approved, handed to the
     carrier, delivered or called off, and the mean time of each stage.
     """
-    return monthly_funnel(latest_orders(read_table(spark, data_dir, "raw_orders")))
+    return monthly_funnel(read_latest_orders(spark, data_dir))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillworks.operators.ordered import rank, scan_large_groups
 from tillworks.operators.skew import lookup_join, salted_join
 from tillworks.scratch import checkpointed
 from tillworks.sources.tables import read_table
-from tillworks.staging.facts import distinct_items, latest_orders, read_located_orders
+from tillworks.staging.facts import distinct_items, read_latest_orders, read_located_orders
 from tillworks.staging.orders import hot_ids, is_delivered
 
 _MIN_BASKETS = 2
@@ -26,11 +26,16 @@ def sold_items(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
     return salted_join(distinct_items(raw_items), orders.where(is_delivered()), ["order_id"], large_orders, "inner")
 
 
-def with_categories(items: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Add the lower-cased ``category`` of each item's product as last listed; null if it is blank or unknown."""
+def with_categories(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """Add the lower-cased ``category`` of each item's product as last listed; null if it is blank or unknown.
+
+    This comes before any other join: if the catalogue is too large to broadcast, the items are scanned once more
+    for their best sellers.
+    """
+    product = trimmed_or_null("product_id").alias("product")
     category = F.lower(trimmed_or_null("product_category_name")).alias("category")
-    products = checkpointed(latest_rows(raw_products, "product_id").select("product_id", category))
-    return lookup_join(items, products, ["product_id"])
+    catalogue = checkpointed(latest_rows(raw_products, "product_id").select(product, category))
+    return lookup_join(raw_items.select("*", product), catalogue, ["product"]).drop("product")
 
 
 def _total_cents(raw_amount: str) -> Column:
@@ -92,9 +97,8 @@ def mine_category_sets(items: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def _read_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = latest_orders(read_table(spark, data_dir, "raw_orders"))
-    return sold_items(read_table(spark, data_dir, "raw_order_items"), orders)
+def _read_categorised_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_categories(read_table(spark, data_dir, "raw_order_items"), read_table(spark, data_dir, "raw_products"))
 
 
 def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +107,8 @@ def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts items, orders and customers, and sums price and freight. Repeated item rows count once, and items of
     unknown products form the null category.
     """
-    items = sold_items(read_table(spark, data_dir, "raw_order_items"), read_located_orders(spark, data_dir))
-    return summarise_categories(with_categories(items, read_table(spark, data_dir, "raw_products")))
+    items = sold_items(_read_categorised_items(spark, data_dir), read_located_orders(spark, data_dir))
+    return summarise_categories(items)
 
 
 def sales_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,8 @@ def sales_by_seller_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An order with items of two sellers counts for both. Sellers with equal revenue in a month share their rank.
     """
-    return summarise_sellers(_read_sold_items(spark, data_dir), read_table(spark, data_dir, "raw_sellers"))
+    items = sold_items(read_table(spark, data_dir, "raw_order_items"), read_latest_orders(spark, data_dir))
+    return summarise_sellers(items, read_table(spark, data_dir, "raw_sellers"))
 
 
 def frequent_category_sets(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
@@ -120,5 +125,5 @@ def frequent_category_sets(spark: SparkSession, data_dir: str, *, min_share: flo
 
     Gives every set, of any size, that at least two delivered orders and ``min_share`` of all baskets contain.
     """
-    items = with_categories(_read_sold_items(spark, data_dir), read_table(spark, data_dir, "raw_products"))
+    items = sold_items(_read_categorised_items(spark, data_dir), read_latest_orders(spark, data_dir))
     return mine_category_sets(items, min_share)

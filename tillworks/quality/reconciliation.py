@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions import money
 from tillworks.operators.weighted import COPIES
 from tillworks.sources.tables import RawTables, read_table
-from tillworks.staging.facts import distinct_items, distinct_payments, latest_orders
+from tillworks.staging.facts import distinct_items, distinct_payments, read_latest_orders
 from tillworks.staging.orders import is_counted, kept_payments, stage_weighted
 
 
@@ -90,6 +90,5 @@ def order_payment_gaps(spark: SparkSession, data_dir: str, *, tolerance: float =
     Gives one row per order whose distinct payments differ from its prices and freight by more than ``tolerance``, as
     ``unpaid``, ``underpaid``, ``overpaid`` or with ``no_items``.
     """
-    orders = latest_orders(read_table(spark, data_dir, "raw_orders"))
     items, payments = (read_table(spark, data_dir, name) for name in ("raw_order_items", "raw_payments"))
-    return find_payment_gaps(orders, items, payments, tolerance)
+    return find_payment_gaps(read_latest_orders(spark, data_dir), items, payments, tolerance)

@@ -12,17 +12,23 @@ from tillworks.sources.tables import no_rows
 
 _PART = ["file", "part"]
 _PART_SCHEMA = "file string, part bigint"
+_NOTE_SCHEMA = f"{_PART_SCHEMA}, file_name string, spans array<struct<first: int, lines: int>>"
 _LANDED = "_LANDED.json"
-_LINE_SPANS = "_line_spans"
+_NOTES = "_notes/parts"
+
+
+def has_plain_name() -> Column:
+    """Whether ``file_name`` can serve as a folder name on any file system."""
+    return F.col("file_name").rlike(r"^[\w.-]{1,200}+\z")
 
 
 class Lake:
     """Landed files lie in ``<root>/landed/<dataset>/file=<name>/part=<n>/``.
 
     A file is stored in parts of ``part_records`` records, so that even a huge one is written and read by many
-    tasks; its parts, joined in order, are the file. Where records span lines, a side table notes the lines of
-    each record. Reading thus never has to guess where a record ends, and a broken quote cannot swallow the
-    records after it.
+    tasks; its parts, joined in order, are the file. A side table has notes on the parts that do not speak for
+    themselves: the true name of a file whose name is not plain, and the lines of each record where records span
+    lines. Reading thus never has to guess where a record ends, and a broken quote cannot swallow later records.
     """
 
     def __init__(self, spark: SparkSession, root: str, part_records: int = 50_000) -> None:
@@ -37,21 +43,24 @@ class Lake:
         """Whether a landing of ``dataset`` has been completed."""
         return self.folder(dataset).has(_LANDED)
 
-    def replace(self, dataset: str, records: DataFrame, multiline: bool) -> None:
-        """Let the files in ``records`` replace the dataset. ``multiline`` says if any record holds a line feed."""
+    def replace(self, dataset: str, records: DataFrame, plain: bool = False) -> None:
+        """Let the files in ``records`` replace the dataset.
+
+        ``plain`` promises that all names are plain and no record holds a line feed, which saves the pass for notes.
+        """
         folder = self.folder(dataset)
-        parts = records.select(
-            F.url_encode("file_name").alias("file"),
-            F.expr(f"abs(record_no) div {self._part_records}").alias("part"),
-            F.abs("record_no").alias("place"),
-            "record_no",
-            "record_text",
+        parts = records.withColumns(
+            {
+                "file": _folder_name(),
+                "part": F.expr(f"abs(record_no) div {self._part_records}"),
+                "place": F.abs("record_no"),
+            }
         )
         in_file_order = parts.repartition(*_PART).sortWithinPartitions(*_PART, "place", "record_no")
         writer = in_file_order.select(*_PART, "record_text").write.partitionBy(*_PART)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder.path, compression="none")
-        if multiline:
-            _line_spans(parts).write.parquet(f"{folder.path}/{_LINE_SPANS}/rows")
+        if not plain:
+            _notes(parts).write.parquet(f"{folder.path}/{_NOTES}")
         folder.write_json(_LANDED, {"part_records": self._part_records})
 
     def records(self) -> DataFrame:
@@ -72,32 +81,36 @@ class Lake:
     def _dataset_records(self, dataset: str) -> DataFrame:
         folder = self.folder(dataset)
         parts = self._spark.read.schema(f"value string, {_PART_SCHEMA}").text(folder.path, wholetext=True)
-        parts = parts.fillna({"file": ""})
-        texts = F.slice("lines", 1, F.size("lines") - 1)
-        if folder.has(_LINE_SPANS):
-            schema = f"{_PART_SCHEMA}, spans array<struct<first: int, lines: int>>"
-            spans = self._spark.read.schema(schema).parquet(f"{folder.path}/{_LINE_SPANS}/rows")
-            parts = parts.join(spans, _PART, "left")
-            texts = F.coalesce(F.transform("spans", _joined_lines), texts)
+        if folder.has(_NOTES):
+            notes = self._spark.read.schema(_NOTE_SCHEMA).parquet(f"{folder.path}/{_NOTES}")
+        else:
+            notes = no_rows(self._spark, _NOTE_SCHEMA)
         # The one-element explode keeps the split from being repeated for every record of the part.
-        split = parts.withColumn("lines", F.explode(F.array(F.split("value", "\n"))))
-        return split.select(*_PART, F.posexplode(texts).alias("index", "record_text")).select(
+        split = parts.join(notes, _PART, "left").withColumn("lines", F.explode(F.array(F.split("value", "\n"))))
+        texts = F.coalesce(F.transform("spans", _joined_lines), F.slice("lines", 1, F.size("lines") - 1))
+        return split.select(*_PART, "file_name", F.posexplode(texts).alias("index", "record_text")).select(
             F.lit(dataset).alias("dataset"),
-            F.url_decode("file").alias("file_name"),
+            F.coalesce("file_name", "file").alias("file_name"),
             (F.col("part") * folder.read_json(_LANDED)["part_records"] + F.col("index")).alias("record_no"),
             "record_text",
             "part",
         )
 
 
-def _line_spans(parts: DataFrame) -> DataFrame:
-    """For each part in which a record spans lines: the first line and the line count of all its records."""
+def _folder_name() -> Column:
+    """A plain name as it is; any other as a recognisable likeness, made unique by a hash."""
+    likeness = F.substring(F.regexp_replace("file_name", r"[^\w.-]", "_"), 1, 100)
+    return F.when(has_plain_name(), F.col("file_name")).otherwise(F.concat(likeness, F.lit("~"), F.md5("file_name")))
+
+
+def _notes(parts: DataFrame) -> DataFrame:
+    """For each part that needs it: its file's name, and the first line and line count of each of its records."""
     counted = parts.withColumn("lines", F.regexp_count("record_text", F.lit("\n")) + 1)
     last_line = F.sum("lines").over(Window.partitionBy(*_PART).orderBy("place", "record_no"))
     numbered = counted.withColumn("first", (last_line - F.col("lines") + 1).cast("int"))
     spans = F.sort_array(F.collect_list(F.struct("first", "lines")))
-    per_part = numbered.groupBy(*_PART).agg(spans.alias("spans"), F.max("lines").alias("longest"))
-    return per_part.where(F.col("longest") > 1).drop("longest")
+    per_part = numbered.groupBy(*_PART, "file_name").agg(spans.alias("spans"), F.max("lines").alias("longest"))
+    return per_part.where((F.col("longest") > 1) | ~has_plain_name()).drop("longest")
 
 
 def _joined_lines(span: Column) -> Column:

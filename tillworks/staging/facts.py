@@ -91,6 +91,11 @@ def addresses_at_purchase(raw_orders: DataFrame, raw_customers: DataFrame) -> Da
     )
 
 
+def read_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`latest_orders` of the raw orders in ``data_dir``."""
+    return latest_orders(read_table(spark, data_dir, "raw_orders"))
+
+
 def read_located_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`located_orders` of the raw tables in ``data_dir``."""
     return located_orders(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers"))
