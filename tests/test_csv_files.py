@@ -41,6 +41,12 @@ def test_a_file_read_in_many_splits_gives_its_records_back(spark, tmp_path, as_i
         assert texts_by_file(spark, tmp_path) == {"reviews/r 1+%.csv": texts}
 
 
+def test_two_stray_quotes_do_not_swallow_a_file_but_the_longest_review_stays_whole(spark, tmp_path):
+    texts = ['1,"stray', *["2,fine"] * 10_000, '3,stray"', '4,"' + "\n" * 5500 + '"']
+    write(tmp_path, "reviews/r.csv", "\n".join(texts))
+    assert texts_by_file(spark, tmp_path) == {"reviews/r.csv": texts}
+
+
 def test_a_mistyped_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no folder of exports"):
         read_export_folder(spark, str(tmp_path / "exprots"))

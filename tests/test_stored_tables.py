@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import local_path, rows_of
+from tests.support import frame, local_path, order, rows_of
+from tillworks.schemas import ORDERS
 from tillworks.scratch import checkpoint_folder, written
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.published_table import PublishedTable
@@ -70,6 +71,17 @@ def test_a_catalog_that_never_saw_the_warehouse_finds_its_tables(spark, warehous
     assert rows_of(read_stored(reopened, "marts.values")) == [("a", 1)]
     with pytest.raises(NotPublished, match="marts.draft"):
         read_stored(reopened, "marts.draft")
+    with pytest.raises(FileNotFoundError, match="marts.unknown"):
+        read_stored(reopened, "marts.unknown")
+
+
+def test_reading_a_raw_table_first_does_not_cost_it_its_buckets(spark, warehouse):
+    orders = frame(spark, "raw_orders", [order("o1")])
+    warehouse.reload(ORDERS, orders)
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_again")
+    assert rows_of(read_stored(reopened, "raw.raw_orders")) == rows_of(orders)
+    reopened.reload(ORDERS, orders)
+    assert rows_of(warehouse.raw(ORDERS).groupBy("customer_id").count()) == [("c1", 1)]
 
 
 def test_two_folders_cannot_share_a_warehouse_name(spark, warehouse, tmp_path):

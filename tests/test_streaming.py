@@ -1,12 +1,24 @@
 """Streams must end in the same rows whatever the batching, the arrival order and the restarts."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.dirty_tables import dirty_tables
-from tests.support import LOADED, add_rows, assert_matches_sql, change, payment, rows_of, share_of, side_by_side
+from tests.support import (
+    AS_IF_LARGE,
+    LOADED,
+    add_rows,
+    assert_matches_sql,
+    change,
+    payment,
+    rows_of,
+    session_settings,
+    share_of,
+    side_by_side,
+)
 from tillworks.jobs import JOBS
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse
@@ -25,26 +37,30 @@ STREAMED_TABLES = {
 
 
 @pytest.fixture(scope="module")
-def restarted(spark, tmp_path_factory):
-    """For each job, its input folder and its result after three deliveries in random order, with a run after each."""
+def deliveries(spark, tmp_path_factory):
+    """How each job compares with its SQL after each of three deliveries. Keys count as hot only in the second."""
     tables = dirty_tables(seed=1)
     folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_TABLES}
+    warehouses = {name: Warehouse.scratch(spark) for name in STREAMED_TABLES}
+    for name, streamed in STREAMED_TABLES.items():
+        add_rows(folders[name], **{table: rows for table, rows in tables.items() if table not in streamed})
 
-    def follow(name):
+    def deliver_and_compare(number, name):
         streamed = {table: tables[table] for table in STREAMED_TABLES[name]}
-        add_rows(folders[name], **{table: rows for table, rows in tables.items() if table not in streamed})
-        warehouse = Warehouse.scratch(spark)
-        for number in range(3):
-            data_dir = add_rows(folders[name], **share_of(streamed, number, 3))
-            result = JOBS[name](spark, data_dir, warehouse)
-        return result, data_dir
+        data_dir = add_rows(folders[name], **share_of(streamed, number, 3))
+        assert_matches_sql(JOBS[name](spark, data_dir, warehouses[name]), data_dir, name)
 
-    return side_by_side(follow, STREAMED_TABLES)
+    outcomes = []
+    for number, settings in enumerate([{}, AS_IF_LARGE, {}]):
+        with session_settings(spark, settings):
+            outcomes.append(side_by_side(partial(deliver_and_compare, number), STREAMED_TABLES))
+    return outcomes
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_three_deliveries_give_the_rows_of_one(restarted, name):
-    assert_matches_sql(*restarted[name].result(), name)
+def test_a_restarted_stream_is_right_after_every_delivery(deliveries, name):
+    for comparisons in deliveries:
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["stream_status_counts", "stream_overdue_orders", "stream_order_payment_match"])

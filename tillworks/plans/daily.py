@@ -137,15 +137,21 @@ def build_from_exports(records: DataFrame, warehouse: Warehouse, source: str, as
 
 
 def daily_sales_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, execution_date: date = AS_OF.date()
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    execution_date: date = AS_OF.date(),
+    fresh: bool = False,
 ) -> DataFrame:
     """Land the source files, run the daily job on them as of 06:00 on ``execution_date``, and return its log.
 
-    The log has one row for each step of :class:`DailyRun`, with its status and what it measured.
+    The log has one row for each step of :class:`DailyRun`, with its status and what it measured. A date that has
+    already succeeded in the warehouse is run again only if ``fresh`` is set.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     land(read_known_records(spark, data_dir), warehouse, table_path(data_dir, "csv_records"), "daily_sales_run")
-    return DailyRun(Lake(spark, warehouse.root), warehouse, execution_date).run()
+    return DailyRun(Lake(spark, warehouse.root), warehouse, execution_date, fresh=fresh).run()
 
 
 def exports_to_mart(

@@ -18,6 +18,9 @@ from tillworks.schemas import DATASET_NAMES, FILE_KEY
 from tillworks.scratch import checkpointed, written
 from tillworks.sources.files import Folder
 
+# No record that fits its declared widths has this many lines, so quotes further apart are two stray ones.
+_MOST_RECORD_LINES = 10_000
+
 _DATASET_IN_NAME = rf"(?<![a-z])({'|'.join(DATASET_NAMES)})(?![a-z])"
 _LEAVES_QUOTE_OPEN = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 _STAYS_IN_QUOTE = rf'^{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
@@ -82,7 +85,8 @@ def _multiline_spans(lines: DataFrame, large_files: HotKeys) -> DataFrame:
     toggles = lines.where("toggles").select(*FILE_KEY, "line_no", "toggle_no", "outside_no", opens, ending)
     pairs = scan_groups(toggles, FILE_KEY, ["toggle_no"], {"next": following("ending")}, large_files)
     only_quoted_text_between = F.col("next.outside_no") == F.col("outside_no") + 1
-    fits = F.coalesce(F.col("opens") & F.col("next.closes") & only_quoted_text_between, F.lit(False))
+    is_near = F.col("next.line_no") - F.col("line_no") < _MOST_RECORD_LINES
+    fits = F.coalesce(F.col("opens") & F.col("next.closes") & only_quoted_text_between & is_near, F.lit(False))
     pairs = checkpointed(pairs.withColumns({"fits": fits, "misfit_no": F.when(~fits, F.col("toggle_no"))}))
     # A line that ends a record cannot also start one, so in a run of fitting pairs every other one is taken.
     runs = scan_groups(pairs, FILE_KEY, ["toggle_no"], {"last_misfit": previous("misfit_no")}, large_files)

@@ -8,12 +8,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillworks.schemas import SOURCE_FILE, Dataset
+from tillworks.schemas import DATASETS, SOURCE_FILE, TYPED_ORDERS, Dataset
 from tillworks.scratch import scratch_path
 from tillworks.sources.files import Folder
 
 LAYERS = ("raw", "staging", "marts")
 _LAYOUT_FILE = "_layout.json"
+_RAW_TABLES = {f"raw.{dataset.table}": dataset for dataset in (*DATASETS, TYPED_ORDERS)}
 
 
 class Warehouse:
@@ -110,15 +111,19 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a stored table or view."""
+        if table in _RAW_TABLES:
+            return self.raw(_RAW_TABLES[table])
         if not self.spark.catalog.tableExists(self.sql_name(table)):
             self._register(table)
         return self.spark.table(self.sql_name(table))
 
     def _register(self, table: str) -> None:
         """Bring the catalog up to date with the files of a table."""
-        name, path = self.sql_name(table), self.path(table)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_text(path)}")
-        if any("=" in entry for entry in Folder(self.spark, path).subfolders()):
+        name, folder = self.sql_name(table), Folder(self.spark, self.path(table))
+        if not folder.has(""):
+            raise FileNotFoundError(f"the warehouse at {self.root} stores no table {table}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_text(folder.path)}")
+        if any("=" in entry for entry in folder.subfolders()):
             self.spark.catalog.recoverPartitions(name)
 
     def point(self, table: str, path: str, schema: str) -> str:
