@@ -19,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.pieces import NO_PLACE, PieceModel, Segmenter
-from tillworks.llm.word_lookup import BLOCK_BYTES, with_word_lookup
+from tillworks.llm.word_lookup import BLOCK_BYTES, block_range, with_word_lookup
 from tillworks.llm.words import Words
 
 _PIECES = "text string, id int, place int, right_length int, low int, high int"
+_EDGE = "struct<end int, start int, id int, place int, tested_at int, low int, high int>"
 _LATTICE_BYTES = 256
+_SHARES = 64
 
 
 def encode(
@@ -37,19 +39,16 @@ def encode(
 
     def answer(asked: DataFrame) -> DataFrame:
         # A fixed number of partitions, since a word grows a hundredfold after the shuffle has been measured.
-        asked = asked.repartition(int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
-        return asked.join(encode_words(asked.select("word").distinct(), model), "word")
+        partitions = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = asked.withColumn("share", F.pmod(F.xxhash64("word"), F.lit(partitions * _SHARES)).cast("int"))
+        askers = dealt.repartition(partitions, "share").groupBy("word", "share", block_range())
+        words = askers.agg(F.collect_list("block").alias("blocks")).select("share", "word", "blocks")
+        return _with_ids(words, model).select(F.explode("blocks").alias("block"), "word", "ids")
 
     split = partial(Segmenter(model.pieces).words, max_bytes=_LATTICE_BYTES)
     return with_word_lookup(documents, text, split, answer, _joined, "token_ids array<int>", block_bytes)
 
 
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each distinct, non-empty ``word``, in which spaces stand as themselves."""
-    lattices = _edges(words, model).groupBy("word").agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    return lattices.select("word", _backward(_forward(F.col("edges")), model).alias("ids"))
-
-
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
     """The text of an array of ids; null for null.
 
@@ -61,33 +60,47 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     return F.regexp_replace(F.make_valid_utf8(F.unhex(spelled).cast("string")), r"\A ", "")
 
 
+def _with_ids(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of each ``word``.
+
+    The words are partitioned by ``share`` and their edges arise in the order of a running number. Grouping by these
+    two thus needs no shuffle, and finds its input sorted. Only a word's first edge carries its other columns.
+    """
+    edges = _edges(words.withColumn("number", F.monotonically_increasing_id()), model)
+    carried = edges.select("number", "share", "edge", F.when(F.col("end") == 1, F.struct(*words.columns)).alias("own"))
+    lattices = carried.groupBy("number", "share").agg(
+        F.first("own", ignorenulls=True).alias("own"), F.sort_array(F.collect_list("edge")).alias("edges")
+    )
+    return lattices.select("own.*", _backward(_forward(F.col("edges")), model).alias("ids"))
+
+
 def _edges(words: DataFrame, model: PieceModel) -> DataFrame:
     """One ``edge`` per occurrence of a piece in a word, and per character that is no piece."""
     pieces = words.sparkSession.createDataFrame(model.pieces, _PIECES)
     longest = pc.max(pc.utf8_length(model.pieces["text"])).as_py()
-    end, length, text = F.col("end"), F.col("length"), F.col("text")
+    start, end, text = F.col("start"), F.col("end"), F.col("text")
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
-        .withColumn("text", F.substring("word", end - length + 1, length))
+        .withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+        .withColumn("text", F.substring("word", start + 1, end - start))
     )
     # The piece table has the size of the model's vocabulary, whatever the size of the corpus.
-    matched = substrings.join(F.broadcast(pieces), "text", "left").where(F.col("id").isNotNull() | (length == 1))
-    matched = matched.fillna({"place": NO_PLACE, "right_length": 1, "low": NO_PLACE, "high": len(model.pieces)})
+    matched = substrings.join(F.broadcast(pieces), "text", "left").where(F.col("id").isNotNull() | (end - start == 1))
     piece_or_character = F.coalesce("id", -1 - F.ascii(text)).alias("id")
-    edge = F.struct("end", "length", piece_or_character, "place", "right_length", "low", "high")
-    return matched.select("word", edge.alias("edge"))
+    tested_at = F.when(end - start > 1, end - F.col("right_length") - 1).alias("tested_at")
+    place = F.coalesce("place", F.lit(NO_PLACE)).alias("place")
+    return matched.withColumn("edge", F.struct("end", "start", piece_or_character, place, tested_at, "low", "high"))
 
 
 def _forward(edges: Column) -> Column:
-    """The best edge into each position. Edges come by end and then by length, so a later one is the better."""
+    """The best edge into each position. Edges come by end and longest first, so that is the first one allowed."""
 
     def step(best: Column, edge: Column) -> Column:
-        before = F.coalesce(F.get(best, edge["end"] - edge["right_length"] - 1)["place"], F.lit(NO_PLACE))
-        allowed = before.between(edge["low"], edge["high"] - 1)
-        return F.when(allowed, F.concat(F.slice(best, 1, edge["end"] - 1), F.array(edge))).otherwise(best)
+        before = F.get(best, edge["tested_at"])["place"]
+        allowed = edge["tested_at"].isNull() | (before >= edge["low"]) & (before < edge["high"])
+        return F.when((F.size(best) < edge["end"]) & allowed, F.concat(best, F.array(edge))).otherwise(best)
 
-    return F.aggregate(edges, F.slice(edges, 1, 0), step)
+    return F.aggregate(edges, F.array().cast(f"array<{_EDGE}>"), step)
 
 
 def _backward(best: Column, model: PieceModel) -> Column:
@@ -101,7 +114,7 @@ def _backward(best: Column, model: PieceModel) -> Column:
         return F.when(edge["id"] >= 0, F.array(edge["id"])).otherwise(in_bytes)
 
     def step(path: Column, edge: Column) -> Column:
-        longer = F.struct((edge["end"] - edge["length"]).alias("start"), F.concat(spelled(edge), path["ids"]).alias("ids"))
+        longer = F.struct(edge["start"].alias("start"), F.concat(spelled(edge), path["ids"]).alias("ids"))
         return F.when(edge["end"] > path["start"], path).otherwise(longer)
 
     empty = F.struct(F.lit(None).cast("int").alias("start"), F.array().cast("array<int>").alias("ids"))

@@ -11,14 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.batches import runs, small_batches
 from tillworks.llm.words import Words
 
 BLOCK_BYTES = 32 << 20
+_BLOCK_BITS = 24
 _PARCELS = "block bigint, parcel binary"
 
 
@@ -46,31 +48,40 @@ def with_word_lookup(
                 words = pa.chunked_array([split(rows[text]).vocabulary for rows in _opened([parcel])]).unique()
                 yield pa.record_batch({"block": np.full(len(words), block), "word": words})
 
-    def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = pa.Table.from_batches(_opened(replies["parcel"])) if len(replies) else no_answers
-        answers, finished = answers.combine_chunks(), []
-        for rows in _opened(block["parcel"]):
-            words = split(rows[text])
-            places = pc.index_in(words.vocabulary, value_set=answers["word"])
-            if places.null_count:
-                raise RuntimeError("the documents changed between two readings; store them first")
-            columns = [*rows.columns, *combine(words, answers.drop_columns("word").take(places))]
-            finished.append(pa.record_batch(columns, [*rows.schema.names, *added.names]))
-        return pa.Table.from_batches(finished)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel, replies in zip(batch["parcel"], batch["replies"]):
+                answers = pa.Table.from_batches(_opened(replies.values)).combine_chunks() if replies.is_valid else nothing
+                for rows in _opened([parcel]):
+                    words = split(rows[text])
+                    columns = [*rows.columns, *combine(words, _in_order_of(words.vocabulary, answers))]
+                    yield pa.record_batch(columns, [*rows.schema.names, *added.names])
 
     blocks = _blocks(documents, text, block_bytes)
     answered = answer(blocks.mapInArrow(ask, "block bigint, word string"))
-    no_answers = answered.drop("block").limit(0).toArrow()
-    replies = answered.sortWithinPartitions("block", "word").mapInArrow(_parcels_by_block, _PARCELS)
-    met = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    return met.applyInArrow(finish, StructType([*documents.schema, *added]))
+    nothing = to_arrow_schema(answered.drop("block").schema).empty_table()
+    sent_back = answered.sortWithinPartitions("block", "word").mapInArrow(_parcels_by_block, _PARCELS)
+    met = blocks.join(sent_back.groupBy("block").agg(F.collect_list("parcel").alias("replies")).hint("merge"), "block", "left")
+    return met.mapInArrow(finish, StructType([*documents.schema, *added]))
+
+
+def block_range() -> Column:
+    """A number shared by the blocks of 4096 partitions, for grouping the blocks that ask for a word in bounded lists."""
+    return F.shiftright("block", _BLOCK_BITS + 12)
+
+
+def _in_order_of(vocabulary: pa.Array, answers: pa.Table) -> pa.Table:
+    places = pc.index_in(answers["word"], value_set=vocabulary)
+    if len(places) - places.null_count != len(vocabulary):
+        raise RuntimeError("the documents changed between two readings; store them first")
+    return answers.drop_columns("word").filter(places.is_valid()).take(pc.sort_indices(places.drop_null()))
 
 
 def _blocks(documents: DataFrame, text: str, block_bytes: int) -> DataFrame:
     """Pack the rows of each partition into parcels of about ``block_bytes``, numbered across partitions."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, waiting = TaskContext.get().partitionId() << 24, []
+        block, waiting = TaskContext.get().partitionId() << _BLOCK_BITS, []
         for rows in small_batches(batches, text):
             waiting.append(rows)
             if sum(part.nbytes for part in waiting) >= block_bytes:
@@ -92,7 +103,7 @@ def _parcels_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _parcel(block: int, batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, batches[0].schema, options=options) as writer:
         for batch in batches:
             writer.write_batch(batch)
