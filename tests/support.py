@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plain_sql import plain_sql
 from tillworks.schemas import TABLE_SCHEMAS, Dataset
-from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS
+from tillworks.session import BROADCAST_ROWS, HOT_KEY_ROWS
 from tillworks.sources.tables import RawTables
 
 Record = dict[str, Any]
@@ -25,7 +25,6 @@ LOADED = datetime(2024, 6, 1, 6)
 # Sends small tables down the paths meant for huge ones: hot keys, many partitions and no broadcasts.
 AS_IF_LARGE = {
     HOT_KEY_ROWS.key: "6",
-    HOT_KEY_MIN_BYTES.key: "0",
     BROADCAST_ROWS.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -14,24 +14,28 @@ from tillworks.ingest.landing import land
 from tillworks.jobs import JOBS
 from tillworks.plans.daily import DailyRun, build_from_exports
 from tillworks.plans.gate import GateClosed
+from tillworks.schemas import FILE_KEY, READ_ERROR
 from tillworks.scratch import checkpointed
 from tillworks.session import build_session
 from tillworks.sources.csv_files import read_export_folder
 from tillworks.sources.lake import Lake
+from tillworks.sources.landed_tables import expose_lake
 from tillworks.sources.stored import NotPublished, read_stored
 from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.model import Tiers
+from tillworks.staging.tiers import change_tiers
 
 _SHOWN_ROWS = 40
 _SOURCE_HELP = "folder of CSV exports, each in a subfolder named after its dataset or with the dataset in its name"
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+    Sequence[datetime]: {"type": datetime.fromisoformat, "nargs": "+"},
 }
 
 log = logging.getLogger(__name__)
@@ -70,13 +74,17 @@ def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehou
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Validate CSV exports and land the good files in the warehouse's lake."""
-    return land(read_export_folder(spark, options.source), _open_warehouse(spark, options), options.source)
+    records, warehouse = read_export_folder(spark, options.source), _open_warehouse(spark, options)
+    summary = land(records, warehouse, options.source)
+    expose_lake(warehouse)
+    return summary
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the daily job from landed files to the tested mart, resuming a run that was stopped."""
-    lake, tiers = Lake(spark, options.lake or options.warehouse), Tiers(options.high, options.medium)
-    return DailyRun(lake, _open_warehouse(spark, options), options.date, tiers, options.fresh).run()
+    warehouse = _open_warehouse(spark, options)
+    change_tiers(warehouse, options.high, options.medium)
+    return DailyRun(Lake(spark, options.lake or options.warehouse), warehouse, options.date, options.fresh).run()
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,9 +95,10 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store CSV exports as a new csv_records table, which the profiling and loading jobs read."""
-    path = table_path(options.data, "csv_records")
-    read_export_folder(spark, options.source).write.parquet(path)
-    return spark.read.parquet(path).groupBy("dataset").agg(F.count("*").alias("records"))
+    records = read_export_folder(spark, options.source)
+    records.where(F.isnull(READ_ERROR)).drop(READ_ERROR).write.parquet(table_path(options.data, "csv_records"))
+    files = records.groupBy(*FILE_KEY, READ_ERROR).agg(F.count_if(F.col("record_no") != 0).alias("records"))
+    return files.withColumn("status", F.when(F.isnull(READ_ERROR), "success").otherwise("failed"))
 
 
 def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -122,8 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     daily = _add_command(commands, "daily", _daily)
     daily.add_argument("--date", required=True, type=date.fromisoformat, help="execution date")
     daily.add_argument("--lake", help="root that the files were landed in, if not the warehouse")
-    daily.add_argument("--high", type=float, default=Tiers.high, help="least value of a high-value order")
-    daily.add_argument("--medium", type=float, default=Tiers.medium, help="least value of a medium-value order")
+    daily.add_argument("--high", type=float, help="least value of a high-value order, from now on")
+    daily.add_argument("--medium", type=float, help="least value of a medium-value order, from now on")
     daily.add_argument("--fresh", action="store_true", help="start from the first step instead of resuming")
     _add_warehouse(daily, required=True)
 

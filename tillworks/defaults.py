@@ -11,6 +11,7 @@ AS_OF = datetime(2024, 6, 28, 6)
 DAY_BEFORE = datetime(2024, 6, 27, 6)
 QUARTER_BEFORE = datetime(2024, 3, 28, 6)
 LAST_FULL_BUILD = date(2024, 6, 21)
+MERGE_RUN_TIMES = (datetime(2024, 6, 29, 6), datetime(2024, 6, 30, 6), datetime(2024, 7, 8, 6))
 ARCHIVE_CUTOFF = datetime(2024, 1, 1)
 TRAINING_CUTOFF = datetime(2024, 3, 1)
 FORECAST_START = date(2024, 3, 4)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.text import sql_text
 from tillworks.functions.times import lenient_time
 from tillworks.schemas import Field
 
@@ -33,16 +34,19 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add the ``fields`` of ``record_text``, or null if its quoting breaks RFC 4180.
+def fields_sql(record: str) -> str:
+    """The fields of a record, or null if its quoting breaks RFC 4180.
 
     Enclosing quotes are gone, but quotes inside a field stay doubled until :func:`unescaped` reads it.
     """
-    record = F.col("record_text")
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    enclosed = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    fields = F.when(is_plain, F.split(record, ",")).when(record.rlike(_RECORD), enclosed)
-    return computed_once(records, {"fields": fields})
+    is_plain = " AND ".join(f"NOT contains({record}, '{special}')" for special in ('"', r"\n", r"\r"))
+    return f"""CASE WHEN {is_plain} THEN split({record}, ',')
+        WHEN {record} RLIKE {sql_text(_RECORD)} THEN regexp_extract_all({record} || ',', {sql_text(_NEXT_FIELD)}) END"""
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of ``record_text``, as :func:`fields_sql` gives them."""
+    return computed_once(records, {"fields": F.expr(fields_sql("record_text"))})
 
 
 def unescaped(field: Column) -> Column:

@@ -17,3 +17,8 @@ def trimmed_or_null(name: str) -> Column:
 def code(name: str) -> Column:
     """A status or state code: trimmed and upper-cased."""
     return F.upper(F.trim(name))
+
+
+def sql_text(value: str) -> str:
+    """``value`` as an SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import code, has_text
 from tillworks.functions.times import instant
-from tillworks.operators.latest import greatest_rows, latest_rows
+from tillworks.operators.latest import greatest_rows
 from tillworks.operators.ordered import following, running_total, scan_groups
 from tillworks.operators.skew import lookup_join
 from tillworks.schemas import LOADED_AT, ORDERS, TABLE_SCHEMAS
-from tillworks.scratch import checkpointed
-from tillworks.sources.keyed_table import KeyedTable, batch_at, moment_after
+from tillworks.scratch import checkpointed, written
+from tillworks.sources.intake import Intake
+from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import read_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import hot_ids
@@ -37,57 +38,76 @@ def keyed_changes(changes: DataFrame) -> DataFrame:
 
 
 class MergedOrders:
-    """An orders table that starts from an export and then follows the change feed.
+    """An orders table that starts from the exported orders and follows the change feed.
 
-    A change applies only if it is newer than the stored version, and a deleted order stays as a hidden marker.
-    The result thus depends neither on batching nor on arrival order, and a late change cannot revive an order.
-    Progress is measured in ``received_at``, so the feed must be complete up to the last such time that it shows.
+    Each order keeps the newest of all versions offered, and a deleted order stays as a hidden marker. The result
+    thus depends neither on batching, nor on arrival order, nor on replays, and a late change cannot revive an order.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        schema = f"{ORDERS.data_schema}, version_at timestamp_ntz, change_id bigint, deleted boolean"
+        schema = f"{ORDERS.data_schema}, version_at timestamp_ntz, change_id bigint, deleted boolean, spelling string"
+        self._warehouse = warehouse
         self._table = KeyedTable(warehouse, MERGED_TABLE, ["order_id"], schema)
         self.keyless = KeyedTable(warehouse, KEYLESS_TABLE, ["change_id"], TABLE_SCHEMAS["order_changes"])
 
-    def start_from(self, raw_orders: DataFrame) -> None:
-        """Store the latest exported row of each order, unless the table has been started before."""
-        latest = latest_rows(raw_orders.where(has_text("order_id")), "order_id")
-        version = {"version_at": F.col(LOADED_AT), "change_id": F.lit(None), "deleted": F.lit(False)}
-        self._table.merge(0, latest.withColumns(version))
-
-    def catch_up(self, changes: DataFrame, batches: int) -> None:
-        """Merge what was received since the last stored batch, in ``batches`` equal spans of time."""
+    def catch_up(self, data_dir: str, received_by: datetime = datetime.max, batches: int = 1) -> None:
+        """Merge the exported orders, and the changes received by that time, that have not been taken in before."""
+        exports = Intake(self._warehouse, f"{MERGED_TABLE}.exports", data_dir, ["raw_orders"], LOADED_AT)
+        if exports.is_behind() or self._table.last_batch is None:
+            self.merge_export(exports.pending("raw_orders"))
+            exports.commit()
+        feed = Intake(self._warehouse, f"{MERGED_TABLE}.feed", data_dir, ["order_changes"], "received_at")
+        if feed.is_behind(received_by):
+            self.merge_changes(written(feed.pending("order_changes", received_by)), batches)
+            feed.commit(received_by)
+
+    def merge_export(self, raw_orders: DataFrame) -> None:
+        """Offer exported rows as the versions of their load time."""
+        version = {"version_at": F.col(LOADED_AT), "change_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+        self._offer(raw_orders.withColumns(version))
+
+    def merge_changes(self, changes: DataFrame, batches: int) -> None:
+        """Offer ``changes`` in ``batches`` equal spans of the time received, and set those without an order aside."""
         if batches < 1:
             raise ValueError(f"batches must be positive, got {batches}")
-        first, last = _pending(changes, self._table).agg(F.min("received_at"), F.max("received_at")).first()
+        received, is_keyless = F.col("received_at"), ~has_text("order_id")
+        first, last, keyless = changes.agg(F.min(received), F.max(received), F.count_if(is_keyless)).first()
         if last is None:
             return
-        self.keyless.merge(batch_at(last), _pending(changes, self.keyless).where(~has_text("order_id")).distinct())
-        for batches_left in reversed(range(batches)):
-            self.merge_through(changes, last - (last - first) * batches_left / batches)
-
-    def merge_through(self, changes: DataFrame, received_by: datetime) -> None:
-        """Merge the pending changes received by that time as one batch. Repeating a batch changes nothing."""
-        batch = keyed_changes(_pending(changes, self._table).where(F.col("received_at") <= instant(received_by)))
-        versions = batch.select(
-            *ORDERS.columns, F.col("changed_at").alias("version_at"), "change_id", is_delete().alias("deleted")
-        )
-        winners = checkpointed(greatest_rows(versions, ["order_id"], ["version_at", "change_id"]))
-        # An exported row has no change id and beats a change of the very same time.
-        age = F.struct("version_at", F.isnull("change_id").alias("exported"), "change_id")
-        offers = winners.select("order_id", age.alias("offered"))
-        contested = lookup_join(self._table.read(), offers, ["order_id"], "inner")
-        stale = contested.where(age >= F.col("offered")).select("order_id")
-        self._table.merge(batch_at(received_by), winners.join(stale, "order_id", "anti"))
+        if keyless:
+            self.keyless.merge(self.keyless.next_batch, changes.where(is_keyless).distinct())
+        waiting = changes.withColumns({"version_at": F.col("changed_at"), "deleted": is_delete()})
+        for limit in sorted({last - (last - first) * later / batches for later in range(batches)}):
+            self._offer(waiting.where(received <= instant(limit)))
+            waiting = waiting.where(received > instant(limit))
 
     def read(self) -> DataFrame:
         """The orders that exist now."""
-        return self._table.read().where(~F.col("deleted")).drop("deleted")
+        return self._table.read().where(~F.col("deleted")).drop("deleted", "spelling")
+
+    def as_raw(self) -> DataFrame:
+        """The orders that exist now, in the shape that staging reads."""
+        return self.read().withColumnRenamed("version_at", LOADED_AT)
+
+    def as_raw_sql(self) -> str:
+        """:meth:`as_raw` as a subquery."""
+        return f"(SELECT *, version_at AS {LOADED_AT} FROM {self._table.as_sql()} WHERE NOT deleted)"
+
+    def _offer(self, versions: DataFrame) -> None:
+        ids = {"order_id": F.trim("order_id"), "spelling": F.col("order_id")}
+        keyed = versions.where(has_text("order_id")).withColumns(ids)
+        newest = _newest(keyed.select(*ORDERS.columns, "version_at", "change_id", "deleted", "spelling"))
+        if self._table.last_batch is not None:
+            offers = checkpointed(newest)
+            contested = lookup_join(self._table.read(), offers.select("order_id"), ["order_id"], "semi")
+            newest = _newest(offers.unionByName(contested))
+        self._table.merge(self._table.next_batch, newest)
 
 
-def _pending(changes: DataFrame, table: KeyedTable) -> DataFrame:
-    """The changes received after the last batch of ``table``."""
-    return changes.where(F.col("received_at") >= instant(moment_after(table.last_batch or 0)))
+def _newest(versions: DataFrame) -> DataFrame:
+    """An exported row beats a change of the very same time. Rows of one export go by their values as written."""
+    ranked = versions.withColumn("exported", F.isnull("change_id"))
+    return greatest_rows(ranked, ["order_id"], ["version_at", "exported", "change_id", "spelling"]).drop("exported")
 
 
 def status_runs(changes: DataFrame) -> DataFrame:
@@ -121,11 +141,10 @@ def orders_upsert(
     """Merge the change feed into the stored orders table, in place of a daily reload.
 
     The table starts from the raw orders. Each order then follows its newest change, whenever that arrives; a rerun
-    takes in only what was received since. Gives one row per order that has not been deleted.
+    takes in only the files added since. Gives one row per order that has not been deleted.
     """
     orders = MergedOrders(warehouse or Warehouse.scratch(spark))
-    orders.start_from(read_table(spark, data_dir, "raw_orders"))
-    orders.catch_up(read_table(spark, data_dir, "order_changes"), batches)
+    orders.catch_up(data_dir, batches=batches)
     return orders.read()
 
 

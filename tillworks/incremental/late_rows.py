@@ -1,13 +1,14 @@
 """Taking newly loaded raw rows into the stored staged orders and the stored sales summary.
 
-Progress is a load date: a table refreshed through a date reflects exactly the raw rows loaded on or before it, so
-that date's loads must have finished. These jobs are for raw tables that only grow; after a full reload, rebuild.
+A table is built in full from the rows loaded by some date, and then refreshed with whatever has not been taken in,
+file by file. Refreshing relies on raw tables that only grow. If what the full build read has changed since, as after
+a reload, or the tier thresholds have, that build is done again.
 """
 
-from collections.abc import Callable
+from dataclasses import astuple
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import LAST_FULL_BUILD
@@ -16,117 +17,112 @@ from tillworks.marts.sales import STATE_MONTH, STATE_MONTH_SCHEMA, SUMMARY_INPUT
 from tillworks.operators.compare import compare_versions
 from tillworks.operators.skew import lookup_join
 from tillworks.schemas import LOADED_AT
-from tillworks.scratch import checkpointed, written
+from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
+from tillworks.sources.intake import Intake
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import is_delivered, stage_orders, stage_weighted
+from tillworks.staging.orders import STAGING_SOURCES, is_delivered, stage_orders, stage_weighted
+from tillworks.staging.subsets import rows_matching, trimmed_ids
+from tillworks.staging.tiers import stored_tiers
 
 STAGED_TABLE = "staging.stg_orders_stored"
 SALES_TABLE = "staging.delivered_sales"
-SUMMARY_TABLE = "marts.sales_by_state_month"
+SUMMARY_TABLE = "marts.sales_by_state_month_stored"
 
+_SOURCES = [dataset.table for dataset in STAGING_SOURCES]
 
-def _loaded_by(day: date) -> Column:
-    return F.col(LOADED_AT) <= instant(datetime.combine(day, time.max))
 
+def rows_of_touched_orders(raw: RawTables, new: RawTables, staged: DataFrame) -> RawTables:
+    """All raw rows of the orders that have a new row, a new payment, or a ``staged`` row of a re-sent customer."""
+    resent = checkpointed(trimmed_ids(new.customers, "customer_id").distinct())
+    of_resent = lookup_join(staged, resent, ["customer_id"], "semi").select("order_id")
+    touched = checkpointed(of_resent.union(new.orders.select("order_id")).union(new.payments.select("order_id")))
+    by_order = [raw.orders, raw.payments]
+    orders, payments = concurrently(staged.sparkSession, lambda rows: rows_matching(rows, touched, "order_id"), by_order)
+    return RawTables(orders, rows_matching(raw.customers, orders, "customer_id"), payments)
 
-def _ids(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.select(F.trim(id_column).alias(id_column))
 
+class StoredStaging:
+    """The staged orders kept as a table. ``refreshed`` marks the orders restaged since the full build."""
 
-def _rows_of(raw_table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The raw rows whose trimmed id is in the one column of ``ids``, written out so that the table is read once."""
-    (id_column,) = ids.columns
-    keyed = raw_table.withColumn("_id", F.trim(id_column))
-    return written(lookup_join(keyed, ids.toDF("_id"), ["_id"], "semi").drop("_id"))
+    name = STAGED_TABLE
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse, self.tiers = warehouse, stored_tiers(warehouse)
 
-def last_load_date(raw: RawTables) -> date:
-    """The date of the newest row of any of the tables; the earliest possible date if all are empty."""
-    orders, customers, payments = (table.select(LOADED_AT) for table in raw)
-    return orders.union(customers).union(payments).agg(F.max(LOADED_AT).cast("date")).first()[0] or date.min
+    def read(self) -> DataFrame:
+        return KeyedTable.find(self.warehouse, STAGED_TABLE).read()
 
+    def build(self, raw: RawTables) -> int:
+        """Stage all of ``raw``, and return the number of the stored batch."""
+        rows = stage_orders(raw, self.tiers).withColumn("refreshed", F.lit(False))
+        return KeyedTable(self.warehouse, STAGED_TABLE, ["order_id"], rows.schema).replace(rows)
 
-class StoredStaging:
-    """The result of ``stage`` kept as a table. ``refreshed`` marks the orders restaged since the first build."""
-
-    def __init__(
-        self,
-        raw: RawTables,
-        warehouse: Warehouse,
-        table: str = STAGED_TABLE,
-        stage: Callable[[RawTables], DataFrame] = stage_orders,
-    ) -> None:
-        self._raw = raw
-        self._stage = stage
-        self._touched: dict[tuple[date, date], DataFrame] = {}
-        schema = self._staged(raw.where(F.lit(False)), refreshed=False).schema
-        self._table = KeyedTable(warehouse, table, ["order_id"], schema, repeats=True)
-
-    def read(self, through: date = date.max) -> DataFrame:
-        """The stored rows as they stood after the last refresh on or before ``through``."""
-        return self._table.read(through.toordinal())
-
-    def refresh(self, through: date) -> None:
-        """Build the table, or restage only the orders that rows loaded since the last refresh touch."""
-        if self._table.has_batch(through.toordinal()):
-            return
-        known, last = self._raw.where(_loaded_by(through)), self._table.last_batch
-        if last is None:
-            self._table.merge(through.toordinal(), self._staged(known, refreshed=False))
-            return
-        touched = self.touched_orders(date.fromordinal(last), through)
-        by_order = [known.orders, known.payments]
-        orders, payments = concurrently(touched.sparkSession, lambda table: _rows_of(table, touched), by_order)
-        customers = _rows_of(known.customers, checkpointed(_ids(orders, "customer_id").distinct()))
-        self._table.merge(through.toordinal(), self._staged(RawTables(orders, customers, payments), refreshed=True))
-
-    def touched_orders(self, since: date, through: date) -> DataFrame:
-        """The ids of orders with a new row, a new payment or a re-sent customer in the loads after ``since``."""
-        if (since, through) not in self._touched:
-            new = self._raw.where(_loaded_by(through) & ~_loaded_by(since))
-            resent = checkpointed(_ids(new.customers, "customer_id").distinct())
-            of_resent = lookup_join(self.read(since), resent, ["customer_id"], "semi").select("order_id")
-            touched = of_resent.union(_ids(new.orders, "order_id")).union(_ids(new.payments, "order_id"))
-            self._touched[since, through] = checkpointed(touched.distinct())
-        return self._touched[since, through]
-
-    def _staged(self, raw: RawTables, refreshed: bool) -> DataFrame:
-        return self._stage(raw).withColumn("refreshed", F.lit(refreshed))
-
-
-def _stage_sales(raw: RawTables) -> DataFrame:
-    return stage_weighted(raw).where(is_delivered()).select("customer_id", *SUMMARY_INPUT)
+    def refresh(self, raw: RawTables, new: RawTables) -> None:
+        """Restage only the orders that the ``new`` rows of ``raw`` touch."""
+        table = KeyedTable.find(self.warehouse, STAGED_TABLE)
+        restaged = stage_orders(rows_of_touched_orders(raw, new, table.read()), self.tiers)
+        table.merge(table.next_batch, restaged.withColumn("refreshed", F.lit(True)))
 
 
 class StoredSummary:
-    """The sales summary by state and month, kept as a table on top of a stored copy of the rows it counts."""
-
-    def __init__(self, raw: RawTables, warehouse: Warehouse) -> None:
-        self._sales = StoredStaging(raw, warehouse, SALES_TABLE, _stage_sales)
-        self._table = KeyedTable(warehouse, SUMMARY_TABLE, STATE_MONTH, STATE_MONTH_SCHEMA)
-
-    def read(self, through: date = date.max) -> DataFrame:
-        """The summary as it stood after the last refresh on or before ``through``."""
-        return self._table.read(through.toordinal())
-
-    def refresh(self, through: date) -> None:
-        """Build the summary, or restate the groups that touched orders left or entered, however old their month."""
-        if self._table.has_batch(through.toordinal()):
-            return
-        self._sales.refresh(through)
-        after, last = self._sales.read(through), self._table.last_batch
-        if last is None:
-            self._table.merge(through.toordinal(), summarise_state_months(after))
-            return
-        since = date.fromordinal(last)
-        either = self._sales.read(since).unionByName(after)
-        moved = lookup_join(either, self._sales.touched_orders(since, through), ["order_id"], "semi")
-        groups = checkpointed(moved.select(*STATE_MONTH).distinct())
-        affected = checkpointed(lookup_join(after, groups, STATE_MONTH, "semi", null_safe=True).select(*SUMMARY_INPUT))
-        self._table.merge(through.toordinal(), summarise_state_months(affected), touched=groups)
+    """The sales summary by state and month, kept as a table on top of the rows it counts, which are stored by month."""
+
+    name = SUMMARY_TABLE
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse, self.tiers = warehouse, stored_tiers(warehouse)
+        self.table = KeyedTable(warehouse, SUMMARY_TABLE, STATE_MONTH, STATE_MONTH_SCHEMA)
+
+    def build(self, raw: RawTables) -> int:
+        """Summarise all of ``raw``, and return the number of the stored batch."""
+        rows = self._sales_of(raw)
+        sales = KeyedTable(self.warehouse, SALES_TABLE, ["order_id"], rows.schema, partition_by=["order_month"])
+        sales.replace(rows)
+        return self.table.replace(summarise_state_months(sales.read()))
+
+    def refresh(self, raw: RawTables, new: RawTables) -> None:
+        """Restate the groups that touched orders left or entered, however old their month.
+
+        Since raw rows are only added, the one group that an order can leave is that of the unknown state.
+        """
+        sales = KeyedTable.find(self.warehouse, SALES_TABLE)
+        restaged = checkpointed(self._sales_of(rows_of_touched_orders(raw, new, sales.read())))
+        sales.merge(sales.next_batch, restaged)
+        states = F.explode(F.array("customer_state", F.lit(None))).alias("customer_state")
+        groups = checkpointed(restaged.select(states, "order_month").distinct())
+        restated = summarise_state_months(checkpointed(sales_in_groups(sales.read(), groups)))
+        self.table.merge(self.table.next_batch, restated, touched=groups)
+
+    def _sales_of(self, raw: RawTables) -> DataFrame:
+        return stage_weighted(raw, self.tiers).where(is_delivered()).select("customer_id", *SUMMARY_INPUT)
+
+
+def sales_in_groups(sales: DataFrame, groups: DataFrame) -> DataFrame:
+    """The stored sales of some states and months. Naming the months, which the calendar bounds, prunes the others."""
+    months = [instant(month) for (month,) in groups.select("order_month").dropna().distinct().collect()]
+    nearby = sales.where(F.col("order_month").isin(months) | F.isnull("order_month"))
+    return lookup_join(nearby, groups, STATE_MONTH, "semi", null_safe=True).select(*SUMMARY_INPUT)
+
+
+def catch_up(stored: StoredStaging | StoredSummary, data_dir: str, built_through: date) -> int:
+    """Let ``stored`` reflect all raw rows, and return the batch that holds its full build. Safe to stop and repeat."""
+    raw, day_end = RawTables.read(stored.warehouse.spark, data_dir), datetime.combine(built_through, time.max)
+    intake = Intake(stored.warehouse, stored.name, data_dir, _SOURCES, LOADED_AT)
+    terms = [built_through.isoformat(), *astuple(stored.tiers)]
+    if (
+        (intake.note or {}).get("terms") != terms
+        or intake.has_lost_files()
+        or (intake.is_behind(day_end) and not all(intake.pending(table, day_end).isEmpty() for table in _SOURCES))
+    ):
+        batch = stored.build(raw.where(F.col(LOADED_AT) <= instant(day_end)))
+        intake.commit(day_end, {"terms": terms, "full_build": batch}, afresh=True)
+    if intake.is_behind():
+        stored.refresh(raw, RawTables(*map(intake.pending, _SOURCES)))
+        intake.commit(note=intake.note)
+    return intake.note["full_build"]
 
 
 def incremental_stg_orders(
@@ -134,12 +130,11 @@ def incremental_stg_orders(
 ) -> DataFrame:
     """Store staged orders as of ``execution_date``, then refresh only the orders that later loads touch.
 
-    Gives the stored table, which equals a full rebuild. ``refreshed`` marks the rows that were staged again.
+    Gives the stored table, which equals a full rebuild. ``refreshed`` marks the rows that were staged again. Run
+    again with the same date, the job takes in only the files that have been added.
     """
-    raw = RawTables.read(spark, data_dir)
-    staging = StoredStaging(raw, warehouse or Warehouse.scratch(spark))
-    staging.refresh(execution_date)
-    staging.refresh(last_load_date(raw))
+    staging = StoredStaging(warehouse or Warehouse.scratch(spark))
+    catch_up(staging, data_dir, execution_date)
     return staging.read()
 
 
@@ -149,10 +144,8 @@ def incremental_state_month(
     """Store the sales summary as of ``execution_date``, restate it for later loads, and show what changed.
 
     Gives the old and new orders and revenue of every state and month, as inserted, deleted, updated or unchanged.
+    Run again with the same date, the job takes in only the files that have been added.
     """
-    raw = RawTables.read(spark, data_dir)
-    summary = StoredSummary(raw, warehouse or Warehouse.scratch(spark))
-    summary.refresh(execution_date)
-    summary.refresh(last_load_date(raw))
-    figures = {"orders": "total_orders", "revenue": "total_revenue"}
-    return compare_versions(summary.read(execution_date), summary.read(), STATE_MONTH, figures)
+    summary = StoredSummary(warehouse or Warehouse.scratch(spark))
+    old = summary.table.read(catch_up(summary, data_dir, execution_date))
+    return compare_versions(old, summary.table.read(), STATE_MONTH, {"orders": "total_orders", "revenue": "total_revenue"})

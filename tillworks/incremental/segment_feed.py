@@ -1,6 +1,7 @@
 """A feed of segment changes, so that marketing tools need not reload every customer each day."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +11,38 @@ from tillworks.functions.times import instant
 from tillworks.marts.rfm import CUSTOMER_KEY, segment_customers
 from tillworks.operators.compare import compare_versions
 from tillworks.schemas import LOADED_AT
-from tillworks.sources.keyed_table import KeyedTable, batch_at
+from tillworks.session import concurrently
+from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import stage_weighted
+from tillworks.staging.orders import stage_amounts
 
 SEGMENTS_TABLE = "marts.customer_segments"
 CHANGES_TABLE = "marts.segment_changes"
+SNAPSHOTS = "marts.segment_snapshots"
+
+_SCHEMA = ", ".join(f"{name} string" for name in (*CUSTOMER_KEY, "customer_segment"))
 
 
 def stored_segments(warehouse: Warehouse) -> KeyedTable:
-    """The segments as marketing tools last received them."""
-    schema = ", ".join(f"{name} string" for name in (*CUSTOMER_KEY, "customer_segment"))
-    return KeyedTable(warehouse, SEGMENTS_TABLE, CUSTOMER_KEY, schema)
-
-
-def advance_segments(raw: RawTables, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Write the changes that lead from the segments stored before ``as_of`` to the present ones, and merge them."""
-    stored, batch = stored_segments(warehouse), batch_at(as_of)
-    present = segment_customers(stage_weighted(raw), as_of)
-    compared = compare_versions(stored.read(batch - 1), present, CUSTOMER_KEY, {"segment": "customer_segment"})
-    changes = warehouse.replace(CHANGES_TABLE, compared.where(F.col("change_kind") != "unchanged"))
-    remaining = changes.where(F.col("change_kind") != "deleted").withColumnRenamed("new_segment", "customer_segment")
-    stored.merge(batch, remaining, touched=changes)
-    return changes
+    """The segments that the last feed leads to."""
+    return KeyedTable(warehouse, SEGMENTS_TABLE, CUSTOMER_KEY, _SCHEMA)
+
+
+def segments_at(raw: RawTables, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The segments of ``raw``, stored under a digest of its rows, so that today's can serve tomorrow as yesterday's."""
+    hashes = reduce(DataFrame.union, (table.select(F.xxhash64(*table.columns).alias("hash")) for table in raw))
+    (digest,) = hashes.agg(F.md5(F.expr("string(coalesce(sum(CAST(hash AS DECIMAL(20))), 0))"))).first()
+    snapshot = KeyedTable(warehouse, f"{SNAPSHOTS}.{as_of:%Y%m%d}_{digest}", CUSTOMER_KEY, _SCHEMA)
+    if snapshot.last_batch is None:
+        snapshot.replace(segment_customers(stage_amounts(raw), as_of))
+    return snapshot.read()
+
+
+def segment_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that lead from one set of segments to the other."""
+    compared = compare_versions(old, new, CUSTOMER_KEY, {"segment": "customer_segment"})
+    return compared.where(F.col("change_kind") != "unchanged")
 
 
 def segment_change_feed(
@@ -46,14 +55,19 @@ def segment_change_feed(
 ) -> DataFrame:
     """List the customers whose segment changed since ``yesterday``, whose segments are built first if not stored.
 
-    Buckets shift as others buy, so a customer can change segment without a new order. The changes are also merged
-    into the stored segments.
+    Buckets shift as others buy, so a customer can change segment without a new order. After every run, a repeated
+    one too, the stored segments are yesterday's with the listed changes applied.
     """
     if yesterday >= today:
         raise ValueError(f"yesterday ({yesterday}) must lie before today ({today})")
     warehouse = warehouse or Warehouse.scratch(spark)
     raw, stored = RawTables.read(spark, data_dir), stored_segments(warehouse)
-    if not stored.has_batch(batch_at(yesterday)):
-        known_yesterday = raw.where(F.col(LOADED_AT) <= instant(yesterday))
-        stored.merge(batch_at(yesterday), segment_customers(stage_weighted(known_yesterday), yesterday))
-    return advance_segments(raw, warehouse, today)
+    days = [(raw.where(F.col(LOADED_AT) <= instant(yesterday)), yesterday), (raw, today)]
+    old, new = concurrently(spark, lambda day: segments_at(day[0], warehouse, day[1]), days)
+    if stored.last_batch is None:
+        stored.replace(old)
+    changes = warehouse.replace(CHANGES_TABLE, segment_changes(old, new))
+    # An earlier run for the same day may have merged some of the changes, and others that no longer hold.
+    unmerged = segment_changes(stored.read(), new).withColumnRenamed("new_segment", "customer_segment")
+    stored.merge(stored.next_batch, unmerged.where(F.col("change_kind") != "deleted"), touched=unmerged)
+    return changes

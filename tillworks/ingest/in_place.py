@@ -1,21 +1,22 @@
-"""Orders that stay outside the raw table: landed files queried where they lie, and the monthly archive."""
+"""Rows that stay outside the raw tables: landed files queried where they lie, and the monthly archive of orders."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import ARCHIVE_CUTOFF
-from tillworks.functions.csv_fields import field_at, with_fields
 from tillworks.functions.text import code, trimmed_or_null
 from tillworks.functions.times import instant, month_start, strict_time
 from tillworks.ingest.landing import land
-from tillworks.ingest.records import data_records, headers
+from tillworks.ingest.records import header_columns, headers, per_dataset, read_known_records
 from tillworks.operators.skew import lookup_join
-from tillworks.schemas import LOADED_AT, ORDERS, Dataset
+from tillworks.schemas import FILE_KEY, LOADED_AT, ORDERS
 from tillworks.scratch import checkpointed
 from tillworks.sources.lake import Lake
-from tillworks.sources.tables import read_table, table_path
+from tillworks.sources.landed_tables import expose_lake, expose_landed_files, landed_view
+from tillworks.sources.tables import no_rows, read_table, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import typed_orders
 
@@ -24,27 +25,18 @@ CURRENT_TABLE = "raw.orders_current"
 HISTORY_VIEW = "raw.orders_history"
 
 
-def columns_by_name(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The declared columns of ``dataset`` as text, found by name in each file's own header.
-
-    Absent columns and empty fields are null. Records that do not match their header are skipped.
-    """
-    records = records.where(F.col("dataset") == dataset.name)
-    positions = F.array(*((F.array_position("header", name) - 1).cast("int") for name in dataset.columns))
-    layouts = checkpointed(
-        headers(records).select("file_name", F.size("header").alias("width"), positions.alias("positions"))
-    )
-    split = with_fields(lookup_join(data_records(records), layouts, ["file_name"], "inner"))
-    return split.where(F.size("fields") == F.col("width")).select(
-        "file_name", *(field_at(f"positions[{index}]").alias(name) for index, name in enumerate(dataset.columns))
-    )
-
-
-def expose_landed_files(warehouse: Warehouse, dataset: Dataset) -> str:
-    """Register the files of ``dataset`` that are landed now as a session view, and return its name."""
-    view = f"{warehouse.name}_landed_{dataset.name}"
-    columns_by_name(Lake(warehouse.spark, warehouse.root).records(), dataset).createOrReplaceTempView(view)
-    return view
+def profile_landed_tables(warehouse: Warehouse) -> DataFrame:
+    """For each column that a landed header names: the rows of its dataset's view, its values and their length."""
+    # Each row adds one entry without a name, by which the rows are counted in the same pass.
+    entries = "inline(array_append(map_entries(fields), named_struct('key', NULL, 'value', ''))) AS (column_name, text)"
+    views = [warehouse.read(landed_view(name)).select(F.lit(name), F.expr(entries)) for name in expose_lake(warehouse)]
+    values = reduce(DataFrame.union, views, no_rows(warehouse.spark, "dataset string, column_name string, text string"))
+    figures = [F.count("text").alias("filled_values"), F.sum(F.length("text")).alias("text_length")]
+    counted = checkpointed(values.groupBy("dataset", "column_name").agg(*figures))
+    rows = counted.where(F.isnull("column_name")).selectExpr("dataset", "filled_values AS table_rows")
+    first_parts = Lake(warehouse.spark, warehouse.root).records().where(F.col("part") == 0)
+    named = header_columns(first_parts).select("dataset", "column_name").distinct()
+    return named.join(rows, "dataset", "left").join(counted, named.columns, "left").fillna(0)
 
 
 def archive_orders(raw_orders: DataFrame, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
@@ -61,7 +53,8 @@ def archive_orders(raw_orders: DataFrame, warehouse: Warehouse, cutoff: datetime
         f"SELECT '{location}' AS location, {', '.join(raw_orders.columns)} FROM {warehouse.sql_name(table)}"
         for location, table in (("archive", ARCHIVE_TABLE), ("current", CURRENT_TABLE))
     ]
-    return warehouse.publish_view(HISTORY_VIEW, " UNION ALL ".join(selects))
+    warehouse.publish_view(HISTORY_VIEW, " UNION ALL ".join(selects))
+    return warehouse.read(HISTORY_VIEW)
 
 
 def query_files_in_place(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -74,7 +67,7 @@ def query_files_in_place(spark: SparkSession, data_dir: str, warehouse: Warehous
     records = read_table(spark, data_dir, "csv_records").where(F.col("dataset") == ORDERS.name)
     land(records, warehouse, table_path(data_dir, "csv_records"), "query_files_in_place")
     return (
-        typed_orders(spark.table(expose_landed_files(warehouse, ORDERS)))
+        typed_orders(expose_landed_files(warehouse, ORDERS.name))
         .groupBy("order_month", "order_status")
         .agg(
             F.count("*").alias("records"),
@@ -85,6 +78,21 @@ def query_files_in_place(spark: SparkSession, data_dir: str, warehouse: Warehous
     )
 
 
+def lake_external_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Show what files with other headers add to the views over the lake, ``raw.landed_<dataset>``.
+
+    The files with exactly the declared header are landed first, and then all files. Gives one row per landing,
+    dataset and column, with the rows of the view and the column's values and their length.
+    """
+    warehouse, records = warehouse or Warehouse.scratch(spark), read_known_records(spark, data_dir)
+    as_declared = headers(records).where(F.col("header") == per_dataset(lambda dataset: dataset.columns))
+    profiles = []
+    for number, sent in enumerate([lookup_join(records, checkpointed(as_declared), FILE_KEY, "semi"), records], start=1):
+        land(sent, warehouse, table_path(data_dir, "csv_records"), "lake_external_tables")
+        profiles.append(checkpointed(profile_landed_tables(warehouse).select(F.lit(number).alias("landing_no"), "*")))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def archive_order_history(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = ARCHIVE_CUTOFF
 ) -> DataFrame:

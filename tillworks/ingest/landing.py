@@ -6,52 +6,77 @@ The records are read twice: once to be counted by shape, from which all checks f
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import unescaped, with_fields
 from tillworks.functions.times import instant
 from tillworks.ingest.records import PLACE, no_names, per_dataset, place_in_header, read_known_records
 from tillworks.operators.skew import lookup_join
-from tillworks.schemas import DATASET_NAMES, FILE_KEY
+from tillworks.schemas import DATASET_NAMES, FILE_KEY, READ_ERROR
 from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
 from tillworks.sources.lake import Lake, has_plain_name
+from tillworks.sources.landed_tables import refresh_landed_table
 from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
 
 LINEAGE_TABLE = "raw.landing_lineage"
 NULL_WARNING_PCT = 10
 
+_LINEAGE = (
+    "source",
+    "uploaded_at",
+    "row_count",
+    "column_count",
+    "job_name",
+    "sparse_columns",
+    "landed_path",
+    "checksum",
+    "write_error",
+)
+
 log = logging.getLogger(__name__)
 
 
+def checksum() -> Column:
+    """Aggregate: the sum of the CRC-32 of records, which does not depend on their order."""
+    return F.sum(F.crc32("record_text"))
+
+
 def record_shapes(records: DataFrame) -> DataFrame:
     """Count each file's ``data_records`` by which of their fields are ``filled``. Its ``header`` has a row too."""
     is_header = F.col("record_no") == 0
+    read_error = F.col(READ_ERROR) if READ_ERROR in records.columns else F.lit(None).cast("string")
     shapes = with_fields(records).groupBy(
         *FILE_KEY,
+        read_error.alias(READ_ERROR),
         F.when(is_header, F.transform("fields", unescaped)).alias("header"),
         F.transform("fields", lambda field: field != "").alias("filled"),
     )
-    multiline = F.bool_or(F.col("record_text").contains("\n"))
-    return checkpointed(shapes.agg(F.count_if(~is_header).alias("data_records"), multiline.alias("multiline")))
+    multiline = F.bool_or(F.col("record_text").contains("\n")).alias("multiline")
+    return checkpointed(shapes.agg(F.count_if(~is_header).alias("data_records"), multiline, checksum().alias("checksum")))
 
 
 def validate_files(shapes: DataFrame) -> DataFrame:
-    """One row per file of a declared dataset. ``error`` is null if it has data and all required columns."""
+    """One row per file of a declared dataset. ``error`` is null if it is readable and has data and its columns."""
     files = shapes.groupBy(*FILE_KEY).agg(
         F.sum("data_records").alias("row_count"),
         F.bool_or("multiline").alias("multiline"),
+        F.sum("checksum").alias("checksum"),
+        F.max(READ_ERROR).alias(READ_ERROR),
         F.coalesce(F.max("header"), no_names()).alias("header"),
         per_dataset(lambda dataset: dataset.required).alias("required"),
     )
     missing = F.array_except("required", "header")
+    fault = F.when(F.col("row_count") == 0, "empty").when(F.size(missing) > 0, "missing_columns")
     return files.withColumns(
         {
             "column_count": F.size("header"),
             "missing_columns": F.array_join(missing, ","),
-            "error": F.when(F.col("row_count") == 0, "empty").when(F.size(missing) > 0, "missing_columns"),
+            "error": F.coalesce(READ_ERROR, fault),
         }
     )
 
@@ -73,29 +98,55 @@ def null_rates(shapes: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def land(records: DataFrame, warehouse: Warehouse, source: str, job_name: str = "land_datasets") -> DataFrame:
-    """Land the valid files in the warehouse's lake, record their lineage and return the status of every file.
+def deliver(
+    records: DataFrame, warehouse: Warehouse, source: str, job_name: str, uploaded_at: datetime | None = None
+) -> DataFrame:
+    """Land the valid files in the warehouse's lake, record their lineage and return all that is known of every file.
 
     A delivery is a full export: its valid files replace all landed files of their dataset. A dataset without a
-    valid file keeps what was landed before. If a dataset cannot be written, the others are still landed before
-    the error is raised.
+    valid file keeps what was landed before, though not as part of this delivery. If a dataset cannot be written, its
+    files get the error ``write_failed`` and the message in ``write_error``, and the others are still landed.
     """
     records = records.where(F.col("dataset").isin(DATASET_NAMES))
-    files = _inspect_files(records)
-    is_valid = F.isnull("error")
+    files, is_valid = _inspect_files(records), F.isnull("error")
     valid_records = lookup_join(records, files.where(~is_valid).select(*FILE_KEY), FILE_KEY, "anti")
-    lake, landed = Lake(warehouse.spark, warehouse.root), []
+    lake, landed, messages = Lake(warehouse.spark, warehouse.root), {}, {}
 
     def write(delivery: Row) -> None:
-        lake.replace(delivery.dataset, valid_records.where(F.col("dataset") == delivery.dataset), delivery.plain)
-        landed.append(delivery.dataset)
+        try:
+            lake.replace(delivery.dataset, valid_records.where(F.col("dataset") == delivery.dataset), delivery.plain)
+        except (OSError, Py4JJavaError, PySparkException) as error:
+            messages[delivery.dataset] = str(getattr(error, "java_exception", error)).partition("\n")[0]
+            log.error("dataset %s could not be landed: %s", delivery.dataset, messages[delivery.dataset])
+        else:
+            landed[delivery.dataset] = delivery.digest
+            refresh_landed_table(warehouse, delivery.dataset)
+
+    # Should the process die, the delivery counts as empty and nobody mistakes earlier files for it.
+    lake.record_delivery({})
+    concurrently(warehouse.spark, write, _announce_deliveries(files.where(is_valid)))
+    lake.record_delivery(landed)
+
+    by_dataset = F.create_map(*(F.lit(part) for pair in messages.items() for part in pair)).cast("map<string, string>")
+    write_error = F.when(is_valid, by_dataset[F.col("dataset")])
+    is_landed = is_valid & F.isnull(write_error)
+    outcome = {
+        "source": F.lit(source),
+        "job_name": F.lit(job_name),
+        "uploaded_at": F.when(is_landed, instant(uploaded_at or datetime.now(UTC).replace(tzinfo=None))),
+        "landed_path": F.when(is_landed, lake.file_path()),
+        "write_error": write_error,
+        "error": F.when(F.isnotnull(write_error), "write_failed").otherwise(F.col("error")),
+    }
+    warehouse.append(LINEAGE_TABLE, files.where(is_valid).withColumns(outcome).select(*FILE_KEY, *_LINEAGE))
+    return files.withColumns(outcome)
+
 
-    try:
-        concurrently(warehouse.spark, write, _announce_deliveries(files.where(is_valid)))
-    finally:
-        _record_lineage(files.where(is_valid & F.col("dataset").isin(landed)), warehouse, source, job_name)
-    status = F.when(is_valid, "success").otherwise("failed")
-    return files.select(*FILE_KEY, "row_count", "column_count", "missing_columns", "error", status.alias("status"))
+def land(records: DataFrame, warehouse: Warehouse, source: str, job_name: str = "land_datasets") -> DataFrame:
+    """:func:`deliver` the files and return the status of each."""
+    status = F.when(F.isnull("error"), "success").otherwise("failed").alias("status")
+    files = deliver(records, warehouse, source, job_name)
+    return files.select(*FILE_KEY, "row_count", "column_count", "missing_columns", "error", status)
 
 
 def _inspect_files(records: DataFrame) -> DataFrame:
@@ -110,33 +161,22 @@ def _inspect_files(records: DataFrame) -> DataFrame:
 def _announce_deliveries(valid_files: DataFrame) -> list[Row]:
     """One row for each of the five datasets that has a valid file. Gaps and sparse columns are logged."""
     plain = F.bool_and(has_plain_name() & ~F.col("multiline")).alias("plain")
-    deliveries = valid_files.groupBy("dataset").agg(plain, F.collect_set("sparse_columns").alias("sparse")).collect()
+    digest = F.bit_xor(F.xxhash64("file_name", "checksum")).alias("digest")
+    sparse_columns = F.collect_set("sparse_columns").alias("sparse")
+    deliveries = valid_files.groupBy("dataset").agg(sparse_columns, plain, digest).collect()
     for name in sorted(set(DATASET_NAMES) - {delivery.dataset for delivery in deliveries}):
         log.warning("no valid file of dataset %s was delivered; it is skipped", name)
-    for name, _, sparse in deliveries:
+    for name, sparse, *_ in deliveries:
         for column in sorted({column for columns in sparse for column in columns.split(",")}):
             log.warning("%s.%s is over %d%% null in some files, see %s", name, column, NULL_WARNING_PCT, LINEAGE_TABLE)
     return deliveries
 
 
-def _record_lineage(landed_files: DataFrame, warehouse: Warehouse, source: str, job_name: str) -> None:
-    lineage = landed_files.select(
-        *FILE_KEY,
-        F.lit(source).alias("source"),
-        instant(datetime.now(UTC).replace(tzinfo=None)).alias("uploaded_at"),
-        "row_count",
-        "column_count",
-        F.lit(job_name).alias("job_name"),
-        "sparse_columns",
-    )
-    warehouse.append(LINEAGE_TABLE, lineage)
-
-
 def land_datasets(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate the source files and land the good ones, with lineage and a status summary.
 
     Gives one row per file of the five datasets. A file fails, and is left out of the lake, if it has no data record
-    or its header lacks a required column.
+    or its header lacks a required column. One that the lake refuses fails too, and the summary is still given.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     return land(read_known_records(spark, data_dir), warehouse, table_path(data_dir, "csv_records"))

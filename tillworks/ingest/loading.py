@@ -1,13 +1,14 @@
 """Loading CSV records into typed raw tables, under a budget of bad records per file.
 
-Fields map to columns by position, whatever the header says. A load reads the records twice and keeps no copy of
-them: the first pass sets the bad records aside, and the second stores the good records of the files within budget.
+Fields map to columns by position, whatever the header says. A load parses each record once. From that result it
+sets the bad records aside, and then stores the good records of the files within budget.
 """
 
 import logging
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
+from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,6 @@ from tillworks.sources.warehouse import Warehouse
 REJECT_BUDGET = 100
 QUARANTINE_TABLE = "raw.rejected_records"
 
-_LOGGED_FILES = 20
-
 log = logging.getLogger(__name__)
 
 
@@ -64,22 +63,32 @@ def rejects_table(dataset: Dataset) -> str:
     return f"raw.{dataset.table}_rejects"
 
 
+def failed_files_table(dataset: Dataset) -> str:
+    """Where the files that the last load of ``dataset`` refused are listed, with their numbers of bad records."""
+    return f"raw.{dataset.table}_failed_files"
+
+
 def load_dataset(
     records: DataFrame, dataset: Dataset, warehouse: Warehouse, loaded_at: datetime, budget: int = REJECT_BUDGET
 ) -> DataFrame:
     """Replace the raw table of ``dataset`` and its rejects, and return the stored rows with both audit columns.
 
-    A file with more than ``budget`` bad records loads nothing and is reported in the log.
+    A file with more than ``budget`` bad records loads nothing, and is listed in the :func:`failed_files_table`.
     """
-    judged, set_aside_in = judge_records(records, dataset), rejects_table(dataset)
-    rejects = warehouse.replace(set_aside_in, bad_records(judged))
-    failed = checkpointed(rejects.groupBy("file_name").count().where(F.col("count") > budget))
-    for file_name, count in failed.take(_LOGGED_FILES):
-        log.warning("%s/%s is not loaded: %d bad records, see %s", dataset.name, file_name, count, set_aside_in)
-    accepted = lookup_join(good_records(judged), failed, ["file_name"], "anti").select(
-        *dataset.columns, instant(loaded_at).alias(LOADED_AT), F.col("file_name").alias(SOURCE_FILE)
-    )
-    warehouse.reload(dataset, accepted)
+    judged = judge_records(records.select(*FILE_KEY, "record_no", "record_text"), dataset)
+    judged = checkpointed(judged.withColumn("record_text", F.when(F.isnotnull("fault"), F.col("record_text"))))
+    per_file = bad_records(judged).groupBy(*FILE_KEY).agg(F.count("*").alias("bad_records"))
+
+    def load() -> None:
+        failed = warehouse.replace(failed_files_table(dataset), per_file.where(F.col("bad_records") > budget))
+        accepted = good_records(judged)
+        if count := failed.count():
+            log.warning("%d %s files are not loaded, see %s", count, dataset.name, failed_files_table(dataset))
+            accepted = lookup_join(accepted, failed, FILE_KEY, "anti")
+        audit = [instant(loaded_at).alias(LOADED_AT), F.col("file_name").alias(SOURCE_FILE)]
+        warehouse.reload(dataset, accepted.select(*dataset.columns, *audit))
+
+    concurrently(warehouse.spark, call, [load, lambda: warehouse.replace(rejects_table(dataset), bad_records(judged))])
     return warehouse.raw(dataset, traced=True)
 
 
@@ -144,7 +153,7 @@ def load_orders_full_refresh(
     """Replace the raw orders table with the contents of the orders files.
 
     Gives the stored rows: untrimmed text with load time and source file. Bad records are set aside, and a file with
-    more than ``budget`` of them is not loaded at all.
+    more than ``budget`` of them is not loaded at all, but listed in ``raw.raw_orders_failed_files``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     return load_dataset(read_known_records(spark, data_dir), ORDERS, warehouse, loaded_at, budget)

@@ -4,17 +4,29 @@ A job is a function of a session and a folder of input tables that returns a Dat
 also take a ``warehouse``, and use a scratch one if none is given. All other parameters are keyword-only.
 """
 
-from tillworks.incremental import change_feed, late_rows, segment_feed
-from tillworks.ingest import in_place, landing, loading, profiling, setup
+from tillworks.incremental import change_feed, daily_merge, late_rows, segment_feed
+from tillworks.ingest import in_place, landing, lineage, loading, profiling, setup
 from tillworks.learning import clusters, forecast, late_delivery, lifetime_value, repeat_purchase, review_text
-from tillworks.marts import approximate, campaigns, customer_mart, customers, delivery, items, rfm, sales, snapshots
-from tillworks.plans import daily, gate
+from tillworks.marts import (
+    approximate,
+    campaigns,
+    customer_mart,
+    customers,
+    delivery,
+    items,
+    rfm,
+    sales,
+    snapshots,
+    star,
+)
+from tillworks.plans import daily, gate, models, repair
 from tillworks.quality import audits, distribution, reconciliation, suites
 from tillworks.staging import facts, orders
 from tillworks.streaming import live_rfm, order_feed, payments
 
 _ALL = (
     in_place.query_files_in_place,
+    in_place.lake_external_tables,
     in_place.archive_order_history,
     landing.land_datasets,
     landing.landing_null_rates,
@@ -23,6 +35,7 @@ _ALL = (
     loading.load_orders_typed,
     loading.load_reviews_multiline,
     loading.load_all_datasets,
+    lineage.file_lineage,
     profiling.landing_file_sizes,
     profiling.schema_drift,
     profiling.catalog_column_types,
@@ -65,6 +78,7 @@ _ALL = (
     sales.unusual_order_values,
     snapshots.segment_migration,
     snapshots.segment_monthly_history,
+    star.sales_star_schema,
     audits.raw_table_audit,
     audits.daily_load_volumes,
     audits.orphan_keys,
@@ -82,11 +96,15 @@ _ALL = (
     daily.daily_sales_run,
     daily.exports_to_mart,
     gate.data_test_gate,
+    repair.repair_and_publish,
+    models.apply_tier_thresholds,
+    models.model_documentation,
     change_feed.orders_upsert,
     change_feed.order_status_history,
     late_rows.incremental_stg_orders,
     late_rows.incremental_state_month,
     segment_feed.segment_change_feed,
+    daily_merge.incremental_daily_run,
     live_rfm.stream_rfm_values,
     order_feed.stream_order_state,
     order_feed.stream_status_counts,

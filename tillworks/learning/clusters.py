@@ -15,7 +15,7 @@ from tillworks.marts.rfm import basic_values
 from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import read_weighted
+from tillworks.staging.orders import read_amounts
 
 MODEL_TABLE = "marts.rfm_cluster_model"
 
@@ -91,7 +91,7 @@ def rfm_clusters(
 
     Runs k-means on standardised recency, log frequency and log spend. Gives each customer with their ``cluster_id``.
     """
-    values = checkpointed(basic_values(read_weighted(spark, data_dir), as_of))
+    values = checkpointed(basic_values(read_amounts(spark, data_dir), as_of))
     model = ClusterModel.fit(values, clusters)
     model.store(warehouse or Warehouse.scratch(spark))
     return model.assign(values)

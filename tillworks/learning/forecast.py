@@ -1,11 +1,12 @@
 """A forecast of weekly revenue per state.
 
 A single state's weeks are too noisy to show a trend. So one straight line is fitted to the revenue of the whole
-market over the past year, and each state is given its share of that line, recent weeks counting most.
+market, and each state is given its share of that line. Both use all past weeks, the recent ones counting most.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +18,55 @@ from tillworks.scratch import checkpointed
 from tillworks.staging.facts import order_facts
 from tillworks.staging.orders import is_delivered
 
-_TREND_WEEKS = 52
-_SHARE_HALF_LIFE_WEEKS = 26
-_OUTSIZE_DEVIATIONS = 3
+HALF_LIFE_WEEKS = 13.0
+OUTSIZE_DEVIATIONS = 3.0
 
 
-def weekly_revenue(facts: DataFrame, start: date) -> DataFrame:
+def weekly_revenue(facts: DataFrame, start: date, outsize_deviations: float = OUTSIZE_DEVIATIONS) -> DataFrame:
     """Delivered revenue per state and ``week``, counted from 0 at ``start``.
 
-    In ``usual_revenue``, which the forecast learns from, an outsize order counts only as a large one.
+    In ``usual_revenue``, which the forecast learns from, an order counts for at most ``outsize_deviations`` standard
+    deviations above the mean, on a log scale.
     """
     week = F.floor(days_between(F.lit(start), "order_date") / 7).cast("int").alias("week")
     dated = facts.where(is_delivered() & F.isnotnull("order_date"))
     orders = checkpointed(dated.select("customer_state", week, "order_value"))
     size = F.log1p("order_value")
-    large = orders.where(F.col("week") < 0).agg(F.expm1(F.avg(size) + _OUTSIZE_DEVIATIONS * F.stddev_pop(size)))
+    large = orders.where(F.col("week") < 0).agg(F.expm1(F.avg(size) + outsize_deviations * F.stddev_pop(size)))
     return orders.groupBy("customer_state", "week").agg(
         money.total("order_value").alias("actual_revenue"),
         F.sum(F.least("order_value", F.lit(large.first()[0]))).alias("usual_revenue"),
     )
 
 
-def _market_trend(history: DataFrame) -> Column:
-    """The least-squares line, as a function of ``week``, through the weekly totals; weeks without sales count as 0."""
-    revenue = F.col("usual_revenue")
-    past_year = history.where(F.col("week") >= -_TREND_WEEKS)
-    weeks, total, moment = past_year.agg(-F.min("week"), F.sum(revenue), F.sum(revenue * F.col("week"))).first()
-    if weeks is None:
+def _market_trend(history: DataFrame, half_life: float) -> Column:
+    """The weighted least-squares line, as a function of ``week``, through all weekly totals.
+
+    ``history`` has each week's ``weighted`` revenue. Weeks without sales count as 0, from the first sale on.
+    """
+    first, total, moment = history.agg(F.min("week"), F.sum("weighted"), F.sum(F.expr("weighted * week"))).first()
+    if first is None:
         return F.lit(0.0)
-    middle = -(weeks + 1) / 2
-    slope = (moment - middle * total) / (weeks * (weeks**2 - 1) / 12) if weeks > 1 else 0.0
-    return F.greatest(F.lit(0.0), total / weeks + slope * (F.col("week") - middle))
+    weeks = np.arange(first, 0)
+    weights = 2 ** (weeks / half_life)
+    middle = float(np.average(weeks, weights=weights))
+    slope = (moment - middle * total) / float(weights @ (weeks - middle) ** 2) if len(weeks) > 1 else 0.0
+    return F.greatest(F.lit(0.0), total / float(weights.sum()) + slope * (F.col("week") - middle))
 
 
-def forecast_revenue(facts: DataFrame, start: date, weeks: int) -> DataFrame:
+def forecast_revenue(
+    facts: DataFrame,
+    start: date,
+    weeks: int,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+    outsize_deviations: float = OUTSIZE_DEVIATIONS,
+) -> DataFrame:
     """Forecast ``weeks`` weeks from the Monday ``start`` for each state with earlier orders, beside what was sold."""
     if start.weekday() != 0 or weeks < 1:
         raise ValueError(f"a forecast starts on a Monday and covers at least one week, got {start} and {weeks}")
-    weekly = checkpointed(weekly_revenue(facts, start))
-    history = weekly.where(F.col("week") < 0)
-    weight = F.sum(F.col("usual_revenue") * F.pow(2, F.col("week") / _SHARE_HALF_LIFE_WEEKS))
+    weekly = checkpointed(weekly_revenue(facts, start, outsize_deviations))
+    faded = F.col("usual_revenue") * F.pow(2, F.col("week") / half_life_weeks)
+    history, weight = weekly.where(F.col("week") < 0).withColumn("weighted", faded), F.sum("weighted")
     ahead = history.groupBy("customer_state").agg(weight.alias("weight"))
     ahead = ahead.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
     share = F.coalesce(F.try_divide(F.col("weight"), history.agg(weight).scalar()), F.lit(0.0))
@@ -64,15 +74,22 @@ def forecast_revenue(facts: DataFrame, start: date, weeks: int) -> DataFrame:
         "customer_state",
         F.date_add(F.lit(start), F.col("week") * 7).alias("week_start"),
         F.coalesce("actual_revenue", F.lit(0.0)).alias("actual_revenue"),
-        (share * _market_trend(history)).alias("forecast_revenue"),
+        (share * _market_trend(history, half_life_weeks)).alias("forecast_revenue"),
     )
 
 
 def state_revenue_forecast(
-    spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, weeks: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = FORECAST_START,
+    weeks: int = 8,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+    outsize_deviations: float = OUTSIZE_DEVIATIONS,
 ) -> DataFrame:
-    """Forecast each state's weekly delivered revenue from the orders bought before ``start``.
+    """Forecast each state's weekly delivered revenue from all orders bought before ``start``.
 
-    Gives one row per state and week, with the actual revenue beside the forecast.
+    Gives one row per state and week, with the actual revenue beside the forecast. A past week's weight halves every
+    ``half_life_weeks``. Outsize orders are damped while learning; an ``outsize_deviations`` of inf turns that off.
     """
-    return forecast_revenue(order_facts(spark, data_dir), start, weeks)
+    return forecast_revenue(order_facts(spark, data_dir), start, weeks, half_life_weeks, outsize_deviations)

@@ -16,11 +16,11 @@ from tillworks.staging.facts import order_facts
 from tillworks.staging.orders import is_delivered
 
 
-def delivery_cases(facts: DataFrame) -> DataFrame:
+def delivery_cases(facts: DataFrame, shortest_promise: float, longest_promise: float) -> DataFrame:
     """Delivered orders with features known at purchase, and whether they were ``late``."""
     promised_days = F.timestamp_diff("HOUR", F.col(BOUGHT_AT), F.col(DUE_AT)) / 24
     # Mistyped years make absurd promises; clamping keeps them from bending the fit.
-    plausible_days = F.greatest(F.lit(1), F.least(promised_days, F.lit(120)))
+    plausible_days = F.greatest(F.lit(shortest_promise), F.least(promised_days, F.lit(longest_promise)))
     features = {
         "x_promise": F.log2(plausible_days / 20),
         "x_value": F.log1p(F.col("order_value") / 100),
@@ -36,14 +36,23 @@ def delivery_cases(facts: DataFrame) -> DataFrame:
 
 
 def late_delivery_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    cutoff: datetime = TRAINING_CUTOFF,
+    shortest_promise: float = 1.0,
+    longest_promise: float = 120.0,
 ) -> DataFrame:
     """Predict at purchase which orders from ``cutoff`` on will be late, learning from those delivered before it.
 
     Uses only the promised time, the purchase date, the state and the payments. Gives each delivered order with the
-    probability and what really happened. The model is stored.
+    probability and what really happened. The model is stored. A promise of fewer days than ``shortest_promise`` or
+    more than ``longest_promise`` is read as that many.
     """
-    cases = checkpointed(delivery_cases(order_facts(spark, data_dir)))
+    if not 0 < shortest_promise <= longest_promise:
+        raise ValueError(f"promises need 0 < shortest <= longest, got {shortest_promise} and {longest_promise}")
+    cases = checkpointed(delivery_cases(order_facts(spark, data_dir), shortest_promise, longest_promise))
     encoder = FeatureHasher(inputCols=feature_columns(cases), outputCol="features", numFeatures=1 << 12)
     model = train(cases.where(F.greatest(BOUGHT_AT, DELIVERED_AT) < instant(cutoff)), "late", encoder, penalty=1.0)
     store_model(model, warehouse or Warehouse.scratch(spark), "late_delivery")

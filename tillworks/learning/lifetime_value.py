@@ -20,8 +20,9 @@ from tillworks.marts.customers import PERSON
 from tillworks.schemas import BOUGHT_AT
 from tillworks.scratch import checkpointed
 
+HORIZON_QUARTERS = 40
+
 _PRIOR_ORDERS = 3
-_MOST_RETAINED = 0.95
 
 
 def with_expected_orders(present: DataFrame, past: DataFrame) -> DataFrame:
@@ -43,13 +44,18 @@ def with_expected_orders(present: DataFrame, past: DataFrame) -> DataFrame:
 
 
 def quarterly_retention(past: DataFrame) -> float:
-    """The orders of one quarter relative to the quarter before, among persons already known before both."""
-    known_before = past.where(F.col("tenure_days") > QUARTER.days)
-    ratio = known_before.agg(F.try_divide(F.sum("later_orders"), F.sum("last_quarter_orders"))).first()[0]
-    return min(ratio or 0.0, _MOST_RETAINED)
+    """The orders of one quarter relative to the quarter before, among persons already known before both.
+
+    As in the regression, each person weighs the same however many orders they have.
+    """
+    orders = F.col("frequency_orders") + F.col("later_orders")
+    later, earlier = (F.sum(F.col(name) / orders) for name in ("later_orders", "last_quarter_orders"))
+    return past.where(F.col("tenure_days") > QUARTER.days).agg(F.try_divide(later, earlier)).first()[0] or 0.0
 
 
-def estimate_lifetime_value(purchases: DataFrame, as_of: datetime, yearly_discount: float) -> DataFrame:
+def estimate_lifetime_value(
+    purchases: DataFrame, as_of: datetime, yearly_discount: float, horizon_quarters: int = HORIZON_QUARTERS
+) -> DataFrame:
     """One row per person with a purchase before ``as_of``. Later purchases have no influence."""
     if yearly_discount < 0:
         raise ValueError(f"yearly_discount must not be negative, got {yearly_discount}")
@@ -57,7 +63,8 @@ def estimate_lifetime_value(purchases: DataFrame, as_of: datetime, yearly_discou
     past, present = (checkpointed(buying_histories(known, cutoff)) for cutoff in (as_of - QUARTER, as_of))
     spent, orders = F.col("cents") / 100, F.col("frequency_orders")
     market_value = present.agg(F.sum(spent) / F.sum(orders)).scalar()
-    quarters = 1 / (1 - quarterly_retention(past) / (1 + yearly_discount) ** (QUARTER.days / 365))
+    fading = quarterly_retention(past) / (1 + yearly_discount) ** (QUARTER.days / 365)
+    quarters = sum(fading**quarter for quarter in range(horizon_quarters))
     valued = with_expected_orders(present, past).select(
         PERSON,
         "recency_days",
@@ -71,10 +78,15 @@ def estimate_lifetime_value(purchases: DataFrame, as_of: datetime, yearly_discou
 
 
 def customer_lifetime_value(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, yearly_discount: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    yearly_discount: float = 0.1,
+    horizon_quarters: int = HORIZON_QUARTERS,
 ) -> DataFrame:
-    """Estimate each person's spend in the next 90 days and, discounted, over the rest of their time as a customer.
+    """Estimate each person's spend in the next 90 days and, discounted, over the next ``horizon_quarters``.
 
     Gives one row per person, with the expected orders and order value that the estimates are made of.
     """
-    return estimate_lifetime_value(read_purchases(spark, data_dir), as_of, yearly_discount)
+    return estimate_lifetime_value(read_purchases(spark, data_dir), as_of, yearly_discount, horizon_quarters)

@@ -1,6 +1,7 @@
 """Rule-based filtering with built-in functions only: repetition within a text, and boilerplate across a host."""
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from tillworks.llm.corpus import fingerprint
 from tillworks.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillworks.scratch import written
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_BLANKS = "\t\x0b\x0c\r"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 5
 _ROW, _REMOVED = "_boilerplate_row", "_boilerplate_removed"
@@ -38,19 +39,19 @@ def text_measures(text: Column | str) -> Column:
     that equal an earlier line) and ``n_repeat_words`` (words in five-word windows that occur more than once).
     """
     text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(f" {_BLANKS}")) != "")
 
     def measure(words: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": _given(lines, _repeats),
             "n_repeat_words": F.when(F.size(words) > _WINDOW, _given(_windows(words), _covered_words)).otherwise(0),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return _given(F.regexp_extract_all(text, F.lit(_WORD), 0), measure)
+    return _given(F.array_remove(F.split(_as_spaces(text, f"{_BLANKS}\n"), " "), ""), measure)
 
 
 def is_short_or_repetitive(measures: Column, min_words: int = 10, max_repeat_percent: int = 20) -> Column:
@@ -95,12 +96,13 @@ def remove_boilerplate(
 def _hashed_lines(keyed: DataFrame, text: str, host: str) -> DataFrame:
     """Each line as hashes of its ``host`` and normalised text, its ``number``, and its ``words`` out ``of`` all."""
 
-    def describe(words: Column) -> Column:
-        normalised = F.regexp_replace(F.lower(F.concat_ws(" ", words)), "[0-9]+", "0")
-        return F.struct(F.xxhash64(normalised).alias("line"), F.size(words).alias("words"))
+    def describe(line: Column) -> Column:
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
+        return F.struct(F.xxhash64(line).alias("line"), F.when(line == "", 0).otherwise(spaces + 1).alias("words"))
 
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    described = F.transform(lines, lambda line: _given(F.regexp_extract_all(line, F.lit(_WORD), 0), describe))
+    spaced = F.regexp_replace(_as_spaces(F.coalesce(text, F.lit("")), _BLANKS), "  +", " ")
+    lines = F.split(F.regexp_replace(F.lower(spaced), "[0-9]+", "0"), "\n")
+    described = F.transform(F.transform(lines, lambda line: F.trim(line)), describe)
     rows = keyed.select(_ROW, F.xxhash64(host).alias("host"), described.alias("lines"))
     rows = rows.withColumn("of", F.aggregate("lines.words", F.lit(0), lambda total, words: total + words))
     exploded = rows.select(_ROW, "host", "of", F.posexplode_outer("lines").alias("number", "described"))
@@ -125,9 +127,18 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return _given(F.split(text, "\n"), rejoin)
 
 
+def _as_spaces(text: Column, characters: str) -> Column:
+    return reduce(lambda so_far, character: F.replace(so_far, F.lit(character), F.lit(" ")), characters, text)
+
+
 def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _WINDOW)))
+    """A 64-bit hash of each five-word window, from hashes of two and then of four words."""
+
+    def joined(heads: Column, tails: Column, gap: int) -> Column:
+        count = F.size(tails) - gap
+        return F.zip_with(F.slice(heads, 1, count), F.slice(tails, gap + 1, count), lambda a, b: F.xxhash64(a, b))
+
+    return joined(_given(joined(words, words, 1), lambda pairs: joined(pairs, pairs, 2)), words, 4)
 
 
 def _covered_words(windows: Column) -> Column:
@@ -135,7 +146,7 @@ def _covered_words(windows: Column) -> Column:
 
     def starts_of_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+            return entry["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -143,7 +154,7 @@ def _covered_words(windows: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, words: total + words)
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
+    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start")))
     return F.when(_repeats(windows) > 0, _given(_given(F.sort_array(numbered), starts_of_twins), covered)).otherwise(0)
 
 

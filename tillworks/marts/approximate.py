@@ -12,7 +12,7 @@ from tillworks.marts.rfm import RFM_MEASURES, RFM_SCORES, TOP_SCORE, basic_value
 from tillworks.marts.sales import STATE_MONTH
 from tillworks.operators import weighted
 from tillworks.scratch import checkpointed
-from tillworks.staging.orders import is_counted, is_delivered, read_weighted
+from tillworks.staging.orders import is_counted, is_delivered, read_amounts
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent; quantile ranks are off by 0.05 percent at most.
 _HLL_LOG_REGISTERS = 14
@@ -76,7 +76,7 @@ def approx_state_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Covers delivered orders. Rows and revenue are exact, distinct counts are typically within one percent, and the
     median's rank is within 0.05 percent.
     """
-    return estimate_state_months(read_weighted(spark, data_dir))
+    return estimate_state_months(read_amounts(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row for each state and day with a purchase. Estimates are typically within one percent.
     """
-    return estimate_active_customers(read_weighted(spark, data_dir))
+    return estimate_active_customers(read_amounts(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -92,4 +92,4 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = A
 
     Equal values always get equal scores, so unlike the exact buckets these may be uneven or empty.
     """
-    return score_by_quintile_limits(basic_values(read_weighted(spark, data_dir), as_of))
+    return score_by_quintile_limits(basic_values(read_amounts(spark, data_dir), as_of))

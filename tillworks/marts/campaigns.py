@@ -10,7 +10,7 @@ from tillworks.marts.customer_mart import segment_priority
 from tillworks.marts.rfm import CUSTOMER_KEY, segment_customers
 from tillworks.operators.ordered import SEQ, position, scan_slices
 from tillworks.operators.selection import quantiles
-from tillworks.staging.orders import has_person, read_weighted
+from tillworks.staging.orders import has_person, read_amounts
 
 
 def number_campaign_list(segmented: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def campaign_priority_list(spark: SparkSession, data_dir: str, *, as_of: datetim
 
     Customers with the same segment and total score share a ``priority_rank``; ``list_position`` is unique.
     """
-    return number_campaign_list(segment_customers(read_weighted(spark, data_dir), as_of))
+    return number_campaign_list(segment_customers(read_amounts(spark, data_dir), as_of))
 
 
 def segment_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -83,7 +83,7 @@ def segment_summary(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_
     Gives one row per segment, with its shares of customers and revenue, mean recency and frequency, and exact median
     spend.
     """
-    return summarise_segments(segment_customers(read_weighted(spark, data_dir), as_of))
+    return summarise_segments(segment_customers(read_amounts(spark, data_dir), as_of))
 
 
 def top_customers_per_state(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, top: int = 10) -> DataFrame:
@@ -91,4 +91,4 @@ def top_customers_per_state(spark: SparkSession, data_dir: str, *, as_of: dateti
 
     Gives up to ``top`` ranked rows per state and segment. Customers who cannot be traced to a person are left out.
     """
-    return top_spenders(segment_customers(read_weighted(spark, data_dir), as_of), top)
+    return top_spenders(segment_customers(read_amounts(spark, data_dir), as_of), top)

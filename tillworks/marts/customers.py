@@ -13,7 +13,7 @@ from tillworks.schemas import BOUGHT_AT
 from tillworks.scratch import checkpointed, written
 from tillworks.sources.tables import read_table
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import has_person, is_counted, read_weighted, revenue_cents
+from tillworks.staging.orders import has_person, is_counted, read_amounts, revenue_cents
 
 PERSON = "customer_unique_id"
 
@@ -103,7 +103,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per cohort and number of months since, with the share of the cohort that bought in that month.
     """
-    return retention_by_cohort(read_weighted(spark, data_dir))
+    return retention_by_cohort(read_amounts(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per person, with the share of all revenue that they and those ranked above them account for.
     """
-    return rank_by_spend(read_weighted(spark, data_dir))
+    return rank_by_spend(read_amounts(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillworks.operators.latest import latest_rows
 from tillworks.schemas import APPROVED_AT, BOUGHT_AT, DELIVERED_AT, DUE_AT, SHIPPED_AT
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.staging.facts import read_latest_orders, read_located_orders
-from tillworks.staging.orders import is_delivered, stage_weighted
+from tillworks.staging.orders import is_delivered, stage_amounts
 
 CALLED_OFF_STATUSES = ["CANCELED", "UNAVAILABLE"]
 
@@ -100,7 +100,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives the exact median, 90th and 99th percentile of the delivery days, and how many orders were how late.
     """
-    return summarise_deliveries(stage_weighted(RawTables.read_without_payments(spark, data_dir)))
+    return summarise_deliveries(stage_amounts(RawTables.read_without_payments(spark, data_dir)))
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillworks.operators import weighted
 from tillworks.operators.ordered import in_order
 from tillworks.operators.selection import with_ntiles
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import has_person, is_counted, read_weighted, revenue_cents
+from tillworks.staging.orders import has_person, is_counted, read_amounts, read_weighted, revenue_cents
 
 CUSTOMER_KEY = ["customer_unique_id", "customer_state", "customer_city"]
 RFM_MEASURES = ["recency_days", "frequency_orders", "monetary_total"]
@@ -155,7 +155,7 @@ def rfm_scores(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -
     Each score cuts the customers into five equal parts, 5 being the best. Customers with equal values are ordered by
     id and address, so they may end up on both sides of a cut.
     """
-    return segment_customers(read_weighted(spark, data_dir), as_of).select(*CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES)
+    return segment_customers(read_amounts(spark, data_dir), as_of).select(*CUSTOMER_KEY, *RFM_MEASURES, *RFM_SCORES)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -163,7 +163,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF)
 
     The three scores decide, by the first of ``SEGMENT_RULES`` that fits.
     """
-    segmented = segment_customers(read_weighted(spark, data_dir), as_of)
+    segmented = segment_customers(read_amounts(spark, data_dir), as_of)
     return segmented.select(*CUSTOMER_KEY, *RFM_SCORES, "rfm_total_score", "customer_segment")
 
 

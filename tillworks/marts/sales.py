@@ -9,8 +9,9 @@ from tillworks.operators import weighted
 from tillworks.operators.selection import GROUP_ROWS, quantiles
 from tillworks.operators.skew import join_on, lookup_join
 from tillworks.scratch import checkpointed
+from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import is_delivered, read_weighted, revenue_cents
+from tillworks.staging.orders import is_delivered, read_amounts, read_weighted, revenue_cents
 
 STATE_MONTH = ["customer_state", "order_month"]
 STATE_MONTH_SCHEMA = (
@@ -32,9 +33,9 @@ SUMMARY_INPUT = [
     "delivery_days",
     weighted.COPIES,
 ]
+TIER_COUNTS = {f"{tier.lower()}_orders": tier for tier in ("HIGH_VALUE", "MEDIUM_VALUE", "LOW_VALUE")}
 
 _PLACE_LEVELS = {"all": [], "state": ["customer_state"], "city": ["customer_state", "customer_city"]}
-_TIER_COUNTS = {f"{tier.lower()}_orders": tier for tier in ("HIGH_VALUE", "MEDIUM_VALUE", "LOW_VALUE")}
 _PAYMENT_COUNTS = {"credit_card_orders": "credit_card", "boleto_orders": "boleto"}
 
 
@@ -47,7 +48,7 @@ def summarise_state_months(sales: DataFrame) -> DataFrame:
     totals = sales.groupBy(*STATE_MONTH, "order_year").agg(
         F.count_distinct("order_id").alias("total_orders"),
         (revenue_cents() / 100).alias("total_revenue"),
-        *(weighted.count(F.col("order_value_tier") == tier).alias(name) for name, tier in _TIER_COUNTS.items()),
+        *(weighted.count(F.col("order_value_tier") == tier).alias(name) for name, tier in TIER_COUNTS.items()),
         money.percent(weighted.count(F.col("delivered_on_time")), weighted.count()).alias("on_time_delivery_pct"),
         weighted.mean("delivery_days").alias("avg_delivery_days"),
         *(weighted.count(F.col("primary_payment_type") == kind).alias(name) for name, kind in _PAYMENT_COUNTS.items()),
@@ -64,7 +65,7 @@ def summarise_state_months(sales: DataFrame) -> DataFrame:
         "total_revenue",
         (F.col("total_revenue") / F.col(GROUP_ROWS)).alias("avg_order_value"),
         (F.col("median") / 100).alias("median_order_value"),
-        *_TIER_COUNTS,
+        *TIER_COUNTS,
         "on_time_delivery_pct",
         "avg_delivery_days",
         *_PAYMENT_COUNTS,
@@ -196,13 +197,13 @@ def find_unusual_values(facts: DataFrame, spread: float) -> DataFrame:
     )
 
 
-def sales_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_state_month(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Summarise delivered sales by state and month.
 
     Gives distinct orders and customers, total, mean and exact median value, rows per value tier and main payment
-    type, and punctuality. Orders without a state or month form groups of their own.
+    type, and punctuality. Orders without a state or month form groups of their own. Tiers are the warehouse's.
     """
-    sales = read_weighted(spark, data_dir).where(is_delivered()).select(*SUMMARY_INPUT)
+    sales = read_weighted(spark, data_dir, warehouse).where(is_delivered()).select(*SUMMARY_INPUT)
     return summarise_state_months(checkpointed(sales))
 
 
@@ -211,7 +212,7 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``place_level`` (all, state, city) and ``time_level`` (all, year, month) tell subtotals from nulls in the data.
     """
-    return roll_up_sales(read_weighted(spark, data_dir))
+    return roll_up_sales(read_amounts(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per state and day with a delivered order. The spans are calendar days, with or without sales.
     """
-    return revenue_trend(read_weighted(spark, data_dir))
+    return revenue_trend(read_amounts(spark, data_dir))
 
 
 def state_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,16 +228,16 @@ def state_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per state and month with delivered orders. A ratio is null if there is nothing to compare with.
     """
-    return revenue_growth(read_weighted(spark, data_dir))
+    return revenue_growth(read_amounts(spark, data_dir))
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Show how customers pay, by month and order value tier.
 
     Gives one row per primary payment type within these, with its share of their revenue and how often its orders were
-    paid in installments or by several methods.
+    paid in installments or by several methods. Tiers are the warehouse's.
     """
-    return summarise_payments(read_weighted(spark, data_dir))
+    return summarise_payments(read_weighted(spark, data_dir, warehouse))
 
 
 def unusual_order_values(spark: SparkSession, data_dir: str, *, spread: float = 3.0) -> DataFrame:

@@ -12,7 +12,7 @@ from tillworks.functions.times import days_between, instant
 from tillworks.marts.rfm import CUSTOMER_KEY, in_key_order, with_scores, with_segments
 from tillworks.scratch import checkpointed
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import is_counted, read_weighted, revenue_cents
+from tillworks.staging.orders import is_counted, read_amounts, revenue_cents
 
 HISTORY_TABLE = "marts.segment_history"
 
@@ -95,7 +95,7 @@ def segment_migration(
     Customers are scored afresh at both times, from the orders bought until then; those who had not bought yet come
     from ``NEW``. Gives one row per move, with what its customers spent in between.
     """
-    return count_migrations(read_weighted(spark, data_dir), earlier, later)
+    return count_migrations(read_amounts(spark, data_dir), earlier, later)
 
 
 def segment_monthly_history(
@@ -107,6 +107,6 @@ def segment_monthly_history(
     the customers, revenue and mean recency of each date and segment.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    history = checkpointed(segment_history(read_weighted(spark, data_dir), dates))
+    history = checkpointed(segment_history(read_amounts(spark, data_dir), dates))
     stored = warehouse.replace_partitions(HISTORY_TABLE, history, "snapshot_date", dates)
     return stored.where(F.col("snapshot_date").isin(*dates)).select(*history.columns)

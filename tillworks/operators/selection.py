@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.ordered import SEQ, slice_number
 from tillworks.operators.skew import join_on
+from tillworks.scratch import checkpointed
 
 GROUP_ROWS = "group_rows"
 
@@ -38,7 +39,7 @@ def quantiles(
 
     values = rows.withColumn("_value", value).where(F.isnotnull("_value"))
     counts = values.groupBy(*group, "_value").agg(F.sum(weight or F.lit(1)).alias("_rows"))
-    counts = counts.withColumn("_band", F.expr(_BAND))
+    counts = checkpointed(counts.withColumn("_band", F.expr(_BAND)))
     ranks = [f"{side}({_position(fraction)}) + 1" for fraction in wanted.values() for side in ("floor", "ceil")]
     in_band = join_on(counts, _bands_at_ranks(counts, group, ranks), [*group, "_band"], "inner", null_safe=True)
     return (

@@ -1,16 +1,16 @@
 """Joins that stay parallel when a few keys, such as the guest checkout, hold much of a table."""
 
-import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.session import BROADCAST_ROWS, HOT_KEY_MIN_BYTES, HOT_KEY_ROWS
+from tillworks.session import BROADCAST_ROWS, HOT_KEY_ROWS
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-_MOST_HOT_KEYS = 1000
 _WAYS_PER_PARTITION = 4
 _SALT = "_salt"
 _PIECE = "_piece"
@@ -25,44 +25,52 @@ class HotKeys:
 
     ways: Mapping[int, int] = field(default_factory=dict)
 
+    @classmethod
+    def by_weight(cls, spark: SparkSession, sampled_rows: Mapping[int, int]) -> Self:
+        """Share :func:`all_ways` among keys by their sampled rows, rounding up to powers of two."""
+        total, ways = sum(sampled_rows.values()), all_ways(spark)
+        shares = {hashed: min(count, -(-ways * count // total)) for hashed, count in sampled_rows.items()}
+        return cls({hashed: 1 << (share - 1).bit_length() for hashed, share in shares.items()})
+
     def __bool__(self) -> bool:
         return bool(self.ways)
 
-    def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys({**self.ways, **other.ways})
-
     def holds(self, key: Sequence[str]) -> Column:
         """Whether the row's ``key`` is hot; never null."""
         return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(f'{hashed}L' for hashed in self.ways)})")
 
     def ways_of(self, key: Sequence[str]) -> Column:
         """The number of ways in which the row's ``key`` is split; 1 unless it is hot."""
-        entries = ", ".join(f"{hashed}L, {ways}" for hashed, ways in self.ways.items())
-        return F.when(self.holds(key), F.expr(f"map({entries})")[F.xxhash64(*key)]).otherwise(1)
+        alike: dict[int, dict[int, int]] = defaultdict(dict)
+        for hashed, ways in self.ways.items():
+            alike[ways][hashed] = ways
+        found = F.when(~self.holds(key), 1)
+        for ways in sorted(alike, reverse=True):
+            found = found.when(HotKeys(alike[ways]).holds(key), ways)
+        return found.otherwise(1)
+
+
+def all_ways(spark: SparkSession) -> int:
+    """How many splits the hot keys of a table share, and so how many keys can be worth splitting."""
+    return _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of a table's rows that is enough to find its hot keys."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS.of(spark))
 
 
 def find_hot_keys(rows: DataFrame, *key: Column | str) -> HotKeys:
-    """Find the heaviest keys of ``rows`` from a sample of the key columns. Small inputs are not read at all.
+    """Find the heaviest keys of ``rows`` from a sample of the key columns.
 
-    ``rows`` should be cheap to scan: a stored table rather than a join. Any key that is too light to be listed
-    holds under a thousandth of the rows, or fewer than ``spark.tillworks.hotKeyRows``. The hot keys share four
-    ways per shuffle partition among them, by weight, and none gets more ways than it has sampled rows.
+    ``rows`` should be cheap to scan: a stored table rather than a join. A key that is not listed has fewer than
+    ``spark.tillworks.hotKeyRows`` rows, or fewer than a quarter of those of an average shuffle partition.
     """
     spark = rows.sparkSession
-    if _estimated_bytes(rows) < HOT_KEY_MIN_BYTES.of(spark):
-        return HotKeys()
-    hot_rows = HOT_KEY_ROWS.of(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0).groupBy("hash").count()
-    heavy = counts.where(F.col("count") >= hot_rows * fraction)
-    heaviest = dict(heavy.orderBy(F.desc("count"), "hash").take(_MOST_HOT_KEYS))
-    all_ways = _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    all_rows = sum(heaviest.values())
-    return HotKeys({hashed: min(count, math.ceil(all_ways * count / all_rows)) for hashed, count in heaviest.items()})
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    fraction = sample_fraction(spark)
+    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
+    heavy = counts.where(F.col("count") >= HOT_KEY_ROWS.of(spark) * fraction)
+    return HotKeys.by_weight(spark, dict(heavy.orderBy(F.desc("count"), "hash").take(all_ways(spark))))
 
 
 def join_on(
@@ -116,13 +124,19 @@ def two_sided_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join a summary that is usually small but has no fixed bound, such as one row per state or per file.
 
     ``lookup`` is counted first, so it should be stored or checkpointed. It is broadcast only if the count shows
-    it to be small; otherwise the join is shuffled, with the hot keys of ``rows`` salted.
+    it to be small; otherwise the join is shuffled, with the hot keys of ``rows`` salted. If ``rows`` is dear to
+    compute, these are looked for in ``probe``, a stored table with the same keys.
     """
     if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), key, how, null_safe)
-    return salted_join(rows, lookup, key, find_hot_keys(rows, *key), how, null_safe)
+    return salted_join(rows, lookup, key, find_hot_keys(rows if probe is None else probe, *key), how, null_safe)

@@ -4,16 +4,11 @@ A customer row that was sent a thousand times turns each order of that customer
 Reports must count them all, but need not build them: one row that says ``copies = 1000`` gives the same figures.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import HotKeys
-
 COPIES = "copies"
-
-_CHUNK = 4096
+CHUNK = 4096
 
 
 def single(rows: DataFrame) -> DataFrame:
@@ -21,21 +16,18 @@ def single(rows: DataFrame) -> DataFrame:
     return rows.withColumn(COPIES, F.lit(1).cast("bigint"))
 
 
-def fold(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Turn the identical rows of each ``hot`` key into one. The other rows are not worth a shuffle and stay single."""
-    if not hot:
-        return single(rows)
-    folded = rows.where(hot.holds(key)).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
-    return single(rows.where(~hot.holds(key))).unionByName(folded)
+def fold(rows: DataFrame) -> DataFrame:
+    """Turn identical rows into one."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
 def unfold(rows: DataFrame, spread: bool = False) -> DataFrame:
     """Write out every copy, in chunks of bounded size. ``spread`` deals the chunks out over all tasks first."""
-    chunks = rows.withColumn("_remaining", F.expr(f"explode(sequence({COPIES}, 1, -{_CHUNK}))"))
+    chunks = rows.withColumn("_remaining", F.expr(f"explode(sequence({COPIES}, 1, -{CHUNK}))"))
     if spread:
         # The number of the present task keeps rows that are alike in everything from meeting in the next one.
         chunks = chunks.repartition(F.spark_partition_id(), *chunks.columns)
-    copies = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_remaining, {_CHUNK})))"))
+    copies = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_remaining, {CHUNK})))"))
     return copies.drop(COPIES, "_remaining", "_copy")
 
 

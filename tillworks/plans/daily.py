@@ -1,5 +1,6 @@
 """The daily run from landed files to the tested mart, and the on-demand build that skips the checks."""
 
+import json
 import logging
 from datetime import date, datetime
 from functools import cached_property
@@ -23,8 +24,8 @@ from tillworks.sources.lake import Lake
 from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.tables import RawTables, table_path
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.model import Tiers
 from tillworks.staging.orders import STAGING_SOURCES, publish_staging_view, stage_weighted
+from tillworks.staging.tiers import stored_tiers
 
 LANDED_COLUMNS_TABLE = "raw.landed_columns"
 
@@ -40,23 +41,22 @@ class Outcome(NamedTuple):
 
 
 class DailyRun:
-    """Seven steps from the files in ``source`` to the published mart in ``target``.
+    """Seven steps from the files of the last delivery to ``source`` to the published mart in ``target``.
 
     Steps hand over only through stored tables and each replaces its own output, so any of them can be repeated.
     A step whose check fails ends the run and leaves the published mart as it was. If a step raises or the process
-    dies, the next run for the same date resumes at that step. Scheduling and retries are the caller's business.
+    dies, the next run for the same date resumes at that step, unless other files have been delivered meanwhile.
+    Scheduling and retries are the caller's business.
     """
 
-    def __init__(
-        self, source: Lake, target: Warehouse, execution_date: date, tiers: Tiers = Tiers(), fresh: bool = False
-    ) -> None:
+    def __init__(self, source: Lake, target: Warehouse, execution_date: date, fresh: bool = False) -> None:
         self._lake = source
+        self._delivery = source.last_delivery()
         self._warehouse = target
         self._as_of = datetime.combine(execution_date, LOAD_TIME)
-        self._tiers = tiers
         self._mart = PublishedTable(target, MART_TABLE)
         self._steps = [self.check_files, self.catalog, self.load, self.staging, self.mart, self.tests, self.publish]
-        self._log = RunLog(target, execution_date, len(self._steps), fresh)
+        self._log = RunLog(target, execution_date, len(self._steps), self._input, fresh)
 
     def run(self) -> DataFrame:
         """Do the steps that are still open, and return the log."""
@@ -74,9 +74,9 @@ class DailyRun:
         return self._log.rows()
 
     def check_files(self) -> Outcome:
-        """Bytes of the orders files; too few mean a missing or cut-off upload."""
-        size = self._lake.size_bytes(ORDERS.name)
-        return Outcome(size, passed=size / BYTES_PER_MB >= MIN_FILE_MB)
+        """Bytes of the delivered orders files; too few mean a missing or cut-off upload."""
+        size = self._lake.size_bytes(ORDERS.name) if ORDERS.name in self._delivery else 0
+        return Outcome(size, passed=size / BYTES_PER_MB >= MIN_FILE_MB, output=self._input)
 
     def catalog(self) -> Outcome:
         """Record the columns that the headers name."""
@@ -93,7 +93,7 @@ class DailyRun:
 
     def staging(self) -> Outcome:
         """Publish the staging view, and stage the orders for the next two steps."""
-        publish_staging_view(self._warehouse, self._tiers)
+        publish_staging_view(self._warehouse)
         return Outcome(self._staged.agg(weighted.count()).first()[0])
 
     def mart(self) -> Outcome:
@@ -111,13 +111,17 @@ class DailyRun:
         """Let the candidate replace the published mart."""
         return Outcome(self._mart.publish(self._candidate).count())
 
+    @property
+    def _input(self) -> str:
+        return json.dumps(self._delivery, sort_keys=True)
+
     @cached_property
     def _records(self) -> DataFrame:
-        return self._lake.records()
+        return self._lake.records(self._delivery)
 
     @cached_property
     def _staged(self) -> DataFrame:
-        return staged_once(stage_weighted(_loaded_tables(self._warehouse), self._tiers))
+        return staged_once(stage_weighted(_loaded_tables(self._warehouse), stored_tiers(self._warehouse)))
 
     @property
     def _candidate(self) -> str:
@@ -129,11 +133,12 @@ def _loaded_tables(warehouse: Warehouse) -> RawTables:
 
 
 def build_from_exports(records: DataFrame, warehouse: Warehouse, source: str, as_of: datetime) -> DataFrame:
-    """Land, load, stage and score in one go, and publish the mart without any check."""
+    """Land, load, stage and score one delivery, and publish the mart without any check."""
     land(records, warehouse, source, "exports_to_mart")
-    load_all(Lake(warehouse.spark, warehouse.root).records(), warehouse, as_of)
+    lake = Lake(warehouse.spark, warehouse.root)
+    load_all(lake.records(lake.last_delivery()), warehouse, as_of)
     publish_staging_view(warehouse)
-    return publish_mart(stage_weighted(_loaded_tables(warehouse)), warehouse, as_of)
+    return publish_mart(stage_weighted(_loaded_tables(warehouse), stored_tiers(warehouse)), warehouse, as_of)
 
 
 def daily_sales_run(

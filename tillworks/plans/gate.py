@@ -16,6 +16,7 @@ from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import stage_weighted
+from tillworks.staging.tiers import stored_tiers
 
 REPORT_TABLE = "marts.data_test_report"
 
@@ -56,7 +57,7 @@ def judge_candidate(raw: RawTables, staged: DataFrame, candidate: DataFrame, war
 
 def build_behind_gate(raw: RawTables, warehouse: Warehouse, as_of: datetime) -> Verdict:
     """Build a candidate mart and publish it if all tests pass. Otherwise readers keep the mart they had."""
-    staged = staged_once(stage_weighted(raw))
+    staged = staged_once(stage_weighted(raw, stored_tiers(warehouse)))
     mart = PublishedTable(warehouse, MART_TABLE)
     edition = mart.write_edition(build_mart(staged, as_of))
     verdict = judge_candidate(raw, staged, mart.read_edition(edition), warehouse)

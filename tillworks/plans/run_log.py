@@ -25,16 +25,17 @@ class RunLog:
     """One small JSON file per step, in ``<root>/run_log/execution_date=<date>/attempt=<n>``.
 
     Opening the log continues the date's last attempt, unless that one ran to its end and failed: its cause has
-    presumably been repaired, so a new attempt starts from the first step. ``fresh`` always starts a new one.
+    presumably been repaired, so a new attempt starts from the first step. So does one whose ``delivery`` is not the
+    output of the last attempt's first step, and ``fresh`` always starts a new one.
     """
 
-    def __init__(self, warehouse: Warehouse, execution_date: date, steps: int, fresh: bool = False) -> None:
+    def __init__(self, warehouse: Warehouse, execution_date: date, steps: int, delivery: str, fresh: bool) -> None:
         self._spark = warehouse.spark
         day = Folder(self._spark, f"{warehouse.root}/run_log/execution_date={execution_date}")
         attempt = max((int(name.removeprefix("attempt=")) for name in day.subfolders()), default=1)
         self._folder = Folder(self._spark, f"{day.path}/attempt={attempt}")
-        ending = self.entry(steps)
-        if (fresh and self.entry(1)) or (ending and ending.status != "success"):
+        opening, ending = self.entry(1), self.entry(steps)
+        if (opening and (fresh or opening.output != delivery)) or (ending and ending.status != "success"):
             self._folder = Folder(self._spark, f"{day.path}/attempt={attempt + 1}")
 
     def entry(self, step_no: int) -> Entry | None:

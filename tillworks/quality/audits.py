@@ -1,11 +1,13 @@
 """Audits of the raw layer: freshness, load volumes, broken links, repeated keys and lost times."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.defaults import AS_OF
 from tillworks.functions.money import sum_or_zero
 from tillworks.functions.text import has_text, trimmed_or_null
 from tillworks.functions.times import days_between, month_start, strict_time
@@ -38,27 +40,39 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts).orderBy("table_name")
 
 
-def compare_load_volumes(tables: Mapping[str, DataFrame], factor: float) -> DataFrame:
-    """The rows of each table and load date, against the mean of the seven loads before. Windows see a row per day."""
-    if factor < 1:
-        raise ValueError(f"factor must be at least 1, got {factor}")
+def compare_load_volumes(tables: Mapping[str, DataFrame], factor: float, as_of: date) -> DataFrame:
+    """The rows of each table and day, against the mean of the seven loads before. Windows see a row per day.
+
+    Every day from a table's first load to ``as_of`` is listed, and ``as_of`` even if the table has no rows at all.
+    """
+    if factor <= 1:
+        raise ValueError(f"factor must be above 1, got {factor}")
     dates = [
         rows.select(F.lit(name).alias("table_name"), F.col(LOADED_AT).cast("date").alias("load_date"))
         for name, rows in tables.items()
     ]
     loads = reduce(DataFrame.unionByName, dates).groupBy("table_name", "load_date").agg(F.count("*").alias("row_count"))
+    due = loads.sparkSession.range(1).select(F.explode(F.lit(list(tables))), F.lit(as_of), F.lit(None))
+    every_day = F.explode(F.sequence(F.min("load_date"), F.lit(as_of))).alias("load_date")
+    days = loads.union(due).groupBy("table_name").agg(every_day).join(loads, ["table_name", "load_date"], "full")
+
     in_time = Window.partitionBy("table_name").orderBy("load_date")
+    loaded_on = F.when(F.isnotnull("row_count"), F.col("load_date"))
+    previous_load = F.max(loaded_on).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    among_loads = Window.partitionBy("table_name", F.isnull("row_count")).orderBy("load_date")
     volume = (
-        F.when(F.isnull("usual_rows"), "first")
-        .when(F.col("row_count") * factor < F.col("usual_rows"), "low")
-        .when(F.col("row_count") > F.col("usual_rows") * factor, "high")
+        F.when(F.col("row_count") == 0, "missed")
+        .when(F.isnull("usual_rows"), "first")
+        .when(F.col("row_count") * factor <= F.col("usual_rows"), "low")
+        .when(F.col("row_count") >= F.col("usual_rows") * factor, "high")
         .otherwise("usual")
     )
-    return loads.select(
+    compared = days.select(
         "*",
-        days_between(F.lag("load_date").over(in_time), "load_date").alias("days_since_previous"),
-        F.avg("row_count").over(in_time.rowsBetween(-_COMPARED_LOADS, -1)).alias("usual_rows"),
-    ).withColumn("volume", volume)
+        days_between(previous_load, "load_date").alias("days_since_previous"),
+        F.avg("row_count").over(among_loads.rowsBetween(-_COMPARED_LOADS, -1)).alias("usual_rows"),
+    )
+    return compared.fillna(0, ["row_count"]).withColumn("volume", volume)
 
 
 def count_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -16,11 +16,7 @@ WATCHED_KEYS = {
     "raw_order_items": ["seller_id", "product_id"],
 }
 
-# A frequent-items sketch of this size miscounts a value by under 0.1 percent of the rows. Reporting from 0.75
-# percent thus finds every value that holds 1 percent, and at most 154 values can qualify.
-_SKETCH_ITEMS = 4000
 _REPORTED_SHARE = 0.0075
-_CANDIDATES = 200
 
 
 def measure_skew(keys: Mapping[str, DataFrame], slices: int) -> DataFrame:
@@ -49,22 +45,18 @@ def measure_skew(keys: Mapping[str, DataFrame], slices: int) -> DataFrame:
     )
 
 
-def estimate_heavy_values(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    """The values of ``columns``, null included, that hold about one percent of the rows or more. No key is shuffled."""
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k({name}, {_CANDIDATES}, {_SKETCH_ITEMS})").alias("heaviest"),
-        )
-        for name in columns
-    ]
-    summary = rows.agg(F.count("*").alias("table_rows"), F.array(*sketches).alias("columns"))
-    values = summary.select("table_rows", F.inline("columns")).select("*", F.inline("heaviest"))
-    return values.where(F.col("count") >= _REPORTED_SHARE * F.col("table_rows")).select(
+def heavy_values(rows: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    """The values of ``columns``, null included, that hold nearly one percent of the rows or more.
+
+    Values are counted before they are shuffled, and no task sees more than its share of the counts.
+    """
+    table_rows = rows.count()
+    counts = rows.unpivot([], list(columns), "column_name", "key_value").groupBy("column_name", "key_value").count()
+    return counts.where(F.col("count") >= _REPORTED_SHARE * table_rows).select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        F.col("item").alias("key_value"),
-        "table_rows",
+        "key_value",
+        F.lit(table_rows).cast("bigint").alias("table_rows"),
         F.col("count").alias("approx_rows"),
     )
 
@@ -81,10 +73,7 @@ def distribution_skew(spark: SparkSession, data_dir: str, *, slices: int = 16) -
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the key values that hold a large share of a raw table.
 
-    Every value that holds one percent of its table is reported, with an estimate of its rows.
+    Every value that holds one percent of its table is reported, with the number of its rows.
     """
-    reports = [
-        estimate_heavy_values(read_table(spark, data_dir, table), table, columns)
-        for table, columns in WATCHED_KEYS.items()
-    ]
+    reports = [heavy_values(read_table(spark, data_dir, name), name, columns) for name, columns in WATCHED_KEYS.items()]
     return reduce(DataFrame.unionByName, reports)

@@ -3,29 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.defaults import AS_OF
 from tillworks.functions import money
+from tillworks.marts.rfm import CUSTOMER_KEY, basic_values
 from tillworks.operators.weighted import COPIES
+from tillworks.schemas import BOUGHT_AT
+from tillworks.scratch import checkpointed
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.staging.facts import distinct_items, distinct_payments, read_latest_orders
-from tillworks.staging.orders import is_counted, kept_payments, stage_weighted
+from tillworks.staging.orders import is_counted, kept_payments, stage_amounts
 
 
 def reconcile_revenue(raw: RawTables) -> DataFrame:
     """One row that leads from the sum of all raw payments to the mart's total, cent by cent.
 
     Every figure is measured by itself rather than derived from the others, so the row balances only if staging
-    neither loses nor invents money.
+    and the customers' totals neither lose nor invent money.
     """
     amount, value = money.amount_cents("payment_value"), money.cents("order_value") * F.col(COPIES)
     is_kept = F.col("order_id").isNotNull() & (F.col("raw") > 0)
     paid = raw.payments.select(F.trim("order_id").alias("order_id"), amount.alias("raw")).withColumns(
         {"kept": F.when(is_kept, F.col("raw")), "not_kept": F.when(~is_kept, F.col("raw"))}
     )
-    staged = stage_weighted(raw).select(
+    rows = checkpointed(stage_amounts(raw).select(*CUSTOMER_KEY, "order_id", "order_status", BOUGHT_AT, "order_value", COPIES))
+    staged = rows.select(
         "order_id",
         "order_value",
         value.alias("staged"),
-        F.when(is_counted(), value).alias("counted"),
         F.when(is_counted(), None).otherwise(value).alias("not_counted"),
     )
     entries = paid.unionByName(staged, allowMissingColumns=True)
@@ -40,9 +44,10 @@ def reconcile_revenue(raw: RawTables) -> DataFrame:
         "repeat_surplus": F.col("staged") - F.col("staged_once"),
         "staged_total": "staged",
         "not_counted": "not_counted",
-        "mart_total": "counted",
     }
-    return orders.agg(*((money.sum_or_zero(cents) / 100).alias(name) for name, cents in figures.items()))
+    in_mart = basic_values(rows, AS_OF).agg(money.sum_or_zero(money.cents("monetary_total")) / 100)
+    totals = orders.agg(*((money.sum_or_zero(cents) / 100).alias(name) for name, cents in figures.items()))
+    return totals.withColumn("mart_total", in_mart.scalar())
 
 
 def find_payment_gaps(orders: DataFrame, raw_items: DataFrame, raw_payments: DataFrame, tolerance: float) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
-from tillworks.marts.customer_mart import build_mart
+from tillworks.marts.customer_mart import MART_TABLE, build_mart
 from tillworks.marts.rfm import CUSTOMER_KEY, RFM_MEASURES, RFM_SCORES, SEGMENT_RULES
 from tillworks.quality.rules import accepted_values, not_negative, not_null, run_tests, unique, with_failed_rules
 from tillworks.scratch import checkpointed
+from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.tables import RawTables, read_table
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.model import VALUE_TIERS
-from tillworks.staging.orders import read_weighted, stage_orders
+from tillworks.staging.orders import read_amounts, read_weighted, stage_orders
+from tillworks.staging.tiers import stored_tiers
 
 CLEAN_TABLE = "staging.stg_orders_clean"
 QUARANTINE_TABLE = "staging.stg_orders_quarantine"
@@ -63,7 +65,7 @@ def staging_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per test, with its failing rows and the distinct values among them.
     """
-    return run_tests({"stg_orders": read_weighted(spark, data_dir)}, SUITES)
+    return run_tests({"stg_orders": read_amounts(spark, data_dir)}, SUITES)
 
 
 def mart_tests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -74,14 +76,16 @@ def mart_tests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -
     return run_tests({"mart_sales_analytics": build_mart(read_weighted(spark, data_dir), as_of)}, SUITES)
 
 
-def grain_tests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
+def grain_tests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Test the tables whose rows take several columns to identify.
 
-    Gives one row per table in ``GRAINS``, with the rows that share their combination with another. For the mart this
-    tells persons who merely moved from rows that are truly doubled.
+    Gives one row per table in ``GRAINS``, with the rows that share their combination with another. The mart is
+    tested as the warehouse has published it, if it has; that tells persons who merely moved from doubled rows.
     """
-    raw = {name: read_table(spark, data_dir, name) for name in GRAINS if name.startswith("raw_")}
-    return run_tests({**raw, "mart_sales_analytics": build_mart(read_weighted(spark, data_dir), as_of)}, GRAINS)
+    tables = {name: read_table(spark, data_dir, name) for name in GRAINS if name.startswith("raw_")}
+    if warehouse and (mart := PublishedTable(warehouse, MART_TABLE).read()) is not None:
+        tables["mart_sales_analytics"] = mart
+    return run_tests(tables, GRAINS)
 
 
 def quarantine_staged_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -91,7 +95,8 @@ def quarantine_staged_orders(spark: SparkSession, data_dir: str, warehouse: Ware
     names every test that a quarantined row fails.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    marked = with_failed_rules(checkpointed(stage_orders(RawTables.read(spark, data_dir))), SUITES["stg_orders"])
+    staged = checkpointed(stage_orders(RawTables.read(spark, data_dir), stored_tiers(warehouse)))
+    marked = with_failed_rules(staged, SUITES["stg_orders"])
     passes = F.col("failed_rules") == ""
     warehouse.replace(CLEAN_TABLE, marked.where(passes).drop("failed_rules"))
     return warehouse.replace(QUARANTINE_TABLE, marked.where(~passes)).select(

@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 LOADED_AT = "_loaded_at"
 SOURCE_FILE = "_source_file"
+READ_ERROR = "read_error"
 FILE_KEY = ["dataset", "file_name"]
 
 

@@ -22,7 +22,6 @@ class Setting(NamedTuple):
 
 
 HOT_KEY_ROWS = Setting("spark.tillworks.hotKeyRows", 25_000)
-HOT_KEY_MIN_BYTES = Setting("spark.tillworks.hotKeyMinBytes", 8 << 20)
 BROADCAST_ROWS = Setting("spark.tillworks.broadcastRows", 100_000)
 
 # These only affect speed; every job gives the same rows in a session without them.

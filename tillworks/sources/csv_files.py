@@ -5,7 +5,8 @@ file of any size is spread over the cluster even when its quoted fields hold lin
 
 A line with an odd number of quotes *toggles* between the inside and the outside of a quoted field, so a record
 that spans lines runs from one toggling line to the next. Such lines are joined only if together they form a
-well-quoted record. A quote that is never closed properly thus spoils its own line and no other.
+well-quoted record. A quote that is never closed properly thus spoils its own line and no other. Quoting
+alone decides where a record ends, however many lines it has.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.csv_fields import FIELD, QUOTED_TEXT
 from tillworks.operators.ordered import following, position, previous, running_total, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join
-from tillworks.schemas import DATASET_NAMES, FILE_KEY
+from tillworks.schemas import DATASET_NAMES, FILE_KEY, READ_ERROR
 from tillworks.scratch import checkpointed, written
-from tillworks.sources.files import Folder
+from tillworks.sources.files import Folder, input_urls
 
-# No record that fits its declared widths has this many lines, so quotes further apart are two stray ones.
-_MOST_RECORD_LINES = 10_000
+MAX_RECORD_BYTES = 16 << 20
 
 _DATASET_IN_NAME = rf"(?<![a-z])({'|'.join(DATASET_NAMES)})(?![a-z])"
 _LEAVES_QUOTE_OPEN = rf'^(?:{FIELD},)*+"{QUOTED_TEXT}\z'
@@ -27,13 +27,14 @@ _STAYS_IN_QUOTE = rf'^{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
 _CLOSES_QUOTE = rf'^{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
 
 
-def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
+def read_export_folder(spark: SparkSession, source: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """The records of the UTF-8 files under ``source``, numbered from 0 for the header.
 
     A file belongs to the dataset that its subfolder is named after, as in ``orders/june.csv``. One that lies in
     ``source`` itself must have the dataset as a word of its name, as in ``shop_orders_june.csv``. Lines may end in
     LF or CRLF, and files may be compressed. A file without a single byte gets an empty header, so that it is
-    reported rather than overlooked.
+    reported rather than overlooked. So does a file that cannot be read faithfully, with a ``read_error``:
+    ``not_utf8``, or ``record_too_large`` if the lines of one record exceed ``max_record_bytes``.
     """
     folder = Folder(spark, source)
     if not folder.has(""):
@@ -46,14 +47,23 @@ def read_export_folder(spark: SparkSession, source: str) -> DataFrame:
         F.col("value").alias("text"),
     )
     large_files = find_hot_keys(lines, *FILE_KEY)
-    joined = _join_lines(_number_lines(lines, large_files), large_files)
+    lines = _number_lines(lines, large_files)
+    spans = _multiline_spans(lines, large_files)
+    unreadable = _unreadable_files(lines, spans, max_record_bytes)
+    joined = _join_lines(lookup_join(lines, unreadable, FILE_KEY, "anti"), spans)
     numbered = scan_groups(joined, FILE_KEY, ["line_no"], {"position": position()}, large_files)
     record_text = F.regexp_replace("text", r"\r\z", "").alias("record_text")
     records = written(numbered.select(*FILE_KEY, (F.col("position") - 1).alias("record_no"), record_text))
 
-    listed = spark.createDataFrame([(url,) for url in texts.inputFiles()], "url string")
-    blank_files = listed.select(*_file_key("url", folder)).join(records.where("record_no = 0"), FILE_KEY, "anti")
-    return records.union(written(blank_files.selectExpr("*", "0L AS record_no", "'' AS record_text")))
+    unread = input_urls(texts).select(*_file_key("url", folder)).join(records.where("record_no = 0"), FILE_KEY, "anti")
+    stand_ins = unread.selectExpr("*", "0L AS record_no", "'' AS record_text").join(unreadable, FILE_KEY, "left")
+    return records.unionByName(written(stand_ins), allowMissingColumns=True)
+
+
+def _unreadable_files(lines: DataFrame, spans: DataFrame, max_record_bytes: int) -> DataFrame:
+    garbled = lines.where("NOT is_utf8").select(*FILE_KEY, F.lit("not_utf8").alias(READ_ERROR))
+    outsize = spans.where(F.col("size") > max_record_bytes).select(*FILE_KEY, F.lit("record_too_large"))
+    return written(garbled.union(outsize).groupBy(*FILE_KEY).agg(F.min(READ_ERROR).alias(READ_ERROR)))
 
 
 def _file_key(url: str, source: Folder) -> list[Column]:
@@ -67,11 +77,13 @@ def _file_key(url: str, source: Folder) -> list[Column]:
 
 
 def _number_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:
-    """Number the lines, and count those so far that toggle or cannot lie inside a quoted field."""
+    """Number the lines, and count the bytes so far and the lines that toggle or cannot lie inside a quoted field."""
     toggles = F.regexp_count("text", F.lit('"')) % 2 == 1
     marked = lines.withColumns({"toggles": toggles, "outside": ~F.col("text").rlike(_STAYS_IN_QUOTE)})
+    marked = marked.withColumns({"is_utf8": F.is_valid_utf8("text"), "bytes": F.octet_length("text") + 1})
     counts = {
         "line_no": position(),
+        "bytes_so_far": running_total(F.col("bytes")),
         "toggle_no": running_total(F.col("toggles").cast("int")),
         "outside_no": running_total(F.col("outside").cast("int")),
     }
@@ -79,14 +91,14 @@ def _number_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:
 
 
 def _multiline_spans(lines: DataFrame, large_files: HotKeys) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of each record that spans lines, under the ``toggle_no`` of both."""
+    """The ``first_line``, ``last_line`` and ``size`` of each record that spans lines, under both its ``toggle_no``."""
     opens = F.col("text").rlike(_LEAVES_QUOTE_OPEN).alias("opens")
-    ending = F.struct("line_no", "outside_no", F.col("text").rlike(_CLOSES_QUOTE).alias("closes")).alias("ending")
-    toggles = lines.where("toggles").select(*FILE_KEY, "line_no", "toggle_no", "outside_no", opens, ending)
+    closes = F.col("text").rlike(_CLOSES_QUOTE).alias("closes")
+    ending = F.struct("line_no", "outside_no", "bytes_so_far", closes).alias("ending")
+    toggles = lines.where("toggles").select("*", opens, ending).drop("text")
     pairs = scan_groups(toggles, FILE_KEY, ["toggle_no"], {"next": following("ending")}, large_files)
     only_quoted_text_between = F.col("next.outside_no") == F.col("outside_no") + 1
-    is_near = F.col("next.line_no") - F.col("line_no") < _MOST_RECORD_LINES
-    fits = F.coalesce(F.col("opens") & F.col("next.closes") & only_quoted_text_between & is_near, F.lit(False))
+    fits = F.coalesce(F.col("opens") & F.col("next.closes") & only_quoted_text_between, F.lit(False))
     pairs = checkpointed(pairs.withColumns({"fits": fits, "misfit_no": F.when(~fits, F.col("toggle_no"))}))
     # A line that ends a record cannot also start one, so in a run of fitting pairs every other one is taken.
     runs = scan_groups(pairs, FILE_KEY, ["toggle_no"], {"last_misfit": previous("misfit_no")}, large_files)
@@ -96,13 +108,14 @@ def _multiline_spans(lines: DataFrame, large_files: HotKeys) -> DataFrame:
         F.explode(F.array("toggle_no", F.col("toggle_no") + 1)).alias("toggle_no"),
         F.col("line_no").alias("first_line"),
         F.col("next.line_no").alias("last_line"),
+        (F.col("next.bytes_so_far") - F.col("bytes_so_far") + F.col("bytes")).alias("size"),
     )
     return written(spans)
 
 
-def _join_lines(lines: DataFrame, large_files: HotKeys) -> DataFrame:
+def _join_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
     """One row per record, with the number of its first line."""
-    placed = lookup_join(lines, _multiline_spans(lines, large_files), [*FILE_KEY, "toggle_no"])
+    placed = lookup_join(lines, spans, [*FILE_KEY, "toggle_no"])
     in_span = F.coalesce(F.col("line_no") <= F.col("last_line"), F.lit(False))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
     joined = placed.where(in_span).groupBy(*FILE_KEY, F.col("first_line").alias("line_no")).agg(text.alias("text"))

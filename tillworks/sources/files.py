@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -53,3 +53,33 @@ class Folder:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+class Journal:
+    """A small value that changes over time. Each version has a numbered folder, so nothing is ever overwritten."""
+
+    _FILE = "value.json"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def latest(self) -> Any:
+        """The last value that was written to its end; ``None`` if there is none."""
+        for version in reversed(self._folder.subfolders()):
+            if self._folder.has(f"{version}/{self._FILE}"):
+                return self._folder.read_json(f"{version}/{self._FILE}")
+        return None
+
+    def append(self, value: Any) -> None:
+        self._folder.write_json(f"{int(max(self._folder.subfolders(), default=0)) + 1:08d}/{self._FILE}", value)
+
+
+def input_urls(rows: DataFrame) -> DataFrame:
+    """The ``url`` of every file behind ``rows``, from the listing that Spark already holds in the JVM.
+
+    The ``binaryFile`` source will not do, since it passes over files without a byte.
+    """
+    spark = rows.sparkSession
+    urls = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("url")

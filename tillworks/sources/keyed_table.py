@@ -1,31 +1,20 @@
 """Merging into a Parquet table by key, without rewriting the rows that did not change."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
+from tillworks.operators.skew import lookup_join
 from tillworks.sources.files import Folder
 from tillworks.sources.warehouse import Warehouse
 
 _DECLARATION = "_table.json"
 _FULL = "full"
 _CHANGES = "changes"
-_TICK = timedelta(microseconds=1)
-
-
-def batch_at(moment: datetime) -> int:
-    """A batch number for progress that is measured in time. It rises with ``moment`` and is at least 1."""
-    return (moment - datetime.min) // _TICK + 1
-
-
-def moment_after(batch: int) -> datetime:
-    """The first moment that a batch numbered by :func:`batch_at` does not cover."""
-    return datetime.min + batch * _TICK
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class KeyedTable:
@@ -34,7 +23,8 @@ class KeyedTable:
     A batch counts once Spark has finished writing its folder, and no finished folder is ever touched again. So
     the table is its own record of progress: a stopped run resumes after :attr:`last_batch`, and merging an
     earlier batch again does nothing. After ``compact_after`` merges the next one is stored as a full copy.
-    Null matches null in keys. With ``repeats`` a key may have any number of rows.
+    A key may have any number of rows, and null matches null. Reading shuffles the full copy only if the changed
+    keys are too many to broadcast, and a filter on its ``partition_by`` columns leaves the other folders unread.
     """
 
     def __init__(
@@ -43,14 +33,14 @@ class KeyedTable:
         table: str,
         key: Sequence[str],
         schema: StructType | str,
-        repeats: bool = False,
+        partition_by: Sequence[str] = (),
         compact_after: int = 16,
     ) -> None:
         self._spark = warehouse.spark
         self._folder = Folder(warehouse.spark, warehouse.path(table))
         self._key = list(key)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._repeats = repeats
+        self._partition_by = list(partition_by)
         self._compact_after = compact_after
 
     @classmethod
@@ -65,11 +55,22 @@ class KeyedTable:
         live = self._live_folders()
         return _batch_of(live[-1]) if live else None
 
+    @property
+    def next_batch(self) -> int:
+        last = self.last_batch
+        return 0 if last is None else last + 1
+
     def has_batch(self, batch: int) -> bool:
         """Whether ``batch`` or a later one is stored."""
         last = self.last_batch
         return last is not None and batch <= last
 
+    def replace(self, rows: DataFrame) -> int:
+        """Store ``rows`` as a new full copy, and return the number of its batch."""
+        batch = self.next_batch
+        self._write(rows.to(self._schema), batch, _FULL)
+        return batch
+
     def merge(self, batch: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Let ``rows`` replace the stored rows of their keys. Keys in ``touched`` that have no new row are removed."""
         live = self._live_folders()
@@ -81,7 +82,6 @@ class KeyedTable:
             removals = touched.select(*self._key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         if not live:
-            self._declare()
             self._write(rows, batch, _FULL)
         elif len(live) > self._compact_after:
             self._write(self._without(self.read(), changes).unionByName(rows), batch, _FULL)
@@ -91,7 +91,7 @@ class KeyedTable:
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after batch ``through``."""
         paths = [f"{self._folder.path}/{name}" for name in self._live_folders(through)]
-        full = self._spark.read.schema(self._schema).parquet(*paths[:1])
+        full = self._spark.read.schema(self._schema).parquet(*paths[:1]).select(*self._schema.names)
         if len(paths) < 2:
             return full
         change_schema = f"{self._schema.toDDL()}, _removed boolean, _batch bigint"
@@ -99,23 +99,32 @@ class KeyedTable:
         standing = changes.where(~F.col("_removed"))
         if len(paths) > 2:
             newest = changes.groupBy(*self._key).agg(F.max("_batch").alias("_newest"))
-            standing = self._join(standing, newest, "inner").where(F.col("_batch") == F.col("_newest"))
+            standing = lookup_join(standing, newest, self._key, "inner", null_safe=True).where("_batch = _newest")
         return self._without(full, changes).unionByName(standing.select(*full.columns))
 
+    def as_sql(self) -> str:
+        """The rows that are current now as a subquery over the table's files, for use in a view."""
+        columns = ", ".join(self._schema.names)
+        full, *later = (f"parquet.`{self._folder.path}/{name}`" for name in self._live_folders())
+        query, same_key = f"(SELECT {columns} FROM {full})", " AND ".join(f"o.{name} <=> n.{name}" for name in self._key)
+        for changes in later:
+            added = f"SELECT {columns} FROM {changes} WHERE NOT _removed"
+            query = f"(SELECT * FROM {query} o ANTI JOIN {changes} n ON {same_key} UNION ALL {added})"
+        return query
+
     def _declare(self) -> None:
         if not self._folder.has(_DECLARATION):
-            declaration = {"key": self._key, "schema": self._schema.toDDL(), "repeats": self._repeats}
+            declaration = {"key": self._key, "schema": self._schema.toDDL(), "partition_by": self._partition_by}
             self._folder.write_json(_DECLARATION, declaration)
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._join(rows, changes.select(*self._key).distinct(), "anti")
-
-    def _join(self, rows: DataFrame, per_key: DataFrame, how: str) -> DataFrame:
-        hot = find_hot_keys(rows, *self._key) if self._repeats else HotKeys()
-        return salted_join(rows, per_key, self._key, hot, how, null_safe=True)
+        return lookup_join(rows, changes.select(*self._key).distinct(), self._key, "anti", null_safe=True)
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        self._declare()
+        layout = self._partition_by if kind == _FULL else []
+        writer = (rows.hint("rebalance", *layout) if layout else rows).write.partitionBy(layout)
+        writer = writer.options(partitionOverwriteMode="static").option(_MARK_SUCCESS, True)
         writer.parquet(f"{self._folder.path}/{batch:020d}-{kind}", mode="overwrite")
 
     def _live_folders(self, through: int | None = None) -> list[str]:

@@ -1,5 +1,6 @@
 """The landing zone: CSV files kept byte for byte, one folder per dataset."""
 
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,68 +8,74 @@ from pyspark.sql import functions as F
 
 from tillworks.schemas import DATASET_NAMES, RECORD_SCHEMA
 from tillworks.session import concurrently
-from tillworks.sources.files import Folder
+from tillworks.sources.files import Folder, Journal
 from tillworks.sources.tables import no_rows
 
-_PART = ["file", "part"]
-_PART_SCHEMA = "file string, part bigint"
-_NOTE_SCHEMA = f"{_PART_SCHEMA}, file_name string, spans array<struct<first: int, lines: int>>"
-_LANDED = "_LANDED.json"
-_NOTES = "_notes/parts"
-
+NOTES = "_notes/parts"
+PART_SCHEMA = "file string, part bigint"
+NOTE_SCHEMA = f"{PART_SCHEMA}, file_name string, spans array<struct<first: int, lines: int>>"
 
-def has_plain_name() -> Column:
-    """Whether ``file_name`` can serve as a folder name on any file system."""
-    return F.col("file_name").rlike(r"^[\w.-]{1,200}+\z")
+_PART = ["file", "part"]
+_LANDED = "_LANDED"
+_SO_FAR = "OVER (PARTITION BY file, section ORDER BY place, record_no ROWS UNBOUNDED PRECEDING)"
 
 
 class Lake:
-    """Landed files lie in ``<root>/landed/<dataset>/file=<name>/part=<n>/``.
+    """Landed files lie in ``<root>/landed/<dataset>/file=<name>/part=<number of its first record>/``.
 
-    A file is stored in parts of ``part_records`` records, so that even a huge one is written and read by many
-    tasks; its parts, joined in order, are the file. A side table has notes on the parts that do not speak for
-    themselves: the true name of a file whose name is not plain, and the lines of each record where records span
-    lines. Reading thus never has to guess where a record ends, and a broken quote cannot swallow later records.
+    A file is stored in parts, which joined in order are the file. A part has at most ``part_records`` records and
+    exceeds ``part_bytes`` only by its last one, so even a huge file is written and read by many tasks in little
+    memory. A side table has notes on the parts that do not speak for themselves: the true name of a file whose name
+    is not plain, and the lines of each record where records span lines. Reading thus never has to guess where a
+    record ends, and a broken quote cannot swallow later records.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_records: int = 50_000) -> None:
+    def __init__(self, spark: SparkSession, root: str, part_records: int = 50_000, part_bytes: int = 8 << 20) -> None:
         self._spark = spark
         self._root = f"{root}/landed"
+        self._deliveries = Journal(spark, f"{self._root}/_deliveries")
         self._part_records = part_records
+        self._part_bytes = part_bytes
 
     def folder(self, dataset: str) -> Folder:
         return Folder(self._spark, f"{self._root}/{dataset}")
 
+    def file_path(self) -> Column:
+        """The folder of the row's ``dataset`` and ``file_name``."""
+        return F.concat(F.lit(f"{self._root}/"), "dataset", F.lit("/file="), _folder_name())
+
     def has(self, dataset: str) -> bool:
         """Whether a landing of ``dataset`` has been completed."""
         return self.folder(dataset).has(_LANDED)
 
+    def record_delivery(self, digests: Mapping[str, int]) -> None:
+        """Note which datasets the latest delivery has landed, each with a digest of its files."""
+        self._deliveries.append(digests)
+
+    def last_delivery(self) -> dict[str, int | None]:
+        """What :meth:`record_delivery` noted last; all landed datasets if it never has."""
+        noted = self._deliveries.latest()
+        return dict.fromkeys(filter(self.has, DATASET_NAMES)) if noted is None else noted
+
     def replace(self, dataset: str, records: DataFrame, plain: bool = False) -> None:
         """Let the files in ``records`` replace the dataset.
 
         ``plain`` promises that all names are plain and no record holds a line feed, which saves the pass for notes.
         """
-        folder = self.folder(dataset)
-        parts = records.withColumns(
-            {
-                "file": _folder_name(),
-                "part": F.expr(f"abs(record_no) div {self._part_records}"),
-                "place": F.abs("record_no"),
-            }
-        )
-        in_file_order = parts.repartition(*_PART).sortWithinPartitions(*_PART, "place", "record_no")
+        folder, parts = self.folder(dataset), self._in_parts(records)
+        in_file_order = parts.sortWithinPartitions(*_PART, "place", "record_no")
         writer = in_file_order.select(*_PART, "record_text").write.partitionBy(*_PART)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder.path, compression="none")
         if not plain:
-            _notes(parts).write.parquet(f"{folder.path}/{_NOTES}")
-        folder.write_json(_LANDED, {"part_records": self._part_records})
+            _notes(parts).write.parquet(f"{folder.path}/{NOTES}")
+        folder.mark(_LANDED)
 
-    def records(self) -> DataFrame:
-        """The records of all landed files, numbered from 0 for the header.
+    def records(self, datasets: Iterable[str] = tuple(DATASET_NAMES)) -> DataFrame:
+        """The records of the landed files of ``datasets``, numbered from 0 for the header.
 
         Each also names the ``part`` that it lies in; a filter on that column leaves the other parts unread.
         """
-        landed = concurrently(self._spark, self._dataset_records, filter(self.has, DATASET_NAMES))
+        landed = concurrently(self._spark, self._dataset_records, filter(self.has, datasets))
         return reduce(DataFrame.unionByName, landed, no_rows(self._spark, f"{RECORD_SCHEMA}, part bigint"))
 
     def size_bytes(self, dataset: str) -> int:
@@ -78,23 +85,44 @@ class Lake:
         files = self._spark.read.option("recursiveFileLookup", True).load(self.folder(dataset).path, "binaryFile")
         return files.agg(F.sum("length")).first()[0] or 0
 
+    def _in_parts(self, records: DataFrame) -> DataFrame:
+        """Cut files into sections by record number, and each section into parts by the bytes before a record."""
+        placed = records.select("file_name", "record_no", "record_text", _folder_name().alias("file")).selectExpr(
+            "*", "abs(record_no) AS place", f"abs(record_no) div {self._part_records} AS section"
+        )
+        size = "(octet_length(record_text) + 1)"
+        cut = placed.selectExpr("*", f"(sum({size}) {_SO_FAR} - {size}) div {self._part_bytes} AS cut")
+        # The greatest cut so far is the present one, and within it the least place comes first.
+        return cut.selectExpr("*", f"-(max(named_struct('cut', cut, 'before', -place)) {_SO_FAR}).before AS part")
+
     def _dataset_records(self, dataset: str) -> DataFrame:
         folder = self.folder(dataset)
-        parts = self._spark.read.schema(f"value string, {_PART_SCHEMA}").text(folder.path, wholetext=True)
-        if folder.has(_NOTES):
-            notes = self._spark.read.schema(_NOTE_SCHEMA).parquet(f"{folder.path}/{_NOTES}")
+        parts = self._spark.read.schema(f"value string, {PART_SCHEMA}").text(folder.path, wholetext=True)
+        if folder.has(NOTES):
+            notes = self._spark.read.schema(NOTE_SCHEMA).parquet(f"{folder.path}/{NOTES}")
         else:
-            notes = no_rows(self._spark, _NOTE_SCHEMA)
-        # The one-element explode keeps the split from being repeated for every record of the part.
-        split = parts.join(notes, _PART, "left").withColumn("lines", F.explode(F.array(F.split("value", "\n"))))
-        texts = F.coalesce(F.transform("spans", _joined_lines), F.slice("lines", 1, F.size("lines") - 1))
-        return split.select(*_PART, "file_name", F.posexplode(texts).alias("index", "record_text")).select(
-            F.lit(dataset).alias("dataset"),
-            F.coalesce("file_name", "file").alias("file_name"),
-            (F.col("part") * folder.read_json(_LANDED)["part_records"] + F.col("index")).alias("record_no"),
-            "record_text",
-            "part",
-        )
+            notes = no_rows(self._spark, NOTE_SCHEMA)
+        records = self._spark.sql(records_sql("{parts}", "{notes}"), parts=parts, notes=notes)
+        return records.select(F.lit(dataset).alias("dataset"), "*")
+
+
+def records_sql(parts: str, notes: str) -> str:
+    """The ``file_name``, ``record_no``, ``record_text`` and ``part`` of the records in a relation of whole parts."""
+    # The one-element explode keeps the split from being repeated for every record of the part.
+    return rf"""(
+        SELECT coalesce(file_name, file) AS file_name, part + index AS record_no, record_text, part
+        FROM {parts} LEFT JOIN {notes} USING (file, part)
+        LATERAL VIEW explode(array(split(value, '\n'))) AS lines
+        LATERAL VIEW posexplode(coalesce(
+            transform(spans, span -> array_join(slice(lines, span.first, span.lines), '\n')),
+            slice(lines, 1, size(lines) - 1)
+        )) AS index, record_text
+    )"""
+
+
+def has_plain_name() -> Column:
+    """Whether ``file_name`` can serve as a folder name on any file system."""
+    return F.col("file_name").rlike(r"^[\w.-]{1,200}+\z")
 
 
 def _folder_name() -> Column:
@@ -106,12 +134,8 @@ def _folder_name() -> Column:
 def _notes(parts: DataFrame) -> DataFrame:
     """For each part that needs it: its file's name, and the first line and line count of each of its records."""
     counted = parts.withColumn("lines", F.regexp_count("record_text", F.lit("\n")) + 1)
-    last_line = F.sum("lines").over(Window.partitionBy(*_PART).orderBy("place", "record_no"))
+    last_line = F.sum("lines").over(Window.partitionBy(*_PART, "section").orderBy("place", "record_no"))
     numbered = counted.withColumn("first", (last_line - F.col("lines") + 1).cast("int"))
-    spans = F.sort_array(F.collect_list(F.struct("first", "lines")))
-    per_part = numbered.groupBy(*_PART, "file_name").agg(spans.alias("spans"), F.max("lines").alias("longest"))
-    return per_part.where((F.col("longest") > 1) | ~has_plain_name()).drop("longest")
-
-
-def _joined_lines(span: Column) -> Column:
-    return F.array_join(F.slice("lines", span["first"], span["lines"]), "\n")
+    spans = F.sort_array(F.collect_list(F.struct("first", "lines"))).alias("spans")
+    per_part = numbered.groupBy(*_PART, "file_name", "section").agg(spans, F.max("lines").alias("longest"))
+    return per_part.where((F.col("longest") > 1) | ~has_plain_name()).drop("section", "longest")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillworks.descriptions import DESCRIPTIONS
 from tillworks.sources.files import Folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -44,5 +45,6 @@ class PublishedTable:
         edition = next(published, None)
         if edition is None:
             return None
-        schema = self.read_edition(edition).schema.toDDL()
-        return self._warehouse.spark.table(self._warehouse.point(self._table, f"{self._folder.path}/{edition}", schema))
+        path, schema = f"{self._folder.path}/{edition}", self.read_edition(edition).schema.toDDL()
+        name = self._warehouse.point(self._table, path, schema, DESCRIPTIONS.get(self._table))
+        return self._warehouse.spark.table(name)

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tillworks.schemas import DATASET_NAMES
 from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.landed_tables import expose_landed_files, landed_view
 from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.warehouse import Warehouse
 
@@ -12,7 +14,10 @@ class NotPublished(LookupError):
 
 
 def read_stored(warehouse: Warehouse, table: str) -> DataFrame:
-    """The current rows of a plain, merged or published table, also in a session that did not write it."""
+    """The current rows of a plain, landed, merged or published table, also in a session that did not write it."""
+    for dataset in DATASET_NAMES:
+        if table == landed_view(dataset):
+            return expose_landed_files(warehouse, dataset)
     if merged := KeyedTable.find(warehouse, table):
         return merged.read()
     editions = PublishedTable(warehouse, table)

@@ -25,6 +25,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, taking at most one input split per core in each batch."""
     batch_bytes = spark.sparkContext.defaultParallelism * (128 << 20)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default a file that is a week older than the newest one is passed over, though it may only just have come.
+    reader = reader.option("maxFileAge", "36500d")
     # The file source accepts a single file only when it is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -8,9 +8,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillworks.descriptions import Description
+from tillworks.functions.text import sql_text
 from tillworks.schemas import DATASETS, SOURCE_FILE, TYPED_ORDERS, Dataset
 from tillworks.scratch import scratch_path
-from tillworks.sources.files import Folder
+from tillworks.sources.files import Folder, Journal
 
 LAYERS = ("raw", "staging", "marts")
 _LAYOUT_FILE = "_layout.json"
@@ -46,7 +48,7 @@ class Warehouse:
 
     def _create_layer(self, layer: str) -> None:
         database, location = f"{self.name}_{layer}", f"{self.root}/{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {_text(location)} LOCATION {_text(location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {sql_text(location)} LOCATION {sql_text(location)}")
         if self.spark.catalog.getDatabase(database).description != location:
             raise ValueError(f"database {database} belongs to another folder; give this warehouse another name")
 
@@ -69,7 +71,7 @@ class Warehouse:
         if dataset.distribute_by:
             layout = f"CLUSTERED BY ({dataset.distribute_by}) SORTED BY ({dataset.sort_by}) INTO {self.buckets} BUCKETS"
         Folder(self.spark, path).create()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {layout} LOCATION {_text(path)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {layout} LOCATION {sql_text(path)}")
         return name
 
     def raw(self, dataset: Dataset, traced: bool = False) -> DataFrame:
@@ -122,28 +124,33 @@ class Warehouse:
         name, folder = self.sql_name(table), Folder(self.spark, self.path(table))
         if not folder.has(""):
             raise FileNotFoundError(f"the warehouse at {self.root} stores no table {table}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_text(folder.path)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {sql_text(folder.path)}")
         if any("=" in entry for entry in folder.subfolders()):
             self.spark.catalog.recoverPartitions(name)
 
-    def point(self, table: str, path: str, schema: str) -> str:
-        """Make ``table`` show the Parquet files at ``path``, in one step and without copying; return its SQL name."""
-        name = self.sql_name(table)
+    def point(self, table: str, path: str, schema: str, about: Description | None = None, using: str = "parquet") -> str:
+        """Make ``table`` show the files at ``path``, in one step and without copying; return its SQL name."""
+        name, declared = self.sql_name(table), StructType.fromDDL(schema)
+        for field in declared:
+            field.metadata = {"comment": about.columns[field.name]} if about and field.name in about.columns else {}
         if self.spark.catalog.tableExists(name):
-            if self.spark.table(name).schema.simpleString() == StructType.fromDDL(schema).simpleString():
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
+            if self.spark.table(name).schema == declared:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
                 return name
             # Other columns need a new declaration. The table is external, so its files stay.
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {_text(path)}")
+        comment = f"COMMENT {sql_text(about.table)}" if about else ""
+        self.spark.sql(f"CREATE TABLE {name} ({declared.toDDL()}) USING {using} {comment} LOCATION {sql_text(path)}")
         return name
 
-    def publish_view(self, view: str, query: str) -> DataFrame:
-        """Create or replace a view over stored tables and return its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
-        return self.spark.table(self.sql_name(view))
-
-
-def _text(value: str) -> str:
-    """``value`` as an SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def publish_view(self, view: str, query: str, about: Description | None = None) -> None:
+        """Create or replace a view over stored tables. ``about`` must describe all its columns, in their order."""
+        comments = ""
+        if about:
+            columns = ", ".join(f"{name} COMMENT {sql_text(meaning)}" for name, meaning in about.columns.items())
+            comments = f"({columns}) COMMENT {sql_text(about.table)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} {comments} AS {query}")
+
+    def journal(self, name: str) -> Journal:
+        """Where a setting or a job's progress is kept."""
+        return Journal(self.spark, f"{self.root}/journals/{name}")

@@ -9,9 +9,11 @@ from tillworks.operators.ordered import following, previous, scan_groups
 from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join
 from tillworks.schemas import LOADED_AT, PAYMENTS
 from tillworks.sources.tables import RawTables, read_table
+from tillworks.sources.warehouse import Warehouse
 from tillworks.staging import model
 from tillworks.staging.model import Tiers
 from tillworks.staging.orders import hot_ids, payments_per_order, usable_orders
+from tillworks.staging.tiers import stored_tiers
 
 
 def latest_orders(raw_orders: DataFrame) -> DataFrame:
@@ -101,13 +103,13 @@ def read_located_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return located_orders(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers"))
 
 
-def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build staged orders with exactly one row per order.
 
     Unlike the staging view, this takes only the last loaded version of each order and customer and counts a repeated
     payment once, so sending a row again changes nothing.
     """
-    return build_order_facts(RawTables.read(spark, data_dir))
+    return build_order_facts(RawTables.read(spark, data_dir), stored_tiers(warehouse))
 
 
 def order_address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 
 from tillworks.functions.money import amount_cents_sql, is_positive_amount_sql
 from tillworks.functions.times import strict_time_sql
+from tillworks.operators.weighted import CHUNK
 from tillworks.schemas import LOADED_AT, ORDER_TIMES
 
 VALUE_TIERS = ("HIGH_VALUE", "MEDIUM_VALUE", "LOW_VALUE", "ZERO_VALUE")
+PAYMENT_DETAILS = ("max_installments", "payment_methods_used", "primary_payment_type")
 
 _ORDER_FIELDS = {
     "customer_id": "trim(customer_id)",
@@ -100,55 +102,65 @@ def kept_payments(raw_payments: str) -> str:
     )"""
 
 
+def payment_totals(raw_payments: str) -> str:
+    """One row per paid order, with its total alone."""
+    return f"(SELECT order_id, sum(cents) / 100 AS total_payment_value FROM {kept_payments(raw_payments)} GROUP BY 1)"
+
+
 def payments_per_order(raw_payments: str) -> str:
-    """One row per paid order.
+    """One row per paid order, with its total and ``PAYMENT_DETAILS``, from one scan.
 
     Each spelling of an order's id puts forward the type of its largest payment, and the greatest of these types
-    is the primary one. Padded spellings are rare, so they are settled on the side; Spark drops that join when the
-    primary type is not read. This leaves one combining pass over the payments, with no window over an order.
+    is the primary one. The windows see one row per spelling and type, however many payments an order has.
     """
-    kept = kept_payments(raw_payments)
     return f"""(
-        SELECT order_id, total_payment_value, max_installments, payment_methods_used,
-               greatest(plain_pick, padded_pick) AS primary_payment_type
+        SELECT order_id, sum(cents) / 100 AS total_payment_value, max(installments) AS max_installments,
+               count(if(is_new_type, payment_type, NULL)) AS payment_methods_used,
+               max(if(is_pick, payment_type, NULL)) AS primary_payment_type
         FROM (
-            SELECT order_id, sum(cents) / 100 AS total_payment_value, max(payment_installments) AS max_installments,
-                   count(DISTINCT payment_type) AS payment_methods_used,
-                   max(if(spelling = order_id, struct(cents, payment_type), NULL)).payment_type AS plain_pick
-            FROM {kept} GROUP BY order_id
-        )
-        LEFT JOIN (
-            SELECT order_id, max(largest.payment_type) AS padded_pick
+            SELECT *,
+                   payment_type IS DISTINCT FROM lag(payment_type) OVER (
+                       PARTITION BY order_id ORDER BY payment_type
+                   ) AS is_new_type,
+                   spelling IS DISTINCT FROM lag(spelling) OVER (
+                       PARTITION BY order_id ORDER BY spelling, largest DESC, payment_type DESC
+                   ) AS is_pick
             FROM (
-                SELECT order_id, max(struct(cents, payment_type)) AS largest
-                FROM {kept} WHERE spelling <> order_id GROUP BY order_id, spelling
+                SELECT order_id, spelling, payment_type, sum(cents) AS cents, max(cents) AS largest,
+                       max(payment_installments) AS installments
+                FROM {kept_payments(raw_payments)} GROUP BY order_id, spelling, payment_type
             )
-            GROUP BY order_id
-        ) USING (order_id)
+        )
+        GROUP BY order_id
     )"""
 
 
-def staged_columns(tiers: Tiers) -> list[str]:
+def staged_columns(tiers: Tiers, payment_details: bool = True) -> list[str]:
     """The published columns of orders that were joined with their customers and payments."""
     return [
         *(name for name in _ORDER_COLUMNS if name != "order_delivered_carrier_date"),
         *_CUSTOMER_FIELDS,
         "coalesce(total_payment_value, 0) AS order_value",
-        "max_installments",
-        "payment_methods_used",
-        "primary_payment_type",
+        *(PAYMENT_DETAILS if payment_details else ()),
         f"{tiers.of_sql('total_payment_value')} AS order_value_tier",
         "raw_loaded_at",
     ]
 
 
 def staged_orders(raw_orders: str, raw_customers: str, raw_payments: str, tiers: Tiers) -> str:
-    """The whole model as one query. Customers join last, where adaptive execution can split the guest checkout."""
+    """The whole model as one query.
+
+    Identical customer rows join as one, and are written out only once the orders are spread by their own id. That
+    leaves a busy customer's orders as the one heavy side, which adaptive execution splits.
+    """
+    customers = usable_customers(_with_trimmed_key(raw_customers, "customer_id"))
     return f"""
         SELECT {", ".join(staged_columns(tiers))}
         FROM {usable_orders(_with_trimmed_key(raw_orders, "order_id"))}
+        LEFT JOIN (SELECT * EXCEPT ({LOADED_AT}), count(*) AS copies FROM {customers} GROUP BY ALL) USING (customer_id)
         LEFT JOIN {payments_per_order(raw_payments)} USING (order_id)
-        LEFT JOIN {usable_customers(_with_trimmed_key(raw_customers, "customer_id"))} USING (customer_id)
+        LATERAL VIEW explode(sequence(coalesce(copies, 1), 1, -{CHUNK})) AS remaining
+        LATERAL VIEW explode(sequence(1, least(remaining, {CHUNK}))) AS copy_no
     """
 
 

@@ -6,25 +6,43 @@ report it. Reports read the *weighted* form, in which one row may stand for many
 """
 
 from collections.abc import Sequence
+from operator import call
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.descriptions import STAGED_ORDERS
 from tillworks.functions import money
 from tillworks.functions.text import has_text
 from tillworks.operators import weighted
-from tillworks.operators.skew import HotKeys, find_hot_keys, salted_join, two_sided_join
+from tillworks.operators.skew import HotKeys, all_ways, find_hot_keys, salted_join, sample_fraction, two_sided_join
 from tillworks.schemas import CUSTOMERS, LOADED_AT, ORDERS, PAYMENTS
-from tillworks.session import concurrently
+from tillworks.session import HOT_KEY_ROWS, concurrently
 from tillworks.sources.tables import RawTables, read_table, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging import model
 from tillworks.staging.model import Tiers
+from tillworks.staging.tiers import change_tiers, stored_tiers
 
 STAGING_VIEW = "staging.stg_orders"
 STAGING_SOURCES = (ORDERS, CUSTOMERS, PAYMENTS)
 
+# Sampled rows per id on each side of a join. The first hit proves only that an id exists, so it is not scaled up.
+_HEAVY_IDS = """
+    SELECT *, greatest(1, (orders - 1) / {fraction}) * greatest(1, (customers - 1) / {fraction}) AS joined_rows
+    FROM (
+        SELECT is_order_id, xxhash64(id) AS hash, count_if(in_orders) AS orders, count_if(NOT in_orders) AS customers
+        FROM (
+            SELECT true AS in_orders, stack(2, true, trim(order_id), false, trim(customer_id)) AS (is_order_id, id)
+            FROM {orders}
+            UNION ALL
+            SELECT false, false, trim(customer_id) FROM {customers}
+        )
+        WHERE id <> '' GROUP BY ALL
+    )
+"""
+
 
 def is_delivered() -> Column:
     return F.col("order_status") == "DELIVERED"
@@ -85,8 +103,19 @@ class StagingSkew(NamedTuple):
 
     @classmethod
     def of(cls, raw: RawTables) -> Self:
-        id_columns = [(raw.orders, "order_id"), (raw.orders, "customer_id"), (raw.customers, "customer_id")]
-        return cls(*concurrently(raw.orders.sparkSession, lambda id_column: hot_ids(*id_column), id_columns))
+        """Find them from one sample. A customer id is hot by its orders times its customer rows, the size of its join."""
+        spark = raw.orders.sparkSession
+        fraction = sample_fraction(spark)
+        orders, customers = raw.orders.sample(fraction, seed=0), raw.customers.sample(fraction, seed=1 << 30)
+        ids = spark.sql(_HEAVY_IDS, orders=orders, customers=customers, fraction=fraction)
+        heavy = ids.where(f"joined_rows >= {HOT_KEY_ROWS.of(spark)}").orderBy(F.desc("joined_rows"), "hash")
+        found = heavy.take(len(cls._fields) * all_ways(spark))
+
+        def hot(is_order_id: bool, side: str) -> HotKeys:
+            counts = {row.hash: row[side] for row in found if row.is_order_id == is_order_id and row[side] > 1}
+            return HotKeys.by_weight(spark, counts)
+
+        return cls(hot(True, "orders"), hot(False, "orders"), hot(False, "customers"))
 
 
 def join_sources(orders: DataFrame, raw_customers: DataFrame, per_order: DataFrame, skew: StagingSkew) -> DataFrame:
@@ -94,8 +123,10 @@ def join_sources(orders: DataFrame, raw_customers: DataFrame, per_order: DataFra
 
     def with_customers(rows: DataFrame) -> DataFrame:
         named = usable_customers(raw_customers.where(has_text("customer_id")))
-        customers = weighted.fold(named, ["customer_id"], skew.busy_customers | skew.repeated_customers)
-        return two_sided_join(rows, customers, ["customer_id"], skew.busy_customers, skew.repeated_customers)
+        if not (skew.busy_customers or skew.repeated_customers):
+            # With no id to split, the shuffle of the join serves the folding as well.
+            named = named.repartition("customer_id")
+        return two_sided_join(rows, weighted.fold(named), ["customer_id"], skew.busy_customers, skew.repeated_customers)
 
     def with_payments(rows: DataFrame) -> DataFrame:
         return salted_join(rows, per_order, ["order_id"], skew.repeated_orders)
@@ -106,9 +137,10 @@ def join_sources(orders: DataFrame, raw_customers: DataFrame, per_order: DataFra
     return last(first(orders)).fillna(1, [weighted.COPIES])
 
 
-def _stage(raw: RawTables, tiers: Tiers, skew: StagingSkew) -> DataFrame:
-    joined = join_sources(usable_orders(raw.orders), raw.customers, payments_per_order(raw.payments), skew)
-    return joined.selectExpr(*model.staged_columns(tiers), weighted.COPIES)
+def _stage(raw: RawTables, tiers: Tiers, skew: StagingSkew, payment_details: bool = True) -> DataFrame:
+    per_order = model.apply(model.payments_per_order if payment_details else model.payment_totals, raw.payments)
+    joined = join_sources(usable_orders(raw.orders), raw.customers, per_order, skew)
+    return joined.selectExpr(*model.staged_columns(tiers, payment_details), weighted.COPIES)
 
 
 def stage_weighted(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
@@ -116,26 +148,42 @@ def stage_weighted(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
     return _stage(raw, tiers, StagingSkew.of(raw))
 
 
+def stage_amounts(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
+    """:func:`stage_weighted` without installments and payment types, which saves the payments a shuffle."""
+    return _stage(raw, tiers, StagingSkew.of(raw), payment_details=False)
+
+
 def stage_orders(raw: RawTables, tiers: Tiers = Tiers()) -> DataFrame:
     """The staged orders row by row. Copies are written out only after the joins."""
     skew = StagingSkew.of(raw)
     return weighted.unfold(_stage(raw, tiers, skew), spread=bool(skew.repeated_customers))
 
 
-def publish_staging_view(
-    warehouse: Warehouse, tiers: Tiers = Tiers(), tables: Sequence[str] | None = None
-) -> DataFrame:
+def publish_staging_view(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
     """Publish the staged orders for SQL users, as a view that always reflects the current raw rows.
 
-    ``tables`` are the SQL names of the raw orders, customers and payments; by default the warehouse's own.
+    ``tables`` are the raw orders, customers and payments in SQL; by default the warehouse's own.
     """
     tables = tables or [warehouse.create_raw_table(dataset) for dataset in STAGING_SOURCES]
-    return warehouse.publish_view(STAGING_VIEW, model.staged_orders(*tables, tiers))
+    warehouse.publish_view(STAGING_VIEW, model.staged_orders(*tables, stored_tiers(warehouse)), STAGED_ORDERS)
+
 
+def external_sources(warehouse: Warehouse, data_dir: str) -> list[str]:
+    """Declare the three raw tables of ``data_dir`` in the catalog, where they lie, and return their SQL names."""
+    return [
+        warehouse.point(f"raw.external_{dataset.name}", table_path(data_dir, dataset.table), dataset.schema)
+        for dataset in STAGING_SOURCES
+    ]
+
+
+def read_weighted(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """:func:`stage_weighted` of the raw tables in ``data_dir``, with the tiers of ``warehouse``."""
+    return stage_weighted(RawTables.read(spark, data_dir), stored_tiers(warehouse))
 
-def read_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weighted staged orders of the raw tables in ``data_dir``, with the standard tiers."""
-    return stage_weighted(RawTables.read(spark, data_dir))
+
+def read_amounts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """:func:`stage_amounts` of the raw tables in ``data_dir``, with the tiers of ``warehouse``."""
+    return stage_amounts(RawTables.read(spark, data_dir), stored_tiers(warehouse))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,39 +217,41 @@ def stg_orders(
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
-    high: float = Tiers.high,
-    medium: float = Tiers.medium,
+    high: float | None = None,
+    medium: float | None = None,
 ) -> DataFrame:
     """Publish the staging view over the raw tables, which are read where they lie, and return its rows.
 
-    A row is a cleaned order with its customer, payment totals and value tier, which is high from ``high`` and medium
-    from ``medium``. Repeated orders and customers multiply rows, so that the data tests can report them.
+    A row is a cleaned order with its customer, payment totals and value tier. ``high`` and ``medium`` change the
+    warehouse's tier thresholds. Repeated orders and customers multiply rows, so that the data tests can report them.
     """
-    warehouse, tiers = warehouse or Warehouse.scratch(spark), Tiers(high, medium)
-    tables = [
-        warehouse.point(f"raw.external_{dataset.name}", table_path(data_dir, dataset.table), dataset.schema)
-        for dataset in STAGING_SOURCES
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tiers = change_tiers(warehouse, high, medium)
+    steps = [
+        lambda: publish_staging_view(warehouse, external_sources(warehouse, data_dir)),
+        lambda: stage_orders(RawTables.read(spark, data_dir), tiers),
     ]
-    publish_staging_view(warehouse, tiers, tables)
-    return stage_orders(RawTables.read(spark, data_dir), tiers)
+    return concurrently(spark, call, steps)[-1]
 
 
-def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """List the staged orders that count towards RFM values, to trace a customer's figures to their source.
 
     These are the delivered rows that have a purchase time and a value above zero, repeats included.
     """
-    return stage_orders(RawTables.read(spark, data_dir)).where(is_counted())
+    return stage_orders(RawTables.read(spark, data_dir), stored_tiers(warehouse)).where(is_counted())
 
 
-def order_value_tiers(spark: SparkSession, data_dir: str, *, high: float = 300, medium: float = 50) -> DataFrame:
+def order_value_tiers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, high: float = 300, medium: float = 50
+) -> DataFrame:
     """Show how orders and revenue would move between value tiers under other thresholds.
 
     Gives the staged rows and revenue for each pair of present tier and tier under ``high`` and ``medium``.
     """
     trial_tier = F.expr(Tiers(high, medium).of_sql("order_value"))
     return (
-        read_weighted(spark, data_dir)
+        read_amounts(spark, data_dir, warehouse)
         .groupBy(F.col("order_value_tier").alias("current_tier"), trial_tier.alias("trial_tier"))
         .agg(weighted.count().alias("order_rows"), (revenue_cents() / 100).alias("revenue"))
     )

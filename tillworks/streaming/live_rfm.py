@@ -9,52 +9,62 @@ from tillworks.defaults import AS_OF
 from tillworks.functions import money
 from tillworks.functions.times import days_between, instant
 from tillworks.marts.rfm import CUSTOMER_KEY
-from tillworks.operators.skew import HotKeys
+from tillworks.operators.skew import join_on, lookup_join
 from tillworks.scratch import written
+from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import RawTables, stream_table
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import (
-    StagingSkew,
-    is_counted,
-    is_delivered,
-    join_sources,
-    payments_per_order,
-    usable_orders,
-)
-from tillworks.streaming.runner import first_sightings, keep_current
+from tillworks.staging.orders import is_counted, stage_amounts
+from tillworks.staging.subsets import rows_matching
+from tillworks.streaming.runner import accumulate, catch_up
 
 VALUES_TABLE = "marts.live_rfm_values"
+COUNTED_TABLE = "staging.live_counted_orders"
 
+_PURCHASE = [*CUSTOMER_KEY, "order_id"]
+_CUSTOMER_SCHEMA = ", ".join(f"{name} string" for name in CUSTOMER_KEY)
+_VALUES_SCHEMA = (
+    f"{_CUSTOMER_SCHEMA}, frequency_orders bigint, monetary_total double, first_order_date timestamp_ntz, "
+    "last_order_date timestamp_ntz"
+)
 
-def counted_rows(raw_orders: DataFrame, static: RawTables, skew: StagingSkew) -> DataFrame:
-    """Stage a stream of raw orders against static customers and payments, keeping the rows that count.
 
-    Payments are rolled up once for all batches.
-    """
-    values = payments_per_order(static.payments).selectExpr("order_id", "total_payment_value AS order_value")
-    delivered = usable_orders(raw_orders).where(is_delivered())
-    joined = join_sources(delivered, static.customers, written(values), skew)
-    return joined.where(is_counted()).select(*CUSTOMER_KEY, "order_id", "order_value", "order_purchase_timestamp")
+def purchases_in(raw_orders: DataFrame, static: RawTables) -> DataFrame:
+    """One row per customer and counted order of a batch. The static tables are first cut down to its ids."""
+    orders = written(raw_orders)
+    needed = [rows_matching(static.customers, orders, "customer_id"), rows_matching(static.payments, orders, "order_id")]
+    counted = stage_amounts(RawTables(orders, *needed)).where(is_counted())
+    return counted.groupBy(*_PURCHASE, "order_value").agg(
+        F.min("order_purchase_timestamp").alias("first_order_date"),
+        F.max("order_purchase_timestamp").alias("last_order_date"),
+    )
 
 
-def running_values(counted: DataFrame, hot_orders: HotKeys) -> DataFrame:
+class LiveValues:
     """Orders, spend, and first and last purchase per customer.
 
-    An order adds its value only the first time it is seen, but every row of it may move the purchase times. Both
-    branches keep the same order columns, so Spark shuffles the orders once for the two of them.
+    An order adds its value only the first time it is seen, but every row of it may move the purchase times.
     """
-    first_time = first_sightings(counted, [*CUSTOMER_KEY, "order_id"], hot_orders)
-    every_time = counted.select(*CUSTOMER_KEY, "order_purchase_timestamp")
-    return (
-        first_time.unionByName(every_time, allowMissingColumns=True)
-        .groupBy(*CUSTOMER_KEY)
-        .agg(
-            F.count("order_id").alias("frequency_orders"),
-            money.total("order_value").alias("monetary_total"),
-            F.min("order_purchase_timestamp").alias("first_order_date"),
-            F.max("order_purchase_timestamp").alias("last_order_date"),
-        )
-    )
+
+    def __init__(self, warehouse: Warehouse, static: RawTables) -> None:
+        self._static = static
+        self._counted = KeyedTable(warehouse, COUNTED_TABLE, _PURCHASE, f"{_CUSTOMER_SCHEMA}, order_id string")
+        self.table = KeyedTable(warehouse, VALUES_TABLE, CUSTOMER_KEY, _VALUES_SCHEMA)
+
+    def apply(self, raw_orders: DataFrame, batch: int) -> None:
+        purchases = written(purchases_in(raw_orders, self._static))
+        seen = lookup_join(self._counted.read(batch - 1), purchases.select(*_PURCHASE), _PURCHASE, "semi", null_safe=True)
+        marked = written(join_on(purchases, seen.withColumn("seen", F.lit(True)), _PURCHASE, null_safe=True))
+        is_new = F.isnull("seen").cast("int")
+        added = marked.withColumns({"frequency_orders": is_new, "monetary_total": is_new * F.col("order_value")})
+        combine = {
+            "frequency_orders": F.sum,
+            "monetary_total": money.total,
+            "first_order_date": F.min,
+            "last_order_date": F.max,
+        }
+        self._counted.merge(batch, marked.where(is_new == 1))
+        accumulate(self.table, batch, added, CUSTOMER_KEY, combine)
 
 
 def stream_rfm_values(
@@ -64,10 +74,10 @@ def stream_rfm_values(
 
     Gives one row per person and address. An order counts once, however often or late it comes.
     """
-    static = RawTables.read(spark, data_dir)
-    skew = StagingSkew.of(static)
-    counted = counted_rows(stream_table(spark, data_dir, "raw_orders"), static, skew)
-    values = running_values(counted, skew.repeated_orders)
-    stored = keep_current(values, warehouse or Warehouse.scratch(spark), VALUES_TABLE, CUSTOMER_KEY)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    values = LiveValues(warehouse, RawTables.read(spark, data_dir))
+    orders = stream_table(spark, data_dir, "raw_orders")
+    catch_up(warehouse, {VALUES_TABLE: orders.writeStream.foreachBatch(values.apply)})
+    stored = values.table.read()
     recency = days_between("last_order_date", instant(as_of)).alias("recency_days")
     return stored.select(*CUSTOMER_KEY, recency, *stored.drop(*CUSTOMER_KEY).columns)

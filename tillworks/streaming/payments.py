@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions import money
 from tillworks.functions.times import day_number
 from tillworks.incremental.change_feed import keyed_changes
 from tillworks.ingest.loading import bad_records, good_records, judge_records
 from tillworks.marts.sales import STATE_MONTH
 from tillworks.operators.ordered import following, running_total, scan_groups
-from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join, salted_join
+from tillworks.operators.skew import HotKeys, find_hot_keys, lookup_join
 from tillworks.schemas import LOADED_AT, PAYMENTS
 from tillworks.scratch import checkpointed, written
 from tillworks.sources.keyed_table import KeyedTable
-from tillworks.sources.tables import read_table, stream_table
+from tillworks.sources.tables import RawTables, stream_table
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.facts import read_located_orders
-from tillworks.staging.orders import hot_ids, kept_payments
-from tillworks.streaming.runner import catch_up, keep_current
+from tillworks.staging.facts import located_orders
+from tillworks.staging.orders import kept_payments
+from tillworks.staging.subsets import rows_matching
+from tillworks.streaming.runner import accumulate, catch_up
 
 LOADED_TABLE = "raw.streamed_payments"
 QUARANTINE_TABLE = "raw.streamed_payments_rejects"
@@ -25,12 +27,20 @@ ARRIVALS_TABLE = "staging.order_payment_arrivals"
 MATCHES_TABLE = "marts.order_payment_matches"
 PAYMENT_DAYS = 3
 
+_REVENUE_SCHEMA = (
+    "customer_state string, order_month timestamp_ntz, payments bigint, revenue double, largest_payment double, "
+    "last_load timestamp_ntz"
+)
 
-def revenue_by_state_month(payments: DataFrame, orders: DataFrame, hot_orders: HotKeys) -> DataFrame:
-    """Totals of kept ``payments`` by the state and month of their order; both are null if it is unknown."""
-    return (
-        salted_join(payments, orders, ["order_id"], hot_orders)
-        .groupBy(*STATE_MONTH)
+
+def revenue_per_order(raw_payments: DataFrame, static: RawTables) -> DataFrame:
+    """Totals of a batch of payments per order, with its state and month; both are null if it is unknown.
+
+    The static tables are first cut down to the orders of the batch.
+    """
+    totals = written(
+        kept_payments(raw_payments)
+        .groupBy("order_id")
         .agg(
             F.count("*").alias("payments"),
             (F.sum("cents") / 100).alias("revenue"),
@@ -38,6 +48,8 @@ def revenue_by_state_month(payments: DataFrame, orders: DataFrame, hot_orders: H
             F.max(LOADED_AT).alias("last_load"),
         )
     )
+    orders = rows_matching(static.orders, totals, "order_id")
+    return totals.join(located_orders(orders, rows_matching(static.customers, orders, "customer_id")), "order_id", "left")
 
 
 def order_and_payment_events(changes: DataFrame, raw_payments: DataFrame) -> DataFrame:
@@ -142,10 +154,15 @@ def stream_state_revenue(spark: SparkSession, data_dir: str, warehouse: Warehous
 
     A payment counts for the state and purchase month of its order; both are null if the order is unknown.
     """
-    orders = written(read_located_orders(spark, data_dir).select("order_id", *STATE_MONTH))
-    hot_orders = hot_ids(read_table(spark, data_dir, "raw_payments"), "order_id")
-    totals = revenue_by_state_month(kept_payments(stream_table(spark, data_dir, "raw_payments")), orders, hot_orders)
-    return keep_current(totals, warehouse or Warehouse.scratch(spark), REVENUE_TABLE, STATE_MONTH)
+    warehouse, static = warehouse or Warehouse.scratch(spark), RawTables.read(spark, data_dir)
+    totals = KeyedTable(warehouse, REVENUE_TABLE, STATE_MONTH, _REVENUE_SCHEMA)
+    combine = {"payments": F.sum, "revenue": money.total, "largest_payment": F.max, "last_load": F.max}
+
+    def add(raw_payments: DataFrame, batch: int) -> None:
+        accumulate(totals, batch, revenue_per_order(raw_payments, static), STATE_MONTH, combine)
+
+    catch_up(warehouse, {REVENUE_TABLE: stream_table(spark, data_dir, "raw_payments").writeStream.foreachBatch(add)})
+    return totals.read()
 
 
 def stream_order_payment_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillworks.operators.skew import HotKeys
+from tillworks.operators.skew import HotKeys, lookup_join
+from tillworks.scratch import checkpointed
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.warehouse import Warehouse
 
@@ -98,3 +99,16 @@ def keep_current(
 
     follow_updates(aggregate, warehouse, table, apply)
     return stored.read()
+
+
+def accumulate(
+    totals: KeyedTable, batch: int, rows: DataFrame, key: Sequence[str], combine: Mapping[str, Callable[[str], Column]]
+) -> None:
+    """Add a batch of ``rows`` to stored ``totals``, touching only its own keys. A repeated batch adds nothing.
+
+    ``combine`` gives the aggregate of each column, which must serve for rows and totals alike.
+    """
+    measures = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+    added = checkpointed(rows.groupBy(*key).agg(*measures))
+    earlier = lookup_join(totals.read(), added.select(*key), key, "semi", null_safe=True)
+    totals.merge(batch, added.unionByName(earlier).groupBy(*key).agg(*measures))
