@@ -1,10 +1,11 @@
 """Building small input tables, and comparing results."""
 
+import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from datetime import datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -14,13 +15,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.plain_sql import plain_sql
-from tillworks.schemas import TABLE_SCHEMAS, Dataset
+from tillworks.schemas import BOUGHT_AT, DELIVERED_AT, DUE_AT, TABLE_SCHEMAS, Dataset
 from tillworks.session import BROADCAST_ROWS, HOT_KEY_ROWS
 from tillworks.sources.tables import RawTables
 
 Record = dict[str, Any]
 
 LOADED = datetime(2024, 6, 1, 6)
+LATER = datetime(2024, 6, 2, 6)
 
 # Sends small tables down the paths meant for huge ones: hot keys, many partitions and no broadcasts.
 AS_IF_LARGE = {
@@ -73,6 +75,13 @@ def order(order_id: str | None, customer_id: str | None = "c1", **changed: Any)
     }
 
 
+def order_on(day: str, order_id: str, customer_id: str = "c1", days: int = 4, **changed: Any) -> Record:
+    """A raw order bought at ten on ``day``, due in nine days and delivered after ``days``."""
+    bought = datetime.fromisoformat(f"{day} 10:00")
+    times = {BOUGHT_AT: bought, DELIVERED_AT: bought + timedelta(days), DUE_AT: bought + timedelta(9)}
+    return order(order_id, customer_id, **({name: str(time) for name, time in times.items()} | changed))
+
+
 def customer(customer_id: str | None, person: str | None = "p1", **changed: Any) -> Record:
     return {
         "customer_id": customer_id,
@@ -97,6 +106,12 @@ def payment(order_id: str | None, value: float | None = 50.0, kind: str | None =
     }
 
 
+def loaded(table: str, *rows: tuple, at: datetime = LOADED) -> list[Record]:
+    """Raw rows of ``table``, each from the values of its first columns."""
+    names = [column.split()[0] for column in TABLE_SCHEMAS[table].split(", ")]
+    return [dict(zip(names, row), _loaded_at=at) for row in rows]
+
+
 def change(change_id: int, kind: str, at: datetime, order_id: str | None, **changed: Any) -> Record:
     """A row of the change feed, received at once unless ``received_at`` is given."""
     feed = {"change_id": change_id, "change_type": kind, "changed_at": at, "received_at": at}
@@ -140,6 +155,14 @@ def raw_tables(spark: SparkSession, **tables: Iterable[Record]) -> RawTables:
     return RawTables(*(frame(spark, f"raw_{name}", tables.get(f"raw_{name}", ())) for name in RawTables._fields))
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan of ``result``, as ``explain`` prints it."""
+    with session_settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            result.explain()
+    return printed.getvalue()
+
+
 def local_path(url: str) -> Path:
     return Path(url.removeprefix("file:"))
 
@@ -177,10 +200,15 @@ def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Assert that ``result`` has the columns and rows of the library's plain SQL ``statement``."""
     columns, expected = query(data_dir, plain_sql(statement))
-    actual = rows_of(result)
     assert result.columns == columns
+    assert_rows(result, expected)
+
+
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """Assert that ``result`` has these rows in any order. Floats may differ in their last digits."""
+    actual, expected = rows_of(result), _sorted(expected)
     assert [pair for pair in zip(actual, expected) if not all(map(_is_close, *pair))][:3] == []
-    assert len(actual) == len(expected)
+    assert list(map(len, actual)) == list(map(len, expected))
 
 
 def _is_close(one: Any, other: Any) -> bool:

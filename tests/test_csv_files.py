@@ -8,7 +8,9 @@ import random
 import pytest
 
 from tests.support import rows_of, session_settings
+from tillworks.ingest.landing import land
 from tillworks.sources.csv_files import read_export_folder
+from tillworks.sources.lake import Lake
 
 
 def write(folder, name, content):
@@ -19,9 +21,9 @@ def write(folder, name, content):
 
 def texts_by_file(spark, folder):
     files = {}
-    for dataset, file_name, record_no, text in rows_of(read_export_folder(spark, str(folder))):
+    for dataset, file_name, record_no, text, error in rows_of(read_export_folder(spark, str(folder))):
         texts = files.setdefault(f"{dataset}/{file_name}", [])
-        assert record_no == len(texts)
+        assert (record_no, error) == (len(texts), None)
         texts.append(text)
     return files
 
@@ -41,12 +43,26 @@ def test_a_file_read_in_many_splits_gives_its_records_back(spark, tmp_path, as_i
         assert texts_by_file(spark, tmp_path) == {"reviews/r 1+%.csv": texts}
 
 
-def test_two_stray_quotes_do_not_swallow_a_file_but_the_longest_review_stays_whole(spark, tmp_path):
-    texts = ['1,"stray', *["2,fine"] * 10_000, '3,stray"', '4,"' + "\n" * 5500 + '"']
+def test_quoted_text_never_turns_into_records_however_many_lines_it_has(spark, tmp_path):
+    texts = ["a,b", '1,"' + "2,looks like a record\n" * 10_010 + '"', "3,fine"]
     write(tmp_path, "reviews/r.csv", "\n".join(texts))
     assert texts_by_file(spark, tmp_path) == {"reviews/r.csv": texts}
 
 
+def test_a_file_that_cannot_be_read_faithfully_fails_as_a_whole(spark, tmp_path, warehouse):
+    header = "product_id,product_category_name\n"
+    write(tmp_path, "products/latin.csv", f"{header}x1,toys\nx2,são\n".encode("latin-1"))
+    write(tmp_path, "products/outsize.csv", header + 'x1,"' + "x2,toys\n" * 20 + '"\n')
+    write(tmp_path, "products/sound.csv", f'{header}x1,"são\n�"\n')
+    summary = land(read_export_folder(spark, str(tmp_path), max_record_bytes=100), warehouse, "")
+    assert rows_of(summary, "file_name", "error", "status") == [
+        ("latin.csv", "not_utf8", "failed"),
+        ("outsize.csv", "record_too_large", "failed"),
+        ("sound.csv", None, "success"),
+    ]
+    assert rows_of(Lake(spark, warehouse.root).records(), "file_name") == [("sound.csv",)] * 2
+
+
 def test_a_mistyped_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no folder of exports"):
         read_export_folder(spark, str(tmp_path / "exprots"))

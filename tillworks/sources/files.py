@@ -80,6 +80,6 @@ def input_urls(rows: DataFrame) -> DataFrame:
     The ``binaryFile`` source will not do, since it passes over files without a byte.
     """
     spark = rows.sparkSession
-    urls = spark._jvm.java.util.Arrays.asList(rows._jdf.inputFiles())
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("url")
