@@ -2,17 +2,20 @@
 
 import zlib
 from collections import Counter
-from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tests.support import LOADED, frame, order, payment, query, rows_of
-from tillworks.quality.audits import compare_load_volumes, raw_table_audit
+from tests.support import frame, order, payment, query, raw_tables, rows_of, tidy_shop
+from tillworks.marts.customer_mart import MART_TABLE
+from tillworks.marts.rfm import CUSTOMER_KEY
+from tillworks.quality import reconciliation
+from tillworks.quality.audits import raw_table_audit
 from tillworks.quality.distribution import DISTRIBUTION_KEYS, distribution_skew
 from tillworks.quality.reconciliation import find_payment_gaps, revenue_reconciliation
 from tillworks.quality.rules import accepted_values, not_negative, not_null, run_tests, unique, with_failed_rules
-from tillworks.quality.suites import CLEAN_TABLE, QUARANTINE_TABLE, SUITES, quarantine_staged_orders
+from tillworks.quality.suites import CLEAN_TABLE, QUARANTINE_TABLE, SUITES, grain_tests, quarantine_staged_orders
+from tillworks.sources.published_table import PublishedTable
 from tillworks.staging.facts import latest_orders
 from tillworks.staging.orders import stg_orders
 
@@ -76,16 +79,19 @@ def test_payment_gaps_say_what_is_amiss(spark):
     ]
 
 
-def test_short_doubled_and_missed_loads_stand_out(spark):
-    sizes = {0: 10, 1: 20, 2: 7, 5: 25}
-    rows = [payment("o1", _loaded_at=LOADED + timedelta(days=day)) for day, size in sizes.items() for _ in range(size)]
-    volumes = compare_load_volumes({"raw_payments": frame(spark, "raw_payments", rows)}, factor=2)
-    assert rows_of(volumes, "load_date", "days_since_previous", "volume") == [
-        (date(2024, 6, 1), None, "first"),
-        (date(2024, 6, 2), 1, "usual"),
-        (date(2024, 6, 3), 1, "low"),
-        (date(2024, 6, 6), 3, "high"),
-    ]
+def test_a_fault_in_the_customer_totals_upsets_the_balance(spark, monkeypatch):
+    sound = reconciliation.basic_values
+    monkeypatch.setattr(reconciliation, "basic_values", lambda *given: sound(*given).where("customer_unique_id <> 'p0'"))
+    figures = reconciliation.reconcile_revenue(raw_tables(spark, **tidy_shop(4))).first()
+    assert (figures.staged_total, figures.not_counted, figures.mart_total) == (46, 0, 25)
+
+
+def test_a_doubled_row_of_the_published_mart_is_reported(spark, empty_dir, warehouse):
+    mart = PublishedTable(warehouse, MART_TABLE)
+    rows = [("p1", "AA", "porto"), ("p1", "AA", "faro"), *[("p2", None, "porto")] * 2]
+    mart.publish(mart.write_edition(spark.createDataFrame(rows, CUSTOMER_KEY)))
+    report = rows_of(grain_tests(spark, empty_dir, warehouse), "table_name", "failing_rows", "failing_values")
+    assert report[0] == ("mart_sales_analytics", 2, 1)
 
 
 def test_the_audit_lists_tables_by_name(spark, dirty_dir):

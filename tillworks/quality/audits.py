@@ -21,6 +21,7 @@ LINKS = (
     ("raw_products", "product_id", ["raw_order_items"]),
     ("raw_sellers", "seller_id", ["raw_order_items"]),
 )
+LOAD_FACTOR = 1.5
 
 _COMPARED_LOADS = 7
 _FOLLOWS = {
@@ -56,10 +57,10 @@ def compare_load_volumes(tables: Mapping[str, DataFrame], factor: float, as_of:
     every_day = F.explode(F.sequence(F.min("load_date"), F.lit(as_of))).alias("load_date")
     days = loads.union(due).groupBy("table_name").agg(every_day).join(loads, ["table_name", "load_date"], "full")
 
-    in_time = Window.partitionBy("table_name").orderBy("load_date")
-    loaded_on = F.when(F.isnotnull("row_count"), F.col("load_date"))
-    previous_load = F.max(loaded_on).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    previous_load = F.max(F.when(F.isnotnull("row_count"), F.col("load_date"))).over(earlier)
     among_loads = Window.partitionBy("table_name", F.isnull("row_count")).orderBy("load_date")
+    days = days.withColumn("mean", F.avg("row_count").over(among_loads.rowsBetween(1 - _COMPARED_LOADS, 0)))
     volume = (
         F.when(F.col("row_count") == 0, "missed")
         .when(F.isnull("usual_rows"), "first")
@@ -70,9 +71,9 @@ def compare_load_volumes(tables: Mapping[str, DataFrame], factor: float, as_of:
     compared = days.select(
         "*",
         days_between(previous_load, "load_date").alias("days_since_previous"),
-        F.avg("row_count").over(among_loads.rowsBetween(-_COMPARED_LOADS, -1)).alias("usual_rows"),
+        F.last("mean", ignorenulls=True).over(earlier).alias("usual_rows"),
     )
-    return compared.fillna(0, ["row_count"]).withColumn("volume", volume)
+    return compared.drop("mean").fillna(0, ["row_count"]).withColumn("volume", volume)
 
 
 def count_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -156,13 +157,15 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_tables(_read_raw_layer(spark, data_dir))
 
 
-def daily_load_volumes(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
+def daily_load_volumes(
+    spark: SparkSession, data_dir: str, *, factor: float = LOAD_FACTOR, as_of: date = AS_OF.date()
+) -> DataFrame:
     """Spot loads that were missed, cut short or sent twice.
 
-    Gives one row per raw table and load date, with the days since the load before. Its ``volume`` is ``low`` or
-    ``high`` if it differs from the mean of the last seven loads by more than ``factor``.
+    Gives one row per raw table and day up to ``as_of``, with the days since the load before. Its ``volume`` is
+    ``missed`` without any row, and ``low`` or ``high`` if it is ``factor`` off the mean of the last seven loads.
     """
-    return compare_load_volumes(_read_raw_layer(spark, data_dir), factor)
+    return compare_load_volumes(_read_raw_layer(spark, data_dir), factor, as_of)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
