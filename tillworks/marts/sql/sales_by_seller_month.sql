@@ -1,14 +1,6 @@
-SELECT seller_id, order_month, state AS seller_state, count(*) AS items_sold, count(DISTINCT order_id) AS total_orders,
+SELECT seller_id, order_month, seller_state, count(*) AS items_sold, count(DISTINCT order_id) AS total_orders,
        sum(price_and_freight[1]) / 100 AS revenue,
        floor(1000 * count(DISTINCT order_id) FILTER (delivered_on_time) / total_orders + 0.5) / 10 AS on_time_pct,
        rank() OVER (PARTITION BY order_month ORDER BY revenue DESC) AS revenue_rank
-FROM sold_items
-LEFT JOIN (
-    SELECT trim(seller_id, ' ') AS id, upper(trim(seller_state, ' ')) AS state
-    FROM raw_sellers
-    QUALIFY row_number() OVER (
-        PARTITION BY id
-        ORDER BY _loaded_at DESC, seller_id DESC, seller_zip_code DESC, seller_city DESC, seller_state DESC
-    ) = 1
-) ON id = seller_id
+FROM sold_items LEFT JOIN seller_states USING (seller_id)
 GROUP BY 1, 2, 3

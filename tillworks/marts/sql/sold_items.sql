@@ -1,5 +1,6 @@
 -- The distinct items of delivered orders, with their category and their amounts in cents.
-SELECT o.*, nullif(trim(i.seller_id, ' '), '') AS seller_id, p.category, price_and_freight
+SELECT o.*, item_no, nullif(trim(i.product_id, ' '), '') AS product_id, nullif(trim(i.seller_id, ' '), '') AS seller_id,
+       p.category, amounts, price_and_freight
 FROM distinct_items i
 JOIN order_facts o ON o.order_id = trim(i.order_id, ' ') AND o.order_status = 'DELIVERED'
 LEFT JOIN (

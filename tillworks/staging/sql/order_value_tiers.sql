@@ -1,6 +1,3 @@
-SELECT order_value_tier AS current_tier,
-       ['ZERO_VALUE', 'LOW_VALUE', 'MEDIUM_VALUE', 'HIGH_VALUE']
-           [1 + (cents > 0)::INT + (cents >= 5000)::INT + (cents >= 30000)::INT] AS trial_tier,
-       count(*) AS order_rows, sum(cents) / 100 AS revenue
-FROM staged_cents
+SELECT order_value_tier AS current_tier, trial_tier, count(*) AS order_rows, sum(cents) / 100 AS revenue
+FROM trial_tiers
 GROUP BY ALL
