@@ -1,21 +1,34 @@
 """Properties of the physical plans that matter on large tables but never show in results."""
 
 import re
+from datetime import datetime
 
 import pytest
 
-from tests.support import session_settings
+from tests.support import frame, payment, plan_text, session_settings
+from tillworks.incremental.late_rows import SALES_TABLE, incremental_state_month, sales_in_groups
 from tillworks.jobs import JOBS
+from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.tables import read_table
+from tillworks.staging import subsets
+
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
-def plan_of(spark, dirty_dir, capsys):
-    def explained(name):
-        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-            JOBS[name](spark, dirty_dir).explain()
-        return capsys.readouterr().out
+def plan_of(spark, dirty_dir):
+    return lambda name: plan_text(JOBS[name](spark, dirty_dir))
+
 
-    return explained
+def operators_above(plan, scan):
+    """The operators between the first line of ``plan`` that holds ``scan`` and its root."""
+    path = []
+    for line in plan.splitlines():
+        if node := re.search(r"[A-Z]\w+", line):
+            path = [*(entry for entry in path if entry.start() < node.start()), node]
+        if scan in line:
+            return [entry[0] for entry in path]
+    raise LookupError(scan)
 
 
 @pytest.mark.parametrize("name", ["stg_orders", "order_facts", "rfm_values", "sales_rollup", "order_payment_gaps"])
@@ -49,3 +62,27 @@ def test_reports_read_only_the_columns_they_need(plan_of):
 def test_filters_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(payment_value", plan_of("order_payments"))
     assert re.search(r"PushedFilters: \[Or\(IsNull\(order_id\),IsNull\(payment_value\)\)", plan_of("source_tests"))
+
+
+def test_payments_are_rolled_up_from_one_scan(plan_of):
+    assert plan_of("order_payments").count("FileScan") == 1
+
+
+def test_no_single_task_gathers_the_hot_keys(plan_of):
+    assert "SinglePartition" not in plan_of("approx_hot_keys")
+
+
+def test_a_restatement_reads_only_its_months_and_does_not_shuffle_them(spark, dirty_dir, warehouse):
+    incremental_state_month(spark, dirty_dir, warehouse)
+    groups = spark.createDataFrame([("AA", datetime(2024, 6, 1))], "customer_state string, order_month timestamp_ntz")
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_text(sales_in_groups(KeyedTable.find(warehouse, SALES_TABLE).read(), groups))
+    assert re.search(r"-full\], PartitionFilters: \[[^]]*order_month#\d+ = 2024-06-01", plan)
+    assert "Exchange" not in operators_above(plan, "-full]")
+
+
+def test_a_static_table_is_cut_down_to_a_batch_without_a_shuffle(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(subsets, "written", plan_text)
+    orders, batch = read_table(spark, dirty_dir, "raw_orders"), frame(spark, "raw_payments", [payment("o1")])
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert "Exchange" not in operators_above(subsets.rows_matching(orders, batch, "order_id"), "raw_orders.parquet")

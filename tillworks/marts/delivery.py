@@ -100,7 +100,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives the exact median, 90th and 99th percentile of the delivery days, and how many orders were how late.
     """
-    return summarise_deliveries(stage_amounts(RawTables.read_without_payments(spark, data_dir)))
+    return summarise_deliveries(stage_amounts(RawTables.read_without_payments(spark, data_dir).by_state()))
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

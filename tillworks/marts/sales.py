@@ -9,9 +9,10 @@ from tillworks.operators import weighted
 from tillworks.operators.selection import GROUP_ROWS, quantiles
 from tillworks.operators.skew import join_on, lookup_join
 from tillworks.scratch import checkpointed
+from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.facts import order_facts
-from tillworks.staging.orders import is_delivered, read_amounts, read_weighted, revenue_cents
+from tillworks.staging.orders import is_delivered, read_amounts, read_weighted, revenue_cents, stage_amounts
 
 STATE_MONTH = ["customer_state", "order_month"]
 STATE_MONTH_SCHEMA = (
@@ -220,7 +221,7 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per state and day with a delivered order. The spans are calendar days, with or without sales.
     """
-    return revenue_trend(read_amounts(spark, data_dir))
+    return revenue_trend(stage_amounts(RawTables.read(spark, data_dir).by_state()))
 
 
 def state_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +229,7 @@ def state_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives one row per state and month with delivered orders. A ratio is null if there is nothing to compare with.
     """
-    return revenue_growth(read_amounts(spark, data_dir))
+    return revenue_growth(stage_amounts(RawTables.read(spark, data_dir).by_state()))
 
 
 def payment_mix(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillworks.schemas import TABLE_SCHEMAS
+from tillworks.schemas import LOADED_AT, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,6 +49,11 @@ class RawTables(NamedTuple):
         no_payments = no_rows(spark, TABLE_SCHEMAS["raw_payments"])
         return cls(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers"), no_payments)
 
+    def by_state(self) -> Self:
+        """The tables with customers known by their state alone, so that folding them reads no other column."""
+        unknown = self.customers.drop("customer_id", "customer_state", LOADED_AT).columns
+        return self._replace(customers=self.customers.withColumns(dict.fromkeys(unknown, F.lit(None).cast("string"))))
+
     def where(self, condition: Column) -> Self:
         """The rows of each table that meet ``condition``, typically one on the load time."""
         return type(self)(*(table.where(condition) for table in self))
