@@ -1,78 +1,162 @@
-"""Tables that are kept up step by step must equal a full rebuild, however the steps are cut or repeated."""
+"""Tables that are kept up step by step must equal a full rebuild, however the steps are cut, stopped or repeated."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOADED, assert_matches_sql, change, frame, local_path, order, rows_of
-from tillworks.incremental.change_feed import MergedOrders, orders_upsert
-from tillworks.incremental.late_rows import StoredStaging, StoredSummary
-from tillworks.incremental.segment_feed import segment_change_feed, stored_segments
+from tests.dirty_tables import dirty_tables
+from tests.support import (
+    AS_IF_LARGE,
+    LOADED,
+    add_rows,
+    assert_matches_sql,
+    change,
+    customer,
+    local_path,
+    order,
+    payment,
+    rows_of,
+    session_settings,
+    share_of,
+    side_by_side,
+)
+from tillworks.incremental.change_feed import MergedOrders, order_status_history, orders_upsert
+from tillworks.incremental.daily_merge import merge_and_publish, run_summaries
+from tillworks.incremental.late_rows import StoredSummary, incremental_stg_orders
+from tillworks.incremental.segment_feed import stored_segments
+from tillworks.jobs import JOBS
+from tillworks.marts.customer_mart import MART_TABLE
 from tillworks.marts.rfm import rfm_segments
-from tillworks.sources.tables import RawTables, read_table
+from tillworks.sources.intake import Intake
+from tillworks.sources.tables import read_table
+from tillworks.sources.warehouse import Warehouse
+from tillworks.staging.orders import STAGING_VIEW
 
-REFRESH_DATES = [date(2024, 6, 21), date(2024, 6, 26), date.max]
+KEPT_UP = ["incremental_state_month", "segment_change_feed", "incremental_stg_orders", "orders_upsert"]
+DAYS = [LOADED + timedelta(days=day) for day in range(10)]
+AFTER_THE_BUILD = datetime(2024, 6, 25, 6)
 
 
 def stored_files(warehouse):
     return {path: path.stat().st_mtime_ns for path in local_path(warehouse.root).rglob("*.parquet")}
 
 
-def test_old_changes_neither_overwrite_nor_revive_an_order(spark, warehouse):
-    days = [LOADED + timedelta(days=day) for day in range(10)]
+def stop(*arguments, **options):
+    raise InterruptedError
+
+
+@pytest.fixture(scope="module")
+def kept_up(spark, tmp_path_factory):
+    """The folder, each job's warehouse, and how each job compares with its SQL after each of three deliveries.
+
+    The first has all rows of the full build. The second has times equal to and earlier than those already taken in,
+    and the third adds rows that even the full build should have seen.
+    """
+    tables, folder = dirty_tables(seed=3), tmp_path_factory.mktemp("growing")
+    warehouses, outcomes = {name: Warehouse.scratch(spark) for name in KEPT_UP}, []
+    first, second, third = (share_of(tables, number, 3) for number in range(3))
+    for name, rows in second.items():
+        second[name] = [row for row in rows if row.get("_loaded_at", datetime.max) >= datetime(2024, 6, 22)]
+        first[name] += [row for row in rows if row not in second[name]]
+
+    def compare(data_dir, name):
+        assert_matches_sql(JOBS[name](spark, data_dir, warehouses[name]), data_dir, name)
+
+    for delivery, settings in [(first, {}), (second, AS_IF_LARGE), (third, {})]:
+        with session_settings(spark, settings):
+            outcomes.append(side_by_side(partial(compare, add_rows(folder, **delivery)), KEPT_UP))
+    return str(folder), warehouses, outcomes
+
+
+@pytest.mark.parametrize("name", KEPT_UP)
+def test_a_rerun_after_every_delivery_equals_a_fresh_run(kept_up, name):
+    for comparisons in kept_up[-1]:
+        comparisons[name].result()
+
+
+def test_the_tables_behind_the_results_are_complete_too(spark, kept_up):
+    data_dir, warehouses, _ = kept_up
+    assert_matches_sql(StoredSummary(warehouses["incremental_state_month"]).table.read(), data_dir, "sales_by_state_month")
+    segments = stored_segments(warehouses["segment_change_feed"]).read()
+    assert rows_of(segments) == rows_of(rfm_segments(spark, data_dir), *segments.columns)
+    keyless = read_table(spark, data_dir, "order_changes").where(F.coalesce(F.trim("order_id"), F.lit("")) == "")
+    assert rows_of(MergedOrders(warehouses["orders_upsert"]).keyless.read()) == rows_of(keyless.distinct())
+
+
+@pytest.mark.parametrize("name", ["incremental_state_month", "incremental_stg_orders", "orders_upsert"])
+def test_a_run_without_new_files_writes_nothing(spark, kept_up, name):
+    data_dir, warehouses, _ = kept_up
+    files = stored_files(warehouses[name])
+    assert_matches_sql(JOBS[name](spark, data_dir, warehouses[name]), data_dir, name)
+    assert stored_files(warehouses[name]) == files
+
+
+def test_rows_of_the_same_day_are_taken_in_once_even_after_a_stop(spark, tmp_path, warehouse, monkeypatch):
+    orders = [order("old"), order("paid late"), order("morning", _loaded_at=AFTER_THE_BUILD)]
+    incremental_stg_orders(spark, add_rows(tmp_path, raw_orders=orders), warehouse)
+    data_dir = add_rows(
+        tmp_path,
+        raw_orders=[order("evening", _loaded_at=AFTER_THE_BUILD + timedelta(hours=12))],
+        raw_payments=[payment("paid late", _loaded_at=AFTER_THE_BUILD)],
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Intake, "commit", stop)
+        incremental_stg_orders(spark, data_dir, warehouse)
+    assert rows_of(incremental_stg_orders(spark, data_dir, warehouse), "order_id", "order_value", "refreshed") == [
+        ("evening", 0, True),
+        ("morning", 0, True),
+        ("old", 0, False),
+        ("paid late", 50, True),
+    ]
+
+
+def test_old_changes_neither_overwrite_nor_revive_an_order(spark, tmp_path, warehouse):
     feed = [
-        change(1, "U", days[0], "as exported", order_status="stale"),
-        change(3, "D", days[2], "deleted"),
-        change(2, "U", days[1], "deleted", received_at=days[9]),
-        change(4, "D", days[1], "reborn"),
-        change(5, "U", days[1], " reborn", order_status=None, received_at=days[8]),
-        *[change(6, "I", days[3], " ")] * 2,
+        change(1, "U", DAYS[0], "as exported", order_status="stale"),
+        change(3, "D", DAYS[2], "deleted"),
+        change(2, "U", DAYS[1], "deleted", received_at=DAYS[9]),
+        change(4, "D", DAYS[1], "reborn"),
+        change(5, "U", DAYS[1], " reborn", order_status=None, received_at=DAYS[8]),
+        *[change(6, "I", DAYS[3], " ")] * 2,
     ]
-    orders = MergedOrders(warehouse)
-    orders.start_from(frame(spark, "raw_orders", map(order, ["as exported", "deleted", "reborn"])))
-    orders.catch_up(frame(spark, "order_changes", feed), batches=2)
-    assert rows_of(orders.read(), "order_id", "order_status", "change_id") == [
+    data_dir = add_rows(tmp_path, raw_orders=map(order, ["as exported", "deleted", "reborn"]), order_changes=feed)
+    assert rows_of(orders_upsert(spark, data_dir, warehouse), "order_id", "order_status", "change_id") == [
         ("as exported", "delivered", None),
         ("reborn", None, 5),
     ]
-    assert rows_of(orders.keyless.read(), "change_id") == [(6,)]
-
-
-def test_an_upsert_resumes_after_its_last_batch(spark, dirty_dir, warehouse):
-    stopped = MergedOrders(warehouse)
-    stopped.start_from(read_table(spark, dirty_dir, "raw_orders"))
-    stopped.merge_through(read_table(spark, dirty_dir, "order_changes"), datetime(2024, 6, 20))
-    assert_matches_sql(orders_upsert(spark, dirty_dir, warehouse, batches=1), dirty_dir, "orders_upsert")
-    keyless = read_table(spark, dirty_dir, "order_changes").where(F.coalesce(F.trim("order_id"), F.lit("")) == "")
-    assert rows_of(stopped.keyless.read()) == rows_of(keyless.distinct())
-    files = stored_files(warehouse)
-    orders_upsert(spark, dirty_dir, warehouse)
-    assert stored_files(warehouse) == files
-
-
-def test_staging_refreshed_twice_equals_a_rebuild(spark, dirty_dir, warehouse):
-    raw = RawTables.read(spark, dirty_dir)
-    for day in REFRESH_DATES:
-        StoredStaging(raw, warehouse).refresh(day)
-    files, staging = stored_files(warehouse), StoredStaging(raw, warehouse)
-    staging.refresh(REFRESH_DATES[-1])
-    assert stored_files(warehouse) == files
-    assert_matches_sql(staging.read(), dirty_dir, "incremental_stg_orders")
-
-
-def test_a_summary_restated_twice_equals_a_rebuild(spark, dirty_dir, warehouse):
-    raw = RawTables.read(spark, dirty_dir)
-    for day in REFRESH_DATES:
-        StoredSummary(raw, warehouse).refresh(day)
-    files, summary = stored_files(warehouse), StoredSummary(raw, warehouse)
-    summary.refresh(REFRESH_DATES[-1])
-    assert stored_files(warehouse) == files
-    assert_matches_sql(summary.read(), dirty_dir, "sales_by_state_month")
-
-
-def test_the_change_feed_turns_the_stored_segments_into_todays(spark, dirty_dir, warehouse):
-    changes = rows_of(segment_change_feed(spark, dirty_dir, warehouse))
-    stored = stored_segments(warehouse).read()
-    assert changes
-    assert rows_of(stored) == rows_of(rfm_segments(spark, dirty_dir), *stored.columns)
-    assert rows_of(segment_change_feed(spark, dirty_dir, warehouse)) == changes
+    assert rows_of(MergedOrders(warehouse).keyless.read(), "change_id") == [(6,)]
+
+
+def test_each_run_carries_the_changes_received_so_far_to_the_view_and_the_mart(spark, tmp_path, warehouse):
+    def run(day, *changes):
+        merge_and_publish(add_rows(tmp_path, order_changes=changes), warehouse, DAYS[day])
+        return dict(rows_of(warehouse.read(STAGING_VIEW), "order_id", "order_status"))
+
+    payments = [payment("o1", 1), payment("o2", 2), payment("o3", 4)]
+    add_rows(tmp_path, raw_orders=map(order, ["o1", "o2"]), raw_customers=[customer("c1")], raw_payments=payments)
+    assert list(run(1, change(1, "I", DAYS[1], "o3"), change(2, "D", DAYS[2], "o1"))) == ["o1", "o2", "o3"]
+    assert run(2, change(3, "U", DAYS[1], "o2", order_status="canceled")) == {"o2": "CANCELED", "o3": "DELIVERED"}
+    assert rows_of(warehouse.read(MART_TABLE), "monetary_total") == [(4,)]
+    assert rows_of(run_summaries(warehouse).read()) == [
+        (DAYS[1], "AA", "RECENT_CUSTOMER", 1, 3, 7, 32),
+        (DAYS[2], "AA", "RECENT_CUSTOMER", 1, 1, 4, 33),
+    ]
+
+
+def test_a_status_that_returns_starts_a_new_version(spark, tmp_path):
+    feed = [
+        *[change(1, "I", DAYS[0], "o1", order_status="created", received_at=DAYS[9])] * 2,
+        change(2, "U", DAYS[1], " o1", order_status=" Created"),
+        change(3, "U", DAYS[2], "o1", order_status=None),
+        change(4, "D", DAYS[2], "o1"),
+        change(5, "U", DAYS[3], "o1", order_status="created"),
+        change(6, "U", DAYS[4], " "),
+    ]
+    assert rows_of(order_status_history(spark, add_rows(tmp_path, order_changes=feed))) == [
+        ("o1", 1, "CREATED", DAYS[0], DAYS[2], False, 2),
+        ("o1", 2, None, DAYS[2], DAYS[2], False, 1),
+        ("o1", 3, "DELETED", DAYS[2], DAYS[3], False, 1),
+        ("o1", 4, "CREATED", DAYS[3], None, True, 1),
+    ]

@@ -1,5 +1,6 @@
 """Landing, loading and archiving: what ends up stored. The broken CSV records here are made up for the tests."""
 
+import zlib
 from datetime import datetime
 
 import pytest
@@ -16,13 +17,16 @@ from tests.support import (
     rows_of,
     session_settings,
 )
-from tillworks.ingest.in_place import ARCHIVE_TABLE, archive_orders
-from tillworks.ingest.landing import LINEAGE_TABLE, land
-from tillworks.ingest.loading import load_dataset, rejects_table
+from tillworks.defaults import AS_OF
+from tillworks.ingest.in_place import ARCHIVE_TABLE, archive_orders, lake_external_tables, query_files_in_place
+from tillworks.ingest.landing import LINEAGE_TABLE, land, land_datasets
+from tillworks.ingest.lineage import TRACE_TABLE, file_lineage
+from tillworks.ingest.loading import failed_files_table, load_dataset, rejects_table
 from tillworks.ingest.profiling import CATALOG_TABLE, catalog_column_types
 from tillworks.ingest.setup import warehouse_setup
 from tillworks.schemas import ORDERS, PAYMENTS, REVIEWS
 from tillworks.sources.lake import Lake
+from tillworks.sources.landed_tables import expose_landed_files, landed_view
 from tillworks.sources.tables import read_table
 
 PAYMENTS_HEADER, REVIEWS_HEADER = ",".join(PAYMENTS.columns), ",".join(REVIEWS.columns)
@@ -43,12 +47,22 @@ def records(spark, *files):
 def test_the_lake_keeps_files_byte_for_byte(spark, tmp_path, name):
     texts = [REVIEWS_HEADER, *AWKWARD_REVIEWS * 3]
     sent = records(spark, csv_file("reviews", name, *texts))
-    lake = Lake(spark, str(tmp_path), part_records=2)
+    lake = Lake(spark, str(tmp_path), part_records=6, part_bytes=60)
     lake.replace("reviews", sent)
-    stored = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("landed/reviews/file=*/part=*/part-*")))
+    parts = {int(path.parent.name[5:]): path.read_bytes() for path in tmp_path.glob("landed/reviews/*/part=*/part-*")}
+    stored = b"".join(parts[number] for number in sorted(parts))
     assert stored == "".join(f"{text}\n" for text in texts).encode()
     assert lake.size_bytes("reviews") == len(stored)
-    assert rows_of(lake.records()) == rows_of(sent.selectExpr("*", "record_no div 2"))
+    assert rows_of(lake.records().drop("part")) == rows_of(sent)
+
+
+def test_no_part_of_a_landed_file_outgrows_its_bytes_by_more_than_a_record(spark, tmp_path):
+    sent = records(spark, csv_file("reviews", "r.csv", REVIEWS_HEADER, *[f"r1,o1,5,,{'x' * 4900},,"] * 300))
+    lake = Lake(spark, str(tmp_path), part_bytes=100_000)
+    lake.replace("reviews", sent, plain=True)
+    sizes = [path.stat().st_size for path in tmp_path.glob("landed/reviews/*/part=*/part-*")]
+    assert len(sizes) == 15 and max(sizes) < 105_000
+    assert rows_of(lake.records().drop("part")) == rows_of(sent)
 
 
 def test_only_valid_files_land_and_get_lineage(spark, warehouse, caplog):
@@ -65,8 +79,9 @@ def test_only_valid_files_land_and_get_lineage(spark, warehouse, caplog):
         ("renamed.csv", "missing_columns", "order_id,order_purchase_timestamp"),
     ]
     assert set(rows_of(Lake(spark, warehouse.root).records(), "file_name")) == {("good.csv",)}
-    lineage = warehouse.read(LINEAGE_TABLE).where("uploaded_at IS NOT NULL").drop("uploaded_at")
-    assert rows_of(lineage) == [("payments", "good.csv", "the shop", 2, 5, "land_datasets", "payment_type")]
+    (lineage,) = warehouse.read(LINEAGE_TABLE).where("uploaded_at IS NOT NULL").drop("uploaded_at").collect()
+    assert lineage[:7] == ("payments", "good.csv", "the shop", 2, 5, "land_datasets", "payment_type")
+    assert local_path(lineage.landed_path).is_dir()
     assert "payments.payment_type is over 10% null" in caplog.text
 
 
@@ -78,7 +93,7 @@ def test_a_new_delivery_replaces_only_its_own_dataset(spark, warehouse):
     assert rows_of(warehouse.read(LINEAGE_TABLE), "file_name") == [("kept",), ("new",), ("old",)]
 
 
-def test_a_dataset_that_cannot_be_written_does_not_hold_up_the_others(spark, warehouse, monkeypatch):
+def test_every_record_is_accounted_for_even_after_a_write_error(spark, tmp_path, warehouse, monkeypatch):
     replace = Lake.replace
 
     def replace_all_but_orders(lake, dataset, *arguments):
@@ -86,14 +101,67 @@ def test_a_dataset_that_cannot_be_written_does_not_hold_up_the_others(spark, war
             raise OSError("the disk is full")
         replace(lake, dataset, *arguments)
 
+    files = {
+        ("orders", "refused"): csv_lines(ORDERS, [order("o1")]),
+        ("payments", "empty"): [PAYMENTS_HEADER],
+        ("payments", "spoilt"): [PAYMENTS_HEADER, *["bad"] * 101, "o1,1,boleto,1,9.5"],
+        ("reviews", "awkward"): [REVIEWS_HEADER, *AWKWARD_REVIEWS],
+    }
+    land(records(spark, csv_file("orders", "stale", *files["orders", "refused"])), warehouse, "")
     monkeypatch.setattr(Lake, "replace", replace_all_but_orders)
-    payments, orders = csv_lines(PAYMENTS, [payment("o1")]), csv_lines(ORDERS, [order("o1")])
-    with pytest.raises(OSError, match="the disk is full"):
-        land(records(spark, csv_file("orders", "a", *orders), csv_file("payments", "b", *payments)), warehouse, "")
-    assert rows_of(warehouse.read(LINEAGE_TABLE), "dataset") == [("payments",)]
+    data_dir = add_rows(tmp_path, csv_records=[row for key, texts in files.items() for row in csv_file(*key, *texts)])
+    sums = {name: sum(zlib.crc32(text.encode()) for text in texts) for (_, name), texts in files.items()}
+    assert rows_of(file_lineage(spark, data_dir, warehouse).drop("dataset", "landed_path")) == [
+        ("awkward", "loaded", AS_OF, sums["awkward"], 5, 3, 2, 0),
+        ("empty", "empty", None, None, 0, 0, 0, 0),
+        ("refused", "write_failed", None, None, 1, 0, 0, 1),
+        ("spoilt", "over_budget", AS_OF, sums["spoilt"], 102, 0, 101, 1),
+    ]
+    noted = rows_of(warehouse.read(TRACE_TABLE), "intact", "write_error")
+    assert noted == [(True, None), (True, None), (None, "the disk is full"), (None, None)]
+    assert warehouse.raw(ORDERS).isEmpty()
+    assert ("refused", "failed") in rows_of(land_datasets(spark, data_dir, warehouse), "file_name", "status")
+
+
+def test_landed_orders_are_found_by_the_names_in_each_header(spark, tmp_path):
+    sound = csv_lines(ORDERS, [order("o1"), order(" o1"), order(" ", order_purchase_timestamp="soon", order_status="")])
+    moved = ["note,order_purchase_timestamp,order_status,customer_id,order_id", '"a\nb",2024-05-31 23:00:00, Delivered,,o2']
+    files = [*csv_file("orders", "a", *sound, "too,short"), *csv_file("orders", "b", *moved), *csv_file("orders", "c", "x", "1")]
+    assert rows_of(query_files_in_place(spark, add_rows(tmp_path, csv_records=files))) == [
+        (datetime(2024, 5, 1), "DELIVERED", 3, 2, 2, 2),
+        (None, None, 1, 0, 1, 1),
+    ]
 
 
-def test_the_reject_budget_is_per_file_and_a_reload_adds_nothing(spark, warehouse, caplog):
+def test_the_view_over_the_lake_lasts_and_follows_every_landing(spark, warehouse):
+    land(records(spark, csv_file("products", "old", "product_id,product_category_name", "x1,toys")), warehouse, "")
+    assert rows_of(expose_landed_files(warehouse, "products"), "product_id") == [("x1",)]
+    newer = csv_file("products", "new", "colour,product_category_name,product_id", '"""red""\n",,x2')
+    land(records(spark, newer), warehouse, "")
+    for session in (spark, spark.newSession()):
+        shown = session.table(warehouse.sql_name(landed_view("products")))
+        assert rows_of(shown, "file_name", "product_id", "product_category_name", "colour") == [("new", "x2", None, '"red"\n')]
+
+
+def test_a_second_landing_adds_its_files_and_columns(spark, tmp_path):
+    files = csv_file("payments", "a", PAYMENTS_HEADER, 'o1,1,"a\nb",,9.5', "too,short")
+    files += csv_file("payments", "b", "Note ,payment_value,payment_type,order_id,order_id", '\U0001f600,1,"",o22,other')
+    assert rows_of(lake_external_tables(spark, add_rows(tmp_path, csv_records=files)).drop("dataset")) == [
+        (1, "order_id", 1, 1, 2),
+        (1, "payment_installments", 1, 0, 0),
+        (1, "payment_sequential", 1, 1, 1),
+        (1, "payment_type", 1, 1, 3),
+        (1, "payment_value", 1, 1, 3),
+        (2, "Note ", 2, 1, 1),
+        (2, "order_id", 2, 2, 5),
+        (2, "payment_installments", 2, 0, 0),
+        (2, "payment_sequential", 2, 1, 1),
+        (2, "payment_type", 2, 1, 3),
+        (2, "payment_value", 2, 2, 4),
+    ]
+
+
+def test_the_reject_budget_is_per_file_and_a_reload_adds_nothing(spark, warehouse):
     sent = records(
         spark,
         csv_file("payments", "at.csv", PAYMENTS_HEADER, *["bad"] * 100, "o1,1,boleto,1,9.5"),
@@ -103,7 +171,15 @@ def test_the_reject_budget_is_per_file_and_a_reload_adds_nothing(spark, warehous
         stored = load_dataset(sent, PAYMENTS, warehouse, LOADED)
         assert rows_of(stored) == [("o1", 1, "boleto", 1, 9.5, LOADED, "at.csv")]
         assert warehouse.read(rejects_table(PAYMENTS)).count() == 201
-    assert "payments/over.csv is not loaded: 101 bad records" in caplog.text
+        assert rows_of(warehouse.read(failed_files_table(PAYMENTS))) == [("payments", "over.csv", 101)]
+
+
+def test_every_failed_file_is_reported(spark, warehouse, caplog):
+    names = [f"{number}.csv" for number in range(10, 35)]
+    sent = records(spark, *(csv_file("payments", name, PAYMENTS_HEADER, "bad") for name in names))
+    load_dataset(sent, PAYMENTS, warehouse, LOADED, budget=0)
+    assert rows_of(warehouse.read(failed_files_table(PAYMENTS))) == [("payments", name, 1) for name in names]
+    assert "25 payments files are not loaded" in caplog.text
 
 
 def test_review_text_is_loaded_character_for_character(spark, warehouse):
@@ -135,7 +211,8 @@ def test_a_second_setup_keeps_rows_and_layout(spark, dirty_dir, empty_dir, wareh
     assert (details["Bucket Columns"], details["Sort Columns"]) == ("[`customer_id`]", "[`order_purchase_timestamp`]")
 
 
-def test_an_overfull_bucket_is_written_by_several_tasks(spark, warehouse):
+def test_an_overfull_bucket_is_written_by_several_tasks(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "eight_buckets", buckets=8)
     orders = [order(f"o{number}", "guest" if number % 2 else f"c{number}") for number in range(8000)]
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
         warehouse.reload(ORDERS, frame(spark, "raw_orders", orders).repartition(8, "order_id"))

@@ -32,6 +32,7 @@ LEARNED = {
     "customer_lifetime_value": ("lifetime_value", 1e300),
 }
 TABLES = ["large_sample", "dirty", "empty"]
+FACTS = "order_status string, customer_state string, order_date timestamp_ntz, order_value double"
 
 
 @pytest.fixture(scope="module")
@@ -110,8 +111,7 @@ def test_the_forecast_extends_a_trend_and_ignores_the_future(spark):
     history = [(start + timedelta(weeks=week), 200.0 + 10 * week) for week in range(-10, 0)]
     orders = [("DELIVERED", state, *sale) for state in ("AA", None) for sale in history]
     orders += [("DELIVERED", state, start, 9999.0) for state in ("AA", "newcomer")]
-    schema = "order_status string, customer_state string, order_date timestamp_ntz, order_value double"
-    assert rows_of(forecast_revenue(spark.createDataFrame(orders, schema), start.date(), weeks=2)) == [
+    assert rows_of(forecast_revenue(spark.createDataFrame(orders, FACTS), start.date(), weeks=2)) == [
         ("AA", date(2024, 3, 4), 9999, pytest.approx(200)),
         ("AA", date(2024, 3, 11), 0, pytest.approx(210)),
         (None, date(2024, 3, 4), 0, pytest.approx(200)),
@@ -119,6 +119,17 @@ def test_the_forecast_extends_a_trend_and_ignores_the_future(spark):
     ]
 
 
+def test_even_the_oldest_week_bears_on_the_forecast(spark):
+    def forecast(oldest):
+        sales = [(-80, oldest), *((week, 100.0) for week in range(-79, 0))]
+        orders = [("DELIVERED", "AA", datetime(2024, 3, 4) + timedelta(weeks=week), value) for week, value in sales]
+        facts = spark.createDataFrame(orders, FACTS)
+        return forecast_revenue(facts, FORECAST_START, weeks=1, outsize_deviations=99).first().forecast_revenue
+
+    assert forecast(100.0) == pytest.approx(100)
+    assert forecast(1.0) > 100.1
+
+
 def test_expected_spend_holds_in_the_following_quarter(spark, large_sample_dir):
     purchases = read_purchases(spark, large_sample_dir)
     following = purchases.where(F.col(BOUGHT_AT).between(instant(TRAINING_CUTOFF), instant(TRAINING_CUTOFF + QUARTER)))

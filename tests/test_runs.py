@@ -1,19 +1,35 @@
-"""The gate and the daily run: what readers see after a success, a failure and a stop."""
+"""Whole runs: what readers see after a success, a failure, a stop and a change of settings."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from tests.support import csv_file, csv_lines, frame, order, raw_tables, rows_of, tidy_shop
+from tests.support import (
+    LATER,
+    add_rows,
+    csv_file,
+    csv_lines,
+    customer,
+    frame,
+    order,
+    payment,
+    raw_tables,
+    rows_of,
+    tidy_shop,
+)
 from tillworks.defaults import AS_OF
+from tillworks.descriptions import DESCRIPTIONS
 from tillworks.marts.customer_mart import MART_TABLE
 from tillworks.plans import daily
-from tillworks.plans.daily import DailyRun
+from tillworks.plans.daily import DailyRun, daily_sales_run, exports_to_mart
 from tillworks.plans.gate import REPORT_TABLE, GateClosed, build_behind_gate
-from tillworks.schemas import ORDERS
+from tillworks.plans.models import apply_tier_thresholds, model_documentation
+from tillworks.plans.repair import repair_and_publish, set_aside_table
+from tillworks.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tillworks.sources.lake import Lake
 from tillworks.sources.published_table import PublishedTable
-from tillworks.staging.orders import STAGING_SOURCES
+from tillworks.staging.facts import order_facts
+from tillworks.staging.orders import STAGING_SOURCES, STAGING_VIEW
 
 DAY = date(2024, 6, 28)
 
@@ -76,3 +92,76 @@ def test_a_failed_step_skips_the_rest_and_the_next_run_starts_over(spark, wareho
     deliver(spark, lake, ORDERS, [*csv_lines(ORDERS, []), *["x" * 1000] * 110])
     assert statuses(DailyRun(lake, warehouse, DAY).run()) == ["success"] * 2 + ["failed"] + ["skipped"] * 4
     assert PublishedTable(warehouse, MART_TABLE).read() is None
+
+
+def test_an_empty_delivery_fails_the_run_and_is_never_filled_up_with_earlier_files(spark, tmp_path, warehouse):
+    def exports(name, shop):
+        files = [csv_file(dataset.name, "a.csv", *csv_lines(dataset, shop[dataset.table])) for dataset in STAGING_SOURCES]
+        return add_rows(tmp_path / name, csv_records=[record for file in files for record in file])
+
+    assert statuses(daily_sales_run(spark, exports("good", tidy_shop(1000)), warehouse)) == ["success"] * 7
+    no_orders = exports("empty", tidy_shop(1000) | {"raw_orders": []})
+    for day in (DAY, DAY + timedelta(1)):
+        log = daily_sales_run(spark, no_orders, warehouse, execution_date=day)
+        assert [row[2:] for row in rows_of(log)] == [("failed", 0)] + [("skipped", None)] * 6
+    assert warehouse.read(MART_TABLE).count() == 500
+    assert exports_to_mart(spark, no_orders, warehouse).isEmpty()
+
+
+def test_a_repair_accounts_for_every_row_and_opens_the_gate(spark, tmp_path, warehouse):
+    data_dir = add_rows(
+        tmp_path,
+        raw_customers=[
+            customer("c1"),
+            customer("c2", customer_city="braga"),
+            customer(" c2", " p1", customer_city="faro", _loaded_at=LATER),
+            customer("stateless", "p2", customer_state=" "),
+            customer(None),
+        ],
+        raw_orders=[
+            *[order("o1")] * 3,
+            order("o2", "c2"),
+            order("o3", "stateless"),
+            order("o4", order_status="mislaid"),
+            order("o5", order_purchase_timestamp="soon"),
+        ],
+        raw_payments=[payment("o1"), payment("o1", _loaded_at=LATER), payment("o2", 7), payment("o2", None), payment(" ")],
+    )
+    tallies = {
+        "mart_sales_analytics": {"published": 1},
+        "raw_customers": {"invalid": 1, "kept": 1, "no_key": 1, "readdressed": 1, "superseded": 1},
+        "raw_orders": {"invalid": 3, "kept": 2, "superseded": 2},
+        "raw_payments": {"invalid": 1, "kept": 2, "no_key": 1, "superseded": 1},
+    }
+    for _ in range(2):
+        found = rows_of(repair_and_publish(spark, data_dir, warehouse))
+        assert found == [(table, *tally) for table, counts in tallies.items() for tally in counts.items()]
+    assert rows_of(warehouse.read(MART_TABLE), "customer_city", "monetary_total") == [("faro", 57)]
+    assert ("readdressed", "porto") in rows_of(warehouse.read(set_aside_table(CUSTOMERS)), "outcome", "customer_city")
+    assert rows_of(warehouse.read(REPORT_TABLE), "passed") == [(True,)] * 35
+
+
+def test_stored_thresholds_reach_every_model_and_outlast_later_builds(spark, tmp_path, warehouse):
+    values = {"a": 300, "b": 299.99, "c": 50, "d": 49.99, "e": 0}
+    shop = {"raw_orders": list(map(order, values)), "raw_payments": [payment(*pair) for pair in values.items()]}
+    files = [csv_file(dataset.name, "a.csv", *csv_lines(dataset, shop[dataset.table])) for dataset in (ORDERS, PAYMENTS)]
+    data_dir = add_rows(tmp_path, **shop, csv_records=[record for file in files for record in file])
+    assert rows_of(apply_tier_thresholds(spark, data_dir, warehouse).drop("order_month")) == [
+        (name, 300, 50, 1, 2, 1) for name in ("payment_mix", "sales_by_state_month", "stg_orders")
+    ]
+    exports_to_mart(spark, data_dir, warehouse)
+    for rows in (warehouse.read(STAGING_VIEW), order_facts(spark, data_dir, warehouse)):
+        tiers = [tier.removesuffix("_VALUE") for _, tier in rows_of(rows, "order_id", "order_value_tier")]
+        assert tiers == ["HIGH", "MEDIUM", "MEDIUM", "LOW", "ZERO"]
+
+
+def test_every_published_column_is_described_in_the_catalog_after_a_rebuild(spark, tmp_path, warehouse):
+    data_dir = add_rows(tmp_path, raw_orders=[order("o1")] * 2, raw_payments=[payment("o1")])
+    model_documentation(spark, data_dir, warehouse)
+    columns = {(row.table_name, row.column_name): row for row in model_documentation(spark, data_dir, warehouse).collect()}
+    assert len({(row.table_name, row.description) for row in columns.values() if " " in row.description}) == 44
+    staged, scored = columns["stg_orders", "customer_unique_id"], columns["mart_sales_analytics", "customer_segment"]
+    assert (staged.layer, *staged[3:5], *staged[6:]) == ("staging", 14, "string", "not_null", 2, 2)
+    assert (scored.layer, *scored[3:5], *scored[6:]) == ("marts", 12, "string", "accepted_values,not_null", 1, 0)
+    for table, about in DESCRIPTIONS.items():
+        assert spark.catalog.getTable(warehouse.sql_name(table)).description == about.table

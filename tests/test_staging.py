@@ -3,9 +3,11 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, customer, frame, order, payment, raw_tables, rows_of
+from tests.support import LATER, add_rows, assert_matches_sql, customer, frame, order, payment, raw_tables, rows_of
 from tillworks.schemas import ORDERS, PAYMENTS
+from tillworks.sources.tables import RawTables
 from tillworks.staging.facts import addresses_at_purchase, build_order_facts
 from tillworks.staging.model import Tiers
 from tillworks.staging.orders import (
@@ -17,8 +19,7 @@ from tillworks.staging.orders import (
     stg_orders,
     usable_orders,
 )
-
-LATER = datetime(2024, 6, 2, 6)
+from tillworks.staging.tiers import change_tiers
 
 
 def test_orders_need_both_ids_and_a_purchase_text(spark):
@@ -89,13 +90,23 @@ def test_a_much_repeated_customer_is_counted_without_being_multiplied(spark, as_
     assert stage_orders(raw).count() == 6001
 
 
+def test_many_orders_times_many_customer_copies_are_written_by_many_tasks(spark, tmp_path):
+    orders = [order(f"o{number}") for number in range(8000)]
+    raw = RawTables.read(spark, add_rows(tmp_path, raw_orders=orders, raw_customers=[customer("c1")] * 8000))
+    assert rows_of(stage_weighted(raw), "copies") == [(8000,)] * 8000
+    per_task = [count for _, count in stage_orders(raw).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 64_000_000 and max(per_task) < 10_000_000
+
+
 def test_the_view_gives_the_rows_of_the_job(spark, dirty_dir, warehouse):
     stg_orders(spark, dirty_dir, warehouse)
     assert_matches_sql(warehouse.read(STAGING_VIEW), dirty_dir, "stg_orders")
 
 
 def test_the_view_follows_the_raw_tables(spark, warehouse):
-    assert publish_staging_view(warehouse, Tiers(high=40, medium=20)).isEmpty()
+    change_tiers(warehouse, high=40, medium=20)
+    publish_staging_view(warehouse)
+    assert warehouse.read(STAGING_VIEW).isEmpty()
     warehouse.reload(ORDERS, frame(spark, "raw_orders", [order("o1")]))
     warehouse.reload(PAYMENTS, frame(spark, "raw_payments", [payment("o1", 40)]))
     assert rows_of(warehouse.read(STAGING_VIEW), "order_id", "order_value_tier") == [("o1", "HIGH_VALUE")]
