@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import CLASHING, documents, fold_of, numbered, read_rows, words_of
+from tests.support import rows_of, session_settings
 from tillworks.llm.class_model import score_texts, train_class_model
 from tillworks.llm.exchange import class_bigrams, exchange_classes
 from tillworks.llm.reports import document_likelihoods
+from tillworks.llm.word_classes import cluster_words
 
 GRAMMAR = [["the", "a", "some"], ["cat", "dog", "fox", "owl"], ["sleeping", "running", "eating", "singing"]]
 
@@ -21,6 +23,14 @@ def likelihood(bigrams, assigned, classes):
     return sum(n * math.log(n) for n in pairs.ravel() if n) - 2 * sum(n * math.log(n) for n in pairs.sum(axis=0) if n)
 
 
+def interpolated(ngram, seen):
+    if not ngram:
+        return 1 / 4
+    followers = Counter(other[-1] for other in seen if other[-len(ngram) : -1] == ngram[:-1])
+    weight = max(len(followers), 1)
+    return (followers[ngram[-1]] + weight * interpolated(ngram[1:], seen)) / (followers.total() + weight)
+
+
 def test_no_single_move_improves_the_classes():
     stream, bigrams = np.random.default_rng(1).zipf(1.4, 4000) % 30, np.zeros((30, 30))
     np.add.at(bigrams, (stream, np.roll(stream, -1)), 1)
@@ -34,26 +44,36 @@ def test_no_single_move_improves_the_classes():
 
 def test_classes_follow_the_grammar_and_scores_follow_the_formula(spark):
     pick = random.Random(2)
-    training = [" ".join(pick.choice(kind) for kind in GRAMMAR * 2) for _ in range(200)]
-    model = train_class_model(documents(spark, numbered(training), clashing=True), classes=4, free_words=3, endings=9)
+    # "king" ends like the verbs, so it starts in their class, and only its own neighbours can move it.
+    training = [" ".join(pick.choice(kind) for kind in GRAMMAR * 2) for _ in range(200)] + ["the king eating"] * 3
+    given = documents(spark, numbered(training), clashing=True)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        model = train_class_model(given, cluster_words(given, classes=4, frequent_words=3, endings=9))
+    counts, vocabulary = Counter(" ".join(training).split()), rows_of(model.classes.vocabulary)
+    assert {word: count for word, count, _ in vocabulary} == counts
 
     def class_of(word):
-        return model.unit_classes[model.units.of(pa.array([word]))[0]]
+        (by_ending,) = model.classes.fallback.of(pa.array([word]))
+        return next((found for known, _, found in vocabulary if known == word), by_ending)
+
+    def trigrams(text):
+        path = [0, 0, *map(class_of, words_of(text, lower=True)), 0]
+        return list(zip(path, path[1:], path[2:]))
 
     assert sorted(sorted({*map(class_of, kind)}) for kind in GRAMMAR) == [[1], [2], [3]]
-    assert class_of("jumping") == class_of("eating")
-    assert model.transitions.sum(axis=1) == pytest.approx(1)
+    assert (class_of("king"), class_of("jumping")) == (class_of("cat"), class_of("eating"))
+    assert model.transitions.sum(axis=2) == pytest.approx(1)
 
-    counts, texts = Counter(" ".join(training).split()), ["THE cat eating", "eating cat the", "a owl jumping ?", "", None]
+    seen = [step for text in training for step in trigrams(text)]
+    texts = ["THE cat eating", "eating cat the", "a owl jumping ?", "", None]
     scored = sorted(score_texts(documents(spark, numbered(texts), clashing=True), model).collect())
     for row in scored:
-        path = [0, *map(class_of, words_of(row.text, lower=True)), 0]
-        factors = [model.transitions[step] for step in zip(path, path[1:])]
+        factors = [interpolated(step, seen) for step in trigrams(row.text)]
         for word in words_of(row.text, lower=True):
             mates = [count + 0.5 for other, count in counts.items() if class_of(other) == class_of(word)]
             factors.append((counts[word] + 0.5) / (sum(mates) + 0.5))
         assert row.log10_probability == pytest.approx(math.log10(math.prod(factors)))
-        assert row.perplexity == pytest.approx(math.prod(factors) ** (-1 / (len(path) - 1)))
+        assert row.perplexity == pytest.approx(math.prod(factors) ** (-1 / len(trigrams(row.text))))
         assert {row[name] for name in CLASHING} == {"mine"}
     assert scored[0].perplexity * 50 < scored[1].perplexity
 
@@ -79,7 +99,8 @@ def test_classes_predict_held_out_texts_better_than_unigrams(spark, sample_dir):
 
 
 def test_a_model_of_no_text_still_scores(spark):
-    model = train_class_model(documents(spark, []))
+    nothing = documents(spark, [])
+    model = train_class_model(nothing, cluster_words(nothing))
     (row,) = score_texts(documents(spark, numbered(["new words"])), model).collect()
     assert (row.n_tokens, row.n_known, row.unigram_log10) == (3, 0, 0)
     assert -math.inf < row.log10_probability < 0

@@ -31,10 +31,12 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[tuple[int, in
     return runs((np.cumsum(sizes) - sizes) // limit)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column ``text`` is of bounded size."""
     for batch in batches:
-        for start, length in text_slices(batch[text]):
+        for start, length in text_slices(batch[text], limit):
             yield batch.slice(start, length)
 
 
@@ -54,6 +56,22 @@ def text_function(text: Column | str, prepare: Callable[[], Callable[[pa.Array],
     return F.arrow_udf(apply, returns).asNondeterministic()(readable(text))
 
 
+def tally(rows: DataFrame, text: str, cells: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """How often ``cells``, applied to all texts, names each place of a table. Its ``shape`` bounds what is collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64).ravel()
+        for some in small_batches(batches, text):
+            np.add.at(counts, cells(some[text]), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": seen, "count": counts[seen]})
+
+    partial = rows.select(text).mapInArrow(count, "cell bigint, count bigint")
+    found, table = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow(), np.zeros(shape)
+    table.flat[found["cell"].to_numpy()] = found["count"].to_numpy()
+    return table
+
+
 def map_whole_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], returns: str) -> DataFrame:
     """Apply ``compute`` to tables of whole groups, sorted by the numeric ``key``. Groups must be of bounded size.
 

@@ -1,178 +1,112 @@
-"""Scoring texts with a class-based bigram model (Brown et al., 1992).
+"""Scoring texts with a class-based n-gram model (Brown et al., 1992).
 
-P(word | previous word) = P(class of word | class of previous word) * P(word | its class). Words are lowered from A
-to Z and split at ASCII white space, and every text closes with an end token.
+P(word | earlier words) = P(class of the word | classes of the earlier words) * P(word | its class), and every text
+closes with an end token. The classes come from ``tillworks.llm.word_classes``.
 
-Exchange clustering assigns the classes. A frequent word moves between classes on its own. A rarer word has too few
-neighbours for that and moves together with the words of the same ending, which also gives a class to words never
-seen. Every word keeps its own exact count, in a table that is never collected.
+Texts are first *tagged* with the classes of their words, which is the one step that needs the whole vocabulary.
+Transitions are counted and scored on the tags alone, so a corpus that is both learned and scored is tagged once.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import readable, small_batches
-from tillworks.llm.exchange import class_bigrams, exchange_classes
+from tillworks.llm.batches import tally, text_function
+from tillworks.llm.word_classes import END, WordClasses
 from tillworks.llm.word_lookup import with_word_lookup
-from tillworks.llm.words import Words, segment_sums, split_words
-from tillworks.scratch import written
+from tillworks.llm.words import Words, flat_bytes, from_flat_bytes, segment_sums, split_words
 
-_END = 0
-_ENDING_LENGTH = 3
-_WORDS_HELD_PER_TASK = 1_000_000
-_SCORES = "n_tokens bigint, n_known bigint, unigram_log10 double, log10_probability double, perplexity double"
-
-
-class Units(NamedTuple):
-    """What is clustered: the end token, then ``words``, then ``endings``, and last all words of any other ending."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + len(self.endings) + 2
-
-    def of(self, vocabulary: pa.Array) -> np.ndarray:
-        by_ending = pc.index_in(pc.utf8_slice_codeunits(vocabulary, -_ENDING_LENGTH), self.endings)
-        tied = pc.add(by_ending.fill_null(len(self.endings)), len(self.words))
-        return 1 + pc.coalesce(pc.index_in(vocabulary, self.words), tied).to_numpy()
+ORDER = 3
+PSEUDO_COUNT = 0.5
+_TAGS = "n_tokens bigint, n_known bigint, unigram_log10 double, emission_log10 double, class_tags string"
 
 
 class ClassModel(NamedTuple):
-    """``vocabulary`` has the ``count`` of every ``word``; ``tokens`` and ``types`` include the end token."""
+    """``transitions`` has an axis per class of an n-gram, and along the last one the probabilities add up to 1."""
 
-    vocabulary: DataFrame
-    tokens: int
-    types: int
-    units: Units
-    unit_classes: np.ndarray
+    classes: WordClasses
     transitions: np.ndarray
-    emission_totals: np.ndarray
-    pseudo_count: float
 
 
 def train_class_model(
-    documents: DataFrame,
-    *,
-    text: str = "text",
-    classes: int = 48,
-    free_words: int = 1500,
-    endings: int = 500,
-    sweeps: int = 6,
-    pseudo_count: float = 0.5,
+    documents: DataFrame, classes: WordClasses, *, text: str = "text", order: int = ORDER
 ) -> ClassModel:
-    """Count every token and bigram of ``documents`` and cluster the words. A null text counts as an empty one.
-
-    The ``free_words`` most frequent words and the most frequent ``endings`` of the others, ties going to the
-    alphabetically first, are the units of the clustering. The square of their number bounds what is collected.
-    Transitions are smoothed after Witten and Bell. Emissions add ``pseudo_count`` to every word of a class, and to
-    one more entry for its unknown words.
-    """
-    if classes < 2:
-        raise ValueError("at least two classes are needed, since the end token has its own")
-    texts = documents.select(readable(text).alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, count bigint")
-    vocabulary = written(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    units, unit_types = _choose_units(vocabulary, free_words, endings)
-    bigrams = _unit_bigrams(texts, units)
-
-    assigned = exchange_classes(bigrams, classes, sweeps)
-    pairs = class_bigrams(bigrams, assigned, classes)
-    sizes, types = pairs.sum(axis=0), np.bincount(assigned, unit_types, classes)
-    # A unit that never occurred joins the class with the most different words.
-    assigned[1:][assigned[1:] == _END] = 1 + types[1:].argmax()
-
-    followers = np.maximum((pairs > 0).sum(axis=1, keepdims=True), 1)
-    transitions = (pairs + followers * (sizes + 1) / (sizes + 1).sum()) / (sizes[:, None] + followers)
-    totals = sizes + pseudo_count * (types + 1)
-    distinct = int(unit_types.sum()) + bool(sizes[_END])
-    return ClassModel(vocabulary, int(sizes.sum()), distinct, units, assigned, transitions, totals, pseudo_count)
+    """Learn the transitions between ``classes`` from every n-gram of ``documents``, which may be empty."""
+    return ClassModel(classes, learn_transitions(tag_texts(documents, classes, text=text), classes, order))
 
 
 def score_texts(documents: DataFrame, model: ClassModel, *, text: str = "text") -> DataFrame:
-    """Add each whole text's ``log10_probability`` and ``perplexity``, replacing any columns of the new names.
+    """Add the columns of ``tag_texts`` and ``with_scores``, replacing any of the same names."""
+    return with_scores(tag_texts(documents, model.classes, text=text), model.transitions)
+
+
+def tag_texts(
+    documents: DataFrame, classes: WordClasses, *, text: str = "text", pseudo_count: float = PSEUDO_COUNT
+) -> DataFrame:
+    """Add the ``class_tags`` of each whole text, one character per token, and the ``emission_log10`` of its words.
 
-    Also added are ``n_tokens`` (with the end token), ``n_known`` (tokens seen in training) and, as a yardstick,
-    ``unigram_log10`` under an add-one unigram model. Every row is kept. A null or blank text is the end token alone.
+    Emissions add ``pseudo_count`` to every word of a class, and to one more entry for its unknown words. Also added
+    are ``n_tokens``, ``n_known`` (tokens seen in training) and, as a yardstick, ``unigram_log10`` under an add-one
+    unigram model. Every row is kept, repeated ones too. A null or blank text is the end token alone.
     """
-    vocabulary, fitted = model.vocabulary, model._replace(vocabulary=None)
+    vocabulary, fallback, tokens, types = classes
+    ends, emitted = tokens[END], tokens + pseudo_count * (types + 1)
+    unigram_total = tokens.sum() + types.sum() + (ends > 0) + 1
 
     def answer(asked: DataFrame) -> DataFrame:
-        return asked.join(vocabulary, "word", "left").fillna(0, ["count"])
+        return asked.join(vocabulary, "word", "left").fillna(0)
 
     def combine(words: Words, answers: pa.Table) -> list[pa.Array]:
-        return list(map(pa.array, _scores(fitted, words, answers["count"].to_numpy())))
-
-    return with_word_lookup(documents, text, split_words, answer, combine, _SCORES)
-
-
-def _scores(model: ClassModel, words: Words, counts: np.ndarray) -> list[np.ndarray]:
-    ends = round(model.emission_totals[_END] - model.pseudo_count)
-    tokens = words.per_text + 1
-    unigram = words.totals(np.log10(counts + 1)) + np.log10(ends + 1) - tokens * np.log10(model.tokens + model.types + 1)
-
-    classes = model.unit_classes[model.units.of(words.vocabulary)]
-    emitted = words.totals(np.log10((counts + model.pseudo_count) / model.emission_totals[classes]))
-    steps = np.log10(model.transitions).take(_pair_numbers(words, classes, len(model.transitions)))
-    score = emitted + segment_sums(steps, words.offsets + np.arange(len(words.offsets)))
-    return [tokens, words.totals(counts > 0) + (ends > 0), unigram, score, 10 ** (-score / tokens)]
-
-
-def _pair_numbers(words: Words, labels: np.ndarray, size: int) -> np.ndarray:
-    """For every token, end tokens included: the label before it times ``size``, plus its own."""
-    stream = np.insert(labels.take(words.codes), words.offsets, _END)
-    return stream[:-1] * size + stream[1:]
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per word, added up over as many texts as a task can hold."""
-
-    def added_up(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-        return sums.rename_columns(["word", "count"]).to_batches()
-
-    waiting = []
-    for rows in small_batches(batches):
-        words = split_words(rows["text"])
-        waiting.append(pa.table({"word": words.vocabulary, "count": words.frequencies()}))
-        if sum(map(len, waiting)) > _WORDS_HELD_PER_TASK:
-            yield from added_up(waiting)
-            waiting = []
-    if waiting:
-        yield from added_up(waiting)
-
-
-def _choose_units(vocabulary: DataFrame, free_words: int, endings: int) -> tuple[Units, np.ndarray]:
-    """The units, and the number of distinct words in each."""
-    free = vocabulary.orderBy(F.desc("count"), "word").limit(free_words).select("word").toArrow()
-    others = vocabulary.join(F.broadcast(vocabulary.sparkSession.createDataFrame(free)), "word", "anti")
-    by_ending = others.groupBy(F.right("word", F.lit(_ENDING_LENGTH)).alias("ending"))
-    sizes = by_ending.agg(F.sum("count").alias("tokens"), F.count("*").alias("types"))
-    tied = sizes.orderBy(F.desc("tokens"), "ending").limit(endings).toArrow()
-    types = np.concatenate([[0], np.ones(len(free)), tied["types"].to_numpy()])
-    units = Units(free["word"].combine_chunks(), tied["ending"].combine_chunks())
-    return units, np.append(types, vocabulary.count() - types.sum())
-
-
-def _unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit is followed by each unit, over all texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = np.zeros(units.size**2, np.int64)
-        for rows in small_batches(batches):
-            words = split_words(rows["text"])
-            np.add.at(tally, _pair_numbers(words, units.of(words.vocabulary), units.size), 1)
-        seen = np.flatnonzero(tally)
-        yield pa.record_batch({"pair": seen, "count": tally[seen]})
-
-    counted = texts.mapInArrow(count, "pair bigint, count bigint").groupBy("pair").agg(F.sum("count").alias("count"))
-    found, bigrams = counted.toArrow(), np.zeros(units.size**2)
-    bigrams[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return bigrams.reshape(units.size, units.size)
+        counts, lengths = answers["count"].to_numpy(), words.per_text + 1
+        tags = np.where(counts > 0, answers["class"].to_numpy(), fallback.of(words.vocabulary)).astype(np.uint8)
+        stream = np.insert(tags.take(words.codes), words.offsets[1:], END)
+        return [
+            pa.array(lengths),
+            pa.array(words.totals(counts > 0) + (ends > 0)),
+            pa.array(words.totals(np.log10(counts + 1)) + np.log10(ends + 1) - lengths * np.log10(unigram_total)),
+            pa.array(words.totals(np.log10((counts + pseudo_count) / emitted[tags]))),
+            from_flat_bytes(stream, np.append(0, np.cumsum(lengths))).cast(pa.string()),
+        ]
+
+    return with_word_lookup(documents, text, split_words, answer, combine, _TAGS)
+
+
+def learn_transitions(tagged: DataFrame, classes: WordClasses, order: int = ORDER) -> np.ndarray:
+    """The smoothed probability of each class after ``order - 1`` others, from all n-grams of the tagged texts."""
+    shape = (len(classes.tokens),) * order
+    if order < 1 or np.prod(shape, dtype=float) > 1 << 23:
+        raise ValueError(f"{len(classes.tokens)} classes allow no table of n-grams of order {order}")
+    return _smoothed(tally(tagged, "class_tags", lambda tags: _ngram_numbers(*flat_bytes(tags), shape), shape))
+
+
+def with_scores(tagged: DataFrame, transitions: np.ndarray) -> DataFrame:
+    """Add the ``log10_probability`` of each tagged text, and its ``perplexity`` per token."""
+    logs = np.log10(transitions)
+
+    def follow(tags: pa.Array) -> pa.Array:
+        stream, offsets = flat_bytes(tags)
+        return pa.array(segment_sums(logs.take(_ngram_numbers(stream, offsets, logs.shape)), offsets))
+
+    score = F.col("emission_log10") + text_function("class_tags", lambda: follow, "double")
+    perplexity = F.pow(10, -F.col("log10_probability") / F.col("n_tokens"))
+    return tagged.withColumn("log10_probability", score).withColumn("perplexity", perplexity)
+
+
+def _ngram_numbers(stream: np.ndarray, offsets: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """For each tag, the place in a table of ``shape`` of the n-gram that it ends. End tokens precede a text."""
+    earlier, numbers = stream, stream.astype(np.int64)
+    for back in range(1, len(shape)):
+        earlier = np.roll(earlier, 1)
+        earlier[offsets[:-1]] = END
+        numbers += earlier * np.int64(shape[0] ** back)
+    return numbers
+
+
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    """Witten-Bell interpolation: the more different followers a history has, the more the shorter one counts."""
+    shorter = _smoothed(counts.sum(axis=0)) if counts.ndim > 1 else 1 / len(counts)
+    followers = np.maximum((counts > 0).sum(axis=-1, keepdims=True), 1)
+    return (counts + followers * shorter) / (counts.sum(axis=-1, keepdims=True) + followers)

@@ -8,10 +8,10 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
 
     Units start in classes dealt by frequency. A sweep takes each unit out of its class and puts it where the
     likelihood gains most, so the likelihood never falls; on a tie the unit stays. Unit 0, the boundary between
-    texts, keeps class 0 to itself, as do units that never occur.
+    texts, keeps class 0 to itself.
     """
     frequency = bigrams.sum(axis=0)
-    movable = [unit for unit in np.argsort(-frequency, kind="stable") if unit and frequency[unit]]
+    movable = [unit for unit in np.argsort(-frequency, kind="stable") if unit]
     assigned = np.zeros(len(bigrams), np.intp)
     assigned[movable] = 1 + np.arange(len(movable)) % (classes - 1)
     pairs, sizes = class_bigrams(bigrams, assigned, classes), np.bincount(assigned, frequency, classes)
@@ -47,6 +47,16 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return members.T @ bigrams @ members
 
 
+def neighbour_gains(pairs: np.ndarray) -> np.ndarray:
+    """What a light word gains by joining a class (column), per neighbour of each class before it and then after it.
+
+    This is the slope of the likelihood that ``exchange_classes`` climbs, with a prior for pairs never seen.
+    """
+    sizes = pairs.sum(axis=0) + 1
+    prior = np.tile(sizes / sizes.sum(), 2)[:, None]
+    return np.log((np.vstack([pairs, pairs.T]) + prior) / sizes)
+
+
 def _pair_gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
     """For each class, how the sum of n log n over ``pairs`` grows if a unit with these neighbours joins it."""
     grown = _growth(pairs, after) + _growth(pairs.T, before)

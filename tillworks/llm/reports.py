@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import lattice, quality_rules, secret_scan, token_counts
-from tillworks.llm.class_model import score_texts, train_class_model
+from tillworks.llm.class_model import learn_transitions, tag_texts, with_scores
 from tillworks.llm.corpus import in_fold, read_corpus_table
 from tillworks.llm.language_id import identify_language, train_language_model
 from tillworks.llm.minhash import MinHash
@@ -13,6 +13,8 @@ from tillworks.llm.packing import pack_texts
 from tillworks.llm.pieces import load_model
 from tillworks.llm.quality_model import MIN_SCORE, quality_score, train_quality_model
 from tillworks.llm.top_k import quantized, top_inner_products
+from tillworks.llm.word_classes import cluster_words
+from tillworks.scratch import written
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH usable AS (
@@ -114,18 +116,19 @@ def document_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a class bigram model and under a unigram one (``base_score``).
+    """Each document's log10 probability under a class trigram model and under a unigram one (``base_score``).
 
     A seventh of the documents is ``held_out`` from learning.
     """
     documents, held_out = _texts(spark, data_dir), in_fold(2, 7)
-    model = train_class_model(documents.where(~held_out))
-    return score_texts(documents, model).select(
+    classes = cluster_words(documents.where(~held_out))
+    tagged = written(tag_texts(documents, classes).drop("text"))
+    return with_scores(tagged, learn_transitions(tagged.where(~held_out), classes)).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.lit(int(classes.tokens.sum())).cast("bigint").alias("train_tokens"),
         F.col("unigram_log10").alias("base_score"),
         F.col("log10_probability").alias("score"),
         "perplexity",

@@ -8,13 +8,19 @@ import pyarrow.compute as pc
 
 
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all ``strings`` in a row, and the ``len(strings) + 1`` offsets that divide them."""
-    strings = strings.cast(pa.large_string())
+    """The bytes of all ``strings`` in a row, and the ``len(strings) + 1`` offsets that divide them."""
+    strings = strings.cast(pa.large_binary())
     _, offsets, data = strings.buffers()
     bounds = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The byte strings that ``flat_bytes`` would take apart into these."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def as_list(values: pa.Array | pa.ChunkedArray) -> list:
     """Strings or byte strings as Python values; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
