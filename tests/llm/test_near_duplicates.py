@@ -1,29 +1,37 @@
 """Groups of near duplicates against comparing every pair."""
 
 import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from tests.llm.support import CLASHING, document, documents, numbered, prose, read_rows, words_of
 from tests.support import rows_of
+from tillworks.llm.crowds import crowd_tiles
 from tillworks.llm.minhash import MinHash
 from tillworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillworks.llm.reports import document_duplicates
+from tillworks.scratch import written
+
+
+def shingles_of(text, width):
+    words = words_of(text, lower=True)
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+
+def are_similar(ones, others):
+    sizes_allow_it = 0 < 4 * max(len(ones), len(others)) <= 5 * min(len(ones), len(others))
+    return sizes_allow_it and 100 * (shared := len(ones & others)) >= 80 * (len(ones) + len(others) - shared)
 
 
 def grouped_plainly(rows, width):
-    sequences = [words_of(text, lower=True) for _, text, *_ in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()} for words in sequences]
-    groups = [{number} for number in range(len(rows))]
+    sets, groups = [shingles_of(text, width) for _, text, *_ in rows], [{number} for number in range(len(rows))]
     for (one, ones), (other, others) in combinations(enumerate(sets), 2):
-        if ones and 5 * min(len(ones), len(others)) >= 4 * max(len(ones), len(others)):
-            shared = len(ones & others)
-            if 100 * shared >= 80 * (len(ones) + len(others) - shared):
-                for member in (merged := groups[one] | groups[other]):
-                    groups[member] = merged
+        if are_similar(ones, others):
+            for member in (merged := groups[one] | groups[other]):
+                groups[member] = merged
     least = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return Counter((row[0], len(members), leader, row[0] == leader) for row, members, leader in zip(rows, sets, least))
 
@@ -76,6 +84,23 @@ def test_no_link_is_lost_when_groups_are_split_over_many_cells(spark, as_if_larg
     assert Counter(rows_of(found)) == grouped_plainly(numbered(texts), 5)
 
 
+def test_in_a_crowd_all_similar_pairs_meet_and_few_others(spark):
+    pick, base = random.Random(7), prose(1, 150).split()
+    texts = [edited(" ".join(base[: pick.choice([120, 145, *[150] * 30])]), pick.randint(0, 9), pick) for _ in range(600)]
+    sets = [shingles_of(text, 5) for text in texts]
+    labels = [600 if are_similar(members, shingles_of(" ".join(base), 5)) else node for node, members in enumerate(sets)]
+    crowd = written(spark.createDataFrame(list(zip(range(600), labels, texts)), "node bigint, label bigint, text string"))
+    tiles = defaultdict(lambda: ([], []))
+    for tile, node, is_host in crowd_tiles(crowd, MinHash(), 16).collect():
+        tiles[tile][is_host].append(node)
+    met = {frozenset(pair) for sides in tiles.values() for pair in product(*sides)}
+    apart = [(one, other) for one, other in combinations(range(600), 2) if labels[one] != labels[other]]
+    similar = {frozenset((one, other)) for one, other in apart if are_similar(sets[one], sets[other])}
+    assert similar and similar <= met
+    assert len(met) < len(apart) / 20
+    assert max(len(side) for sides in tiles.values() for side in sides) < 40
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     one, other = prose(1, 200), prose(2, 200)
     rows = [*[document(4, one)] * 3, document(None, one), document(9, f"{one} more"), document(4, f"{one} else")]

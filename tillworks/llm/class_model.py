@@ -57,7 +57,7 @@ def tag_texts(
     unigram_total = tokens.sum() + types.sum() + (ends > 0) + 1
 
     def answer(asked: DataFrame) -> DataFrame:
-        return asked.join(vocabulary, "word", "left").fillna(0)
+        return asked.drop("occurrences").join(vocabulary, "word", "left").fillna(0)
 
     def combine(words: Words, answers: pa.Table) -> list[pa.Array]:
         counts, lengths = answers["count"].to_numpy(), words.per_text + 1

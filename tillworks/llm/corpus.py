@@ -36,3 +36,8 @@ def fingerprint(*values: Column) -> Column:
 def piece_of(size: Column, most: int, *columns: Column | str) -> Column:
     """Deal the rows of a group of ``size`` rows, by a hash of ``columns``, into pieces of about ``most`` rows."""
     return F.pmod(F.xxhash64(*columns), F.ceil(size / most))
+
+
+def all_pieces(size: Column, most: int) -> Column:
+    """The array of all numbers that ``piece_of`` can give for such a group."""
+    return F.sequence(F.lit(0), F.ceil(size / most) - 1)

@@ -1,31 +1,25 @@
-"""Groups of near-duplicate documents, from a multi-index Hamming join of MinHash signatures.
+"""Groups of near-duplicate documents.
 
-Each distinct text is a *node*, and nodes that share a key of ``tillworks.llm.minhash`` form a *bucket*. A bucket
-may hold a third of the corpus, so its pairs are never listed. Links are found in two steps:
-
-1. Every node joins the least node that it shares a bucket with, in *cells* of bounded size. A task links the nodes
-   of a cell. This settles a group of near copies with work in proportion to its size.
-2. Buckets that still span several components are searched in bounded tiles for close signatures from different
-   components. Their nodes meet in new cells, so no link that could change a component is left untried.
+Exact copies are folded into one *node*. ``tillworks.llm.hamming_join`` brings nodes with close MinHash signatures
+together in cells of bounded size, where links are confirmed on the full shingle sets. A group is a connected
+component of these links, and may hold a third of the corpus.
 """
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import map_whole_groups, readable, text_function, text_slices
-from tillworks.llm.corpus import fingerprint, piece_of
+from tillworks.llm.corpus import fingerprint
+from tillworks.llm.crowds import crowd_tiles
+from tillworks.llm.hamming_join import close_pairs, first_cells, later_cells, shared_buckets, unsettled_buckets
 from tillworks.llm.minhash import MinHash
-from tillworks.llm.words import as_list
 from tillworks.operators.components import least_connected_node
 from tillworks.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillworks.scratch import written
 
 CELL_NODES = 256
-_WITNESSES = 8
 _ROW = "_near_duplicate_row"
 
 
@@ -74,27 +68,37 @@ def _grouped(documents: DataFrame, doc_id: str, text: str, scheme: MinHash, cell
     distinct = rows.where("n_shingles > 0").groupBy("content").agg(first, F.first("signature").alias("signature"))
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = written(_shared_buckets(nodes, scheme))
-    cells = written(_first_cells(members, cell_nodes))
-    homes = cells.where("at_home").select("node", "cell")
-    involved = written(homes.join(nodes, "node").select("node", "cell", "signature", "first.row"))
-    all_texts = documents.select(keys[1], readable(text).alias("text"))
-    texts = written(lookup_join(all_texts, involved.drop("cell"), ["row"], "inner").drop("row").dropDuplicates(["node"]))
-
-    roots = least_connected_node(_links(cells.select("cell", "node", F.col("node").alias("label")), texts, scheme))
-    labelled = written(_relabelled(involved.withColumn("label", F.col("node")), roots).drop("row"))
-    later_roots = least_connected_node(_links(_later_cells(members, labelled, scheme, cell_nodes), texts, scheme))
-    labels = _relabelled(labelled.select("node", "label"), later_roots)
-
-    linked = written(labels.join(nodes, "node").select("label", "content", "first"))
+    labels = _labels(nodes, documents.select(keys[1], readable(text).alias("text")), scheme, cell_nodes)
+    linked = written(labels.join(nodes, "node").select("node", "label", "first"))
     leaders = lookup_join(linked, written(linked.groupBy("label").agg(F.min("first").alias("leader"))), ["label"])
-    classes = nodes.join(leaders.select("content", "leader"), "content", "left")
+    classes = nodes.join(leaders.select("node", "leader"), "node", "left")
     classes = classes.select("content", F.coalesce("leader", "first").alias("leader"))
     return salted_join(rows.drop("signature"), classes, ["content"], find_hot_keys(rows, "content")).withColumns(
         {"component_id": F.coalesce("leader.doc_id", "doc_id"), "chosen": F.coalesce("leader.row", "row")}
     )
 
 
+def _labels(nodes: DataFrame, row_texts: DataFrame, scheme: MinHash, cell_nodes: int) -> DataFrame:
+    """The ``label`` of the component of every ``node`` that shares a bucket. Only their texts are ever shuffled."""
+    members = written(shared_buckets(nodes, scheme))
+    cells = written(first_cells(members, cell_nodes))
+    involved = written(cells.where("at_home").join(nodes, "node").select("node", "cell", "signature", "first.row"))
+    texts = written(lookup_join(row_texts, involved.drop("cell"), ["row"], "inner").drop("row").dropDuplicates(["node"]))
+    roots = least_connected_node(_links(cells.select("cell", "node", F.col("node").alias("label")), texts, scheme))
+    labelled = written(_relabelled(involved.withColumn("label", F.col("node")), roots).drop("row"))
+
+    unsettled, is_small = written(unsettled_buckets(members, labelled)), F.col("size") <= cell_nodes
+    crowded = written(labelled.select("node", "label").join(unsettled.where(~is_small), "node", "semi"))
+    # A small bucket is a tile. Pairs within the crowd are left to the crowd's own tiles.
+    marked = lookup_join(unsettled.where(is_small), crowded, ["node"])
+    tiles = marked.select(F.col("key").alias("tile"), "node", F.isnull("label").alias("is_host"))
+    if not crowded.isEmpty():
+        crowd = written(lookup_join(texts.drop("signature"), crowded, ["node"], "inner"))
+        tiles = tiles.union(crowd_tiles(crowd, scheme, cell_nodes))
+    later_roots = least_connected_node(_links(later_cells(tiles, labelled, scheme), texts, scheme))
+    return _relabelled(labelled.select("node", "label"), later_roots)
+
+
 def _sketch(text: str, scheme: MinHash) -> Column:
     def sketch(texts: pa.Array) -> pa.Array:
         sets = scheme.shingle_sets(texts)
@@ -104,86 +108,6 @@ def _sketch(text: str, scheme: MinHash) -> Column:
     return text_function(text, lambda: sketch, "struct<n_shingles bigint, signature binary>")
 
 
-def _signatures(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(as_list(rows["signature"])), np.uint8).reshape(len(rows), -1)
-
-
-def _shared_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """The ``key`` and ``node`` of all buckets with several nodes. Hot keys are split, and need no count."""
-
-    def enumerate_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = scheme.keys(_signatures(batch))
-            yield pa.record_batch({"key": keys.ravel(), "node": np.repeat(batch["node"].to_numpy(), keys.shape[1])})
-
-    entries = nodes.select("node", "signature").mapInArrow(enumerate_keys, "key bigint, node bigint")
-    hot = find_hot_keys(entries, "key")
-    ways = hot.ways_of(["key"]) if hot else F.lit(1)
-    split = entries.withColumn("salt", F.pmod(F.xxhash64("node"), ways)) if hot else entries
-    sharing = F.count("*").over(Window.partitionBy(*split.drop("node").columns))
-    return split.withColumn("sharing", sharing).where((F.col("sharing") > 1) | (ways > 1)).select("key", "node")
-
-
-def _first_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
-    """Deal the nodes that share an anchor into cells. Each node is ``at_home`` in exactly one cell.
-
-    The anchor and a few witnesses among its nodes visit all of these cells, which ties the cells together.
-    """
-    least = written(members.groupBy("key").agg(F.min("node").alias("anchor")))
-    anchored = written(lookup_join(members, least, ["key"]).groupBy("node").agg(F.min("anchor").alias("anchor")))
-    sizes = written(anchored.groupBy("anchor").count())
-    size, node = F.col("count"), F.col("node")
-    all_pieces = F.sequence(F.lit(0), F.ceil(size / cell_nodes) - 1)
-    home = piece_of(size, cell_nodes, node)
-    visited = F.when(piece_of(size, _WITNESSES, node, "anchor") == 0, all_pieces).otherwise(F.array(home))
-    cell = F.xxhash64("anchor", "piece").alias("cell")
-    dealt = lookup_join(anchored, sizes, ["anchor"]).withColumn("piece", F.explode(visited))
-    anchors = sizes.withColumn("piece", F.explode(all_pieces)).select(cell, "anchor", F.lit(False))
-    visits = dealt.select(cell, node, (F.col("piece") == home).alias("at_home")).union(anchors)
-    return visits.groupBy("cell", "node").agg(F.max("at_home").alias("at_home"))
-
-
-def _later_cells(members: DataFrame, labelled: DataFrame, scheme: MinHash, cell_nodes: int) -> DataFrame:
-    """A cell for every two first cells that have close nodes of different components, holding just those nodes."""
-
-    def find(tiles: pa.Table) -> pa.Table:
-        cells, labels = tiles["cell"].to_numpy(), tiles["label"].to_numpy()
-        names, numbers = np.unique(cells, return_inverse=True)
-        visits = [np.empty(0, np.int64)]
-        for ones, others in _close_pairs(tiles["tile"].to_numpy(), _signatures(tiles), lambda: labels, scheme):
-            visits += [ones * len(names) + numbers[others], others * len(names) + numbers[ones]]
-        rows, partners = np.divmod(np.unique(np.concatenate(visits)), len(names))
-        return tiles.select(["node", "label", "cell"]).take(rows).append_column("partner", [names[partners]])
-
-    tiles = _unsettled_tiles(members, labelled, cell_nodes).join(labelled, "node")
-    visits = map_whole_groups(tiles, "tile", find, "node bigint, label bigint, cell bigint, partner bigint")
-    cell = F.xxhash64(F.least("cell", "partner"), F.greatest("cell", "partner"))
-    return visits.select(cell.alias("cell"), "node", "label").distinct()
-
-
-def _unsettled_tiles(members: DataFrame, labelled: DataFrame, tile_nodes: int) -> DataFrame:
-    """Cover all pairs of a bucket that lie in different components with tiles of bounded size.
-
-    The bucket's largest component and its other nodes are cut into pieces separately, and a tile joins two pieces.
-    Two pieces of the largest component need none, which keeps the work linear for a large group with a few strays.
-    """
-    entries = written(members.join(labelled.select("node", "label"), "node"))
-    shares = entries.groupBy("key", "label").count().groupBy("key")
-    largest = F.max(F.struct("count", "label"))
-    buckets = shares.agg(
-        largest["label"].alias("main"), largest["count"].alias("inside"), (F.sum("count") - largest["count"]).alias("strays")
-    )
-    unsettled = lookup_join(entries, written(buckets.where("strays > 0")), ["key"], "inner")
-
-    # Pieces of strays count up from 0, those of the largest component down from -1.
-    inside, strays, is_main = F.col("inside"), F.col("strays"), F.col("label") == F.col("main")
-    piece = F.when(is_main, -1 - piece_of(inside, tile_nodes, "node")).otherwise(piece_of(strays, tile_nodes, "node"))
-    partners = F.sequence(F.when(is_main, 0).otherwise(-F.ceil(inside / tile_nodes)), F.ceil(strays / tile_nodes) - 1)
-    paired = unsettled.select("key", "node", piece.alias("piece"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64("key", F.least("piece", "partner"), F.greatest("piece", "partner"))
-    return paired.select(tile.alias("tile"), "node")
-
-
 def _links(cells: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     """Links between the labels of similar nodes that share a cell: enough to connect them, not all of them."""
 
@@ -192,7 +116,12 @@ def _links(cells: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
         sets = [found for part in text_slices(whole) for found in scheme.shingle_sets(whole.slice(*part))]
         names, numbers = np.unique(rows["label"].to_numpy(), return_inverse=True)
         forest = _Forest(len(names))
-        for ones, others in _close_pairs(rows["cell"].to_numpy(), _signatures(rows), lambda: forest.roots()[numbers], scheme):
+
+        def are_apart(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+            roots = forest.roots()
+            return roots[numbers[ones]] != roots[numbers[others]]
+
+        for ones, others in close_pairs(rows, "cell", are_apart, scheme):
             for one, other in zip(ones.tolist(), others.tolist()):
                 if forest.root(numbers[one]) != forest.root(numbers[other]) and scheme.are_similar(sets[one], sets[other]):
                     forest.join(numbers[one], numbers[other])
@@ -202,24 +131,6 @@ def _links(cells: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     return map_whole_groups(cells.join(texts, "node"), "cell", link, "label bigint, root bigint")
 
 
-def _close_pairs(
-    groups: np.ndarray, signatures: np.ndarray, labels: Callable[[], np.ndarray], scheme: MinHash
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of one group with close signatures and different labels: those one row apart, then two, and so on.
-
-    The labels are read anew for each distance, so rows that the caller has linked meanwhile are passed over.
-    """
-    ones, gap = np.arange(len(groups)), 0
-    while len(ones):
-        gap += 1
-        ones = ones[ones + gap < len(groups)]
-        ones = ones[groups[ones] == groups[ones + gap]]
-        current = labels()
-        apart = ones[current[ones] != current[ones + gap]]
-        close = apart[scheme.are_close(signatures[apart], signatures[apart + gap])]
-        yield close, close + gap
-
-
 def _relabelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     joined = lookup_join(nodes, roots.toDF("label", "root"), ["label"])
     return joined.withColumn("label", F.coalesce("root", "label")).drop("root")

@@ -35,9 +35,10 @@ def with_word_lookup(
 ) -> DataFrame:
     """Add the columns declared in ``adds`` to ``documents``, replacing any of the same names.
 
-    ``split`` cuts texts into words. ``answer`` is given rows of ``block`` and ``word`` and returns each of them
-    once, with columns of its own. ``combine`` is given the words of some texts and the answers, one per entry of
-    their vocabulary, and returns the new columns for these texts. Bytes of a text that are not UTF-8 become U+FFFD.
+    ``split`` cuts texts into words. ``answer`` is given each ``block`` and ``word`` with its ``occurrences``, and
+    returns each such pair once, with columns of its own. ``combine`` is given the words of some texts and the answers,
+    one per entry of their vocabulary, and returns the new columns for these texts. Bytes of a text that are not UTF-8
+    become U+FFFD.
     """
     added = StructType.fromDDL(adds)
     documents = documents.drop(*added.names).withColumn(text, F.make_valid_utf8(text))
@@ -45,8 +46,8 @@ def with_word_lookup(
     def ask(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parcels:
             for block, parcel in zip(batch["block"].to_pylist(), batch["parcel"]):
-                words = pa.chunked_array([split(rows[text]).vocabulary for rows in _opened([parcel])]).unique()
-                yield pa.record_batch({"block": np.full(len(words), block), "word": words})
+                words, occurrences = _distinct_words(split(rows[text]) for rows in _opened([parcel]))
+                yield pa.record_batch({"block": np.full(len(words), block), "word": words, "occurrences": occurrences})
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,7 +59,7 @@ def with_word_lookup(
                     yield pa.record_batch(columns, [*rows.schema.names, *added.names])
 
     blocks = _blocks(documents, text, block_bytes)
-    answered = answer(blocks.mapInArrow(ask, "block bigint, word string"))
+    answered = answer(blocks.mapInArrow(ask, "block bigint, word string, occurrences bigint"))
     nothing = to_arrow_schema(answered.drop("block").schema).empty_table()
     sent_back = answered.sortWithinPartitions("block", "word").mapInArrow(_parcels_by_block, _PARCELS)
     met = blocks.join(sent_back.groupBy("block").agg(F.collect_list("parcel").alias("replies")).hint("merge"), "block", "left")
@@ -70,6 +71,12 @@ def block_range() -> Column:
     return F.shiftright("block", _BLOCK_BITS + 12)
 
 
+def _distinct_words(parts: Iterable[Words]) -> tuple[pa.Array, np.ndarray]:
+    vocabularies, counts = zip(*((words.vocabulary, words.frequencies()) for words in parts))
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    return merged.dictionary, np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
+
+
 def _in_order_of(vocabulary: pa.Array, answers: pa.Table) -> pa.Table:
     places = pc.index_in(answers["word"], value_set=vocabulary)
     if len(places) - places.null_count != len(vocabulary):
