@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.batches import runs, small_batches
+from tillworks.llm.corpus import shuffle_partitions
 from tillworks.llm.words import Words
 
 BLOCK_BYTES = 32 << 20
@@ -61,8 +62,9 @@ def with_word_lookup(
     blocks = _blocks(documents, text, block_bytes)
     answered = answer(blocks.mapInArrow(ask, "block bigint, word string, occurrences bigint"))
     nothing = to_arrow_schema(answered.drop("block").schema).empty_table()
-    sent_back = answered.sortWithinPartitions("block", "word").mapInArrow(_parcels_by_block, _PARCELS)
-    met = blocks.join(sent_back.groupBy("block").agg(F.collect_list("parcel").alias("replies")).hint("merge"), "block", "left")
+    sent_back = _in_lanes(answered.sortWithinPartitions("block", "word").mapInArrow(_parcels_by_block, _PARCELS))
+    gathered = sent_back.groupBy("lane", "block").agg(F.collect_list("parcel").alias("replies"))
+    met = blocks.join(gathered.hint("merge"), ["lane", "block"], "left")
     return met.mapInArrow(finish, StructType([*documents.schema, *added]))
 
 
@@ -98,7 +100,14 @@ def _blocks(documents: DataFrame, text: str, block_bytes: int) -> DataFrame:
             yield _parcel(block, waiting)
 
     # The fixed order lets a repeated task rebuild the very blocks that were lost.
-    return documents.sortWithinPartitions(F.xxhash64(text)).mapInArrow(pack, _PARCELS).repartition("block")
+    return _in_lanes(documents.sortWithinPartitions(F.xxhash64(text)).mapInArrow(pack, _PARCELS))
+
+
+def _in_lanes(parcels: DataFrame) -> DataFrame:
+    """Deal blocks to tasks in turn. They are so few and so large that hashing would pile them up."""
+    lanes, partition = shuffle_partitions(parcels), F.shiftright("block", _BLOCK_BITS)
+    lane = F.pmod(partition + F.hash(F.col("block") % (1 << _BLOCK_BITS)), F.lit(lanes))
+    return parcels.withColumn("lane", lane.cast("int")).repartitionById(lanes, "lane")
 
 
 def _parcels_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
