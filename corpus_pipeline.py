@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, further ones included. A null text is read as an empty one,
+texts of any length are read whole, repeated rows are each judged alike, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,9 @@ from tillworks.llm.near_duplicates import drop_near_duplicates
 from tillworks.llm.packing import pack_texts
 from tillworks.llm.pieces import load_model
 from tillworks.llm.quality_model import MIN_SCORE, quality_score, train_quality_model
-from tillworks.llm.secret_scan import redact_secrets
+from tillworks.llm.secret_scan import redact_documents
 from tillworks.scratch import written
 
-_REDACTED = "_redacted_text"
-
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not clearly in one of the corpus's languages.
@@ -25,7 +24,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     If no document has a language to learn from, only those without a letter go.
     """
     model = train_language_model(docs)
-    return docs.where(~identify_language("text", model)["ambiguous"] if model.languages else F.col("text").rlike(r"\pL"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\pL"))
+    return docs.where(~identify_language("text", model)["ambiguous"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +36,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep one row with the least id."""
+    """Of each group of exact or near copies (five-word shingles, 80 % alike), keep one row with the least id."""
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and bring ``n_chars`` up to date. Documents without secrets are left as they are."""
-    changed = {"text": F.coalesce(_REDACTED, "text"), "n_chars": F.coalesce(F.length(_REDACTED), "n_chars")}
-    return docs.withColumn(_REDACTED, redact_secrets("text")).withColumns(changed).drop(_REDACTED)
+    return redact_documents(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

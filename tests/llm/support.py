@@ -39,7 +39,7 @@ ODD_TEXTS = [
     "﻿marked �",
 ]
 # Columns that operators use internally, to be carried along by inputs without doing harm.
-CLASHING = ["block", "word", "count", "row", "node", "label", "key", "cell", "host", "line", "id", "score", "length"]
+CLASHING = "block lane word count row row_0 loss_0 masked_0 node label key cell host line id score length".split()
 
 
 def prose(seed: int, words: int = 60, language: str = "north") -> str:

@@ -1,5 +1,7 @@
 """The corpus tables, and repeatable ways to divide their rows."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name for a working column that ``rows`` does not have yet."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"{wanted}_{number}") not in taken)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

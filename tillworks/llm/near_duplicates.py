@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import map_whole_groups, readable, text_function, text_slices
-from tillworks.llm.corpus import fingerprint
+from tillworks.llm.corpus import fingerprint, unused_name
 from tillworks.llm.crowds import crowd_tiles
 from tillworks.llm.hamming_join import close_pairs, first_cells, later_cells, shared_buckets, unsettled_buckets
 from tillworks.llm.minhash import MinHash
@@ -20,7 +20,6 @@ from tillworks.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillworks.scratch import written
 
 CELL_NODES = 256
-_ROW = "_near_duplicate_row"
 
 
 def near_duplicate_groups(
@@ -51,9 +50,10 @@ def drop_near_duplicates(
     cell_nodes: int = CELL_NODES,
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one that has the least id."""
-    chosen = _grouped(documents, doc_id, text, scheme, cell_nodes).where("row = chosen").select(F.col("row").alias(_ROW))
-    unique = documents.withColumn(_ROW, _row_key(doc_id, text)).dropDuplicates([_ROW])
-    return unique.join(chosen.distinct(), _ROW, "semi").drop(_ROW)
+    row = unused_name(documents, "row")
+    chosen = _grouped(documents, doc_id, text, scheme, cell_nodes).select(F.col("chosen").alias(row)).distinct()
+    unique = documents.withColumn(row, _row_key(doc_id, text)).dropDuplicates([row])
+    return unique.join(chosen, row, "semi").drop(row)
 
 
 def _row_key(doc_id: str, text: str) -> Column:

@@ -7,14 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import fingerprint
+from tillworks.llm.corpus import fingerprint, unused_name
 from tillworks.operators.skew import find_hot_keys, lookup_join, salted_join
 from tillworks.scratch import written
 
 _BLANKS = "\t\x0b\x0c\r"
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW = 5
-_ROW, _REMOVED = "_boilerplate_row", "_boilerplate_removed"
 
 
 class LineLimits(NamedTuple):
@@ -75,12 +74,13 @@ def remove_boilerplate(
     host. A null text stays null, and a document that loses nothing is never depleted. Existing columns of the four
     names are replaced.
     """
-    keyed = documents.withColumn(_ROW, fingerprint(F.col(doc_id), F.col(host), F.col(text)))
-    lines = written(_hashed_lines(keyed, text, host))
+    row, loss = unused_name(documents, "row"), unused_name(documents, "loss")
+    keyed = documents.withColumn(row, fingerprint(F.col(doc_id), F.col(host), F.col(text)))
+    lines = written(_hashed_lines(keyed.select(row, host, text).toDF("row", "host", "text")))
     doomed = written(lookup_join(lines, written(_frequent_lines(lines, limits)), ["host", "line"], "semi"))
-    losses = doomed.groupBy(_ROW).agg(F.sort_array(F.collect_set(F.struct("number", "words", "of"))).alias(_REMOVED))
+    losses = doomed.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("number", "words", "of")))).toDF(row, loss)
 
-    removed = F.coalesce(F.col(_REMOVED), F.array())
+    removed = F.coalesce(loss, F.array())
     lost = F.aggregate(removed["words"], F.lit(0).cast("bigint"), lambda total, words: total + words)
     had = F.get(removed, 0)["of"]
     too_little = (had - lost < limits.min_words_left) | (had - lost < limits.min_share_left * had)
@@ -90,31 +90,31 @@ def remove_boilerplate(
         "words_removed": lost,
         "depleted": F.coalesce(too_little, F.lit(False)),
     }
-    return salted_join(keyed, losses, [_ROW], find_hot_keys(lines, _ROW)).withColumns(verdict).drop(_ROW, _REMOVED)
+    return salted_join(keyed, losses, [row], find_hot_keys(lines, "row")).withColumns(verdict).drop(row, loss)
 
 
-def _hashed_lines(keyed: DataFrame, text: str, host: str) -> DataFrame:
+def _hashed_lines(keyed: DataFrame) -> DataFrame:
     """Each line as hashes of its ``host`` and normalised text, its ``number``, and its ``words`` out ``of`` all."""
 
     def describe(line: Column) -> Column:
         spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))
         return F.struct(F.xxhash64(line).alias("line"), F.when(line == "", 0).otherwise(spaces + 1).alias("words"))
 
-    spaced = F.regexp_replace(_as_spaces(F.coalesce(text, F.lit("")), _BLANKS), "  +", " ")
+    spaced = F.regexp_replace(_as_spaces(F.coalesce("text", F.lit("")), _BLANKS), "  +", " ")
     lines = F.split(F.regexp_replace(F.lower(spaced), "[0-9]+", "0"), "\n")
     described = F.transform(F.transform(lines, lambda line: F.trim(line)), describe)
-    rows = keyed.select(_ROW, F.xxhash64(host).alias("host"), described.alias("lines"))
+    rows = keyed.select("row", F.xxhash64("host").alias("host"), described.alias("lines"))
     rows = rows.withColumn("of", F.aggregate("lines.words", F.lit(0), lambda total, words: total + words))
-    exploded = rows.select(_ROW, "host", "of", F.posexplode_outer("lines").alias("number", "described"))
-    return exploded.select(_ROW, "host", "described.line", "number", "described.words", "of")
+    exploded = rows.select("row", "host", "of", F.posexplode_outer("lines").alias("number", "described"))
+    return exploded.select("row", "host", "described.line", "number", "described.words", "of")
 
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """The ``host`` and ``line`` of all boilerplate. Counting goes by document first, so no task gets a whole host."""
     holders = F.col("holders")
-    counted = lines.where("words > 0").groupBy("host", "line").agg(F.count_distinct(_ROW).alias("holders"))
+    counted = lines.where("words > 0").groupBy("host", "line").agg(F.count_distinct("row").alias("holders"))
     shared = written(counted.where(holders >= min(limits.min_documents, limits.max_documents + 1)))
-    hosts = written(lines.where("number = 0").groupBy("host").agg(F.count_distinct(_ROW).alias("documents")))
+    hosts = written(lines.where("number = 0").groupBy("host").agg(F.count_distinct("row").alias("documents")))
     widespread = (holders >= limits.min_documents) & (holders > limits.max_share * F.col("documents"))
     return lookup_join(shared, hosts, ["host"]).where((holders > limits.max_documents) | widespread).select("host", "line")
 

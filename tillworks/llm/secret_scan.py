@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.llm.batches import text_function
+from tillworks.llm.corpus import unused_name
 
 # Alphabets and constants of the public token formats.
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -112,6 +114,18 @@ def redact_secrets(text: Column | str, rules: Sequence[Rule] = RULES, mask: str
     return text_function(text, prepare, "string")
 
 
+def redact_documents(
+    documents: DataFrame, *, text: str = "text", length: str | None = None, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """All rows and columns, with the secrets in ``text`` masked and the column ``length``, if named, brought in line.
+
+    A row without a secret, such as one with a null text, is left exactly as it is.
+    """
+    masked = unused_name(documents, "masked")
+    changed = {text: F.coalesce(masked, text)} | ({length: F.coalesce(F.length(masked), length)} if length else {})
+    return documents.withColumn(masked, redact_secrets(text, rules)).withColumns(changed).drop(masked)
+
+
 class _Scanner:
     def __init__(self, rules: Sequence[Rule]) -> None:
         self._rules = rules
