@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -25,12 +25,15 @@ from tillworks.sources.tables import table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.tiers import change_tiers
 
+Job = Callable[..., DataFrame]
+
 _SHOWN_ROWS = 40
 _SOURCE_HELP = "folder of CSV exports, each in a subfolder named after its dataset or with the dataset in its name"
 _OPTION_KINDS: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     float: {"type": float},
     float | None: {"type": float},
+    str | None: {"type": str},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
@@ -43,7 +46,17 @@ log = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
+    return _execute(_parser().parse_args(arguments))
+
+
+def run_one_of(jobs: Mapping[str, Job], program: str, arguments: Sequence[str] | None = None) -> int:
+    """Like ``main``, for a program whose commands are ``jobs``."""
+    parser = argparse.ArgumentParser(prog=program)
+    _add_jobs(parser, jobs)
+    return _execute(parser.parse_args(arguments))
+
+
+def _execute(options: argparse.Namespace) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
@@ -108,14 +121,14 @@ def _read(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a single job on a folder of Parquet tables."""
-    job = JOBS[options.job]
+    job = options.job
     given = {parameter.name: getattr(options, parameter.name) for parameter in _settings_of(job)}
     if getattr(options, "warehouse", None):
         given["warehouse"] = _open_warehouse(spark, options)
     return job(spark, options.data, **given)
 
 
-def _settings_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _settings_of(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
@@ -149,9 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("table", help="layer and name, such as marts.mart_sales_analytics")
     _add_warehouse(reading, required=True)
 
-    jobs = commands.add_parser("run", help=_run.__doc__).add_subparsers(required=True, dest="job", metavar="job")
-    for name, job in JOBS.items():
-        _add_job(jobs, name, job)
+    _add_jobs(commands.add_parser("run", help=_run.__doc__), JOBS)
     return parser
 
 
@@ -164,16 +175,18 @@ def _add_command(commands: Any, name: str, action: Callable[..., DataFrame]) ->
     return command
 
 
-def _add_job(jobs: Any, name: str, job: Callable[..., DataFrame]) -> None:
-    """Offer a job as a command, with one option for each of its keyword-only parameters."""
-    command = _add_command(jobs, name, job)
-    command.set_defaults(action=_run)
-    command.add_argument("--data", required=True, help="folder of input tables, stored as <table>.parquet")
-    if "warehouse" in inspect.signature(job).parameters:
-        _add_warehouse(command, required=False)
-    for parameter in _settings_of(job):
-        flag, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_KINDS[parameter.annotation]
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
+def _add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Job]) -> None:
+    """Offer each job as a command, with one option for each of its keyword-only parameters."""
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in jobs.items():
+        command = _add_command(commands, name, job)
+        command.set_defaults(action=_run, job=job)
+        command.add_argument("--data", required=True, help="folder of input tables, stored as <table>.parquet")
+        if "warehouse" in inspect.signature(job).parameters:
+            _add_warehouse(command, required=False)
+        for parameter in _settings_of(job):
+            flag, kind = f"--{parameter.name.replace('_', '-')}", _OPTION_KINDS[parameter.annotation]
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
 
 def _add_warehouse(command: argparse.ArgumentParser, required: bool) -> None:
