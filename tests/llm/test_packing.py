@@ -6,9 +6,10 @@ from itertools import accumulate
 
 import pytest
 
-from tests.llm.support import read_rows
+from tests.llm.support import document, documents, numbered, prose, read_rows
 from tests.support import rows_of
-from tillworks.llm.packing import SEQUENCE_COSTS, best_fit, pack
+from tillworks.llm import lattice
+from tillworks.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack, pack_texts
 from tillworks.llm.reports import packed_sequences
 
 SCHEMA = "doc_id bigint, n_tokens bigint"
@@ -75,3 +76,18 @@ def test_whole_documents_are_packed_with_an_end_token(spark, corpus_dir, library
     texts = read_rows(corpus_dir, "documents", "doc_id", "text")
     lengths = [(doc_id, len(library.encode(text or "")) + 1) for doc_id, text in texts]
     assert_sound(packed_sequences(spark, corpus_dir).collect(), lengths, SEQUENCE_COSTS)
+
+
+def test_the_filled_sequences_hold_every_chunk_of_every_document(spark, model, library):
+    rows = numbered([None, "", *(prose(seed, seed) for seed in range(1, 20))])
+    rows += [rows[5], document(None, "no id")]
+    given, end = documents(spark, rows, clashing=True), library.eos_id()
+    filled = fill_sequences(pack_texts(given, model, costs={8: 10, 32: 32}), lattice.encode(given, model), end).collect()
+    found = [
+        (doc_id, tuple(row.token_ids[start:stop]))
+        for row in filled
+        for doc_id, start, stop in zip(row.doc_ids, row.starts, [*row.starts[1:], None])
+    ]
+    whole = [(doc_id, (*library.encode(text or ""), end)) for doc_id, text, *_ in rows]
+    assert Counter(found) == Counter((doc_id, ids[at : at + 32]) for doc_id, ids in whole for at in range(0, len(ids), 32))
+    assert all(len(row.token_ids) <= row.capacity for row in filled)

@@ -1,17 +1,25 @@
 """Prefix counts and the lattice must agree with the SentencePiece library, token for token."""
 
 import random
+import runpy
+import sys
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import CLASHING, ODD_TEXTS, documents, numbered, prose, read_rows
+from tests.llm.support import CLASHING, ODD_TEXTS, documents, numbered, prose, read_rows, write_corpus
 from tests.support import rows_of
 from tillworks.llm import lattice
 from tillworks.llm.pieces import load_model
 from tillworks.llm.reports import document_token_counts, document_token_ids
-from tillworks.llm.token_counts import longest_prefix_within, prefix_token_counts, token_count, tokens_in_prefix
+from tillworks.llm.token_counts import (
+    longest_prefix_within,
+    prefix_token_counts,
+    token_count,
+    tokens_in_prefix,
+    truncated,
+)
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +51,7 @@ def test_truncation_and_budgets_are_answered_from_the_stored_counts(spark, model
         (n, len(library.encode(text[: max(n, 0)])), max((i for i, c in enumerate(true_counts) if c <= n), default=None))
         for n in range(-1, 41)
     ]
+    assert rows_of(stored.select(truncated(F.lit(text), counts, 2))) == [("The international",)]
 
 
 def test_the_report_counts_whole_texts(spark, corpus_dir, library):
@@ -88,3 +97,11 @@ def test_a_model_must_be_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         load_model()
+
+
+def test_the_command_line_passes_options_to_a_job(spark, tmp_path, monkeypatch):
+    data_dir, output = write_corpus(tmp_path, documents=numbered(["one two three"])), str(tmp_path / "counts")
+    monkeypatch.setattr(sys, "argv", ["", "document_token_counts", "--data", data_dir, "--limit", "2", "--output", output])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("tillworks.llm", run_name="__main__")
+    assert rows_of(spark.read.parquet(output)) == [(0, 13, 3, True, 7)]

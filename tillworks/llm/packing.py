@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import piece_of
 from tillworks.llm.pieces import PieceModel
 from tillworks.llm.token_counts import token_count
-from tillworks.operators.skew import find_hot_keys
+from tillworks.operators.skew import find_hot_keys, salted_join
 from tillworks.scratch import written
 
 # The cost of training on one sequence, in tokens: a fixed overhead, the tokens, and attention between them.
@@ -58,10 +58,9 @@ def pack(
     costs, longest, length = dict(costs), max(costs), F.col("length")
     known = F.greatest(F.col(tokens).cast("bigint"), F.lit(0))
     lengths = written(documents.select(F.col(doc_id).alias("doc_id"), known.alias("length")))
-    chunks = (
-        lengths.withColumn("doc_offset", F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(longest))))
-        .select("doc_id", "doc_offset", F.least(length - F.col("doc_offset"), F.lit(longest)).alias("n_tokens"))
-    )
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(longest)))
+    size = F.least(length - F.col("doc_offset"), F.lit(longest)).alias("n_tokens")
+    chunks = lengths.withColumn("doc_offset", starts).select("doc_id", "doc_offset", size)
     placements = chunks.withColumns(dict.fromkeys(_PLACEMENT, F.lit(None).cast("bigint")))
 
     # Identical rows hash alike, so a much repeated one is also dealt by the task that reads it.
@@ -79,6 +78,26 @@ def pack(
     return shards.applyInArrow(pack_shard, placements.schema).unionByName(placements.where("n_tokens = 0"))
 
 
+def fill_sequences(
+    placements: DataFrame, encoded: DataFrame, end_id: int, *, doc_id: str = "doc_id", token_ids: str = "token_ids"
+) -> DataFrame:
+    """Turn the result of ``pack_texts`` into one row per sequence, with its ``token_ids`` and no padding.
+
+    ``doc_ids`` and ``starts`` tell where each chunk begins, for masking attention between documents. Rows of
+    ``encoded`` that share an id, null included, must have the same tokens; null tokens count as none.
+    """
+    whole = F.array_append(F.coalesce(token_ids, F.array()), end_id)
+    documents = encoded.groupBy(F.col(doc_id).alias("doc_id")).agg(F.first(whole).alias("whole"))
+    placed = salted_join(placements, documents, ["doc_id"], find_hot_keys(placements, "doc_id"), null_safe=True)
+    tokens = F.slice("whole", F.col("doc_offset") + 1, F.col("n_tokens")).alias("tokens")
+    chunks = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", tokens)))
+    return placed.groupBy("sequence_id", "capacity").agg(
+        F.flatten(chunks["tokens"]).alias("token_ids"),
+        chunks["doc_id"].alias("doc_ids"),
+        chunks["sequence_offset"].alias("starts"),
+    )
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int], list[int]]:
     """Pack items in the order given. Returns the bin and offset of each item, and the fill and capacity of each bin."""
     by_unit_cost = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))

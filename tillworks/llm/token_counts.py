@@ -52,6 +52,11 @@ def longest_prefix_within(counts: Column, budget: Column | int) -> Column:
     return F.when(tokens_in_prefix(counts) <= budget, F.size(counts) - 1).otherwise(F.array_max(fitting)).cast("bigint")
 
 
+def truncated(text: Column | str, counts: Column, budget: Column | int) -> Column:
+    """The longest prefix of ``text`` that encodes to at most ``budget`` tokens, given the ``counts`` of that text."""
+    return F.left(text, longest_prefix_within(counts, budget).cast("int"))
+
+
 class _PrefixCounter:
     """Runs the dynamic programme once per distinct word, and remembers a bounded number of words."""
 
