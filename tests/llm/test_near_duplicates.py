@@ -86,10 +86,12 @@ def test_no_link_is_lost_when_groups_are_split_over_many_cells(spark, as_if_larg
 
 def test_in_a_crowd_all_similar_pairs_meet_and_few_others(spark):
     pick, base = random.Random(7), prose(1, 150).split()
-    texts = [edited(" ".join(base[: pick.choice([120, 145, *[150] * 30])]), pick.randint(0, 9), pick) for _ in range(600)]
+    lengths = pick.choices([120, 145, 150], [1, 1, 30], k=600)
+    texts = [edited(" ".join(base[:length]), pick.randint(0, 9), pick) for length in lengths]
     sets = [shingles_of(text, 5) for text in texts]
-    labels = [600 if are_similar(members, shingles_of(" ".join(base), 5)) else node for node, members in enumerate(sets)]
-    crowd = written(spark.createDataFrame(list(zip(range(600), labels, texts)), "node bigint, label bigint, text string"))
+    original = shingles_of(" ".join(base), 5)
+    labels = [600 if are_similar(members, original) else node for node, members in enumerate(sets)]
+    crowd = written(spark.createDataFrame(list(zip(range(600), labels, texts)), ["node", "label", "text"]))
     tiles = defaultdict(lambda: ([], []))
     for tile, node, is_host in crowd_tiles(crowd, MinHash(), 16).collect():
         tiles[tile][is_host].append(node)

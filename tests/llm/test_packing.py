@@ -82,12 +82,14 @@ def test_the_filled_sequences_hold_every_chunk_of_every_document(spark, model, l
     rows = numbered([None, "", *(prose(seed, seed) for seed in range(1, 20))])
     rows += [rows[5], document(None, "no id")]
     given, end = documents(spark, rows, clashing=True), library.eos_id()
-    filled = fill_sequences(pack_texts(given, model, costs={8: 10, 32: 32}), lattice.encode(given, model), end).collect()
+    placements = pack_texts(given, model, costs={8: 10, 32: 32})
+    filled = fill_sequences(placements, lattice.encode(given, model), end).collect()
     found = [
         (doc_id, tuple(row.token_ids[start:stop]))
         for row in filled
         for doc_id, start, stop in zip(row.doc_ids, row.starts, [*row.starts[1:], None])
     ]
     whole = [(doc_id, (*library.encode(text or ""), end)) for doc_id, text, *_ in rows]
-    assert Counter(found) == Counter((doc_id, ids[at : at + 32]) for doc_id, ids in whole for at in range(0, len(ids), 32))
+    chunks = [(doc_id, ids[at : at + 32]) for doc_id, ids in whole for at in range(0, len(ids), 32)]
+    assert Counter(found) == Counter(chunks)
     assert all(len(row.token_ids) <= row.capacity for row in filled)

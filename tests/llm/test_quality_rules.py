@@ -26,11 +26,13 @@ def cleaned_plainly(rows, limits):
         return re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
 
     sizes = Counter(host for _, _, host in set(rows))
-    holders = Counter((host, line) for _, text, host in set(rows) for line in set(map(normal, (text or "").split("\n"))))
+    held = [(host, set(map(normal, (text or "").split("\n")))) for _, text, host in set(rows)]
+    holders = Counter((host, line) for host, lines in held for line in lines)
     for _, text, host in rows:
         lines = (text or "").split("\n")
         counts = [holders[host, normal(line)] if words_of(line) else 0 for line in lines]
-        fine = [n <= limits.max_documents and (n < limits.min_documents or n <= limits.max_share * sizes[host]) for n in counts]
+        most = min(limits.max_documents, max(limits.min_documents - 1, limits.max_share * sizes[host]))
+        fine = [count <= most for count in counts]
         clean = text and "\n".join(line for line, stays in zip(lines, fine) if stays)
         had, left = len(words_of(text)), len(words_of(clean))
         depleted = left < had and left < max(limits.min_words_left, limits.min_share_left * had)

@@ -101,7 +101,8 @@ def test_a_model_must_be_named(monkeypatch):
 
 def test_the_command_line_passes_options_to_a_job(spark, tmp_path, monkeypatch):
     data_dir, output = write_corpus(tmp_path, documents=numbered(["one two three"])), str(tmp_path / "counts")
-    monkeypatch.setattr(sys, "argv", ["", "document_token_counts", "--data", data_dir, "--limit", "2", "--output", output])
+    options = ["--data", data_dir, "--limit", "2", "--output", output]
+    monkeypatch.setattr(sys, "argv", ["", "document_token_counts", *options])
     with pytest.raises(SystemExit, match="0"):
         runpy.run_module("tillworks.llm", run_name="__main__")
     assert rows_of(spark.read.parquet(output)) == [(0, 13, 3, True, 7)]

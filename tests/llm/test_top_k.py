@@ -15,7 +15,8 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 def searched_plainly(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        others = [(vec_id, vector) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 

@@ -57,7 +57,7 @@ def text_function(text: Column | str, prepare: Callable[[], Callable[[pa.Array],
 
 
 def tally(rows: DataFrame, text: str, cells: Callable[[pa.Array], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-    """How often ``cells``, applied to all texts, names each place of a table. Its ``shape`` bounds what is collected."""
+    """How often ``cells`` names each place of a table, over all texts. The ``shape`` bounds what is collected."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64).ravel()

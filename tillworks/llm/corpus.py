@@ -36,9 +36,9 @@ def lottery(*columns: Column | str) -> Column:
 
 
 def fingerprint(*values: Column) -> Column:
-    """16 bytes that stand for the values, so that joins need not carry a text. Never null."""
-    digests = [F.coalesce(F.md5(value.cast("string")), F.lit("null")) for value in values]
-    return F.unhex(F.md5(F.concat_ws(",", *digests)))
+    """16 bytes of SHA-256 that stand for the values, so that joins need not carry a text. Never null."""
+    digests = [F.coalesce(F.sha2(value.cast("string"), 256), F.lit("null")) for value in values]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *digests), 256), 1, 32))
 
 
 def piece_of(size: Column, most: int, *columns: Column | str) -> Column:

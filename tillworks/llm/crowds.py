@@ -49,7 +49,8 @@ def crowd_tiles(crowd: DataFrame, scheme: MinHash, tile_nodes: int) -> DataFrame
     own_side, other_side = (F.expr(f"if(is_host, {sides})") for sides in ("hosts, guests", "guests, hosts"))
     pieces = {"own": piece_of(own_side, tile_nodes, "node"), "other": F.explode(all_pieces(other_side, tile_nodes))}
     tile = F.xxhash64(*_VENUE, F.when(is_host, F.array("own", "other")).otherwise(F.array("other", "own")))
-    return lookup_join(present, attended, _VENUE, "inner").withColumns(pieces).select(tile.alias("tile"), "node", is_host)
+    dealt = lookup_join(present, attended, _VENUE, "inner").withColumns(pieces)
+    return dealt.select(tile.alias("tile"), "node", is_host)
 
 
 def _rare_shingles(crowd: DataFrame, scheme: MinHash) -> DataFrame:

@@ -62,13 +62,14 @@ def _row_key(doc_id: str, text: str) -> Column:
 
 def _grouped(documents: DataFrame, doc_id: str, text: str, scheme: MinHash, cell_nodes: int) -> DataFrame:
     """Every row with its key ``row``, its ``component_id``, and the key of the row ``chosen`` for its component."""
-    keys = [F.col(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("row"), fingerprint(F.col(text)).alias("content")]
-    rows = written(documents.select(*keys, _sketch(text, scheme).alias("sketch")).select("*", "sketch.*").drop("sketch"))
+    row, content = _row_key(doc_id, text).alias("row"), fingerprint(F.col(text)).alias("content")
+    sketched = documents.select(F.col(doc_id).alias("doc_id"), row, content, _sketch(text, scheme).alias("sketch"))
+    rows = written(sketched.select("doc_id", "row", "content", "sketch.*"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
     distinct = rows.where("n_shingles > 0").groupBy("content").agg(first, F.first("signature").alias("signature"))
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    labels = _labels(nodes, documents.select(keys[1], readable(text).alias("text")), scheme, cell_nodes)
+    labels = _labels(nodes, documents.select(row, readable(text).alias("text")), scheme, cell_nodes)
     linked = written(labels.join(nodes, "node").select("node", "label", "first"))
     leaders = lookup_join(linked, written(linked.groupBy("label").agg(F.min("first").alias("leader"))), ["label"])
     classes = nodes.join(leaders.select("node", "leader"), "node", "left")
@@ -83,7 +84,8 @@ def _labels(nodes: DataFrame, row_texts: DataFrame, scheme: MinHash, cell_nodes:
     members = written(shared_buckets(nodes, scheme))
     cells = written(first_cells(members, cell_nodes))
     involved = written(cells.where("at_home").join(nodes, "node").select("node", "cell", "signature", "first.row"))
-    texts = written(lookup_join(row_texts, involved.drop("cell"), ["row"], "inner").drop("row").dropDuplicates(["node"]))
+    fetched = lookup_join(row_texts, involved.drop("cell"), ["row"], "inner")
+    texts = written(fetched.drop("row").dropDuplicates(["node"]))
     roots = least_connected_node(_links(cells.select("cell", "node", F.col("node").alias("label")), texts, scheme))
     labelled = written(_relabelled(involved.withColumn("label", F.col("node")), roots).drop("row"))
 
@@ -123,7 +125,8 @@ def _links(cells: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
 
         for ones, others in close_pairs(rows, "cell", are_apart, scheme):
             for one, other in zip(ones.tolist(), others.tolist()):
-                if forest.root(numbers[one]) != forest.root(numbers[other]) and scheme.are_similar(sets[one], sets[other]):
+                linked = forest.root(numbers[one]) == forest.root(numbers[other])
+                if not linked and scheme.are_similar(sets[one], sets[other]):
                     forest.join(numbers[one], numbers[other])
         roots = names[forest.roots()]
         return pa.table({"label": names[roots != names], "root": roots[roots != names]})

@@ -85,7 +85,7 @@ def remove_boilerplate(
     had = F.get(removed, 0)["of"]
     too_little = (had - lost < limits.min_words_left) | (had - lost < limits.min_share_left * had)
     verdict = {
-        "clean_text": F.when(F.size(removed) > 0, _without_lines(F.col(text), removed["number"])).otherwise(F.col(text)),
+        "clean_text": _without_lines(F.col(text), removed["number"]),
         "lines_removed": F.size(removed).cast("bigint"),
         "words_removed": lost,
         "depleted": F.coalesce(too_little, F.lit(False)),
@@ -116,7 +116,8 @@ def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     shared = written(counted.where(holders >= min(limits.min_documents, limits.max_documents + 1)))
     hosts = written(lines.where("number = 0").groupBy("host").agg(F.count_distinct("row").alias("documents")))
     widespread = (holders >= limits.min_documents) & (holders > limits.max_share * F.col("documents"))
-    return lookup_join(shared, hosts, ["host"]).where((holders > limits.max_documents) | widespread).select("host", "line")
+    frequent = lookup_join(shared, hosts, ["host"]).where((holders > limits.max_documents) | widespread)
+    return frequent.select("host", "line")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -124,7 +125,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.concat_ws("\n", F.transform(staying, lambda number: F.get(lines, number)))
 
-    return _given(F.split(text, "\n"), rejoin)
+    return F.when(F.size(numbers) > 0, _given(F.split(text, "\n"), rejoin)).otherwise(text)
 
 
 def _as_spaces(text: Column, characters: str) -> Column:

@@ -42,7 +42,8 @@ def document_token_counts(
 ) -> DataFrame:
     """Each document's size in bytes and tokens, and the most characters of it that fit into ``limit`` tokens."""
     counts, tokens = F.col("counts"), token_counts.tokens_in_prefix(F.col("counts"))
-    tables = _texts(spark, data_dir).withColumn("counts", token_counts.prefix_token_counts("text", load_model(model_path)))
+    model = load_model(model_path)
+    tables = _texts(spark, data_dir).withColumn("counts", token_counts.prefix_token_counts("text", model))
     return tables.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
@@ -78,7 +79,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", entries)
 
     generic = [rule.kind for rule in secret_scan.GENERIC_RULES]
     scanned = _texts(spark, data_dir).withColumn("found", secret_scan.find_secrets("text"))

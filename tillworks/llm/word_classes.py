@@ -156,7 +156,8 @@ def _exchange_all(neighbours: DataFrame, start: UnitClasses, min_count: int) ->
     def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, seen in _added_up(batches, len(weights)):
             counts, units = seen.sum(axis=1).astype(np.int64) // 2, start.units.of(words)
-            chosen, free = start.assigned[units], np.flatnonzero((counts >= min_count) & (units > len(start.units.words)))
+            chosen = start.assigned[units]
+            free = np.flatnonzero((counts >= min_count) & (units > len(start.units.words)))
             gains = (seen[free] @ weights)[:, 1:]
             moves = gains.max(axis=1) > gains[np.arange(len(free)), chosen[free] - 1]
             chosen[free[moves]] = 1 + gains[moves].argmax(axis=1)

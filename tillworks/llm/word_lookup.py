@@ -53,7 +53,8 @@ def with_word_lookup(
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for parcel, replies in zip(batch["parcel"], batch["replies"]):
-                answers = pa.Table.from_batches(_opened(replies.values)).combine_chunks() if replies.is_valid else nothing
+                answers = pa.Table.from_batches(_opened(replies.values)) if replies.is_valid else nothing
+                answers = answers.combine_chunks()
                 for rows in _opened([parcel]):
                     words = split(rows[text])
                     columns = [*rows.columns, *combine(words, _in_order_of(words.vocabulary, answers))]
@@ -69,7 +70,7 @@ def with_word_lookup(
 
 
 def block_range() -> Column:
-    """A number shared by the blocks of 4096 partitions, for grouping the blocks that ask for a word in bounded lists."""
+    """A number shared by the blocks of 4096 partitions, to list the blocks that ask for a word in bounded parts."""
     return F.shiftright("block", _BLOCK_BITS + 12)
 
 
