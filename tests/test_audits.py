@@ -110,7 +110,10 @@ def test_one_byte_decides_whether_a_file_is_too_small(spark, tmp_path):
     files = [*csv_file("orders", "under", "a", "é" * 52_427), *csv_file("coupons", "at", "ab", "é" * 52_427)]
     assert_rows(
         landing_file_sizes(spark, add_rows(tmp_path, csv_records=files)),
-        [("orders", "under", 104_857, 104_857 / 2**20, "too_small"), ("coupons", "at", 104_858, 104_858 / 2**20, "valid")],
+        [
+            ("orders", "under", 104_857, 104_857 / 2**20, "too_small"),
+            ("coupons", "at", 104_858, 104_858 / 2**20, "valid"),
+        ],
     )
 
 

@@ -146,5 +146,6 @@ def test_tied_customers_share_a_rank_but_not_a_position(spark, crowd):
 def test_each_state_and_segment_gives_its_ten_best(spark, crowd):
     best = {"RECENT_CUSTOMER": 21, "POTENTIAL_LOYALIST": 33, "NEEDS_ATTENTION": 45, "LOYAL_CUSTOMER": 68}
     ranked = [("AA", segment, rank + 1, most - rank) for segment, most in best.items() for rank in range(10)]
-    expected = [(*place, str(spend), "porto", spend, 58) for *place, spend in [*ranked, (None, "LOYAL_CUSTOMER", 1, 69)]]
+    ranked.append((None, "LOYAL_CUSTOMER", 1, 69))
+    expected = [(*place, str(spend), "porto", spend, 58) for *place, spend in ranked]
     assert_rows(campaigns.top_customers_per_state(spark, crowd), expected)

@@ -78,7 +78,8 @@ def test_a_rerun_after_every_delivery_equals_a_fresh_run(kept_up, name):
 
 def test_the_tables_behind_the_results_are_complete_too(spark, kept_up):
     data_dir, warehouses, _ = kept_up
-    assert_matches_sql(StoredSummary(warehouses["incremental_state_month"]).table.read(), data_dir, "sales_by_state_month")
+    summary = StoredSummary(warehouses["incremental_state_month"]).table.read()
+    assert_matches_sql(summary, data_dir, "sales_by_state_month")
     segments = stored_segments(warehouses["segment_change_feed"]).read()
     assert rows_of(segments) == rows_of(rfm_segments(spark, data_dir), *segments.columns)
     keyless = read_table(spark, data_dir, "order_changes").where(F.coalesce(F.trim("order_id"), F.lit("")) == "")

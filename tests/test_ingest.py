@@ -125,8 +125,12 @@ def test_every_record_is_accounted_for_even_after_a_write_error(spark, tmp_path,
 
 def test_landed_orders_are_found_by_the_names_in_each_header(spark, tmp_path):
     sound = csv_lines(ORDERS, [order("o1"), order(" o1"), order(" ", order_purchase_timestamp="soon", order_status="")])
-    moved = ["note,order_purchase_timestamp,order_status,customer_id,order_id", '"a\nb",2024-05-31 23:00:00, Delivered,,o2']
-    files = [*csv_file("orders", "a", *sound, "too,short"), *csv_file("orders", "b", *moved), *csv_file("orders", "c", "x", "1")]
+    header = "note,order_purchase_timestamp,order_status,customer_id,order_id"
+    files = [
+        *csv_file("orders", "sound", *sound, "too,short"),
+        *csv_file("orders", "moved", header, '"a\nb",2024-05-31 23:00:00, Delivered,,o2'),
+        *csv_file("orders", "refused", "order_id", "o3"),
+    ]
     assert rows_of(query_files_in_place(spark, add_rows(tmp_path, csv_records=files))) == [
         (datetime(2024, 5, 1), "DELIVERED", 3, 2, 2, 2),
         (None, None, 1, 0, 1, 1),
@@ -140,12 +144,14 @@ def test_the_view_over_the_lake_lasts_and_follows_every_landing(spark, warehouse
     land(records(spark, newer), warehouse, "")
     for session in (spark, spark.newSession()):
         shown = session.table(warehouse.sql_name(landed_view("products")))
-        assert rows_of(shown, "file_name", "product_id", "product_category_name", "colour") == [("new", "x2", None, '"red"\n')]
+        columns = ["file_name", "product_id", "product_category_name", "colour"]
+        assert rows_of(shown, *columns) == [("new", "x2", None, '"red"\n')]
 
 
 def test_a_second_landing_adds_its_files_and_columns(spark, tmp_path):
     files = csv_file("payments", "a", PAYMENTS_HEADER, 'o1,1,"a\nb",,9.5', "too,short")
-    files += csv_file("payments", "b", "Note ,payment_value,payment_type,order_id,order_id", '\U0001f600,1,"",o22,other')
+    drifted = "Note ,payment_value,payment_type,order_id,order_id"
+    files += csv_file("payments", "b", drifted, '\U0001f600,1,"",o22,other')
     assert rows_of(lake_external_tables(spark, add_rows(tmp_path, csv_records=files)).drop("dataset")) == [
         (1, "order_id", 1, 1, 2),
         (1, "payment_installments", 1, 0, 0),

@@ -81,7 +81,7 @@ def test_payment_gaps_say_what_is_amiss(spark):
 
 def test_a_fault_in_the_customer_totals_upsets_the_balance(spark, monkeypatch):
     sound = reconciliation.basic_values
-    monkeypatch.setattr(reconciliation, "basic_values", lambda *given: sound(*given).where("customer_unique_id <> 'p0'"))
+    monkeypatch.setattr(reconciliation, "basic_values", lambda *given: sound(*given).where("monetary_total > 21"))
     figures = reconciliation.reconcile_revenue(raw_tables(spark, **tidy_shop(4))).first()
     assert (figures.staged_total, figures.not_counted, figures.mart_total) == (46, 0, 25)
 

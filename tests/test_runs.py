@@ -25,7 +25,7 @@ from tillworks.plans.daily import DailyRun, daily_sales_run, exports_to_mart
 from tillworks.plans.gate import REPORT_TABLE, GateClosed, build_behind_gate
 from tillworks.plans.models import apply_tier_thresholds, model_documentation
 from tillworks.plans.repair import repair_and_publish, set_aside_table
-from tillworks.schemas import CUSTOMERS, ORDERS, PAYMENTS
+from tillworks.schemas import CUSTOMERS, ORDERS
 from tillworks.sources.lake import Lake
 from tillworks.sources.published_table import PublishedTable
 from tillworks.staging.facts import order_facts
@@ -38,6 +38,11 @@ def deliver(spark, lake, dataset, lines):
     lake.replace(dataset.name, frame(spark, "csv_records", csv_file(dataset.name, "a.csv", *lines)), plain=True)
 
 
+def exported(shop):
+    files = {dataset.name: csv_lines(dataset, shop.get(dataset.table, [])) for dataset in STAGING_SOURCES}
+    return [record for name, lines in files.items() for record in csv_file(name, "a.csv", *lines)]
+
+
 def statuses(log):
     return [row.status for row in log.collect()]
 
@@ -95,12 +100,10 @@ def test_a_failed_step_skips_the_rest_and_the_next_run_starts_over(spark, wareho
 
 
 def test_an_empty_delivery_fails_the_run_and_is_never_filled_up_with_earlier_files(spark, tmp_path, warehouse):
-    def exports(name, shop):
-        files = [csv_file(dataset.name, "a.csv", *csv_lines(dataset, shop[dataset.table])) for dataset in STAGING_SOURCES]
-        return add_rows(tmp_path / name, csv_records=[record for file in files for record in file])
-
-    assert statuses(daily_sales_run(spark, exports("good", tidy_shop(1000)), warehouse)) == ["success"] * 7
-    no_orders = exports("empty", tidy_shop(1000) | {"raw_orders": []})
+    shop = tidy_shop(1000)
+    complete = add_rows(tmp_path / "complete", csv_records=exported(shop))
+    no_orders = add_rows(tmp_path / "empty", csv_records=exported(shop | {"raw_orders": []}))
+    assert statuses(daily_sales_run(spark, complete, warehouse)) == ["success"] * 7
     for day in (DAY, DAY + timedelta(1)):
         log = daily_sales_run(spark, no_orders, warehouse, execution_date=day)
         assert [row[2:] for row in rows_of(log)] == [("failed", 0)] + [("skipped", None)] * 6
@@ -125,7 +128,13 @@ def test_a_repair_accounts_for_every_row_and_opens_the_gate(spark, tmp_path, war
             order("o4", order_status="mislaid"),
             order("o5", order_purchase_timestamp="soon"),
         ],
-        raw_payments=[payment("o1"), payment("o1", _loaded_at=LATER), payment("o2", 7), payment("o2", None), payment(" ")],
+        raw_payments=[
+            payment("o1"),
+            payment("o1", _loaded_at=LATER),
+            payment("o2", 7),
+            payment("o2", None),
+            payment(" "),
+        ],
     )
     tallies = {
         "mart_sales_analytics": {"published": 1},
@@ -144,8 +153,7 @@ def test_a_repair_accounts_for_every_row_and_opens_the_gate(spark, tmp_path, war
 def test_stored_thresholds_reach_every_model_and_outlast_later_builds(spark, tmp_path, warehouse):
     values = {"a": 300, "b": 299.99, "c": 50, "d": 49.99, "e": 0}
     shop = {"raw_orders": list(map(order, values)), "raw_payments": [payment(*pair) for pair in values.items()]}
-    files = [csv_file(dataset.name, "a.csv", *csv_lines(dataset, shop[dataset.table])) for dataset in (ORDERS, PAYMENTS)]
-    data_dir = add_rows(tmp_path, **shop, csv_records=[record for file in files for record in file])
+    data_dir = add_rows(tmp_path, **shop, csv_records=exported(shop))
     assert rows_of(apply_tier_thresholds(spark, data_dir, warehouse).drop("order_month")) == [
         (name, 300, 50, 1, 2, 1) for name in ("payment_mix", "sales_by_state_month", "stg_orders")
     ]
@@ -158,7 +166,7 @@ def test_stored_thresholds_reach_every_model_and_outlast_later_builds(spark, tmp
 def test_every_published_column_is_described_in_the_catalog_after_a_rebuild(spark, tmp_path, warehouse):
     data_dir = add_rows(tmp_path, raw_orders=[order("o1")] * 2, raw_payments=[payment("o1")])
     model_documentation(spark, data_dir, warehouse)
-    columns = {(row.table_name, row.column_name): row for row in model_documentation(spark, data_dir, warehouse).collect()}
+    columns = {row[1:3]: row for row in model_documentation(spark, data_dir, warehouse).collect()}
     assert len({(row.table_name, row.description) for row in columns.values() if " " in row.description}) == 44
     staged, scored = columns["stg_orders", "customer_unique_id"], columns["mart_sales_analytics", "customer_segment"]
     assert (staged.layer, *staged[3:5], *staged[6:]) == ("staging", 14, "string", "not_null", 2, 2)

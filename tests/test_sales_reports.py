@@ -68,12 +68,14 @@ def test_subtotals_count_each_order_and_person_once(spark, shop):
     nowhere = [("all", None, 1, 0, 100), ("year", YEAR, 1, 0, 100), ("month", MAY, 1, 0, 100)]
     early = [("year", YEAR_BEFORE, 1, 1, 40), ("month", MAY_BEFORE, 1, 1, 40), ("month", APRIL, 1, 1, 20)]
     overall = [("all", None, 8, 2, 1566), ("year", YEAR, 6, 2, 1521), ("month", MAY, 5, 2, 1501)]
+    in_state = [("all", None, 5, 2, 1361), ("year", YEAR, 4, 2, 1321), ("month", MAY, 3, 2, 1301)]
+    in_porto = [("all", None, 4, 1, 160), ("year", YEAR, 3, 1, 120), ("month", MAY, 2, 1, 100)]
     by_place = {
         ("all", None, None): [*early, *overall, ("year", None, 1, 1, 5), ("month", None, 1, 1, 5)],
-        ("state", "AA", None): [*early, ("all", None, 5, 2, 1361), ("year", YEAR, 4, 2, 1321), ("month", MAY, 3, 2, 1301)],
+        ("state", "AA", None): [*early, *in_state],
         ("state", "BB", None): in_braga,
         ("state", None, None): nowhere,
-        ("city", "AA", "porto"): [*early, ("all", None, 4, 1, 160), ("year", YEAR, 3, 1, 120), ("month", MAY, 2, 1, 100)],
+        ("city", "AA", "porto"): [*early, *in_porto],
         ("city", "AA", "faro"): [("all", None, 1, 1, 1201), ("year", YEAR, 1, 1, 1201), ("month", MAY, 1, 1, 1201)],
         ("city", "BB", "braga"): in_braga,
         ("city", None, None): nowhere,
@@ -171,7 +173,10 @@ def baskets(tmp_path_factory):
             *loaded("raw_products", ("x1", "books"), ("x2", " "), ("x3", "toys")),
             *loaded("raw_products", ("x1", " Toys "), at=LATER),
         ],
-        raw_sellers=[*loaded("raw_sellers", ("s1", "", "", "ZZ")), *loaded("raw_sellers", ("s1", "", "", " cc"), at=LATER)],
+        raw_sellers=[
+            *loaded("raw_sellers", ("s1", "", "", "ZZ")),
+            *loaded("raw_sellers", ("s1", "", "", " cc"), at=LATER),
+        ],
     )
 
 

@@ -7,6 +7,7 @@ a reload, or the tier thresholds have, that build is done again.
 
 from dataclasses import astuple
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ def rows_of_touched_orders(raw: RawTables, new: RawTables, staged: DataFrame) ->
     resent = checkpointed(trimmed_ids(new.customers, "customer_id").distinct())
     of_resent = lookup_join(staged, resent, ["customer_id"], "semi").select("order_id")
     touched = checkpointed(of_resent.union(new.orders.select("order_id")).union(new.payments.select("order_id")))
-    by_order = [raw.orders, raw.payments]
-    orders, payments = concurrently(staged.sparkSession, lambda rows: rows_matching(rows, touched, "order_id"), by_order)
+    of_touched = partial(rows_matching, others=touched, id_column="order_id")
+    orders, payments = concurrently(staged.sparkSession, of_touched, [raw.orders, raw.payments])
     return RawTables(orders, rows_matching(raw.customers, orders, "customer_id"), payments)
 
 
@@ -148,4 +149,5 @@ def incremental_state_month(
     """
     summary = StoredSummary(warehouse or Warehouse.scratch(spark))
     old = summary.table.read(catch_up(summary, data_dir, execution_date))
-    return compare_versions(old, summary.table.read(), STATE_MONTH, {"orders": "total_orders", "revenue": "total_revenue"})
+    compared = {"orders": "total_orders", "revenue": "total_revenue"}
+    return compare_versions(old, summary.table.read(), STATE_MONTH, compared)

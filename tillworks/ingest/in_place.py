@@ -86,8 +86,8 @@ def lake_external_tables(spark: SparkSession, data_dir: str, warehouse: Warehous
     """
     warehouse, records = warehouse or Warehouse.scratch(spark), read_known_records(spark, data_dir)
     as_declared = headers(records).where(F.col("header") == per_dataset(lambda dataset: dataset.columns))
-    profiles = []
-    for number, sent in enumerate([lookup_join(records, checkpointed(as_declared), FILE_KEY, "semi"), records], start=1):
+    regular, profiles = lookup_join(records, checkpointed(as_declared), FILE_KEY, "semi"), []
+    for number, sent in enumerate([regular, records], start=1):
         land(sent, warehouse, table_path(data_dir, "csv_records"), "lake_external_tables")
         profiles.append(checkpointed(profile_landed_tables(warehouse).select(F.lit(number).alias("landing_no"), "*")))
     return reduce(DataFrame.unionByName, profiles)

@@ -57,7 +57,8 @@ def record_shapes(records: DataFrame) -> DataFrame:
         F.transform("fields", lambda field: field != "").alias("filled"),
     )
     multiline = F.bool_or(F.col("record_text").contains("\n")).alias("multiline")
-    return checkpointed(shapes.agg(F.count_if(~is_header).alias("data_records"), multiline, checksum().alias("checksum")))
+    data_records = F.count_if(~is_header).alias("data_records")
+    return checkpointed(shapes.agg(data_records, multiline, checksum().alias("checksum")))
 
 
 def validate_files(shapes: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def item_facts(raw_items: DataFrame, orders: DataFrame) -> DataFrame:
     totals = items.groupBy("order_id").agg(F.sum("weight").alias("order_weight"), F.count("*").alias("items"))
     share = F.coalesce(F.try_divide("weight", "order_weight"), 1 / F.col("items"))
     weighed = salted_join(items, totals, ["order_id"], find_hot_keys(items, "order_id"))
-    return weighed.select(*items.drop("weight", "order_value").columns, (F.col("order_value") * share).alias("paid_value"))
+    paid = (F.col("order_value") * share).alias("paid_value")
+    return weighed.select(*items.drop("weight", "order_value").columns, paid)
 
 
 def dimensions(facts: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> dict[str, DataFrame]:
@@ -59,7 +60,8 @@ def dimensions(facts: DataFrame, customers: DataFrame, products: DataFrame, sell
         return members.withColumn(id_column, F.nullif(key, F.lit(""))).drop(LOADED_AT)
 
     category = F.lower(trimmed_or_null("product_category_name"))
-    seller_address = {"seller_state": code("seller_state"), **{name: F.trim(name) for name in ("seller_city", "seller_zip_code")}}
+    seller_address = {name: F.trim(name) for name in ("seller_city", "seller_zip_code")}
+    seller_address["seller_state"] = code("seller_state")
     day = F.col("date_key").try_cast("date")
     calendar = {"year": F.year(day), "quarter": F.quarter(day), "month": F.month(day), "weekday": F.weekday(day) + 1}
     return {
@@ -80,7 +82,8 @@ def sales_star_schema(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     Gives one row per distinct item of a delivered order. The ``paid_value`` of an order's items adds up to its value.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    items, *members = (read_table(spark, data_dir, f"raw_{name}") for name in ("order_items", "customers", "products", "sellers"))
+    sources = ("raw_order_items", "raw_customers", "raw_products", "raw_sellers")
+    items, *members = (read_table(spark, data_dir, name) for name in sources)
     joined = warehouse.replace(FACT_TABLE, item_facts(items, order_facts(spark, data_dir)))
     built = dimensions(joined, *members)
     stored = concurrently(spark, lambda name: warehouse.replace(DIMENSION_TABLES[name], built[name]), built)

@@ -58,7 +58,8 @@ def data_dictionary(warehouse: Warehouse, table: str) -> DataFrame:
     """Each column of a published model as the catalog describes it, with its data tests and its nulls."""
     (layer, name), rows = table.split("."), warehouse.read(table)
     comments = [field.metadata.get("comment", "") for field in rows.schema]
-    rules = [",".join(sorted(test.rule for test in SUITES[name] if test.column_name == column)) for column in rows.columns]
+    tests = sorted(SUITES[name], key=lambda test: test.rule)
+    rules = [",".join(test.rule for test in tests if test.column_name == column) for column in rows.columns]
     return describe_table(rows, name).select(
         F.lit(layer).alias("layer"),
         "table_name",

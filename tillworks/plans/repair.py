@@ -69,7 +69,7 @@ def repair(raw: RawTables, warehouse: Warehouse) -> RawTables:
     customers = written(judge_customers(raw.customers))
     remaining = customers.where(F.col("outcome") != "invalid")
     judged = RawTables(written(judge_orders(raw.orders, remaining)), customers, written(judge_payments(raw.payments)))
-    moved = {name: F.when(F.col("outcome") == "kept", F.col(name)).otherwise(F.col("address")[name]) for name in _ADDRESS}
+    moved = {name: F.expr(f"if(outcome = 'kept', {name}, address.{name})") for name in _ADDRESS}
     sound = judged.where(F.col("outcome") == "kept")._replace(customers=remaining.withColumns(moved))
 
     def store(dataset: Dataset) -> DataFrame:

@@ -25,7 +25,8 @@ def reconcile_revenue(raw: RawTables) -> DataFrame:
     paid = raw.payments.select(F.trim("order_id").alias("order_id"), amount.alias("raw")).withColumns(
         {"kept": F.when(is_kept, F.col("raw")), "not_kept": F.when(~is_kept, F.col("raw"))}
     )
-    rows = checkpointed(stage_amounts(raw).select(*CUSTOMER_KEY, "order_id", "order_status", BOUGHT_AT, "order_value", COPIES))
+    needed = [*CUSTOMER_KEY, "order_id", "order_status", BOUGHT_AT, "order_value", COPIES]
+    rows = checkpointed(stage_amounts(raw).select(needed))
     staged = rows.select(
         "order_id",
         "order_value",

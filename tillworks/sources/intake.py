@@ -32,7 +32,8 @@ class Intake:
         state = self._journal.latest()
         self.note: Any = state and state["note"]
         taken = self._stored(state["files"]) if state else no_rows(self._spark, _SCHEMA)
-        listings = [_with_file(self._spark.read.load(table_path(data_dir, table), "binaryFile"), table) for table in tables]
+        reader = self._spark.read.format("binaryFile")
+        listings = [_with_file(reader.load(table_path(data_dir, table)), table) for table in tables]
         listed = reduce(DataFrame.union, (files.select(*_FILE, F.lit(True).alias("_present")) for files in listings))
         self._survey(checkpointed(listed.join(taken, _FILE, "full")))
 
@@ -60,7 +61,8 @@ class Intake:
         """Record that all files were taken in up to that time: at least, or with ``afresh`` exactly."""
         taken = instant(through) if afresh else F.greatest("_taken_through", instant(through))
         name = uuid.uuid4().hex
-        self._files.where("_present").select(*_FILE, taken.alias("_taken_through")).write.parquet(f"{self._folder}/{name}")
+        present = self._files.where("_present").select(*_FILE, taken.alias("_taken_through"))
+        present.write.parquet(f"{self._folder}/{name}")
         self._journal.append({"files": name, "note": note})
         self.note = note
         self._survey(self._stored(name).withColumn("_present", F.lit(True)))

@@ -60,11 +60,6 @@ class KeyedTable:
         last = self.last_batch
         return 0 if last is None else last + 1
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether ``batch`` or a later one is stored."""
-        last = self.last_batch
-        return last is not None and batch <= last
-
     def replace(self, rows: DataFrame) -> int:
         """Store ``rows`` as a new full copy, and return the number of its batch."""
         batch = self.next_batch
@@ -106,7 +101,8 @@ class KeyedTable:
         """The rows that are current now as a subquery over the table's files, for use in a view."""
         columns = ", ".join(self._schema.names)
         full, *later = (f"parquet.`{self._folder.path}/{name}`" for name in self._live_folders())
-        query, same_key = f"(SELECT {columns} FROM {full})", " AND ".join(f"o.{name} <=> n.{name}" for name in self._key)
+        query = f"(SELECT {columns} FROM {full})"
+        same_key = " AND ".join(f"o.{name} <=> n.{name}" for name in self._key)
         for changes in later:
             added = f"SELECT {columns} FROM {changes} WHERE NOT _removed"
             query = f"(SELECT * FROM {query} o ANTI JOIN {changes} n ON {same_key} UNION ALL {added})"

@@ -48,7 +48,8 @@ class Warehouse:
 
     def _create_layer(self, layer: str) -> None:
         database, location = f"{self.name}_{layer}", f"{self.root}/{layer}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {sql_text(location)} LOCATION {sql_text(location)}")
+        quoted = sql_text(location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT {quoted} LOCATION {quoted}")
         if self.spark.catalog.getDatabase(database).description != location:
             raise ValueError(f"database {database} belongs to another folder; give this warehouse another name")
 
@@ -128,7 +129,9 @@ class Warehouse:
         if any("=" in entry for entry in folder.subfolders()):
             self.spark.catalog.recoverPartitions(name)
 
-    def point(self, table: str, path: str, schema: str, about: Description | None = None, using: str = "parquet") -> str:
+    def point(
+        self, table: str, path: str, schema: str, about: Description | None = None, using: str = "parquet"
+    ) -> str:
         """Make ``table`` show the files at ``path``, in one step and without copying; return its SQL name."""
         name, declared = self.sql_name(table), StructType.fromDDL(schema)
         for field in declared:

@@ -103,7 +103,7 @@ class StagingSkew(NamedTuple):
 
     @classmethod
     def of(cls, raw: RawTables) -> Self:
-        """Find them from one sample. A customer id is hot by its orders times its customer rows, the size of its join."""
+        """Find them from one sample. A customer id is hot by the size of its join: orders times customer rows."""
         spark = raw.orders.sparkSession
         fraction = sample_fraction(spark)
         orders, customers = raw.orders.sample(fraction, seed=0), raw.customers.sample(fraction, seed=1 << 30)

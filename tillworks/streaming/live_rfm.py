@@ -32,8 +32,9 @@ _VALUES_SCHEMA = (
 def purchases_in(raw_orders: DataFrame, static: RawTables) -> DataFrame:
     """One row per customer and counted order of a batch. The static tables are first cut down to its ids."""
     orders = written(raw_orders)
-    needed = [rows_matching(static.customers, orders, "customer_id"), rows_matching(static.payments, orders, "order_id")]
-    counted = stage_amounts(RawTables(orders, *needed)).where(is_counted())
+    customers = rows_matching(static.customers, orders, "customer_id")
+    payments = rows_matching(static.payments, orders, "order_id")
+    counted = stage_amounts(RawTables(orders, customers, payments)).where(is_counted())
     return counted.groupBy(*_PURCHASE, "order_value").agg(
         F.min("order_purchase_timestamp").alias("first_order_date"),
         F.max("order_purchase_timestamp").alias("last_order_date"),
@@ -53,7 +54,8 @@ class LiveValues:
 
     def apply(self, raw_orders: DataFrame, batch: int) -> None:
         purchases = written(purchases_in(raw_orders, self._static))
-        seen = lookup_join(self._counted.read(batch - 1), purchases.select(*_PURCHASE), _PURCHASE, "semi", null_safe=True)
+        earlier = self._counted.read(batch - 1)
+        seen = lookup_join(earlier, purchases.select(*_PURCHASE), _PURCHASE, "semi", null_safe=True)
         marked = written(join_on(purchases, seen.withColumn("seen", F.lit(True)), _PURCHASE, null_safe=True))
         is_new = F.isnull("seen").cast("int")
         added = marked.withColumns({"frequency_orders": is_new, "monetary_total": is_new * F.col("order_value")})

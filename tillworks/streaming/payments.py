@@ -49,7 +49,8 @@ def revenue_per_order(raw_payments: DataFrame, static: RawTables) -> DataFrame:
         )
     )
     orders = rows_matching(static.orders, totals, "order_id")
-    return totals.join(located_orders(orders, rows_matching(static.customers, orders, "customer_id")), "order_id", "left")
+    customers = rows_matching(static.customers, orders, "customer_id")
+    return totals.join(located_orders(orders, customers), "order_id", "left")
 
 
 def order_and_payment_events(changes: DataFrame, raw_payments: DataFrame) -> DataFrame:
