@@ -11,7 +11,7 @@ from tillworks.operators import ordered, weighted
 from tillworks.operators.compare import compare_versions
 from tillworks.operators.components import least_connected_node
 from tillworks.operators.selection import quantiles, with_ntiles
-from tillworks.operators.skew import HotKeys, find_hot_keys, join_on, lookup_join, salted_join, two_sided_join
+from tillworks.operators.skew import find_hot_keys, join_on, lookup_join, salted_join, sieve, two_sided_join
 from tillworks.scratch import checkpointed
 from tillworks.session import BROADCAST_ROWS
 
@@ -110,10 +110,9 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, sales, owners, capsys
 
 def test_folding_and_unfolding_is_a_round_trip(spark):
     rows = spark.range(10_000).selectExpr("if(id < 9000, 'hot', string(id % 500)) AS shop", "id > 8900 AS late")
-    folded = weighted.fold(rows, ["shop"], find_hot_keys(rows, "shop"))
-    assert folded.count() == 1002
+    folded = weighted.fold(rows)
+    assert folded.count() == 502
     assert rows_of(weighted.unfold(folded, spread=True)) == rows_of(rows)
-    assert weighted.fold(rows, ["shop"], HotKeys()).count() == 10_000
 
 
 @pytest.mark.parametrize(("rows", "copies"), [(1, 400_000), (4000, 1)], ids=["one heavy row", "many alike"])
@@ -145,3 +144,16 @@ def test_versions_are_compared_with_null_matching_null(spark):
         ("same", None, None, "unchanged"),
         (None, 1, 5, "updated"),
     ]
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_a_sieved_join_equals_the_plain_one(sales, owners, how, null_safe):
+    expected = join_on(sales, owners, ["shop"], how, null_safe)
+    assert rows_of(lookup_join(sales, owners, ["shop"], how, null_safe)) == rows_of(expected)
+
+
+def test_a_sieve_passes_all_matches_and_few_others(spark):
+    possible, unmatched = sieve(spark.range(1_000_000), spark.range(0, 1_000_000, 5), ["id"])
+    assert unmatched.where("id % 5 = 0").isEmpty()
+    assert 200_000 <= possible.count() == 1_000_000 - unmatched.count() < 205_000

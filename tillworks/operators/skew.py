@@ -8,10 +8,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.session import BROADCAST_ROWS, HOT_KEY_ROWS
+from tillworks.session import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _WAYS_PER_PARTITION = 4
+_SIEVE_WORDS = 1 << 20
 _SALT = "_salt"
 _PIECE = "_piece"
 
@@ -52,7 +53,7 @@ class HotKeys:
 
 def all_ways(spark: SparkSession) -> int:
     """How many splits the hot keys of a table share, and so how many keys can be worth splitting."""
-    return _WAYS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _WAYS_PER_PARTITION * shuffle_partitions(spark)
 
 
 def sample_fraction(spark: SparkSession) -> float:
@@ -68,7 +69,7 @@ def find_hot_keys(rows: DataFrame, *key: Column | str) -> HotKeys:
     """
     spark = rows.sparkSession
     fraction = sample_fraction(spark)
-    counts = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
+    counts = rows.sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
     heavy = counts.where(F.col("count") >= HOT_KEY_ROWS.of(spark) * fraction)
     return HotKeys.by_weight(spark, dict(heavy.orderBy(F.desc("count"), "hash").take(all_ways(spark))))
 
@@ -135,8 +136,28 @@ def lookup_join(
 
     ``lookup`` is counted first, so it should be stored or checkpointed. It is broadcast only if the count shows
     it to be small; otherwise the join is shuffled, with the hot keys of ``rows`` salted. If ``rows`` is dear to
-    compute, these are looked for in ``probe``, a stored table with the same keys.
+    compute, these are looked for in ``probe``, a stored table with the same keys. A ``semi`` or ``anti`` join
+    shuffles only the rows that pass a :func:`sieve`.
     """
     if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
         return join_on(rows, F.broadcast(lookup), key, how, null_safe)
-    return salted_join(rows, lookup, key, find_hot_keys(rows if probe is None else probe, *key), how, null_safe)
+    hot = find_hot_keys(rows if probe is None else probe, *key)
+    if how not in ("semi", "anti"):
+        return salted_join(rows, lookup, key, hot, how, null_safe)
+    possible, unmatched = sieve(rows, lookup, key)
+    joined = salted_join(possible, lookup, key, hot, how, null_safe)
+    return joined.union(unmatched) if how == "anti" else joined
+
+
+def sieve(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose ``key`` may occur in ``lookup`` and those whose key does not.
+
+    What is broadcast is a bitmap of hashed keys with at most ``_SIEVE_WORDS`` rows. Each million keys let about
+    1.5 % of the other rows through.
+    """
+    hashed = f"xxhash64({', '.join(f'string({name})' for name in key)})"
+    word, bit = F.expr(f"pmod({hashed}, {_SIEVE_WORDS})"), f"shiftleft(1L, int(shiftrightunsigned({hashed}, 58)))"
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    marked = join_on(rows.withColumn("_word", word), F.broadcast(bitmap), ["_word"])
+    is_set = F.expr(f"coalesce(_bits & {bit}, 0) <> 0")
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")

@@ -7,6 +7,8 @@ Reports must count them all, but need not build them: one row that says ``copies
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.session import shuffle_partitions
+
 COPIES = "copies"
 CHUNK = 4096
 
@@ -25,8 +27,9 @@ def unfold(rows: DataFrame, spread: bool = False) -> DataFrame:
     """Write out every copy, in chunks of bounded size. ``spread`` deals the chunks out over all tasks first."""
     chunks = rows.withColumn("_remaining", F.expr(f"explode(sequence({COPIES}, 1, -{CHUNK}))"))
     if spread:
-        # The number of the present task keeps rows that are alike in everything from meeting in the next one.
-        chunks = chunks.repartition(F.spark_partition_id(), *chunks.columns)
+        # Adaptive execution would merge the partitions, small as they still are, unless their number is given. The
+        # number of the present task keeps rows that are alike in everything from meeting in the next one.
+        chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), F.spark_partition_id(), *chunks.columns)
     copies = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_remaining, {CHUNK})))"))
     return copies.drop(COPIES, "_remaining", "_copy")
 
