@@ -28,21 +28,6 @@ from tillworks.staging.tiers import change_tiers, stored_tiers
 STAGING_VIEW = "staging.stg_orders"
 STAGING_SOURCES = (ORDERS, CUSTOMERS, PAYMENTS)
 
-# Sampled rows per id on each side of a join. The first hit proves only that an id exists, so it is not scaled up.
-_HEAVY_IDS = """
-    SELECT *, greatest(1, (orders - 1) / {fraction}) * greatest(1, (customers - 1) / {fraction}) AS joined_rows
-    FROM (
-        SELECT is_order_id, xxhash64(id) AS hash, count_if(in_orders) AS orders, count_if(NOT in_orders) AS customers
-        FROM (
-            SELECT true AS in_orders, stack(2, true, trim(order_id), false, trim(customer_id)) AS (is_order_id, id)
-            FROM {orders}
-            UNION ALL
-            SELECT false, false, trim(customer_id) FROM {customers}
-        )
-        WHERE id <> '' GROUP BY ALL
-    )
-"""
-
 
 def is_delivered() -> Column:
     return F.col("order_status") == "DELIVERED"
@@ -106,9 +91,16 @@ class StagingSkew(NamedTuple):
         """Find them from one sample. A customer id is hot by the size of its join: orders times customer rows."""
         spark = raw.orders.sparkSession
         fraction = sample_fraction(spark)
-        orders, customers = raw.orders.sample(fraction, seed=0), raw.customers.sample(fraction, seed=1 << 30)
-        ids = spark.sql(_HEAVY_IDS, orders=orders, customers=customers, fraction=fraction)
-        heavy = ids.where(f"joined_rows >= {HOT_KEY_ROWS.of(spark)}").orderBy(F.desc("joined_rows"), "hash")
+        of_orders = "stack(2, true, trim(order_id), false, trim(customer_id)) AS (is_order_id, id)"
+        orders = raw.orders.sample(fraction=fraction, seed=0).selectExpr("true AS in_orders", of_orders)
+        customers = raw.customers.sample(fraction=fraction, seed=1 << 30)
+        sampled = orders.union(customers.selectExpr("false", "false", "trim(customer_id)")).where("id <> ''")
+        ids = sampled.groupBy("is_order_id", F.expr("xxhash64(id) AS hash")).agg(
+            F.expr("count_if(in_orders) AS orders"), F.expr("count_if(NOT in_orders) AS customers")
+        )
+        # The first hit proves only that an id exists, so it is not scaled up.
+        joined_rows = F.expr(" * ".join(f"greatest(1, ({side} - 1) / {fraction}D)" for side in ("orders", "customers")))
+        heavy = ids.where(joined_rows >= HOT_KEY_ROWS.of(spark)).orderBy(joined_rows.desc(), "hash")
         found = heavy.take(len(cls._fields) * all_ways(spark))
 
         def hot(is_order_id: bool, side: str) -> HotKeys:
