@@ -49,7 +49,3 @@ def piece_of(size: Column, most: int, *columns: Column | str) -> Column:
 def all_pieces(size: Column, most: int) -> Column:
     """The array of all numbers that ``piece_of`` can give for such a group."""
     return F.sequence(F.lit(0), F.ceil(size / most) - 1)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

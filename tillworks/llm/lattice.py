@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import shuffle_partitions
 from tillworks.llm.pieces import NO_PLACE, PieceModel, Segmenter
 from tillworks.llm.word_lookup import BLOCK_BYTES, block_range, with_word_lookup
 from tillworks.llm.words import Words
+from tillworks.session import shuffle_partitions
 
 _PIECES = "text string, id int, place int, right_length int, low int, high int"
 _EDGE = "struct<end int, start int, id int, place int, tested_at int, low int, high int>"
@@ -40,7 +40,7 @@ def encode(
 
     def answer(asked: DataFrame) -> DataFrame:
         # A fixed number of partitions, since a word grows a hundredfold after the shuffle has been measured.
-        partitions = shuffle_partitions(asked)
+        partitions = shuffle_partitions(asked.sparkSession)
         dealt = asked.withColumn("share", F.pmod(F.xxhash64("word"), F.lit(partitions * _SHARES)).cast("int"))
         askers = dealt.repartition(partitions, "share").groupBy("word", "share", block_range())
         words = askers.agg(F.collect_list("block").alias("blocks")).select("share", "word", "blocks")

@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.batches import runs, small_batches
-from tillworks.llm.corpus import shuffle_partitions
 from tillworks.llm.words import Words
+from tillworks.session import shuffle_partitions
 
 BLOCK_BYTES = 32 << 20
 _BLOCK_BITS = 24
@@ -106,7 +106,7 @@ def _blocks(documents: DataFrame, text: str, block_bytes: int) -> DataFrame:
 
 def _in_lanes(parcels: DataFrame) -> DataFrame:
     """Deal blocks to tasks in turn. They are so few and so large that hashing would pile them up."""
-    lanes, partition = shuffle_partitions(parcels), F.shiftright("block", _BLOCK_BITS)
+    lanes, partition = shuffle_partitions(parcels.sparkSession), F.shiftright("block", _BLOCK_BITS)
     lane = F.pmod(partition + F.hash(F.col("block") % (1 << _BLOCK_BITS)), F.lit(lanes))
     return parcels.withColumn("lane", lane.cast("int")).repartitionById(lanes, "lane")
 
