@@ -65,6 +65,16 @@ def test_no_part_of_a_landed_file_outgrows_its_bytes_by_more_than_a_record(spark
     assert rows_of(lake.records().drop("part")) == rows_of(sent)
 
 
+def test_records_stay_in_order_when_the_sort_spills_and_the_name_is_a_constant(spark, tmp_path, request):
+    settings, spill_after = spark._jsc.sc().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(spill_after, "70")
+    request.addfinalizer(lambda: settings.remove(spill_after))
+    sent = spark.range(500).selectExpr("'reviews'", "'r.csv' file_name", "id record_no", "string(id) record_text")
+    lake = Lake(spark, str(tmp_path))
+    lake.replace("reviews", sent, plain=True)
+    assert rows_of(lake.records().drop("part")) == rows_of(sent)
+
+
 def test_only_valid_files_land_and_get_lineage(spark, warehouse, caplog):
     sent = records(
         spark,

@@ -87,7 +87,9 @@ class Lake:
 
     def _in_parts(self, records: DataFrame) -> DataFrame:
         """Cut files into sections by record number, and each section into parts by the bytes before a record."""
-        placed = records.select("file_name", "record_no", "record_text", _folder_name().alias("file")).selectExpr(
+        # The explode hides a constant name from the optimiser, which would let the writer drop the records' order.
+        file = F.explode(F.array(_folder_name())).alias("file")
+        placed = records.select("file_name", "record_no", "record_text", file).selectExpr(
             "*", "abs(record_no) AS place", f"abs(record_no) div {self._part_records} AS section"
         )
         size = "(octet_length(record_text) + 1)"
