@@ -6,10 +6,12 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, document, documents, numbered, prose, read_rows, words_of
 from tests.support import rows_of
 from tillworks.llm.crowds import crowd_tiles
+from tillworks.llm.hamming_join import first_cells
 from tillworks.llm.minhash import MinHash
 from tillworks.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillworks.llm.reports import document_duplicates
@@ -84,6 +86,15 @@ def test_no_link_is_lost_when_groups_are_split_over_many_cells(spark, as_if_larg
     assert Counter(rows_of(found)) == grouped_plainly(numbered(texts), 5)
 
 
+def test_long_texts_share_a_cell_with_fewer_others(spark):
+    nodes = spark.range(4000).selectExpr("id AS node", "id % 2 AS key", "1 AS weight", "1 + key * 300000 AS n_shingles")
+    homes = first_cells(nodes, nodes, 200).where("at_home")
+    assert rows_of(homes.groupBy(homes.node % 2).agg(F.count("*"), F.count_distinct("cell"))) == [
+        (0, 2000, 10),
+        (1, 2000, 190),
+    ]
+
+
 def test_in_a_crowd_all_similar_pairs_meet_and_few_others(spark):
     pick, base = random.Random(7), prose(1, 150).split()
     lengths = pick.choices([120, 145, 150], [1, 1, 30], k=600)

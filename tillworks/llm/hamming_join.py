@@ -24,6 +24,7 @@ from tillworks.operators.skew import find_hot_keys, lookup_join
 from tillworks.scratch import written
 
 _WITNESSES = 8
+_SHINGLES_PER_NODE = 16_384
 
 
 def shared_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
@@ -44,18 +45,19 @@ def shared_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
     return members.select("key", "node", F.sum("size").over(Window.partitionBy("node")).alias("weight"))
 
 
-def first_cells(members: DataFrame, cell_nodes: int) -> DataFrame:
+def first_cells(members: DataFrame, nodes: DataFrame, cell_nodes: int) -> DataFrame:
     """Deal the nodes that share an anchor into cells. Each node is ``at_home`` in exactly one cell.
 
-    The anchor and a few witnesses among its nodes visit all of these cells, which ties the cells together.
+    A very long text takes the room of several nodes. The anchor and a few witnesses among its nodes visit all of its
+    cells, which ties these together.
     """
     heaviest = written(members.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("offer")))
-    offered = lookup_join(members, heaviest, ["key"])
-    anchored = written(offered.groupBy("node").agg(F.max("offer")["node"].alias("anchor")))
-    sizes = written(anchored.groupBy("anchor").count())
-    size, node = F.col("count"), F.col("node")
-    home, everywhere = piece_of(size, cell_nodes, node), all_pieces(size, cell_nodes)
-    visited = F.when(piece_of(size, _WITNESSES, node, "anchor") == 0, everywhere).otherwise(F.array(home))
+    offers = lookup_join(members, heaviest, ["key"]).groupBy("node").agg(F.max("offer")["node"].alias("anchor"))
+    anchored = written(offers.join(nodes.select("node", "n_shingles"), "node"))
+    room = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE)).alias("room")
+    sizes, node = written(anchored.groupBy("anchor").agg(F.count("*").alias("count"), room)), F.col("node")
+    home, everywhere = piece_of(F.col("room"), cell_nodes, node), all_pieces(F.col("room"), cell_nodes)
+    visited = F.when(piece_of(F.col("count"), _WITNESSES, node, "anchor") == 0, everywhere).otherwise(F.array(home))
     cell = F.xxhash64("anchor", "piece").alias("cell")
     dealt = lookup_join(anchored, sizes, ["anchor"]).withColumn("piece", F.explode(visited))
     anchors = sizes.withColumn("piece", F.explode(everywhere)).select(cell, "anchor", F.lit(False))

@@ -66,7 +66,8 @@ def _grouped(documents: DataFrame, doc_id: str, text: str, scheme: MinHash, cell
     sketched = documents.select(F.col(doc_id).alias("doc_id"), row, content, _sketch(text, scheme).alias("sketch"))
     rows = written(sketched.select("doc_id", "row", "content", "sketch.*"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
-    distinct = rows.where("n_shingles > 0").groupBy("content").agg(first, F.first("signature").alias("signature"))
+    sketch = [F.first(name).alias(name) for name in ("n_shingles", "signature")]
+    distinct = rows.where("n_shingles > 0").groupBy("content").agg(first, *sketch)
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     labels = _labels(nodes, documents.select(row, readable(text).alias("text")), scheme, cell_nodes)
@@ -82,7 +83,7 @@ def _grouped(documents: DataFrame, doc_id: str, text: str, scheme: MinHash, cell
 def _labels(nodes: DataFrame, row_texts: DataFrame, scheme: MinHash, cell_nodes: int) -> DataFrame:
     """The ``label`` of the component of every ``node`` that shares a bucket. Only their texts are ever shuffled."""
     members = written(shared_buckets(nodes, scheme))
-    cells = written(first_cells(members, cell_nodes))
+    cells = written(first_cells(members, nodes, cell_nodes))
     involved = written(cells.where("at_home").join(nodes, "node").select("node", "cell", "signature", "first.row"))
     fetched = lookup_join(row_texts, involved.drop("cell"), ["row"], "inner")
     texts = written(fetched.drop("row").dropDuplicates(["node"]))
@@ -97,7 +98,7 @@ def _labels(nodes: DataFrame, row_texts: DataFrame, scheme: MinHash, cell_nodes:
     if not crowded.isEmpty():
         crowd = written(lookup_join(texts.drop("signature"), crowded, ["node"], "inner"))
         tiles = tiles.union(crowd_tiles(crowd, scheme, cell_nodes))
-    later_roots = least_connected_node(_links(later_cells(tiles, labelled, scheme), texts, scheme))
+    later_roots = least_connected_node(_links(written(later_cells(tiles, labelled, scheme)), texts, scheme))
     return _relabelled(labelled.select("node", "label"), later_roots)
 
 
@@ -131,7 +132,8 @@ def _links(cells: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
         roots = names[forest.roots()]
         return pa.table({"label": names[roots != names], "root": roots[roots != names]})
 
-    return map_whole_groups(cells.join(texts, "node"), "cell", link, "label bigint, root bigint")
+    visits = salted_join(cells, texts, ["node"], find_hot_keys(cells, "node"), "inner")
+    return map_whole_groups(visits, "cell", link, "label bigint, root bigint")
 
 
 def _relabelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
