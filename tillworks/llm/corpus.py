@@ -9,7 +9,7 @@ from tillworks.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint",
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 
