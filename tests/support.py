@@ -28,7 +28,7 @@ LATER = datetime(2024, 6, 2, 6)
 AS_IF_LARGE = {
     HOT_KEY_ROWS.key: "6",
     BROADCAST_ROWS.key: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
@@ -43,14 +43,18 @@ _ARROW_TYPES = {
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session does not have otherwise, for the length of a block."""
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side(action: Callable[[Any], Any], cases: Iterable) -> dict[Any, Future]:

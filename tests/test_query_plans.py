@@ -5,15 +5,13 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import frame, payment, plan_text, session_settings
+from tests.support import frame, payment, plan_text
 from tillworks.incremental.late_rows import SALES_TABLE, incremental_state_month, sales_in_groups
 from tillworks.jobs import JOBS
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import read_table
 from tillworks.staging import subsets
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture
 def plan_of(spark, dirty_dir):
@@ -75,8 +73,7 @@ def test_no_single_task_gathers_the_hot_keys(plan_of):
 def test_a_restatement_reads_only_its_months_and_does_not_shuffle_them(spark, dirty_dir, warehouse):
     incremental_state_month(spark, dirty_dir, warehouse)
     groups = spark.createDataFrame([("AA", datetime(2024, 6, 1))], "customer_state string, order_month timestamp_ntz")
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        plan = plan_text(sales_in_groups(KeyedTable.find(warehouse, SALES_TABLE).read(), groups))
+    plan = plan_text(sales_in_groups(KeyedTable.find(warehouse, SALES_TABLE).read(), groups))
     assert re.search(r"-full\], PartitionFilters: \[[^]]*order_month#\d+ = 2024-06-01", plan)
     assert "Exchange" not in operators_above(plan, "-full]")
 
@@ -84,5 +81,4 @@ def test_a_restatement_reads_only_its_months_and_does_not_shuffle_them(spark, di
 def test_a_static_table_is_cut_down_to_a_batch_without_a_shuffle(spark, dirty_dir, monkeypatch):
     monkeypatch.setattr(subsets, "written", plan_text)
     orders, batch = read_table(spark, dirty_dir, "raw_orders"), frame(spark, "raw_payments", [payment("o1")])
-    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        assert "Exchange" not in operators_above(subsets.rows_matching(orders, batch, "order_id"), "raw_orders.parquet")
+    assert "Exchange" not in operators_above(subsets.rows_matching(orders, batch, "order_id"), "raw_orders.parquet")
