@@ -113,6 +113,7 @@ def test_folding_and_unfolding_is_a_round_trip(spark):
     folded = weighted.fold(rows)
     assert folded.count() == 502
     assert rows_of(weighted.unfold(folded, spread=True)) == rows_of(rows)
+    assert rows_of(weighted.unfold(folded.where("NOT late"), number="n"), "n") == [(n,) for n in range(8901)]
 
 
 @pytest.mark.parametrize(("rows", "copies"), [(1, 400_000), (4000, 1)], ids=["one heavy row", "many alike"])

@@ -23,14 +23,19 @@ def fold(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def unfold(rows: DataFrame, spread: bool = False) -> DataFrame:
-    """Write out every copy, in chunks of bounded size. ``spread`` deals the chunks out over all tasks first."""
+def unfold(rows: DataFrame, spread: bool = False, number: str | None = None) -> DataFrame:
+    """Write out every copy, in chunks of bounded size. ``spread`` deals the chunks out over all tasks first.
+
+    A column ``number``, if named, counts the copies of each row from 0.
+    """
     chunks = rows.withColumn("_remaining", F.expr(f"explode(sequence({COPIES}, 1, -{CHUNK}))"))
     if spread:
         # Adaptive execution would merge the partitions, small as they still are, unless their number is given. The
         # number of the present task keeps rows that are alike in everything from meeting in the next one.
         chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), F.spark_partition_id(), *chunks.columns)
     copies = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least(_remaining, {CHUNK})))"))
+    if number:
+        copies = copies.withColumn(number, F.expr("_remaining - _copy"))
     return copies.drop(COPIES, "_remaining", "_copy")
 
 
