@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import piece_of
 from tillworks.llm.pieces import PieceModel
 from tillworks.llm.token_counts import token_count
+from tillworks.operators import weighted
 from tillworks.operators.skew import find_hot_keys, salted_join
 from tillworks.scratch import written
 
@@ -57,16 +58,14 @@ def pack(
         raise ValueError("at least one sequence length is needed, and all must be positive")
     costs, longest, length = dict(costs), max(costs), F.col("length")
     known = F.greatest(F.col(tokens).cast("bigint"), F.lit(0))
-    lengths = written(documents.select(F.col(doc_id).alias("doc_id"), known.alias("length")))
+    # Identical rows would all hash into one shard, so they are numbered first.
+    folded = weighted.fold(documents.select(F.col(doc_id).alias("doc_id"), known.alias("length")))
+    lengths = written(weighted.unfold(folded, spread=True, number="copy"))
     starts = F.explode(F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(longest)))
     size = F.least(length - F.col("doc_offset"), F.lit(longest)).alias("n_tokens")
-    chunks = lengths.withColumn("doc_offset", starts).select("doc_id", "doc_offset", size)
-    placements = chunks.withColumns(dict.fromkeys(_PLACEMENT, F.lit(None).cast("bigint")))
-
-    # Identical rows hash alike, so a much repeated one is also dealt by the task that reads it.
-    repeated = find_hot_keys(chunks, *chunks.columns)
-    spread = [F.when(repeated.holds(chunks.columns), F.spark_partition_id())] if repeated else []
-    shard = piece_of(F.lit(max(chunks.count(), 1)), shard_chunks, *chunks.columns, *spread)
+    chunks = lengths.withColumn("doc_offset", starts).select("doc_id", "doc_offset", size, "copy")
+    placements = chunks.drop("copy").withColumns(dict.fromkeys(_PLACEMENT, F.lit(None).cast("bigint")))
+    shard = piece_of(F.lit(max(chunks.count(), 1)), shard_chunks, *chunks.columns)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")])
