@@ -81,7 +81,7 @@ def _grouped(documents: DataFrame, doc_id: str, text: str, scheme: MinHash, cell
 
 
 def _labels(nodes: DataFrame, row_texts: DataFrame, scheme: MinHash, cell_nodes: int) -> DataFrame:
-    """The ``label`` of the component of every ``node`` that shares a bucket. Only their texts are ever shuffled."""
+    """The ``label`` of the component of every ``node`` that shares a bucket. Their texts are fetched once."""
     members = written(shared_buckets(nodes, scheme))
     cells = written(first_cells(members, nodes, cell_nodes))
     involved = written(cells.where("at_home").join(nodes, "node").select("node", "cell", "signature", "first.row"))
