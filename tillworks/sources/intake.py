@@ -35,7 +35,7 @@ class Intake:
         reader = self._spark.read.format("binaryFile")
         listings = [_with_file(reader.load(table_path(data_dir, table)), table) for table in tables]
         listed = reduce(DataFrame.union, (files.select(*_FILE, F.lit(True).alias("_present")) for files in listings))
-        self._survey(checkpointed(listed.join(taken, _FILE, "full")))
+        self._take_stock(checkpointed(listed.join(taken, _FILE, "full")))
 
     def is_behind(self, through: datetime = datetime.max) -> bool:
         """Whether there can be rows up to that time that have not been taken in."""
@@ -65,12 +65,12 @@ class Intake:
         present.write.parquet(f"{self._folder}/{name}")
         self._journal.append({"files": name, "note": note})
         self.note = note
-        self._survey(self._stored(name).withColumn("_present", F.lit(True)))
+        self._take_stock(self._stored(name).withColumn("_present", F.lit(True)))
 
     def _stored(self, name: str) -> DataFrame:
         return self._spark.read.schema(_SCHEMA).parquet(f"{self._folder}/{name}")
 
-    def _survey(self, files: DataFrame) -> None:
+    def _take_stock(self, files: DataFrame) -> None:
         tables = files.groupBy("_table").agg(
             F.expr("min(if(_taken_through IS NULL, _modified, NULL)) AS first_new"),
             F.expr("min(if(_present, _taken_through, NULL)) AS taken"),
