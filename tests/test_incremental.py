@@ -16,23 +16,26 @@ from tests.support import (
     customer,
     local_path,
     order,
+    order_on,
     payment,
     rows_of,
     session_settings,
     share_of,
     side_by_side,
 )
-from tillworks.incremental.change_feed import MergedOrders, order_status_history, orders_upsert
+from tillworks.incremental import daily_merge
+from tillworks.incremental.change_feed import MERGED_TABLE, MergedOrders, order_status_history, orders_upsert
 from tillworks.incremental.daily_merge import merge_and_publish, run_summaries
 from tillworks.incremental.late_rows import StoredSummary, incremental_stg_orders
 from tillworks.incremental.segment_feed import stored_segments
 from tillworks.jobs import JOBS
-from tillworks.marts.customer_mart import MART_TABLE
+from tillworks.marts.customer_mart import MART_TABLE, build_mart
 from tillworks.marts.rfm import rfm_segments
 from tillworks.sources.intake import Intake
-from tillworks.sources.tables import read_table
+from tillworks.sources.keyed_table import KeyedTable
+from tillworks.sources.tables import RawTables, read_table
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import STAGING_VIEW
+from tillworks.staging.orders import STAGING_VIEW, stage_weighted
 
 KEPT_UP = ["incremental_state_month", "segment_change_feed", "incremental_stg_orders", "orders_upsert"]
 DAYS = [LOADED + timedelta(days=day) for day in range(10)]
@@ -146,6 +149,63 @@ def test_each_run_carries_the_changes_received_so_far_to_the_view_and_the_mart(s
     ]
 
 
+def test_changes_that_lose_to_the_stored_order_are_not_written(spark, tmp_path, warehouse):
+    feed = [change(1, "U", DAYS[0], "stale"), change(2, "U", DAYS[1], "changed")]
+    data_dir = add_rows(tmp_path, raw_orders=map(order, ["stale", "changed"]), order_changes=feed)
+    orders = MergedOrders(warehouse)
+    orders.catch_up(data_dir)
+    orders.merge_changes(read_table(spark, data_dir, "order_changes"), batches=1)
+    assert rows_of(spark.read.parquet(f"{warehouse.path(MERGED_TABLE)}/*-changes"), "order_id") == [("changed",)]
+    assert rows_of(spark.sql(orders.as_raw_sql()), "order_id", "change_id") == [("changed", 2), ("stale", None)]
+
+
+def test_a_later_run_stages_only_the_orders_that_new_rows_affect(spark, tmp_path, warehouse, monkeypatch):
+    def recording(raw):
+        staged.append([rows_of(table, table.columns[0]) for table in raw])
+        return stage_weighted(raw)
+
+    staged, names = [], ["canceled", "deleted", "moved", "paid", "untouched"]
+    guest_orders = [order_on("2024-06-01", f"g{number}", "guest") for number in range(8)]
+    guest_rows = [customer("guest"), customer("guest", customer_zip_code="9"), customer("guest", customer_city="faro")]
+    orders = [*(order(name, f"{name} ") for name in names), *guest_orders]
+    data_dir = add_rows(
+        tmp_path,
+        raw_orders=orders,
+        raw_customers=[*(customer(name, name) for name in names), *guest_rows],
+        raw_payments=[payment(row["order_id"]) for row in orders],
+    )
+    merge_and_publish(data_dir, warehouse, DAYS[1])
+    cancellation = change(1, "U", DAYS[2], "canceled", customer_id="canceled", order_status="canceled")
+    add_rows(
+        tmp_path,
+        order_changes=[cancellation, change(2, "D", DAYS[2], "deleted")],
+        raw_customers=[customer(" moved", "moved", customer_state=None)],
+        raw_payments=[payment(" paid", 7)],
+    )
+    monkeypatch.setattr(daily_merge, "stage_weighted", recording)
+    with session_settings(spark, AS_IF_LARGE):
+        merge_and_publish(data_dir, warehouse, DAYS[2])
+    affected = [("canceled",), ("moved",), ("paid",)]
+    assert staged == [[affected, [(" moved",), *affected], [(" paid",), *affected]]]
+    raw = RawTables.read(spark, data_dir)._replace(orders=MergedOrders(warehouse).as_raw())
+    assert rows_of(warehouse.read(MART_TABLE)) == rows_of(build_mart(stage_weighted(raw), DAYS[2]))
+
+
+def test_all_orders_are_staged_again_when_the_affected_ones_are_unknown(spark, tmp_path, warehouse):
+    def refresh():
+        return rows_of(daily_merge.refresh_mart_input(data_dir, warehouse, orders), "order_id", "order_value")
+
+    add_rows(tmp_path, raw_orders=map(order, ["o1", "o2"]), raw_payments=[payment("o1", 1)])
+    data_dir, orders = add_rows(tmp_path, raw_payments=[payment("o1", 2)]), MergedOrders(warehouse)
+    orders.merge_export(read_table(spark, data_dir, "raw_orders"))
+    assert refresh() == [("o1", 3), ("o2", 0)]
+    (tmp_path / "raw_payments.parquet" / "1.parquet").unlink()
+    assert refresh() == [("o1", 1), ("o2", 0)]
+    merged = KeyedTable.find(warehouse, MERGED_TABLE)
+    merged.replace(merged.read().where("order_id = 'o1'"))
+    assert refresh() == [("o1", 1)]
+
+
 def test_a_status_that_returns_starts_a_new_version(spark, tmp_path):
     feed = [
         *[change(1, "I", DAYS[0], "o1", order_status="created", received_at=DAYS[9])] * 2,

@@ -9,7 +9,6 @@ from tillworks.functions.text import code, has_text
 from tillworks.functions.times import instant
 from tillworks.operators.latest import greatest_rows
 from tillworks.operators.ordered import following, running_total, scan_groups
-from tillworks.operators.skew import lookup_join
 from tillworks.schemas import LOADED_AT, ORDERS, TABLE_SCHEMAS
 from tillworks.scratch import checkpointed, written
 from tillworks.sources.intake import Intake
@@ -50,6 +49,10 @@ class MergedOrders:
         self._table = KeyedTable(warehouse, MERGED_TABLE, ["order_id"], schema)
         self.keyless = KeyedTable(warehouse, KEYLESS_TABLE, ["change_id"], TABLE_SCHEMAS["order_changes"])
 
+    @property
+    def last_batch(self) -> int | None:
+        return self._table.last_batch
+
     def catch_up(self, data_dir: str, received_by: datetime = datetime.max, batches: int = 1) -> None:
         """Merge the exported orders, and the changes received by that time, that have not been taken in before."""
         exports = Intake(self._warehouse, f"{MERGED_TABLE}.exports", data_dir, ["raw_orders"], LOADED_AT)
@@ -81,13 +84,17 @@ class MergedOrders:
             self._offer(waiting.where(received <= instant(limit)))
             waiting = waiting.where(received > instant(limit))
 
-    def read(self) -> DataFrame:
-        """The orders that exist now."""
-        return self._table.read().where(~F.col("deleted")).drop("deleted", "spelling")
+    def ids_changed_after(self, batch: int) -> DataFrame | None:
+        """The ids of the orders added, changed or deleted after that batch; ``None`` if they are no longer known."""
+        return self._table.keys_merged_after(batch)
+
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """The orders that exist now: all, or those with an ``order_id`` in ``ids``."""
+        return self._table.read(keys=ids).where(~F.col("deleted")).drop("deleted", "spelling")
 
-    def as_raw(self) -> DataFrame:
-        """The orders that exist now, in the shape that staging reads."""
-        return self.read().withColumnRenamed("version_at", LOADED_AT)
+    def as_raw(self, ids: DataFrame | None = None) -> DataFrame:
+        """:meth:`read` in the shape that staging reads."""
+        return self.read(ids).withColumnRenamed("version_at", LOADED_AT)
 
     def as_raw_sql(self) -> str:
         """:meth:`as_raw` as a subquery."""
@@ -99,8 +106,10 @@ class MergedOrders:
         newest = _newest(keyed.select(*ORDERS.columns, "version_at", "change_id", "deleted", "spelling"))
         if self._table.last_batch is not None:
             offers = checkpointed(newest)
-            contested = lookup_join(self._table.read(), offers.select("order_id"), ["order_id"], "semi")
-            newest = _newest(offers.unionByName(contested))
+            contested = self._table.read(keys=offers).withColumn("stored", F.lit(True))
+            # Only offers that win are written, so stale and repeated changes add nothing for readers to apply.
+            winners = _newest(offers.withColumn("stored", F.lit(False)).unionByName(contested))
+            newest = winners.where(~F.col("stored")).drop("stored")
         self._table.merge(self._table.next_batch, newest)
 
 

@@ -10,12 +10,23 @@ from tillworks.defaults import MERGE_RUN_TIMES
 from tillworks.functions import money
 from tillworks.functions.times import instant
 from tillworks.incremental.change_feed import MergedOrders
-from tillworks.marts.customer_mart import publish_mart
+from tillworks.marts.customer_mart import MART_INPUT, publish_mart
+from tillworks.operators.weighted import COPIES
+from tillworks.schemas import LOADED_AT
+from tillworks.scratch import checkpointed, written
+from tillworks.sources.intake import Intake
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import RawTables
 from tillworks.sources.warehouse import Warehouse
-from tillworks.staging.orders import external_sources, publish_staging_view, stage_weighted
+from tillworks.staging.orders import external_sources, is_delivered, publish_staging_view, stage_weighted
+from tillworks.staging.subsets import rows_matching, trimmed_ids
 
+MART_INPUT_TABLE = "staging.merged_sales"
+_MART_INPUT_SCHEMA = (
+    "customer_unique_id string, customer_state string, customer_city string, order_id string, order_status string, "
+    "order_purchase_timestamp timestamp_ntz, order_value double, primary_payment_type string, "
+    "delivered_on_time boolean, delivery_days bigint, copies bigint"
+)
 SUMMARIES_TABLE = "marts.run_summaries"
 _SCHEMA = (
     "run_at timestamp_ntz, customer_state string, customer_segment string, customers bigint, total_orders bigint, "
@@ -28,17 +39,58 @@ def run_summaries(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, SUMMARIES_TABLE, ["run_at"], _SCHEMA)
 
 
+def refresh_mart_input(data_dir: str, warehouse: Warehouse, orders: MergedOrders) -> DataFrame:
+    """Bring the stored staged rows of the delivered ``orders`` up to date, and return them.
+
+    An order is staged again only if it has changed or has a new payment or customer row. All orders are staged when
+    it cannot be told which are affected: at first, after a stop halfway through a refresh, when a customer or payment
+    file has been removed or rewritten, and when the merged orders have been compacted.
+    """
+    table = KeyedTable(warehouse, MART_INPUT_TABLE, ["order_id"], _MART_INPUT_SCHEMA)
+    intake = Intake(warehouse, MART_INPUT_TABLE, data_dir, ["raw_customers", "raw_payments"], LOADED_AT)
+    raw, batches = RawTables.read(warehouse.spark, data_dir), intake.note
+    is_intact = batches and batches["staged"] == table.last_batch and not intake.has_lost_files()
+    changed = orders.ids_changed_after(batches["merged"]) if is_intact else None
+    if changed is None:
+        table.replace(_mart_input(raw._replace(orders=orders.as_raw())))
+    elif batches["merged"] != orders.last_batch or intake.is_behind():
+        touched = _touched_ids(changed, orders, intake)
+        current = written(orders.as_raw(touched))
+        customers = rows_matching(raw.customers, current, "customer_id")
+        restaged = _mart_input(RawTables(current, customers, rows_matching(raw.payments, current, "order_id")))
+        table.merge(table.next_batch, restaged, touched)
+    else:
+        return table.read()
+    intake.commit(note={"merged": orders.last_batch, "staged": table.last_batch})
+    return table.read()
+
+
+def _mart_input(raw: RawTables) -> DataFrame:
+    """One row per delivered order and customer: a merged order is unique, so its rows differ in nothing else."""
+    values = [name for name in MART_INPUT if name != COPIES]
+    return stage_weighted(raw).where(is_delivered()).groupBy(*values).agg(F.sum(COPIES).alias(COPIES))
+
+
+def _touched_ids(changed: DataFrame, orders: MergedOrders, intake: Intake) -> DataFrame:
+    """The ``changed`` order ids, and those of the orders that have a new payment or customer row."""
+    if intake.is_behind():
+        buyers = orders.read().select("order_id", "customer_id")
+        of_resent = rows_matching(buyers, intake.pending("raw_customers"), "customer_id").select("order_id")
+        changed = changed.union(of_resent).union(trimmed_ids(intake.pending("raw_payments"), "order_id"))
+    return checkpointed(changed.distinct())
+
+
 def merge_and_publish(data_dir: str, warehouse: Warehouse, run_at: datetime, take_all: bool = False) -> None:
     """One run: merge the changes received by ``run_at``, or all, and republish the staging view and the mart.
 
     Each step can be repeated, so a stopped run is simply started again. Scores are relative to all customers, which
-    is why the mart is rebuilt from the merged orders.
+    is why the mart is rebuilt from all stored staged orders.
     """
     orders, summaries = MergedOrders(warehouse), run_summaries(warehouse)
     orders.catch_up(data_dir, datetime.max if take_all else run_at)
     publish_staging_view(warehouse, [orders.as_raw_sql(), *external_sources(warehouse, data_dir)[1:]])
-    raw = RawTables.read(warehouse.spark, data_dir)._replace(orders=orders.as_raw())
-    groups = publish_mart(stage_weighted(raw), warehouse, run_at).groupBy("customer_state", "customer_segment").agg(
+    staged = refresh_mart_input(data_dir, warehouse, orders)
+    groups = publish_mart(staged, warehouse, run_at, folded=True).groupBy("customer_state", "customer_segment").agg(
         F.count("*").alias("customers"),
         F.sum("frequency_orders").alias("total_orders"),
         money.total("monetary_total").alias("revenue"),

@@ -16,7 +16,7 @@ from tillworks.marts.rfm import (
     with_scores,
     with_segments,
 )
-from tillworks.operators.skew import lookup_join
+from tillworks.operators.skew import find_hot_keys, lookup_join
 from tillworks.operators.weighted import COPIES
 from tillworks.scratch import checkpointed
 from tillworks.sources.published_table import PublishedTable
@@ -55,6 +55,7 @@ _STATE_FIGURES = {
     "monetary_total": "state_revenue_this_month",
     "on_time_delivery_rate": "state_on_time_pct",
 }
+_GROUP = [*CUSTOMER_KEY, "of_state"]
 _MART_COLUMNS = [
     *CUSTOMER_KEY,
     *RFM_MEASURES,
@@ -77,11 +78,14 @@ def segment_priority() -> Column:
     return F.array_position(F.lit(CAMPAIGN_ORDER), F.col("customer_segment")).cast("int")
 
 
-def build_mart(staged: DataFrame, as_of: datetime) -> DataFrame:
+def build_mart(staged: DataFrame, as_of: datetime, folded: bool = False) -> DataFrame:
     """RFM values, scores and segments, with this month's sales in each customer's state.
 
     ``staged`` needs the columns ``MART_INPUT`` and is read once: an order of this month enters the aggregate a
     second time, under its state alone.
+
+    ``folded`` says that ``staged`` is a stored table with at most one row per order and customer. It is then read
+    several times, in exchange for much smaller shuffles.
     """
     of_state = F.col("of_state")
     this_month = month_start("order_purchase_timestamp") == month_start(instant(as_of))
@@ -91,21 +95,36 @@ def build_mart(staged: DataFrame, as_of: datetime) -> DataFrame:
         .where(F.when(of_state, this_month).otherwise(is_counted()))
         .withColumns({name: F.when(~of_state, F.col(name)) for name in ("customer_unique_id", "customer_city")})
     )
-    groups = in_key_order(measure_orders(entries, [*CUSTOMER_KEY, "of_state"], as_of))
+    groups = in_key_order(_measure_folded(entries, as_of) if folded else measure_orders(entries, _GROUP, as_of))
     states = groups.where(of_state).select("customer_state", *_STATE_FIGURES).withColumnsRenamed(_STATE_FIGURES)
     customers = with_segments(with_scores(groups.where(~of_state)))
     return lookup_join(customers, checkpointed(states), ["customer_state"]).select(*_MART_COLUMNS)
 
 
+def _measure_folded(entries: DataFrame, as_of: datetime) -> DataFrame:
+    """Ordinary customers take a single shuffle. Busy ones are first added up where their rows lie.
+
+    States still count distinct orders, since an order may have several customers in one state.
+    """
+    customers = entries.where(~F.col("of_state"))
+    busy = find_hot_keys(customers, *CUSTOMER_KEY)
+    is_busy = busy.holds(CUSTOMER_KEY) if busy else F.lit(False)
+    return (
+        measure_orders(customers.where(~is_busy).repartition(*_GROUP), _GROUP, as_of, folded=True)
+        .unionByName(measure_orders(customers.where(is_busy), _GROUP, as_of, folded=True))
+        .unionByName(measure_orders(entries.where(F.col("of_state")), _GROUP, as_of))
+    )
+
+
 def in_campaign_order(customers: DataFrame) -> DataFrame:
     """Sort by segment priority, then best total score, then customer."""
     return customers.orderBy(segment_priority(), F.desc("rfm_total_score"), *map(F.asc_nulls_last, CUSTOMER_KEY))
 
 
-def publish_mart(staged: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def publish_mart(staged: DataFrame, warehouse: Warehouse, as_of: datetime, folded: bool = False) -> DataFrame:
     """Rebuild the mart table without testing it, and return its rows in campaign order."""
     table = PublishedTable(warehouse, MART_TABLE)
-    return in_campaign_order(table.publish(table.write_edition(build_mart(staged, as_of))))
+    return in_campaign_order(table.publish(table.write_edition(build_mart(staged, as_of, folded))))
 
 
 def mart_sales_analytics(

@@ -52,12 +52,15 @@ def basic_values(staged: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def measure_orders(orders: DataFrame, group: Sequence[str], as_of: datetime) -> DataFrame:
-    """Recency, frequency, spend and delivery experience of each ``group`` of weighted staged orders."""
+def measure_orders(orders: DataFrame, group: Sequence[str], as_of: datetime, folded: bool = False) -> DataFrame:
+    """Recency, frequency, spend and delivery experience of each ``group`` of weighted staged orders.
+
+    ``folded`` promises that no order has two rows in one group, so that order ids need not be shuffled to be counted.
+    """
     # An order has one primary payment type, so order counts add up over types. Grouping by type first yields
     # both distinct counts without Spark tripling the rows, as it does for two of them in one aggregate.
     per_type = orders.groupBy(*group, "primary_payment_type").agg(
-        F.count_distinct("order_id").alias("orders"),
+        (F.count("*") if folded else F.count_distinct("order_id")).alias("orders"),
         weighted.count().alias("rows"),
         revenue_cents().alias("cents"),
         F.min("order_purchase_timestamp").alias("first"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.skew import lookup_join
+from tillworks.scratch import checkpointed
 from tillworks.sources.files import Folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -83,20 +84,35 @@ class KeyedTable:
         else:
             self._write(changes.withColumn("_batch", F.lit(batch).cast("bigint")), batch, _CHANGES)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood after batch ``through``."""
+    def read(self, through: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood after batch ``through``.
+
+        ``keys``, a stored or checkpointed frame, asks for the rows of those keys alone. They are picked out before
+        the changes are applied, so the changes of other keys cost no shuffle.
+        """
         paths = [f"{self._folder.path}/{name}" for name in self._live_folders(through)]
         full = self._spark.read.schema(self._schema).parquet(*paths[:1]).select(*self._schema.names)
+        if keys is not None:
+            full = self._within(full, keys)
         if len(paths) < 2:
             return full
         change_schema = f"{self._schema.toDDL()}, _removed boolean, _batch bigint"
         changes = self._spark.read.schema(change_schema).parquet(*paths[1:])
+        if keys is not None:
+            changes = checkpointed(self._within(changes, keys))
         standing = changes.where(~F.col("_removed"))
         if len(paths) > 2:
             newest = changes.groupBy(*self._key).agg(F.max("_batch").alias("_newest"))
             standing = lookup_join(standing, newest, self._key, "inner", null_safe=True).where("_batch = _newest")
         return self._without(full, changes).unionByName(standing.select(*full.columns))
 
+    def keys_merged_after(self, batch: int) -> DataFrame | None:
+        """The keys that later batches touched, with repeats; ``None`` if a later full copy hides which they are."""
+        paths = [f"{self._folder.path}/{name}" for name in self._live_folders() if _batch_of(name) > batch]
+        if any(path.endswith(_FULL) for path in paths):
+            return None
+        return self._spark.read.schema(self._schema).parquet(*paths).select(*self._key)
+
     def as_sql(self) -> str:
         """The rows that are current now as a subquery over the table's files, for use in a view."""
         columns = ", ".join(self._schema.names)
@@ -113,6 +129,9 @@ class KeyedTable:
             declaration = {"key": self._key, "schema": self._schema.toDDL(), "partition_by": self._partition_by}
             self._folder.write_json(_DECLARATION, declaration)
 
+    def _within(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup_join(rows, keys.select(*self._key), self._key, "semi", null_safe=True)
+
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return lookup_join(rows, changes.select(*self._key).distinct(), self._key, "anti", null_safe=True)
 
