@@ -18,6 +18,7 @@ from tests.support import (
     order,
     order_on,
     payment,
+    plan_text,
     rows_of,
     session_settings,
     share_of,
@@ -29,8 +30,10 @@ from tillworks.incremental.daily_merge import merge_and_publish, run_summaries
 from tillworks.incremental.late_rows import StoredSummary, incremental_stg_orders
 from tillworks.incremental.segment_feed import stored_segments
 from tillworks.jobs import JOBS
+from tillworks.marts import customer_mart
 from tillworks.marts.customer_mart import MART_TABLE, build_mart
-from tillworks.marts.rfm import rfm_segments
+from tillworks.marts.rfm import in_key_order, rfm_segments
+from tillworks.scratch import written
 from tillworks.sources.intake import Intake
 from tillworks.sources.keyed_table import KeyedTable
 from tillworks.sources.tables import RawTables, read_table
@@ -191,6 +194,60 @@ def test_a_later_run_stages_only_the_orders_that_new_rows_affect(spark, tmp_path
     assert rows_of(warehouse.read(MART_TABLE)) == rows_of(build_mart(stage_weighted(raw), DAYS[2]))
 
 
+def test_changed_orders_are_staged_from_the_new_batches_alone(spark, tmp_path, warehouse, monkeypatch):
+    def recording(rows):
+        batches_read.update(local_path(file).parent.name.lstrip("0") for file in rows.inputFiles())
+        return written(rows)
+
+    batches_read, names = set(), ["canceled", "deleted", "reborn", "stale", "untouched"]
+    data_dir = add_rows(tmp_path, raw_orders=map(order, names), raw_payments=[payment("new", 7), payment(None)])
+    orders = MergedOrders(warehouse)
+    orders.merge_export(read_table(spark, data_dir, "raw_orders"))
+    daily_merge.refresh_mart_input(data_dir, warehouse, orders)
+    feed = [
+        change(1, "D", DAYS[1], "reborn"),
+        change(2, "U", DAYS[1], "deleted"),
+        change(3, "U", DAYS[1], "canceled"),
+        change(4, "D", DAYS[0], "stale", received_at=DAYS[3]),
+        change(5, "U", DAYS[3], " reborn"),
+        change(6, "D", DAYS[3], "deleted"),
+        change(7, "U", DAYS[3], "canceled", order_status=None),
+        *[change(8, "I", DAYS[3], "new")] * 2,
+        change(9, "I", DAYS[3], None),
+    ]
+    orders.merge_changes(read_table(spark, add_rows(tmp_path, order_changes=feed), "order_changes"), batches=2)
+    monkeypatch.setattr(daily_merge, "written", recording)
+    staged = daily_merge.refresh_mart_input(data_dir, warehouse, orders)
+    assert rows_of(staged, "order_id", "order_value", "copies") == [
+        ("new", 7, 1),
+        ("reborn", 0, 1),
+        ("stale", 0, 1),
+        ("untouched", 0, 1),
+    ]
+    assert batches_read == {"1-changes", "2-changes"}
+
+
+def test_busy_customers_and_states_are_measured_in_one_scan(spark, tmp_path, as_if_large, monkeypatch):
+    def recording(groups):
+        scans.append(plan_text(groups).count("FileScan"))
+        return in_key_order(groups)
+
+    scans, buyers = [], [*["guest"] * 8, *["unknown"] * 8, *["nameless"] * 8, "c1"]
+    orders = [order_on("2024-06-01", f"o{number}", buyer) for number, buyer in enumerate(buyers)]
+    guest_rows = [*[customer("guest", "g")] * 2, customer("guest", "g", customer_city="faro")]
+    data_dir = add_rows(
+        tmp_path,
+        raw_orders=orders,
+        raw_customers=[*guest_rows, customer("nameless", None, customer_city=None), customer("c1")],
+        raw_payments=[payment(f"o{number}", number, "boleto" if number % 2 else None) for number in range(len(buyers))],
+    )
+    staged = written(stage_weighted(RawTables.read(spark, data_dir)))
+    expected = rows_of(build_mart(staged, DAYS[2]))
+    monkeypatch.setattr(customer_mart, "in_key_order", recording)
+    assert rows_of(build_mart(staged, DAYS[2], folded=True)) == expected
+    assert scans == [2]
+
+
 def test_all_orders_are_staged_again_when_the_affected_ones_are_unknown(spark, tmp_path, warehouse):
     def refresh():
         return rows_of(daily_merge.refresh_mart_input(data_dir, warehouse, orders), "order_id", "order_value")

@@ -96,6 +96,11 @@ class MergedOrders:
         """:meth:`read` in the shape that staging reads."""
         return self.read(ids).withColumnRenamed("version_at", LOADED_AT)
 
+    def as_raw_after(self, batch: int) -> DataFrame:
+        """:meth:`as_raw` of :meth:`ids_changed_after`. Later batches hold whole orders, so only these are read."""
+        newest = _newest(self._table.rows_merged_after(batch))
+        return newest.where(~F.col("deleted")).drop("deleted", "spelling").withColumnRenamed("version_at", LOADED_AT)
+
     def as_raw_sql(self) -> str:
         """:meth:`as_raw` as a subquery."""
         return f"(SELECT *, version_at AS {LOADED_AT} FROM {self._table.as_sql()} WHERE NOT deleted)"

@@ -55,7 +55,8 @@ def refresh_mart_input(data_dir: str, warehouse: Warehouse, orders: MergedOrders
         table.replace(_mart_input(raw._replace(orders=orders.as_raw())))
     elif batches["merged"] != orders.last_batch or intake.is_behind():
         touched = _touched_ids(changed, orders, intake)
-        current = written(orders.as_raw(touched))
+        # Only a new payment or customer row can touch an order that the latest batches do not hold.
+        current = written(orders.as_raw(touched) if intake.is_behind() else orders.as_raw_after(batches["merged"]))
         customers = rows_matching(raw.customers, current, "customer_id")
         restaged = _mart_input(RawTables(current, customers, rows_matching(raw.payments, current, "order_id")))
         table.merge(table.next_batch, restaged, touched)

@@ -102,18 +102,15 @@ def build_mart(staged: DataFrame, as_of: datetime, folded: bool = False) -> Data
 
 
 def _measure_folded(entries: DataFrame, as_of: datetime) -> DataFrame:
-    """Ordinary customers take a single shuffle. Busy ones are first added up where their rows lie.
+    """Ordinary customers take a single shuffle. Busy ones and states share a scan that adds them up where they lie.
 
     States still count distinct orders, since an order may have several customers in one state.
     """
-    customers = entries.where(~F.col("of_state"))
-    busy = find_hot_keys(customers, *CUSTOMER_KEY)
-    is_busy = busy.holds(CUSTOMER_KEY) if busy else F.lit(False)
-    return (
-        measure_orders(customers.where(~is_busy).repartition(*_GROUP), _GROUP, as_of, folded=True)
-        .unionByName(measure_orders(customers.where(is_busy), _GROUP, as_of, folded=True))
-        .unionByName(measure_orders(entries.where(F.col("of_state")), _GROUP, as_of))
-    )
+    of_state = F.col("of_state")
+    busy = find_hot_keys(entries.where(~of_state), *CUSTOMER_KEY)
+    is_large = (of_state | busy.holds(CUSTOMER_KEY)) if busy else of_state
+    ordinary = measure_orders(entries.where(~is_large).repartition(*_GROUP), _GROUP, as_of, folded=True)
+    return ordinary.unionByName(measure_orders(entries.where(is_large), _GROUP, as_of, folded=~of_state))
 
 
 def in_campaign_order(customers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.defaults import AS_OF
@@ -52,15 +52,22 @@ def basic_values(staged: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def measure_orders(orders: DataFrame, group: Sequence[str], as_of: datetime, folded: bool = False) -> DataFrame:
+def measure_orders(
+    orders: DataFrame, group: Sequence[str], as_of: datetime, folded: bool | Column = False
+) -> DataFrame:
     """Recency, frequency, spend and delivery experience of each ``group`` of weighted staged orders.
 
     ``folded`` promises that no order has two rows in one group, so that order ids need not be shuffled to be counted.
+    As a condition on the ``group`` columns that is never null, it promises this only for the groups that meet it.
     """
+    if isinstance(folded, Column):
+        order_count = F.count_if(folded) + F.count_distinct(F.when(~folded, F.col("order_id")))
+    else:
+        order_count = F.count("*") if folded else F.count_distinct("order_id")
     # An order has one primary payment type, so order counts add up over types. Grouping by type first yields
     # both distinct counts without Spark tripling the rows, as it does for two of them in one aggregate.
     per_type = orders.groupBy(*group, "primary_payment_type").agg(
-        (F.count("*") if folded else F.count_distinct("order_id")).alias("orders"),
+        order_count.alias("orders"),
         weighted.count().alias("rows"),
         revenue_cents().alias("cents"),
         F.min("order_purchase_timestamp").alias("first"),

@@ -108,11 +108,16 @@ class KeyedTable:
 
     def keys_merged_after(self, batch: int) -> DataFrame | None:
         """The keys that later batches touched, with repeats; ``None`` if a later full copy hides which they are."""
-        paths = [f"{self._folder.path}/{name}" for name in self._live_folders() if _batch_of(name) > batch]
+        paths = self._paths_after(batch)
         if any(path.endswith(_FULL) for path in paths):
             return None
         return self._spark.read.schema(self._schema).parquet(*paths).select(*self._key)
 
+    def rows_merged_after(self, batch: int) -> DataFrame:
+        """The rows that later batches hold, also those that have been replaced since. Earlier batches stay unread."""
+        reader = self._spark.read.schema(f"{self._schema.toDDL()}, _removed boolean")
+        return reader.parquet(*self._paths_after(batch)).where("_removed IS NOT TRUE").select(*self._schema.names)
+
     def as_sql(self) -> str:
         """The rows that are current now as a subquery over the table's files, for use in a view."""
         columns = ", ".join(self._schema.names)
@@ -142,6 +147,9 @@ class KeyedTable:
         writer = writer.options(partitionOverwriteMode="static").option(_MARK_SUCCESS, True)
         writer.parquet(f"{self._folder.path}/{batch:020d}-{kind}", mode="overwrite")
 
+    def _paths_after(self, batch: int) -> list[str]:
+        return [f"{self._folder.path}/{name}" for name in self._live_folders() if _batch_of(name) > batch]
+
     def _live_folders(self, through: int | None = None) -> list[str]:
         """The last finished full copy and the finished changes after it, oldest first."""
         live: list[str] = []
