@@ -13,6 +13,7 @@ from tests.support import (
     frame,
     order,
     payment,
+    plan_text,
     raw_tables,
     rows_of,
     tidy_shop,
@@ -20,12 +21,12 @@ from tests.support import (
 from tillworks.defaults import AS_OF
 from tillworks.descriptions import DESCRIPTIONS
 from tillworks.marts.customer_mart import MART_TABLE
-from tillworks.plans import daily
+from tillworks.plans import daily, repair
 from tillworks.plans.daily import DailyRun, daily_sales_run, exports_to_mart
 from tillworks.plans.gate import REPORT_TABLE, GateClosed, build_behind_gate
 from tillworks.plans.models import apply_tier_thresholds, model_documentation
-from tillworks.plans.repair import repair_and_publish, set_aside_table
-from tillworks.schemas import CUSTOMERS, ORDERS
+from tillworks.plans.repair import repair_and_publish, repaired_table, set_aside_table
+from tillworks.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tillworks.sources.lake import Lake
 from tillworks.sources.published_table import PublishedTable
 from tillworks.staging.facts import order_facts
@@ -150,6 +151,55 @@ def test_a_repair_accounts_for_every_row_and_opens_the_gate(spark, tmp_path, war
     assert rows_of(warehouse.read(REPORT_TABLE), "passed") == [(True,)] * 35
 
 
+def test_a_repair_scans_each_raw_table_once_to_judge_and_once_to_account(spark, tmp_path, warehouse, monkeypatch):
+    def recording(write):
+        def record(*arguments):
+            plans.append(plan_text(arguments[-1]))
+            return write(*arguments)
+
+        return record
+
+    plans = []
+    monkeypatch.setattr(repair, "written", recording(repair.written))
+    monkeypatch.setattr(warehouse, "replace", recording(warehouse.replace))
+    monkeypatch.setattr(repair, "concurrently", lambda spark, action, items: list(map(action, items)))
+    plans.append(plan_text(repair_and_publish(spark, add_rows(tmp_path, **tidy_shop(4)), warehouse)))
+    assert ["".join(plans).count(f"/{dataset.table}.parquet") for dataset in STAGING_SOURCES] == [2, 2, 2]
+
+
+def test_odd_rows_are_set_aside_exactly_as_they_were_sent(spark, warehouse, as_if_large):
+    raw = raw_tables(
+        spark,
+        raw_customers=[customer("c1"), *[customer("p1", None)] * 2, *[{"_loaded_at": LATER}] * 2],
+        raw_orders=[*[order("o1")] * 9, *[order("o2", None)] * 2, order("o3", "p1"), order(" "), order(None)],
+        raw_payments=[payment(None, -0.0), payment(None, 0.0), *[payment("o1", float("nan")), payment("o1", None)] * 2],
+    )
+    repair.repair(raw, warehouse)
+    assert rows_of(warehouse.read(set_aside_table(CUSTOMERS)), "customer_id", "customer_city", "outcome") == [
+        ("p1", "porto", "invalid"),
+        ("p1", "porto", "superseded"),
+        *[(None, None, "no_key")] * 2,
+    ]
+    assert rows_of(warehouse.read(set_aside_table(ORDERS)), "order_id", "outcome") == [
+        (" ", "no_key"),
+        *[("o1", "superseded")] * 8,
+        ("o2", "invalid"),
+        ("o2", "superseded"),
+        ("o3", "invalid"),
+        (None, "no_key"),
+    ]
+    payments = warehouse.read(set_aside_table(PAYMENTS))
+    assert payments.columns == [*raw.payments.columns, "outcome"]
+    assert rows_of(payments.selectExpr("string(payment_value)", "outcome")) == [
+        ("-0.0", "no_key"),
+        ("0.0", "no_key"),
+        ("NaN", "superseded"),
+        (None, "invalid"),
+        (None, "superseded"),
+    ]
+    assert [warehouse.read(repaired_table(dataset)).count() for dataset in STAGING_SOURCES] == [1, 1, 1]
+
+
 def test_stored_thresholds_reach_every_model_and_outlast_later_builds(spark, tmp_path, warehouse):
     values = {"a": 300, "b": 299.99, "c": 50, "d": 49.99, "e": 0}
     shop = {"raw_orders": list(map(order, values)), "raw_payments": [payment(*pair) for pair in values.items()]}
