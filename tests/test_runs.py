@@ -1,12 +1,14 @@
 """Whole runs: what readers see after a success, a failure, a stop and a change of settings."""
 
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import (
     LATER,
     add_rows,
+    assert_matches_sql,
     csv_file,
     csv_lines,
     customer,
@@ -21,7 +23,8 @@ from tests.support import (
 from tillworks.defaults import AS_OF
 from tillworks.descriptions import DESCRIPTIONS
 from tillworks.marts.customer_mart import MART_TABLE
-from tillworks.plans import daily, repair
+from tillworks.marts.sales import payment_mix, sales_by_state_month
+from tillworks.plans import daily, models, repair
 from tillworks.plans.daily import DailyRun, daily_sales_run, exports_to_mart
 from tillworks.plans.gate import REPORT_TABLE, GateClosed, build_behind_gate
 from tillworks.plans.models import apply_tier_thresholds, model_documentation
@@ -213,6 +216,19 @@ def test_stored_thresholds_reach_every_model_and_outlast_later_builds(spark, tmp
         assert tiers == ["HIGH", "MEDIUM", "MEDIUM", "LOW", "ZERO"]
 
 
+def test_both_editions_of_the_reports_come_from_staging_and_summarising_once(spark, dirty_dir, warehouse, monkeypatch):
+    for step in ("read_weighted", "summarise_state_months"):
+        monkeypatch.setattr(models, step, Mock(wraps=getattr(models, step)))
+    apply_tier_thresholds(spark, dirty_dir, warehouse)
+    for name, job in {models.STATE_MONTH_TABLE: sales_by_state_month, models.PAYMENT_MIX_TABLE: payment_mix}.items():
+        table = PublishedTable(warehouse, name)
+        before, after = map(table.read_edition, table.editions())
+        assert_matches_sql(before, dirty_dir, job.__name__)
+        assert after.schema == before.schema
+        assert rows_of(before) != rows_of(after) == rows_of(job(spark, dirty_dir, warehouse))
+    assert (models.read_weighted.call_count, models.summarise_state_months.call_count) == (1, 1)
+
+
 def test_every_published_column_is_described_in_the_catalog_after_a_rebuild(spark, tmp_path, warehouse):
     data_dir = add_rows(tmp_path, raw_orders=[order("o1")] * 2, raw_payments=[payment("o1")])
     model_documentation(spark, data_dir, warehouse)

Stage the orders once for both builds in apply_tier_thresholds

Symptom: The build under the new thresholds repeated all joins, distinct counts and medians of the build under the old ones.
Evidence: On 0.05 GB the job wrote and read 543 MB of shuffle, 212 MB of it in the second build, although only the tiers change.
Fix: The second build gives the sales already staged in this run their tiers from the stored setting, and recounts only the tier columns of the state and month report.
Effect: at 1 GB of input CPU 730 -> 603 s, shuffle 5.36 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 2496 -> 1712 s, shuffle 31.74 -> 19.44 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 6.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 793 -> 671 s, shuffle 5.34 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,6 +1,6 @@
 """Sales summaries by place and time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions import money
@@ -49,7 +49,7 @@ def summarise_state_months(sales: DataFrame) -> DataFrame:
     totals = sales.groupBy(*STATE_MONTH, "order_year").agg(
         F.count_distinct("order_id").alias("total_orders"),
         (revenue_cents() / 100).alias("total_revenue"),
-        *(weighted.count(F.col("order_value_tier") == tier).alias(name) for name, tier in TIER_COUNTS.items()),
+        *_tier_counts(),
         money.percent(weighted.count(F.col("delivered_on_time")), weighted.count()).alias("on_time_delivery_pct"),
         weighted.mean("delivery_days").alias("avg_delivery_days"),
         *(weighted.count(F.col("primary_payment_type") == kind).alias(name) for name, kind in _PAYMENT_COUNTS.items()),
@@ -73,6 +73,16 @@ def summarise_state_months(sales: DataFrame) -> DataFrame:
     )
 
 
+def recount_tiers(summary: DataFrame, sales: DataFrame) -> DataFrame:
+    """:func:`summarise_state_months` of ``sales``, given the ``summary`` of the same rows under other thresholds."""
+    counts = sales.groupBy(*STATE_MONTH).agg(*_tier_counts())
+    return join_on(summary.drop(*TIER_COUNTS), counts, STATE_MONTH, null_safe=True).select(*summary.columns)
+
+
+def _tier_counts() -> list[Column]:
+    return [weighted.count(F.col("order_value_tier") == tier).alias(name) for name, tier in TIER_COUNTS.items()]
+
+
 def roll_up_sales(staged: DataFrame) -> DataFrame:
     """Delivered sales at all nine combinations of (all, state, city) and (all, year, month).
 

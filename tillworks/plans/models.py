@@ -1,7 +1,8 @@
 """Publishing the models together: under one set of tier thresholds, and with their data dictionary."""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,31 +11,49 @@ from tillworks.defaults import AS_OF
 from tillworks.functions.money import sum_or_zero
 from tillworks.ingest.setup import describe_table
 from tillworks.marts.customer_mart import MART_TABLE, publish_mart
-from tillworks.marts.sales import SUMMARY_INPUT, TIER_COUNTS, summarise_payments, summarise_state_months
+from tillworks.marts.sales import SUMMARY_INPUT, TIER_COUNTS, recount_tiers, summarise_payments, summarise_state_months
 from tillworks.quality.suites import SUITES
 from tillworks.scratch import checkpointed
 from tillworks.session import concurrently
 from tillworks.sources.published_table import PublishedTable
 from tillworks.sources.warehouse import Warehouse
 from tillworks.staging.orders import STAGING_VIEW, external_sources, is_delivered, publish_staging_view, read_weighted
-from tillworks.staging.tiers import change_tiers
+from tillworks.staging.tiers import change_tiers, stored_tiers
 
 STATE_MONTH_TABLE = "marts.sales_by_state_month"
 PAYMENT_MIX_TABLE = "marts.payment_mix"
 
 
-def publish_tiered_models(data_dir: str, warehouse: Warehouse) -> None:
-    """Publish the staging view and the two reports that show tiers, all with the warehouse's thresholds."""
-    publish_staging_view(warehouse, external_sources(warehouse, data_dir))
-    delivered = read_weighted(warehouse.spark, data_dir, warehouse).where(is_delivered())
-    sales = checkpointed(delivered.select(*SUMMARY_INPUT, "order_status", "max_installments", "payment_methods_used"))
-    reports = {STATE_MONTH_TABLE: summarise_state_months, PAYMENT_MIX_TABLE: summarise_payments}
+class TieredBuild(NamedTuple):
+    """The delivered sales that the reports were built from, and their summary by state and month."""
+
+    sales: DataFrame
+    state_months: DataFrame
+
 
-    def publish(name: str) -> None:
+def publish_tiered_models(data_dir: str, warehouse: Warehouse, earlier: TieredBuild | None = None) -> TieredBuild:
+    """Publish the staging view and the two reports that show tiers, all with the warehouse's thresholds.
+
+    Joins, distinct counts and medians do not depend on the thresholds, so they are taken over from an ``earlier``
+    build of the same run.
+    """
+    publish_staging_view(warehouse, external_sources(warehouse, data_dir))
+    if earlier is None:
+        delivered = read_weighted(warehouse.spark, data_dir, warehouse).where(is_delivered())
+        needed = [*SUMMARY_INPUT, "order_status", "max_installments", "payment_methods_used"]
+        sales = checkpointed(delivered.select(*needed))
+        summarise = summarise_state_months
+    else:
+        sales = earlier.sales.withColumn("order_value_tier", F.expr(stored_tiers(warehouse).of_sql("order_value")))
+        summarise = partial(recount_tiers, earlier.state_months)
+    reports = {STATE_MONTH_TABLE: summarise, PAYMENT_MIX_TABLE: summarise_payments}
+
+    def publish(name: str) -> DataFrame:
         table = PublishedTable(warehouse, name)
-        table.publish(table.write_edition(reports[name](sales)))
+        return table.publish(table.write_edition(reports[name](sales)))
 
-    concurrently(warehouse.spark, publish, reports)
+    state_months, _ = concurrently(warehouse.spark, publish, reports)
+    return TieredBuild(sales, state_months)
 
 
 def count_tiers(warehouse: Warehouse) -> DataFrame:
@@ -82,10 +101,11 @@ def apply_tier_thresholds(
     delivered rows per month and tier, on which they all agree.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    earlier = None
     if not PublishedTable(warehouse, STATE_MONTH_TABLE).editions():
-        publish_tiered_models(data_dir, warehouse)
+        earlier = publish_tiered_models(data_dir, warehouse)
     tiers = change_tiers(warehouse, high, medium)
-    publish_tiered_models(data_dir, warehouse)
+    publish_tiered_models(data_dir, warehouse, earlier)
     thresholds = [F.lit(float(value)).alias(f"{name}_threshold") for name, value in vars(tiers).items()]
     return count_tiers(warehouse).select("model_name", "order_month", *thresholds, *TIER_COUNTS)
 
